@@ -1,0 +1,52 @@
+"""Comparing Spark results with DuckDB's or with expected rows."""
+
+import math
+from collections.abc import Iterable, Sequence
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from wakeline.schemas import TABLES
+
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB session with one view per table."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    def key(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
+
+    return sorted(map(tuple, rows), key=key)
+
+
+def _agree(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    return left == right
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+    """The same rows in any order; floats may differ by rounding."""
+    found, wanted = _in_order(actual.collect()), _in_order(expected)
+    for found_row, wanted_row in zip(found, wanted):
+        same = len(found_row) == len(wanted_row) and all(map(_agree, found_row, wanted_row))
+        assert same, f"{len(found)} rows for {len(wanted)}; first difference:\n{found_row}\n{wanted_row}"
+    assert len(found) == len(wanted), f"{len(found)} rows for {len(wanted)}"
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """The same column names, types and rows as `sql` gives over the tables in `data_dir`."""
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        columns = list(zip(expected.columns, types))
+        assert actual.dtypes == columns, f"{actual.dtypes} for {columns}"
+        assert_rows(actual, expected.fetchall())

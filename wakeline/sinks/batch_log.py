@@ -1,0 +1,50 @@
+"""An append-only Parquet folder that takes each batch exactly once."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wakeline.sinks.files import Folder
+from wakeline.sources.tables import empty_table, stream_parquet
+
+
+class BatchLog:
+    """One subfolder per batch, named after the batch's tag. Any Spark job can read or stream the folder.
+
+    A batch is written under a hidden name and then renamed, so readers never see a part of one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.schema = spark, schema
+        self.folder = Folder(spark, path)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add `rows` unless the batch with this tag is there already, and return the batch as stored."""
+        name = f"batch=b{tag or uuid.uuid4().hex}"
+        if not self.folder.exists(name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            rows.select(*self.schema.names).write.parquet(self.folder / draft)
+            self.folder.publish(draft, name)
+        return self._read(self.folder / name)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> DataFrame:
+        """Add the distinct `rows` whose `keys` the log does not hold yet."""
+        fresh = rows.select(*self.schema.names).distinct()
+        if self.folder.exists():
+            fresh = fresh.join(self.read(), list(keys), "left_anti")
+        return self.append(fresh, tag)
+
+    def read(self) -> DataFrame:
+        return self._read(self.folder.path) if self.folder.exists() else empty_table(self.spark, self.schema)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The log from its start, and then every batch that is added."""
+        self.folder.create()
+        return stream_parquet(
+            self.spark, self.folder.path, self.schema, files_per_batch, recursiveFileLookup="true"
+        )
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

@@ -1,0 +1,118 @@
+"""Keyed tables whose writes cost as much as the batch, not as much as the table.
+
+Batches are appended, readers fold the rows of each key, and compaction stores that fold.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.operators import merge
+from wakeline.schemas import PLAYERS, require_columns
+from wakeline.sinks.versioned import RETENTION, VersionedTable
+from wakeline.sources.tables import empty_table
+
+MAX_PARTS = 24
+
+
+class FoldedTable(ABC):
+    """A base and a log of later batches, in a `VersionedTable`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_parts: int = MAX_PARTS,
+        retention: timedelta | None = RETENTION,
+    ):
+        self.table = VersionedTable(spark, path, retention=retention)
+        self._max_parts = max_parts
+
+    @abstractmethod
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per key, in the stored columns. Folding in stages must equal folding at once."""
+
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def stored(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows before folding; just those that match a row of `only` in its columns, if given."""
+        rows = self.table.read()
+        return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Append rows in the stored columns, and compact once the log has grown long."""
+        self.table.append(rows, tag)
+        parts = self.table.parts
+        if len(parts) > self._max_parts:
+            # A part is rewritten only once as much data has come after it, so a large base stays put.
+            sizes = [self.table.folder.size(part) for part in parts]
+            outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            self.compact(keep=next(outgrown, len(parts) - 2))
+
+    def compact(self, keep: int = 0) -> None:
+        """Fold all but the oldest `keep` parts into a new one and retire them. Readers see no difference."""
+        parts = self.table.parts
+        self.table.replace(self._fold(self.table.read(parts=parts[keep:])), keeping=parts[:keep])
+
+
+class PlayersTable(FoldedTable):
+    """The players table as a target for records. The last record by `order` wins, whenever it comes."""
+
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str], **options):
+        super().__init__(spark, path, **options)
+        self.order = order
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return merge.combine_states(rows)
+
+    def create(self, players: DataFrame | None = None) -> None:
+        """Create the table, empty or holding `players`, unless it exists."""
+        if players is None:
+            players = empty_table(self.table.spark, PLAYERS)
+        require_columns(players, PLAYERS, "starting rows")
+        self.table.create(merge.stored_states(players, self.order))
+
+    def upsert(self, records: DataFrame, tag: str | None = None) -> None:
+        """Write `records` in one step. Writing them again changes nothing."""
+        require_columns(records, PLAYERS, "records")
+        self.add(merge.fold_records(records, self.order), tag)
+
+    def states(self) -> DataFrame:
+        return self._fold(self.stored())
+
+    def read(self) -> DataFrame:
+        """One row per id, in the target's eight columns."""
+        return merge.player_rows(self.states())
+
+
+class LatestRows(FoldedTable):
+    """A table in which each batch overwrites or removes the rows with its keys."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options):
+        super().__init__(spark, path, **options)
+        self._keys = list(keys)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self._keys))
+        latest = F.max_by(values, F.struct("_revision", "_present"))
+        return rows.groupBy(*self._keys).agg(latest.alias("latest")).select(*self._keys, "latest.*")
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows, unless the table exists."""
+        if not self.exists():
+            self.upsert(rows)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None, removing: DataFrame | None = None) -> None:
+        """Remove the keys in `removing` and then write `rows`, all in one step."""
+        changes = rows.withColumn("_present", F.lit(True))
+        if removing is not None:
+            removals = removing.select(*self._keys, F.lit(False).alias("_present"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self.add(changes.withColumn("_revision", F.lit(self.table.version).cast("bigint")), tag)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        return self._fold(self.stored(only)).where("_present").drop("_present", "_revision")
