@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -27,7 +28,10 @@ class Settings:
         self, flags: Mapping[str, Any], file: str | None = None, environment: Mapping[str, str] = os.environ
     ):
         self._flags, self._environment = flags, environment
-        self._from_file = json.loads(Path(file).read_text()) if file else {}
+        try:
+            self._from_file = json.loads(Path(file).read_text()) if file else {}
+        except (OSError, ValueError) as error:
+            raise SettingsError(f"cannot read settings from {file}: {error}") from error
 
     def get(self, name: str, default: Any = None) -> Any:
         candidates = (
@@ -41,3 +45,19 @@ class Settings:
         values = {name: self.get(name) for name in names}
         require_settings(**values)
         return list(values.values())
+
+    def switch(self, name: str) -> bool:
+        return str(self.get(name)).lower() in ("true", "1", "yes")
+
+    def number(self, name: str, default: int | None = None) -> int | None:
+        return self._converted(name, default, int, "a whole number")
+
+    def moment(self, name: str) -> datetime | None:
+        return self._converted(name, None, datetime.fromisoformat, "an ISO time")
+
+    def _converted(self, name: str, default: Any, convert: Callable[[str], Any], expected: str) -> Any:
+        value = self.get(name)
+        try:
+            return default if value is None else convert(str(value))
+        except ValueError:
+            raise SettingsError(f"{name} must be {expected}, not {value!r}") from None

@@ -17,6 +17,7 @@ from wakeline.operators.logs import BULK_THRESHOLD
 from wakeline.operators.routing import WORKER_COUNT
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import ARRIVAL_ORDER, PLAYER_COLUMNS, PLAYERS, require_columns
+from wakeline.settings import SettingsError
 
 _COLUMN_LIST = ", ".join(PLAYER_COLUMNS)
 _STAGING_TABLE = "wakeline_incoming"
@@ -58,6 +59,15 @@ class PostgreSql(Dialect):
         return F.replace(text, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
 
 
+def connect_to_postgres(uri: str) -> Any:
+    """Open a connection. psycopg is an optional dependency, needed only here."""
+    try:
+        import psycopg
+    except ImportError as error:
+        raise SettingsError("writing to PostgreSQL needs psycopg 3 on every Spark node") from error
+    return psycopg.connect(uri)
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table with primary key `id`. `connect` opens a DB-API connection and must work on every executor.

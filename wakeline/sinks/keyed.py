@@ -38,6 +38,9 @@ class FoldedTable(ABC):
     def exists(self) -> bool:
         return self.table.exists()
 
+    def has_applied(self, tag: str) -> bool:
+        return self.table.has_applied(tag)
+
     def stored(self, only: DataFrame | None = None) -> DataFrame:
         """The rows before folding; just those that match a row of `only` in its columns, if given."""
         rows = self.table.read()
@@ -115,4 +118,12 @@ class LatestRows(FoldedTable):
         self.add(changes.withColumn("_revision", F.lit(self.table.version).cast("bigint")), tag)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        return self._fold(self.stored(only)).where("_present").drop("_present", "_revision")
+        return self._present(self._fold(self.stored(only)))
+
+    def read_recent(self) -> DataFrame:
+        """The current rows of the last batch's keys and, just after a compaction, of some more."""
+        return self._present(self.table.read(parts=self.table.parts[-1:]))
+
+    @staticmethod
+    def _present(rows: DataFrame) -> DataFrame:
+        return rows.where("_present").drop("_present", "_revision")

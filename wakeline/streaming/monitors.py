@@ -15,10 +15,10 @@ from wakeline.operators.envelopes import with_event_header, with_event_id
 from wakeline.operators.log_metrics import RATE_WINDOW
 from wakeline.plans.ticks import TICK
 from wakeline.schemas import MESSAGE_POSITION
+from wakeline.sinks.keyed import LatestRows
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.sources.tables import empty_table
 from wakeline.streaming.distinct import distinct_stream
-from wakeline.streaming.runner import Follow, run_aggregate, run_to_folder, run_to_latest_rows
+from wakeline.streaming.runner import Follow, run_aggregate, run_to_folder
 
 STALL = timedelta(minutes=30)
 
@@ -43,7 +43,8 @@ def track_capture_rate(
         .withColumn("tick", clock.from_micros(F.col("tick") * clock.micros(TICK)))
         .withColumn("rate", F.col("events") / window.total_seconds())
     )
-    return run_to_latest_rows(rates, ["tick"], f"{state_dir}/rates", f"{state_dir}/checkpoint", follow)
+    table = LatestRows(changes.sparkSession, f"{state_dir}/rates", ["tick"])
+    return run_aggregate(rates, table, f"{state_dir}/checkpoint", follow)
 
 
 def track_publish_delay(
@@ -99,7 +100,7 @@ def track_partition_stalls(
         pauses = periods.select("partition_id", "silent_from", resumed.alias("silent_until"))
         return pauses.where(length_us > clock.micros(silence))
 
-    return _track_report(periods, stalls, f"{state_dir}/stalls", f"{state_dir}/checkpoint", follow)
+    return _track_report(periods, ["partition_id", "period"], stalls, state_dir, follow)
 
 
 def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
@@ -123,14 +124,18 @@ def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None
             .withColumn("alert", (failed >= ALERT_MIN_FAILED) & (failed * ALERT_ONE_IN >= F.col("batches")))
         )
 
-    return _track_report(tallies, alerts, f"{state_dir}/alerts", f"{state_dir}/checkpoint", follow)
+    return _track_report(tallies, ["period_start", "error_code"], alerts, state_dir, follow)
 
 
 def _track_report(
-    periods: DataFrame, report: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str, follow: Follow | None
+    periods: DataFrame, keys: list[str], report: Callable[[DataFrame], DataFrame], state_dir: str, follow: Follow | None
 ) -> DataFrame:
     """Rewrite a report after each micro-batch from an aggregate that grows with time, not with traffic."""
     spark = periods.sparkSession
-    table = VersionedTable(spark, folder)
-    run_aggregate(periods, "complete", lambda state, tag: table.replace(report(state), tag), checkpoint, follow)
-    return table.read() if table.exists() else report(empty_table(spark, periods.schema))
+    summary, output = LatestRows(spark, f"{state_dir}/periods", keys), VersionedTable(spark, f"{state_dir}/report")
+
+    def refresh(tag: str) -> None:
+        output.replace(report(summary.read()), tag)
+
+    summarised = run_aggregate(periods, summary, f"{state_dir}/checkpoint", follow, refresh)
+    return output.read() if output.exists() else report(summarised)

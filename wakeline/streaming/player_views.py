@@ -12,13 +12,14 @@ from wakeline.plans.evaluation import cached
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS
 from wakeline.sinks.keyed import LatestRows, PlayersTable
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.streaming.runner import Follow, run_aggregate, run_batches, run_to_latest_rows
+from wakeline.streaming.runner import Follow, run_aggregate, run_batches
 
 
 def track_current_state(records: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
     """Write the current row of every player that a micro-batch touched."""
     current = merge.player_rows(merge.fold_records(records))
-    return run_to_latest_rows(current, ["id"], f"{state_dir}/players", f"{state_dir}/checkpoint", follow)
+    table = LatestRows(records.sparkSession, f"{state_dir}/players", ["id"])
+    return run_aggregate(current, table, f"{state_dir}/checkpoint", follow)
 
 
 def track_level_totals(
@@ -82,13 +83,12 @@ def track_leaderboard(
     everyone.create(players.select(*PLAYER_COLUMNS))
     board.create(_top(players, size + reserve))
 
-    def handle(touched: DataFrame, tag: str) -> None:
-        everyone.upsert(touched, tag)
-        with cached(_top(_contenders(board.read(), touched), size + reserve)) as updated:
+    def refresh_board(tag: str) -> None:
+        with cached(_top(_contenders(board.read(), everyone.read_recent()), size + reserve)) as updated:
             board.replace(updated if updated.count() >= size else _top(everyone.read(), size + reserve), tag)
 
     current = merge.player_rows(merge.fold_records(records))
-    run_aggregate(current, "update", handle, f"{state_dir}/checkpoint", follow)
+    run_aggregate(current, everyone, f"{state_dir}/checkpoint", follow, refresh_board)
     return board.read().where(F.col("place") <= size).drop("cdc_operation")
 
 

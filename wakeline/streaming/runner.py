@@ -1,7 +1,7 @@
 """Starting, draining and stopping streaming queries."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions import clock
-from wakeline.plans.evaluation import cached
 from wakeline.sinks.files import Journal
 from wakeline.sinks.keyed import LatestRows
 from wakeline.sources.tables import empty_table
@@ -45,27 +44,28 @@ def run_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow
 
 
 def run_aggregate(
-    aggregate: DataFrame, mode: str, handle: BatchHandler, checkpoint: str, follow: Follow | None = None
-) -> None:
-    """Hand the non-empty output of a streaming aggregate, in update or complete `mode`, to `handle`."""
-
-    def advance_state_first(batch: DataFrame, tag: str) -> None:
-        # State moves on only if the whole batch is computed, even when the sinks skip it as a replay.
-        with cached(batch):
-            if batch.count():
-                handle(batch, tag)
-
-    _run_handler(aggregate, advance_state_first, mode, checkpoint, follow)
+    aggregate: DataFrame,
+    table: LatestRows,
+    checkpoint: str,
+    follow: Follow | None = None,
+    after_batch: Callable[[str], object] | None = None,
+) -> DataFrame:
+    """Upsert the rows that each micro-batch changes in a streaming aggregate, and return the table.
 
+    `after_batch` gets the batch's tag once `table` is up to date.
+    """
 
-def run_to_latest_rows(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, checkpoint: str, follow: Follow | None = None
-) -> DataFrame:
-    """Upsert the rows that each micro-batch changes in an aggregate by `keys`, and return the table."""
-    spark = aggregate.sparkSession
-    table = LatestRows(spark, folder, keys)
-    run_aggregate(aggregate, "update", table.upsert, checkpoint, follow)
-    return table.read() if table.exists() else empty_table(spark, aggregate.schema)
+    def handle(changed: DataFrame, tag: str) -> None:
+        if table.has_applied(tag):
+            # A replay must still be computed, or the aggregate's state would miss it.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, tag)
+        if after_batch:
+            after_batch(tag)
+
+    _run_handler(aggregate, handle, "update", checkpoint, follow)
+    return table.read() if table.exists() else empty_table(aggregate.sparkSession, aggregate.schema)
 
 
 def run_to_folder(stream: DataFrame, folder: str, checkpoint: str, follow: Follow | None = None) -> DataFrame:
