@@ -9,6 +9,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import let
+
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 
@@ -73,18 +75,16 @@ def period_start(moment: Column, length: timedelta) -> Column:
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """The UTC time that `text` names, cut to microseconds; null unless it is a real RFC 3339 time.
-
-    The offset is applied here because Spark's own parser stops at offsets of 18 hours.
-    """
-    is_utc = text.endswith("Z")
-    local = F.left(text, F.length(text) - F.when(is_utc, 1).otherwise(6)).try_cast("timestamp_ntz")
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    to_utc = F.when(is_utc, 0).when(F.substring(text, -6, 1) == "-", minutes).otherwise(-minutes)
-    moment = F.timestamp_add("MINUTE", to_utc, local)
-    on_calendar_edge = text.startswith("0001-01-01") | text.startswith("9999-12-31")
-    representable = ~on_calendar_edge | moment.between(literal(datetime.min), literal(datetime.max))
-    return F.when(text.rlike(_RFC3339) & representable, moment)
+    """The UTC time that `text` names, cut to microseconds; null unless it is a real RFC 3339 time."""
+    in_utc = F.when(text.endswith("Z"), text.try_cast("timestamp_ntz")).otherwise(let(text, _without_offset))
+    return F.when(text.rlike(_RFC3339), in_utc)
+
+
+def _without_offset(text: Column) -> Column:
+    """Spark's own parser stops at offsets of 18 hours. Null if the offset leads outside the years 1 to 9999."""
+    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    moment = local - F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    return F.when(F.year(moment).between(1, 9999), moment)
 
 
 def format_rfc3339(moment: Column) -> Column:

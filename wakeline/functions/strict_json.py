@@ -4,16 +4,26 @@
 types and rejects repeated keys; its one leniency, text after the first value, is closed here.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.plans.evaluation import with_column_once
-
-WHITE_SPACE = " \t\r\n"
+from wakeline.functions.binding import let
 
 # The type that holds every member of an object, each still as a variant.
 ALL_MEMBERS = "map<string, variant>"
 
+# The JSON type of a variant, by the name that `schema_of_variant` gives to its Spark type.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 # A JSON string, with its content in group 1, or else a JSON number, in group 2.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
@@ -24,21 +34,30 @@ def shape_of(*names: str) -> str:
 
 
 def opens_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
+    return text.rlike(r"^[ \t\r\n]*\{")
+
+
+def is_object(text: Column) -> Column:
+    """Whether `text` is exactly one UTF-8 JSON object without repeated keys at any depth. Never null."""
+    return (opens_object(text) & _has_seal(_parse_sealed(text), text)).eqNullSafe(True)
 
 
-def with_json_object(frame: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add column `name`: `text` read as the struct or map type `shape`.
+def parse_object(text: Column, shape: str) -> Column:
+    """`text` read as the struct or map type `shape`; null unless `is_object(text)`."""
+    return let(_parse_sealed(text), lambda pair: F.when(_has_seal(pair, text), F.try_variant_get(pair, "$[0]", shape)))
 
-    It is null unless `text` is exactly one UTF-8 JSON object without repeated keys at any depth. The
-    text is parsed as `[text, seal]`, with its own hash as the seal: anything that follows the object
-    either breaks that array or pushes the seal out of second place.
+
+def _parse_sealed(text: Column) -> Column:
+    """Parse `[text, seal]`, with the text's own hash as the seal.
+
+    Anything that follows the first value either breaks this array or pushes the seal out of second place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    frame = with_column_once(frame, name, F.when(F.is_valid_utf8(text), F.try_parse_json(sealed)))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return with_column_once(frame, name, F.when(intact, F.try_variant_get(name, "$[0]", shape)))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(sealed))
+
+
+def _has_seal(pair: Column, text: Column) -> Column:
+    return F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
 
 
 def member(value: Column, name: str) -> Column:
@@ -67,18 +86,8 @@ def string_value(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, object and array; SQL null for a missing member."""
-    names = {
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "OBJECT": "object",
-        "ARRAY": "array",
-    }
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.create_map(*(F.lit(word) for pair in names.items() for word in pair))[spark_type]
+    return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[spark_type]
 
 
 def parse_with_numbers_as_written(text: Column) -> Column:

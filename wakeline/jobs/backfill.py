@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import merge
-from wakeline.operators.messages import CONTROL, DEAD, RECORD_COLUMNS, VALID, control_event_columns, validate_envelopes, with_record
-from wakeline.plans.evaluation import cached
+from wakeline.operators.messages import CONTROL, DEAD, RECORD_COLUMNS, VALID, control_event_columns, with_content
+from wakeline.plans.evaluation import cached, use_all_cores
 from wakeline.schemas import SOURCE_ORDER
 from wakeline.settings import require_settings
-from wakeline.sinks.versioned import VersionedTable
-from wakeline.sources.archive import read_archive
+from wakeline.sinks.versioned import store_all
+from wakeline.sources.archive import line_content, read_lines
 
 _UNREADABLE = "unreadable"
 
@@ -20,10 +20,10 @@ _UNREADABLE = "unreadable"
 class Backfill:
     """The tables of a backfill. Each is stored in the subfolder of its name."""
 
+    players: DataFrame
     bad_lines: DataFrame
     dead_letters: DataFrame
     control_events: DataFrame
-    players: DataFrame
 
 
 def backfill(spark: SparkSession, archive_dir: str, output_dir: str) -> Backfill:
@@ -32,22 +32,19 @@ def backfill(spark: SparkSession, archive_dir: str, output_dir: str) -> Backfill
     Every line is parsed once and validated like a topic message. A rerun replaces all four tables whole.
     """
     require_settings(archive_dir=archive_dir, output_dir=output_dir)
-    route = F.col("route")
-    lines = with_record(validate_envelopes(read_archive(spark, archive_dir))).select(
-        F.when(F.col("envelope").isNull(), _UNREADABLE).otherwise(route).alias("route"),
-        F.when(route == DEAD, F.col("line")).alias("line"),
-        "file_name",
-        "reason",
-        "ns_database",
-        "ns_collection",
-        *RECORD_COLUMNS,
+    route, line = F.col("route"), F.col("line")
+    events = (
+        with_content(use_all_cores(read_lines(spark, archive_dir)), line_content(line))
+        .withColumn("route", F.when(F.col("content").isNull(), _UNREADABLE).otherwise(route))
+        .withColumn("line", F.when(route.isin(_UNREADABLE, DEAD), line))
+        .select("file_name", line, route, "reason", "ns_database", "ns_collection", *RECORD_COLUMNS)
     )
-    with cached(lines):
-        tables = {
-            "bad_lines": lines.where(route == _UNREADABLE).select("file_name", "line"),
-            "dead_letters": lines.where(route == DEAD).select("file_name", "line", "reason"),
-            "control_events": lines.where(route == CONTROL).select("file_name", *control_event_columns()),
-            "players": merge.player_rows(merge.fold_records(lines.where(route == VALID), SOURCE_ORDER)),
-        }
-        stored = {name: VersionedTable(spark, f"{output_dir}/{name}").replace(rows) for name, rows in tables.items()}
-    return Backfill(**stored)
+    with cached(events):
+        tables = store_all(
+            output_dir,
+            players=merge.player_rows(merge.fold_records(events.where(route == VALID), SOURCE_ORDER)),
+            bad_lines=events.where(route == _UNREADABLE).select("file_name", line),
+            dead_letters=events.where(route == DEAD).select("file_name", line, "reason"),
+            control_events=events.where(route == CONTROL).select("file_name", *control_event_columns()),
+        )
+    return Backfill(**tables)

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.operators import history, merge, offsets, routing, sketches
 from wakeline.schemas import PLAYER_COLUMNS
-from wakeline.sinks.versioned import VersionedTable
-
-
-def store(rows: DataFrame, output_dir: str, partition_by: str | None = None) -> DataFrame:
-    """Make `rows` the content of the table in `output_dir`, and read it back."""
-    if partition_by:
-        # Gathers each partition's rows into few files, while adaptive execution splits a large one.
-        rows = rows.hint("rebalance", partition_by)
-    return VersionedTable(rows.sparkSession, output_dir, partition_by).replace(rows)
+from wakeline.sinks.versioned import VersionedTable, store
 
 
 def export_history(records: DataFrame, output_dir: str) -> DataFrame:
@@ -38,7 +30,9 @@ def export_daily_changes(records: DataFrame, players: DataFrame, output_dir: str
 def export_lanes(records: DataFrame, output_dir: str, lanes: int = routing.WORKER_COUNT) -> DataFrame:
     """The records in one folder per writer lane. Read in name order, its files keep each player in order."""
     in_order = routing.assign_lanes(records, lanes).orderBy("lane", "id", "seq_no")
-    return VersionedTable(records.sparkSession, output_dir, "lane").replace(in_order)
+    table = VersionedTable(records.sparkSession, output_dir, "lane")
+    table.replace(in_order)
+    return table.read()
 
 
 def export_redrive(records: DataFrame, batches: DataFrame, output_dir: str) -> DataFrame:
@@ -54,4 +48,5 @@ def update_player_sketches(records: DataFrame, output_dir: str) -> DataFrame:
     Earlier days keep their sketches, so a daily run reads only the new day.
     """
     table = VersionedTable(records.sparkSession, output_dir, "received_day")
-    return table.replace_partitions(sketches.daily_player_sketches(records))
+    table.replace_partitions(sketches.daily_player_sketches(records))
+    return table.read()

@@ -11,7 +11,7 @@ from wakeline.functions.operations import is_delete
 from wakeline.operators import merge, reconciliation
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import PLAYER_COLUMNS, PLAYERS, SOURCE_PLAYERS, require_columns
-from wakeline.sinks.batch_log import BatchLog
+from wakeline.sinks.keyed import RowLog
 from wakeline.sinks.versioned import VersionedTable
 
 TOMBSTONE_RETENTION = timedelta(days=7)
@@ -27,28 +27,33 @@ def require_unique_ids(players: DataFrame) -> None:
         raise DuplicateKey(f"id {repeated['id']!r} occurs {repeated['count']} times")
 
 
-def _checked_players(target: VersionedTable, records: DataFrame) -> DataFrame:
-    players = target.read()
+def _checked_players(target: VersionedTable) -> tuple[DataFrame, list[str]]:
+    """The target's rows, and the parts that a rewrite of them replaces."""
+    parts = target.parts
+    players = target.read(parts)
     require_columns(players, PLAYERS, "target")
-    require_columns(records, PLAYERS, "records")
-    return players
+    return players, parts
 
 
 def merge_records(
     target: VersionedTable, records: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame] = merge.upsert
 ) -> DataFrame:
     """Merge `records` into `target` by `rule` and read it back. Without records nothing is written."""
-    players = _checked_players(target, records)
-    if records.isEmpty():
-        return players
-    return target.replace(rule(players, records), check=require_unique_ids)
+    require_columns(records, PLAYERS, "records")
+    players, parts = _checked_players(target)
+    if not records.isEmpty():
+        target.replace(rule(players, records), parts=parts, check=require_unique_ids)
+    return target.read()
 
 
 def replay_guarded(target: VersionedTable, records: DataFrame, actions: VersionedTable) -> DataFrame:
     """Merge old `records` without overwriting newer rows, and store in `actions` what became of each id."""
-    with cached(merge.guarded_upsert(_checked_players(target, records), records)) as merged:
+    require_columns(records, PLAYERS, "records")
+    players, parts = _checked_players(target)
+    with cached(merge.guarded_upsert(players, records)) as merged:
         actions.replace(merged.where("action != 'untouched'").select("id", "action"))
-        return target.replace(merged.select(*PLAYER_COLUMNS))
+        target.replace(merged.select(*PLAYER_COLUMNS), parts=parts)
+    return target.read()
 
 
 def purge_tombstones(
@@ -61,27 +66,29 @@ def purge_tombstones(
 
     All tombstones, purged or not, are listed in `tombstones`, which is returned.
     """
-    players = _checked_players(target, records)
+    require_columns(records, PLAYERS, "records")
+    players, parts = _checked_players(target)
     last_arrival = clock.literal(records.agg(F.max("received_at")).first()[0])
     is_expired = clock.micros_between(F.col("cdc_timestamp"), last_arrival) > clock.micros(retention)
     purged = is_delete() & F.coalesce(is_expired, F.lit(False))
     with cached(merge.upsert_with_last_username(players, records).withColumn("purged", purged)) as merged:
         deleted_at = F.col("cdc_timestamp").alias("deleted_at")
-        listed = tombstones.replace(merged.where(is_delete()).select("id", deleted_at, "last_username", "purged"))
-        target.replace(merged.where("NOT purged").select(*PLAYER_COLUMNS))
-    return listed
+        tombstones.replace(merged.where(is_delete()).select("id", deleted_at, "last_username", "purged"))
+        target.replace(merged.where("NOT purged").select(*PLAYER_COLUMNS), parts=parts)
+    return tombstones.read()
 
 
 def repair_from_source(target: VersionedTable, source: DataFrame, run_time: datetime, log_dir: str) -> DataFrame:
     """Bring `target` in line with an export of the source and read it back.
 
-    The repairs are appended to `log_dir`, with the rows they replace, before they take effect.
+    The repairs are added to the table in `log_dir`, with the rows they replace, before they take effect.
     """
-    players = target.read()
-    require_columns(players, PLAYERS, "target")
     require_columns(source, SOURCE_PLAYERS, "source export")
-    planned = reconciliation.repairs(source, players, run_time)
-    repairs = BatchLog(target.spark, log_dir, planned.schema).append(planned).select(*PLAYER_COLUMNS)
-    if repairs.isEmpty():
-        return players
-    return target.replace(players.join(repairs, "id", "left_anti").unionByName(repairs))
+    players, parts = _checked_players(target)
+    with cached(reconciliation.repairs(source, players, run_time)) as repairs:
+        if not repairs.isEmpty():
+            log = RowLog(target.spark, log_dir, repairs.schema)
+            log.add(log.unseen(repairs))
+            repaired = players.join(repairs, "id", "left_anti").unionByName(repairs.select(*PLAYER_COLUMNS))
+            target.replace(repaired, parts=parts)
+    return target.read()

@@ -1,6 +1,6 @@
 """Tables that feed the dashboard and the long-term metric store, partitioned by day."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from wakeline.operators.scrapes import STALENESS, Scrapes
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import METRIC_SAMPLES, require_columns
 from wakeline.settings import require_settings
-from wakeline.sinks.versioned import VersionedTable
+from wakeline.sinks.versioned import VersionedTable, partition_value, store
 
 
 def refresh_dashboard(samples: DataFrame, output_dir: str, since: datetime | None = None) -> DataFrame:
@@ -37,13 +37,12 @@ def _replace_period(rows: DataFrame, moment: str, output_dir: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, output_dir, "day")
     rows = rows.withColumn("day", F.col(moment).cast("date"))
     if not table.exists():
-        return table.replace(rows.hint("rebalance", "day")).drop("day")
+        return store(rows, output_dir, "day").drop("day")
     with cached(rows):
         first, last = rows.agg(F.min(moment), F.max(moment)).first()
         if first is not None:
-            days = f"day={first.date()}", f"day={last.date()}"
-            covered = [part for part in table.parts if days[0] <= part.rpartition("/")[2] <= days[1]]
-            margins = table.read(parts=covered).where(~F.col(moment).between(*map(clock.literal, (first, last))))
-            others = [part for part in table.parts if part not in covered]
-            table.replace(rows.unionByName(margins).hint("rebalance", "day"), keeping=others)
+            stored_days = {part: date.fromisoformat(partition_value(part)) for part in table.parts}
+            days = [part for part, day in stored_days.items() if first.date() <= day <= last.date()]
+            margins = table.read(days).where(~F.col(moment).between(clock.literal(first), clock.literal(last)))
+            table.replace(rows.unionByName(margins).hint("rebalance", "day"), parts=days)
     return table.read().drop("day")

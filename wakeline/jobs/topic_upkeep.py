@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators import dead_letters, merge
-from wakeline.operators.messages import DEAD, RECORD_COLUMNS, validate, with_record
+from wakeline.operators.messages import DEAD, RECORD_COLUMNS, validate
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import DEAD_LETTERS, MESSAGE_POSITION, PLAYER_COLUMNS, PUBLISH_ORDER
-from wakeline.sinks.batch_log import BatchLog
-from wakeline.sinks.versioned import VersionedTable
+from wakeline.sinks.keyed import RowLog
+from wakeline.sinks.versioned import store_all
 
 # What writers without a notion of null store for a time that is not set.
 ZERO_TIME = "0001-01-01T00:00:00.000000Z"
@@ -17,8 +17,8 @@ ZERO_TIME = "0001-01-01T00:00:00.000000Z"
 
 def collect_dead_letters(messages: DataFrame, output_dir: str) -> DataFrame:
     """Add the malformed messages that the table in `output_dir` lacks, and read it back."""
-    table = BatchLog(messages.sparkSession, output_dir, DEAD_LETTERS)
-    table.append_unseen(dead_letters.dead_letters(messages), MESSAGE_POSITION)
+    table = RowLog(messages.sparkSession, output_dir, DEAD_LETTERS)
+    table.add(table.unseen(dead_letters.dead_letters(messages)))
     return table.read()
 
 
@@ -27,14 +27,13 @@ def redrive_dead_letters(messages: DataFrame, output_dir: str) -> tuple[DataFram
 
     Stores and returns the `recovered` records, ready for the upsert, and the `quarantine` of the others.
     """
-    spark = messages.sparkSession
-    with cached(dead_letters.repair_numbers(messages).distinct()) as attempts:
-        recovered = attempts.where("recovered").select(*MESSAGE_POSITION, *RECORD_COLUMNS)
-        hopeless = attempts.where("NOT recovered").select(*DEAD_LETTERS.names)
-        return (
-            VersionedTable(spark, f"{output_dir}/recovered").replace(recovered),
-            VersionedTable(spark, f"{output_dir}/quarantine").replace(hopeless),
+    with cached(dead_letters.repair_numbers(messages)) as attempts:
+        tables = store_all(
+            output_dir,
+            recovered=attempts.where("recovered").select(*MESSAGE_POSITION, *RECORD_COLUMNS),
+            quarantine=attempts.where("NOT recovered").select(*DEAD_LETTERS.names),
         )
+    return tables["recovered"], tables["quarantine"]
 
 
 def apply_in_legacy_mode(messages: DataFrame, output_dir: str) -> DataFrame:
@@ -43,13 +42,11 @@ def apply_in_legacy_mode(messages: DataFrame, output_dir: str) -> DataFrame:
     Such a consumer applies messages in the order of publication, writes control events as rows, and
     stores unset times as `ZERO_TIME`. Malformed messages are listed in `<output_dir>/skipped`.
     """
-    spark, is_dead = messages.sparkSession, F.col("route") == DEAD
+    is_dead = F.col("route") == DEAD
     as_text = {
-        name: F.coalesce(clock.format_rfc3339(F.col(name)), F.lit(ZERO_TIME))
-        for name in ("created_at", "updated_at")
+        name: F.coalesce(clock.format_rfc3339(F.col(name)), F.lit(ZERO_TIME)) for name in ("created_at", "updated_at")
     }
-    with cached(with_record(validate(messages)).select(*PUBLISH_ORDER, *PLAYER_COLUMNS, "route", "reason")) as rows:
+    with cached(validate(messages).select(*PUBLISH_ORDER, *PLAYER_COLUMNS, "route", "reason")) as rows:
+        players = merge.player_rows(merge.fold_records(rows.where(~is_dead), PUBLISH_ORDER)).withColumns(as_text)
         skipped = rows.where(is_dead).select(*PUBLISH_ORDER, "reason").distinct()
-        VersionedTable(spark, f"{output_dir}/skipped").replace(skipped)
-        players = merge.player_rows(merge.fold_records(rows.where(~is_dead), PUBLISH_ORDER))
-        return VersionedTable(spark, f"{output_dir}/players").replace(players.withColumns(as_text))
+        return store_all(output_dir, players=players, skipped=skipped)["players"]

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.jobs.exports import store
 from wakeline.models.reports import add_report
 from wakeline.operators import logs
 from wakeline.plans.evaluation import cached, materialize
+from wakeline.sinks.versioned import store
 
 # Workers are told apart by their number modulo this, which also gives an unseen worker a place.
 _WORKER_SLOTS = 128

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.jobs.exports import store
 from wakeline.models.reports import add_report
 from wakeline.plans.evaluation import materialize
+from wakeline.sinks.versioned import store
 
 _HOUR = timedelta(hours=1)
 

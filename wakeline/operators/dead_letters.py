@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import let
+from wakeline.functions.message_content import parse_message, read_parts, reads_key
 from wakeline.functions.strict_json import (
     is_absent,
     json_type,
@@ -12,8 +14,7 @@ from wakeline.functions.strict_json import (
     string_value,
     whole_number,
 )
-from wakeline.operators.messages import DEAD, RECORD_COLUMNS, VALID, validate, with_record, with_verdict
-from wakeline.plans.evaluation import with_column_once
+from wakeline.operators.messages import DEAD, RECORD_COLUMNS, VALID, payload, routed_to, with_content
 from wakeline.schemas import DEAD_LETTERS, MESSAGE_POSITION
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -22,37 +23,47 @@ _NUMERIC_FIELDS = ("level", "score")
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The dead messages with their reason. Key and payload keep their original bytes."""
-    return validate(messages).where(F.col("route") == DEAD).select(*DEAD_LETTERS.names)
+    return routed_to(messages, DEAD).select(*DEAD_LETTERS.names)
 
 
 def repair_numbers(messages: DataFrame) -> DataFrame:
     """Validate the messages with a bad document again, reading "5" and 5.0 in level and score as 5.
 
-    Gives the dead letter's columns, `recovered`, and the record's columns, which are null unless the
-    repair made the message valid.
+    Gives each distinct dead letter's columns, `recovered`, and the record's columns, which are null unless
+    the repair made the message valid.
     """
-    rejected = validate(messages).where(F.col("reason") == "bad_document")
-    as_written = parse_with_numbers_as_written(F.col("msg_value").cast("string"))
-    rejected = with_column_once(rejected, "as_written", as_written)
-    written_document = F.when(F.col("from_key"), member(F.col("as_written"), "document_key")).otherwise(
-        member(F.col("as_written"), "full_document")
-    )
-    for name in _NUMERIC_FIELDS:
-        value, literal = F.col("fields")[name], F.col("literal")
-        rejected = with_column_once(rejected, "literal", string_value(member(written_document, name)))
-        is_numeric = (json_type(value) == "number") | literal.rlike(_INTEGER_TEXT)
-        repaired = F.coalesce(F.when(is_numeric, whole_number(literal)).cast("variant"), value)
-        rejected = with_column_once(rejected, "fields", F.col("fields").withField(name, repaired))
-
+    rejected = dead_letters(messages).where(F.col("reason") == "bad_document")
     recovered = F.col("route") == VALID
     return (
-        with_record(with_verdict(rejected))
+        with_content(rejected, read_parts(let(parse_message(payload()), _with_whole_numbers)))
         .withColumn("reason", F.lit("bad_document"))
         .select(
             *DEAD_LETTERS.names,
             recovered.alias("recovered"),
             *(F.when(recovered, F.col(name)).alias(name) for name in RECORD_COLUMNS),
         )
+        .distinct()
+    )
+
+
+def _with_whole_numbers(parts: Column) -> Column:
+    """The parts of a message with level and score as integers, wherever their spelling names one exactly."""
+    as_written = parse_with_numbers_as_written(payload())
+    document = F.when(reads_key(parts["envelope"]), member(as_written, "document_key")).otherwise(
+        member(as_written, "full_document")
+    )
+    numbers = [
+        F.struct(parts["fields"][name].alias("value"), string_value(member(document, name)).alias("literal"))
+        for name in _NUMERIC_FIELDS
+    ]
+
+    def repaired(number: Column) -> Column:
+        is_numeric = (json_type(number["value"]) == "number") | number["literal"].rlike(_INTEGER_TEXT)
+        return F.coalesce(F.when(is_numeric, whole_number(number["literal"])).cast("variant"), number["value"])
+
+    return let(
+        F.transform(F.array(*numbers), repaired),
+        lambda values: parts.withField("fields.level", values[0]).withField("fields.score", values[1]),
     )
 
 
@@ -63,14 +74,12 @@ def cluster_by_cause(messages: DataFrame) -> DataFrame:
     all of them. One row per reason and `cause`, with its size, its period and its first message.
     `shapes` counts the payloads that still differ once their values are masked.
     """
-    text = F.col("msg_value").cast("string")
-    cause = F.when(F.col("envelope").isNull(), _syntax_fault(text)).otherwise(_member_faults())
-    diagnosed = (
-        validate(messages)
-        .where(F.col("route") == DEAD)
-        .select(*DEAD_LETTERS.names, cause.alias("cause"), F.xxhash64(_mask_values(text)).alias("shape"))
-        .distinct()
+    text = payload()
+    cause = let(
+        parse_message(text),
+        lambda parts: F.when(parts["envelope"].isNull(), _syntax_fault(text)).otherwise(_member_faults(parts)),
     )
+    diagnosed = dead_letters(messages).withColumns({"cause": cause, "shape": F.xxhash64(_mask_values(text))}).distinct()
     return (
         diagnosed.groupBy("reason", "cause")
         .agg(
@@ -119,45 +128,44 @@ def _syntax_fault(text: Column) -> Column:
     )
 
 
-def _member_faults() -> Column:
+def _member_faults(parts: Column) -> Column:
     """Every member of a parsed envelope that is missing, mistyped or out of range."""
-
-    def describe(value: Column) -> Column:
-        text = string_value(value)
-        return (
-            F.when(is_absent(value), "absent")
-            .when(text == "", "empty")
-            .when(text.rlike(_INTEGER_TEXT), "a quoted number")
-            .when(F.schema_of_variant(value) == "BIGINT", "an integer")
-            .when(json_type(value) == "number", "a decimal or oversized number")
-            .otherwise(F.concat(F.lit("a JSON "), json_type(value)))
-        )
-
+    envelope, clock, fields = parts["envelope"], parts["clock"], parts["fields"]
     text = ("a JSON string", "a quoted number")
     optional_text, integer, nested = (*text, "empty", "absent"), ("an integer", "absent"), ("a JSON object", "absent")
     expectations = (
-        ("id", "envelope.id", text),
-        ("operation_type", "envelope.operation_type", text),
-        ("cluster_time", "envelope.cluster_time", nested),
-        ("cluster_time.T", "clock.T", integer),
-        ("cluster_time.I", "clock.I", integer),
-        ("document", "document", nested),
-        ("_id", "fields._id", optional_text),
-        ("username", "fields.username", optional_text),
-        ("level", "fields.level", integer),
-        ("score", "fields.score", integer),
-    )
-    members = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.col(path).alias("value"), F.lit(list(kinds)).alias("kinds"))
-            for name, path, kinds in expectations
-        )
+        ("id", envelope["id"], text),
+        ("operation_type", envelope["operation_type"], text),
+        ("cluster_time", envelope["cluster_time"], nested),
+        ("cluster_time.T", clock["T"], integer),
+        ("cluster_time.I", clock["I"], integer),
+        ("document", parts["document"], nested),
+        ("_id", fields["_id"], optional_text),
+        ("username", fields["username"], optional_text),
+        ("level", fields["level"], integer),
+        ("score", fields["score"], integer),
     )
+    members = [
+        F.struct(F.lit(name).alias("name"), value.alias("value"), F.lit(list(kinds)).alias("kinds"))
+        for name, value, kinds in expectations
+    ]
 
     def fault(each: Column) -> Column:
-        found = describe(each["value"])
+        found = _describe(each["value"])
         return F.when(~F.array_contains(each["kinds"], found), F.concat(each["name"], F.lit(" is "), found))
 
     out_of_range = F.when(F.col("reason") == "bad_envelope", "cluster_time").otherwise("level")
-    faults = F.array_join(F.transform(members, fault), "; ")
-    return F.coalesce(F.nullif(faults, F.lit("")), F.concat(out_of_range, F.lit(" is out of range")))
+    faults = F.array_join(F.transform(F.array(*members), fault), "; ")
+    return F.when(faults != "", faults).otherwise(F.concat(out_of_range, F.lit(" is out of range")))
+
+
+def _describe(value: Column) -> Column:
+    text = string_value(value)
+    return (
+        F.when(is_absent(value), "absent")
+        .when(text == "", "empty")
+        .when(text.rlike(_INTEGER_TEXT), "a quoted number")
+        .when(F.schema_of_variant(value) == "BIGINT", "an integer")
+        .when(json_type(value) == "number", "a decimal or oversized number")
+        .otherwise(F.concat(F.lit("a JSON "), json_type(value)))
+    )

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
+from wakeline.functions.binding import let
+from wakeline.functions.message_content import parse_message
 from wakeline.functions.operations import is_delete
 from wakeline.functions.strict_json import (
     ALL_MEMBERS,
     is_absent,
     json_type,
+    parse_object,
     parse_with_numbers_as_written,
-    string_value,
-    with_json_object,
 )
 from wakeline.operators.envelopes import with_event_header
-from wakeline.operators.messages import VALID, routed_to
+from wakeline.operators.messages import VALID, field, payload, routed_to
+from wakeline.plans.evaluation import with_column_once
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.schemas import MAPPED_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION
 
 
@@ -24,19 +27,19 @@ def profile_fields(changes: DataFrame) -> DataFrame:
     Numbers are split into integer and float by their spelling. The parsed value settles that for all
     but numbers beyond 64 bits, for which the original text is consulted.
     """
-    value, text = F.col("value"), F.col("full_document")
+    value, text, spark_type = F.col("value"), F.col("full_document"), F.col("spark_type")
     spelling = parse_with_numbers_as_written(text).try_cast("map<string, string>")[F.col("field_name")]
     kind = (
-        F.when(F.col("kind") != "number", F.col("kind"))
-        .when(F.schema_of_variant(value) == "BIGINT", "integer")
-        .when(F.abs(value.try_cast("double")) < 2.0**63, "float")
-        .when(spelling.rlike("[.eE]"), "float")
+        F.when(spark_type == "STRING", "string")
+        .when(spark_type == "BIGINT", "integer")
+        .when(json_type(value) != "number", json_type(value))
+        .when((F.abs(value.try_cast("double")) < 2.0**63) | spelling.rlike("[.eE]"), "float")
         .otherwise("integer")
     )
     return (
-        with_json_object(with_event_header(changes), "members", text, ALL_MEMBERS)
+        with_column_once(with_event_header(changes), "members", parse_object(text, ALL_MEMBERS))
         .select("cluster_t", text, F.explode("members").alias("field_name", "value"))
-        .withColumn("kind", json_type(value))
+        .withColumn("spark_type", F.schema_of_variant(value))
         .groupBy("field_name", kind.alias("json_type"))
         .agg(
             F.count("*").alias("documents"),
@@ -49,15 +52,19 @@ def profile_fields(changes: DataFrame) -> DataFrame:
 
 def count_silent_defaults(messages: DataFrame) -> DataFrame:
     """Per mapped field, how many accepted non-delete messages lack it or hold a value that is no use."""
+    # The content shows a missing member and an empty one alike, so such messages get a closer look.
+    has_blank = F.array_contains(F.array(*map(field, MAPPED_FIELDS)), "")
+    missing = let(
+        parse_message(payload())["fields"],
+        lambda fields: F.struct(*(is_absent(fields[name]).alias(name) for name in MAPPED_FIELDS)),
+    )
     gives_nothing = {
-        "_id": string_value(F.col("fields._id")) == "",
+        "_id": field("_id") == "",
         "created_at": F.col("created_at").isNull(),
         "updated_at": F.col("updated_at").isNull(),
     }
     findings = [
-        F.when(is_absent(F.col("fields")[name]), "absent")
-        .when(gives_nothing.get(name, F.lit(False)), "unusable")
-        .alias(name)
+        F.when(F.col("missing")[name], "absent").when(gives_nothing.get(name, F.lit(False)), "unusable").alias(name)
         for name in MAPPED_FIELDS
     ]
     counts = [
@@ -69,9 +76,9 @@ def count_silent_defaults(messages: DataFrame) -> DataFrame:
         )
         for name in MAPPED_FIELDS
     ]
+    accepted = routed_to(messages, VALID).where(~is_delete())
     return (
-        routed_to(messages, VALID)
-        .where(~is_delete())
+        with_column_once(accepted, "missing", F.when(has_blank, missing))
         .select(*MESSAGE_POSITION, *findings)
         .distinct()
         .agg(F.array(*counts).alias("counts"))
@@ -81,13 +88,12 @@ def count_silent_defaults(messages: DataFrame) -> DataFrame:
 
 def current_extra_fields(messages: DataFrame) -> DataFrame:
     """One row per non-null, unmapped field in the newest document of each player that is not deleted."""
-    newest = F.max_by(F.when(~is_delete(), F.col("document")), F.struct(*MESSAGE_ORDER))
+    newest = F.max_by(F.when(~is_delete(), F.col("msg_value")), F.struct(*MESSAGE_ORDER)).alias("msg_value")
+    players = aggregate_by_text(routed_to(messages, VALID), ["id"], newest)
     value, kind = F.col("value"), F.col("json_type")
     return (
-        routed_to(messages, VALID)
-        .groupBy("id")
-        .agg(newest.alias("document"))
-        .select("id", F.explode(F.col("document").try_cast(ALL_MEMBERS)).alias("field_name", "value"))
+        with_column_once(players, "members", parse_message(payload())["document"].try_cast(ALL_MEMBERS))
+        .select("id", F.explode("members").alias("field_name", "value"))
         .where(~F.col("field_name").isin(*MAPPED_FIELDS) & ~is_absent(value))
         .withColumn("json_type", json_type(value))
         .select(

@@ -1,62 +1,72 @@
 """The capture side: raw change events become envelopes, and envelopes become messages."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.functions.strict_json import ALL_MEMBERS, shape_of, string_value, with_json_object
+from wakeline.functions.plain_json import DOCUMENT_KEY, PLAYER_DOCUMENT, RAW_EVENT_ID, matches, only_string
+from wakeline.functions.strict_json import is_object, member, string_value
 from wakeline.plans.evaluation import with_column_once
 
-# Nearly all raw ids and document keys have these plain forms, which need no JSON parser.
-_PLAIN_RAW_ID = r'^\{"(?:_data|\$oid)":"[\w-]*"\}\z'
-_PLAIN_DOCUMENT_KEY = r'^\{"_id":"[\w-]*"\}\z'
+_MESSAGE_SCHEMA = """operation_type string, namespace struct<database: string, collection: string>,
+    cluster_time struct<T: bigint, I: bigint>, document_key string, full_document map<string, string>"""
 
 
-def _plain_value(text: Column) -> Column:
-    return F.split_part(text, F.lit('"'), F.lit(4))
+def _first_string(text: Column, usual_form: str, *names: str) -> Column:
+    """The first of the named members that is a string, if `text` is a JSON object."""
+    strings = (string_value(member(F.try_parse_json(text), name)) for name in names)
+    return F.when(matches(text, usual_form), only_string(text)).when(is_object(text), F.coalesce(*strings))
 
 
-def with_event_header(changes: DataFrame) -> DataFrame:
-    """Add `ns_database`, `ns_collection`, `cluster_t` and `cluster_i`, empty or 0 where they are missing."""
-    return changes.withColumns(
-        {
-            "ns_database": F.coalesce("ns.db", F.lit("")),
-            "ns_collection": F.coalesce("ns.coll", F.lit("")),
-            "cluster_t": F.coalesce("cluster_time.t", F.lit(0)),
-            "cluster_i": F.coalesce("cluster_time.i", F.lit(0)),
-        }
-    )
+def _is_sound(document: Column, usual_form: str) -> Column:
+    return document.isNull() | matches(document, usual_form) | is_object(document)
 
 
-def with_event_id(changes: DataFrame) -> DataFrame:
-    """Add `event_id`: the string `$oid` in `raw_id`, else its string `_data`, else `raw_id` as it stands."""
-    raw, parsed = F.col("raw_id"), F.col("_parsed_id")
-    changes = with_column_once(changes, "event_id", F.when(raw.rlike(_PLAIN_RAW_ID), _plain_value(raw)))
-    unusual = F.when(F.col("event_id").isNull(), raw)
-    changes = with_json_object(changes, "_parsed_id", unusual, shape_of("$oid", "_data"))
-    event_id = F.coalesce("event_id", string_value(parsed["$oid"]), string_value(parsed["_data"]), raw)
-    return changes.withColumn("event_id", event_id).drop("_parsed_id")
+@cache
+def _header_columns() -> dict[str, Column]:
+    raw_id = F.col("raw_id")
+    return {
+        "event_id": F.coalesce(_first_string(raw_id, RAW_EVENT_ID, "$oid", "_data"), raw_id),
+        "ns_database": F.coalesce("ns.db", F.lit("")),
+        "ns_collection": F.coalesce("ns.coll", F.lit("")),
+        "cluster_t": F.coalesce("cluster_time.t", F.lit(0)),
+        "cluster_i": F.coalesce("cluster_time.i", F.lit(0)),
+    }
 
 
-def to_envelopes(changes: DataFrame) -> DataFrame:
-    """Normalise raw change events, keeping their own columns.
+def with_event_header(changes: DataFrame) -> DataFrame:
+    """Add `event_id`, `ns_database`, `ns_collection`, `cluster_t` and `cluster_i`; missing ones are empty or 0.
 
-    An event is `decodable` if each of its two documents is either null or exactly one JSON object.
-    `document_id` is the key's string `_id`, and `document_fields` counts the document's members.
+    The id is the string `$oid` in `raw_id`, else its string `_data`, else `raw_id` as it stands.
     """
-    key, document, plain_id = F.col("document_key"), F.col("full_document"), F.col("_plain_id")
-    events = with_event_id(with_event_header(changes))
-    events = with_column_once(events, "_plain_id", F.when(key.rlike(_PLAIN_DOCUMENT_KEY), _plain_value(key)))
-    events = with_json_object(events, "_key", F.when(plain_id.isNull(), key), shape_of("_id"))
-    events = with_json_object(events, "_members", document, ALL_MEMBERS)
-    key_is_sound = key.isNull() | plain_id.isNotNull() | F.col("_key").isNotNull()
-    return events.withColumns(
-        {
-            "decodable": key_is_sound & (document.isNull() | F.col("_members").isNotNull()),
-            "document_id": F.coalesce(plain_id, string_value(F.col("_key._id"))),
-            "document_fields": F.array_size(F.map_keys("_members")),
-        }
-    ).drop("_plain_id", "_key", "_members")
+    return changes.withColumns(_header_columns())
+
+
+def to_envelopes(changes: DataFrame) -> DataFrame:
+    """Add the header, and `decodable`: whether each of the two documents is null or exactly one JSON object."""
+    decodable = _is_sound(F.col("document_key"), DOCUMENT_KEY) & _is_sound(F.col("full_document"), PLAYER_DOCUMENT)
+    return with_event_header(with_column_once(changes, "decodable", decodable))
+
+
+def describe_events(changes: DataFrame) -> DataFrame:
+    """The header of each decodable event, its key's string `_id`, and the number of members in its document."""
+    return (
+        to_envelopes(changes)
+        .where("decodable")
+        .select(
+            "raw_id",
+            "event_id",
+            "operation_type",
+            "ns_database",
+            "ns_collection",
+            "cluster_t",
+            "cluster_i",
+            _first_string(F.col("document_key"), DOCUMENT_KEY, "_id").alias("document_id"),
+            F.array_size(F.json_object_keys("full_document")).alias("document_fields"),
+        )
+    )
 
 
 def to_messages(envelopes: DataFrame) -> DataFrame:
@@ -65,19 +75,18 @@ def to_messages(envelopes: DataFrame) -> DataFrame:
     Documents are spliced in as text, because parsing and printing them would turn 5.0 into 5.
     """
     namespace = F.struct(F.col("ns_database").alias("database"), F.col("ns_collection").alias("collection"))
-    header = F.struct(
-        F.col("event_id").alias("id"),
-        "operation_type",
-        namespace.alias("namespace"),
-        F.struct(F.col("cluster_t").alias("T"), F.col("cluster_i").alias("I")).alias("cluster_time"),
-    )
+    header = F.struct(F.col("event_id").alias("id"), "operation_type", namespace.alias("namespace"))
     value = F.concat(
         F.left("_header", F.length("_header") - 1),
         F.lit(',"document_key":'),
         F.coalesce("document_key", F.lit("null")),
         F.lit(',"full_document":'),
         F.coalesce("full_document", F.lit("null")),
-        F.lit("}"),
+        F.lit(',"cluster_time":{"T":'),
+        "cluster_t",
+        F.lit(',"I":'),
+        "cluster_i",
+        F.lit("}}"),
     )
     return envelopes.withColumn("_header", F.to_json(header, {"ignoreNullFields": "false"})).select(
         F.col("event_id").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
@@ -86,11 +95,8 @@ def to_messages(envelopes: DataFrame) -> DataFrame:
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Key, value and envelope fields of well-formed messages as text: the inverse of `to_messages`."""
-    shape = """struct<operation_type: string, namespace: struct<database: string, collection: string>,
-        cluster_time: struct<T: bigint, I: bigint>, document_key: struct<_id: variant>,
-        full_document: map<string, variant>>"""
     value = F.col("msg_value").cast("string")
-    return with_json_object(messages, "envelope", value, shape).select(
+    return with_column_once(messages, "envelope", F.from_json(value, _MESSAGE_SCHEMA)).select(
         F.col("msg_key").cast("string"),
         value,
         "envelope.operation_type",
@@ -98,7 +104,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         F.col("envelope.namespace.collection").alias("ns_collection"),
         F.col("envelope.cluster_time.T").alias("cluster_t"),
         F.col("envelope.cluster_time.I").alias("cluster_i"),
-        string_value(F.col("envelope.document_key._id")).alias("document_id"),
+        _first_string(F.col("envelope.document_key"), DOCUMENT_KEY, "_id").alias("document_id"),
         F.array_size(F.map_keys("envelope.full_document")).alias("document_fields"),
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS, STAGED_RECORDS, TOPIC_MESSAGES
 
@@ -51,7 +52,8 @@ def all_states(players: DataFrame, records: DataFrame, order: Sequence[str]) ->
 
 def combine_states(states: DataFrame, *also: Column) -> DataFrame:
     """One state per id, plus any further aggregates."""
-    return states.groupBy("id").agg(F.max("latest").alias("latest"), F.min("earliest").alias("earliest"), *also)
+    ends = F.max("latest").alias("latest"), F.min("earliest").alias("earliest")
+    return aggregate_by_text(states, ["id"], *ends, *also)
 
 
 def fold_records(records: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:

@@ -1,127 +1,83 @@
 """The apply side: messages are validated, routed and turned into typed records.
 
-Each message is parsed once. Repeated rows are removed afterwards, so payloads are never shuffled.
+Messages are parsed where they are read. Repeated rows are removed afterwards, once the payload is gone.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.functions.strict_json import (
-    is_absent,
-    is_long_or_absent,
-    is_string_or_absent,
-    member,
-    shape_of,
-    string_value,
-    with_json_object,
-)
+from wakeline.functions.message_content import REASONS, USUAL_MESSAGE, content_field, read_message
+from wakeline.functions.plain_json import matches
 from wakeline.plans.evaluation import with_column_once
-from wakeline.schemas import MAPPED_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION, PLAYER_COLUMNS, ROW_OPERATIONS
+from wakeline.plans.grouping import aggregate_by_text
+from wakeline.schemas import MESSAGE_ORDER, MESSAGE_POSITION, PLAYER_COLUMNS, ROW_OPERATIONS
 
 VALID, CONTROL, DEAD = "valid", "control", "dead"
 
-# Reasons for rejecting a message, in the order in which they are checked.
-REASONS = ("bad_envelope", "missing_event_id", "missing_operation", "bad_document", "level_out_of_range")
-
-ENVELOPE_MEMBERS = ("id", "operation_type", "namespace", "document_key", "full_document", "cluster_time")
 RECORD_COLUMNS = ("event_id", *PLAYER_COLUMNS, "ordinal")
 
-_UNSIGNED_32_BITS = (0, 2**32 - 1)
-_SIGNED_32_BITS = (-(2**31), 2**31 - 1)
 
+def payload() -> Column:
+    return F.col("msg_value").cast("string")
 
-def _text(path: str) -> Column:
-    return F.coalesce(F.col(path).try_cast("string"), F.lit(""))
 
-
-def _number(path: str) -> Column:
-    return F.coalesce(F.col(path).try_cast("bigint"), F.lit(0))
+def field(name: str) -> Column:
+    """A member of a validated message as text; empty if it is missing."""
+    return content_field(F.col("content"), name)
 
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Add each message's `route` and, for a dead one, the first `reason` that applies.
-
-    The parsed parts stay available to the other operators here: `envelope`, `clock`, the chosen
-    `document`, whether that is the key (`from_key`), and its mapped `fields`.
-    """
-    value = F.col("msg_value").cast("string")
-    return validate_envelopes(with_json_object(messages, "envelope", value, shape_of(*ENVELOPE_MEMBERS)))
+    """Add each message's `content` and everything that `with_content` derives from it."""
+    return with_content(messages, _payload_content())
 
 
-def validate_envelopes(parsed: DataFrame) -> DataFrame:
-    """`validate` for rows that have their `envelope` already, as a struct of variants.
+def with_content(rows: DataFrame, content: Column) -> DataFrame:
+    """Add `content`, its `route`, the `reason` why it is dead, the `RECORD_COLUMNS` and the namespace.
 
-    The player is read from the key for a delete and when the full document is missing.
+    Missing text becomes empty and a missing number 0, an unreadable time is null, and a document without
+    an id is filed under its event's id. The record of a dead message means nothing.
     """
-    use_key = (_text("envelope.operation_type") == "delete") | is_absent(F.col("envelope.full_document"))
-    document = F.when(use_key, F.col("envelope.document_key")).otherwise(F.col("envelope.full_document"))
-    parsed = parsed.withColumns({"from_key": use_key, "document": document})
-    parsed = with_column_once(parsed, "clock", F.col("envelope.cluster_time").try_cast(shape_of("T", "I")))
-    parsed = with_column_once(parsed, "fields", F.col("document").try_cast(shape_of(*MAPPED_FIELDS)))
-    return with_verdict(parsed)
-
-
-def with_verdict(parsed: DataFrame) -> DataFrame:
-    """Derive `reason` and `route` from the parsed parts. JSON null counts as absent throughout."""
-
-    def is_clock_value(path: str) -> Column:
-        return is_long_or_absent(F.col(path)) & _number(path).between(*_UNSIGNED_32_BITS)
-
-    requirements = {
-        "bad_envelope": F.col("envelope").isNotNull()
-        & is_string_or_absent(F.col("envelope.id"))
-        & is_string_or_absent(F.col("envelope.operation_type"))
-        & (F.col("clock").isNotNull() | is_absent(F.col("envelope.cluster_time")))
-        & is_clock_value("clock.T")
-        & is_clock_value("clock.I"),
-        "missing_event_id": _text("envelope.id") != "",
-        "missing_operation": _text("envelope.operation_type") != "",
-        "bad_document": (F.col("fields").isNotNull() | is_absent(F.col("document")))
-        & is_string_or_absent(F.col("fields._id"))
-        & is_string_or_absent(F.col("fields.username"))
-        & is_long_or_absent(F.col("fields.level"))
-        & is_long_or_absent(F.col("fields.score")),
-        "level_out_of_range": _number("fields.level").between(*_SIGNED_32_BITS),
+    return with_column_once(rows, "content", content).withColumns(_derived_columns())
+
+
+# These two take long to build, and every micro-batch needs them.
+@cache
+def _payload_content() -> Column:
+    return read_message(payload())
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    is_dead = field("reason") != ""
+
+    def number(name: str, kind: str) -> Column:
+        return F.when(is_dead | (field(name) == ""), 0).otherwise(field(name).try_cast(kind))
+
+    return {
+        "route": F.when(is_dead, DEAD).when(field("operation").isin(*ROW_OPERATIONS), VALID).otherwise(CONTROL),
+        "reason": F.when(is_dead, field("reason")),
+        "event_id": field("event_id"),
+        "id": F.when(field("_id") != "", field("_id")).otherwise(field("event_id")),
+        "username": field("username"),
+        "level": number("level", "int"),
+        "score": number("score", "bigint"),
+        "created_at": clock.parse_rfc3339(field("created_at")),
+        "updated_at": clock.parse_rfc3339(field("updated_at")),
+        "cdc_operation": field("operation"),
+        "cdc_timestamp": clock.from_seconds(number("seconds", "bigint")),
+        "ordinal": number("ordinal", "bigint"),
+        "ns_database": field("database"),
+        "ns_collection": field("collection"),
     }
-    reason = F.coalesce(*(F.when(~requirements[name], name) for name in REASONS))
-    route = (
-        F.when(F.col("reason").isNotNull(), DEAD)
-        .when(_text("envelope.operation_type").isin(*ROW_OPERATIONS), VALID)
-        .otherwise(CONTROL)
-    )
-    return with_column_once(parsed, "reason", reason).withColumn("route", route)
 
 
-def with_record(validated: DataFrame) -> DataFrame:
-    """Add the typed `RECORD_COLUMNS` and the namespace. They mean nothing for a dead message.
-
-    Missing text becomes empty and a missing number 0, an unreadable time is null, and a document
-    without an id is filed under its event's id.
-    """
-    event_id, document_id = _text("envelope.id"), _text("fields._id")
-    namespace = F.col("envelope.namespace")
-    return validated.withColumns(
-        {
-            "event_id": event_id,
-            "id": F.when(document_id != "", document_id).otherwise(event_id),
-            "username": _text("fields.username"),
-            "level": _number("fields.level").try_cast("int"),
-            "score": _number("fields.score"),
-            "created_at": string_value(F.col("fields.created_at")),
-            "updated_at": string_value(F.col("fields.updated_at")),
-            "cdc_operation": _text("envelope.operation_type"),
-            "cdc_timestamp": F.when(F.col("reason").isNull(), clock.from_seconds(_number("clock.T"))),
-            "ordinal": _number("clock.I"),
-            "ns_database": F.coalesce(string_value(member(namespace, "database")), F.lit("")),
-            "ns_collection": F.coalesce(string_value(member(namespace, "collection")), F.lit("")),
-        }
-    ).withColumns({name: clock.parse_rfc3339(F.col(name)) for name in ("created_at", "updated_at")})
-
-
-def routed_to(messages: DataFrame, *routes: str) -> DataFrame:
-    """The messages on the given routes, with everything that `validate` and `with_record` add."""
-    return with_record(validate(messages).where(F.col("route").isin(*routes)))
+def routed_to(messages: DataFrame, route: str) -> DataFrame:
+    """The validated messages on one route."""
+    candidates = messages if route == VALID else messages.where(~matches(payload(), USUAL_MESSAGE))
+    return validate(candidates).where(F.col("route") == route)
 
 
 def valid_records(messages: DataFrame) -> DataFrame:
@@ -130,33 +86,43 @@ def valid_records(messages: DataFrame) -> DataFrame:
 
 
 def control_event_columns() -> list[Column]:
-    """What is kept of a control event, from the columns of `with_record`."""
+    """What is kept of a validated control event."""
     operation = F.col("cdc_operation").alias("operation_type")
     return [F.col("event_id"), operation, *map(F.col, ("ns_database", "ns_collection", "cdc_timestamp"))]
 
 
-def count_outcomes(messages: DataFrame, *groups: Column) -> DataFrame:
+def count_outcomes(messages: DataFrame, **groups: Column) -> DataFrame:
     """Per group, the distinct messages, their numbers by route and reason, and the share of dead ones."""
-    outcomes = validate(messages).select(
-        *MESSAGE_POSITION, F.coalesce("reason", "route").alias("outcome"), F.struct(*groups).alias("group")
-    )
-    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (VALID, CONTROL, *REASONS)]
-    dead_share = F.count_if(F.col("outcome").isin(*REASONS)) / F.count("*")
-    totals = (
-        outcomes.distinct()
-        .groupBy("group")
+    outcome = F.col("outcome")
+    counts = [F.count_if(outcome == name).alias(name) for name in (VALID, CONTROL, *REASONS)]
+    dead_share = F.count_if(outcome.isin(*REASONS)) / F.count("*")
+    return (
+        validate(messages)
+        .withColumns({"outcome": F.coalesce("reason", "route"), **groups})
+        .select(*dict.fromkeys((*MESSAGE_POSITION, "outcome", *groups)))
+        .distinct()
+        .groupBy(*groups)
         .agg(F.count("*").alias("messages"), *counts, dead_share.alias("dead_share"))
     )
-    return totals.select("group.*", *totals.columns[1:])
 
 
 def newest_message_per_player(messages: DataFrame) -> DataFrame:
-    """Compact a topic: each player's last valid message, keyed by the player and with its value untouched."""
+    """Compact a topic: each player's last valid message, keyed by the player and with its value untouched.
+
+    Counting distinct messages takes one row per message through a shuffle. So each message is split in
+    two first: its position, for the count, and its payload, which every task reduces to one per player.
+    """
     kept = F.struct(*MESSAGE_ORDER, "cdc_operation", "topic", "published_at", "msg_value")
-    return (
+    for_count = F.col("for_count")
+    halves = (
         routed_to(messages, VALID)
-        .groupBy("id")
-        .agg(F.max(kept).alias("kept"), (F.count_distinct(*MESSAGE_POSITION) - 1).alias("superseded"))
+        .withColumn("for_count", F.explode(F.lit([True, False])))
+        .withColumns({"position": F.when(for_count, F.struct(*MESSAGE_POSITION)), "kept": F.when(~for_count, kept)})
+    )
+    newest = F.max("kept").alias("kept")
+    distinct_halves = aggregate_by_text(halves, ["id", "position"], newest)
+    return (
+        aggregate_by_text(distinct_halves, ["id"], newest, (F.count("position") - 1).alias("superseded"))
         .select(F.col("id").cast("binary").alias("msg_key"), "kept.*", "superseded")
         .drop("cdc_timestamp", "ordinal")
     )

@@ -1,30 +1,40 @@
 """Control over how often, and on how many cores, costly work is evaluated."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.session import default_settings
 from wakeline.workspace import new_folder
 
+Result = TypeVar("Result")
+
+# Among this few splits, one Parquet row group can hold most of the rows and leave the other tasks idle.
+_FEW_SPLITS = 16
+
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is computed once per row however it is used later.
 
     Spark pushes a filter through a projection by copying the projected expression into every mention
-    of it, which would parse one message dozens of times. It never pushes one through a generator.
+    of it, which would parse one message many times. It never pushes one through a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a source with far fewer splits than cores, ahead of CPU-heavy parsing.
+    """Spread a source that would leave most cores idle, ahead of CPU-heavy parsing.
 
     A large source has enough splits already and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    return scan.repartition(max(cores, splits)) if splits < max(cores / 2, _FEW_SPLITS) else scan
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -40,9 +50,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors while several actions use it. Lost blocks are recomputed."""
-    frame.persist()
+    """Keep `frame` on the executors while a few actions use it. Lost blocks are recomputed."""
+    # Compressing costs more than it saves for something that is read just a few times.
+    with default_settings(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        frame.persist()
     try:
         yield frame
     finally:
         frame.unpersist()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that one fills the cores that another leaves idle.
+
+    All of them have ended before this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.operations import is_live
 from wakeline.jobs import topic_upkeep
-from wakeline.jobs.exports import store
 from wakeline.operators import dead_letters, documents, merge, messages
 from wakeline.plans.evaluation import use_all_cores
 from wakeline.schemas import MESSAGE_ORDER, MESSAGE_POSITION, SOURCE_PLAYERS
 from wakeline.sinks.keyed import PlayersTable
+from wakeline.sinks.versioned import store
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.replicate import Replication
@@ -48,12 +48,12 @@ def control_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, control and rejected messages per hour of publication."""
     hour_start = clock.period_start(F.col("published_at"), timedelta(hours=1))
-    return messages.count_outcomes(_topic(spark, data_dir), hour_start.alias("hour_start"))
+    return messages.count_outcomes(_topic(spark, data_dir), hour_start=hour_start)
 
 
 def partition_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, control and rejected messages per partition, to tell a bad broker from a bad producer."""
-    return messages.count_outcomes(_topic(spark, data_dir), F.col("topic"), F.col("partition_id"))
+    return messages.count_outcomes(_topic(spark, data_dir), topic=F.col("topic"), partition_id=F.col("partition_id"))
 
 
 def silent_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:

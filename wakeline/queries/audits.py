@@ -6,6 +6,7 @@ from wakeline.jobs import exports
 from wakeline.operators import arrivals, capture_audit, offsets, reconciliation
 from wakeline.operators.positions import current_position
 from wakeline.plans.evaluation import use_all_cores
+from wakeline.sinks.versioned import store
 from wakeline.sources.tables import read_table, read_tables
 from wakeline.workspace import new_folder
 
@@ -84,11 +85,11 @@ def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow down the key ranges in which source and target differ, and store both sides' checksums."""
     ranges = reconciliation.drill_down(*read_tables(spark, data_dir, "source_players", "players"))
-    return exports.store(ranges, new_folder(spark, "checksums")).drop("source_checksum", "target_checksum")
+    return store(ranges, new_folder(spark, "checksums")).drop("source_checksum", "target_checksum")
 
 
 def sampled_drift_estimate(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
     """Estimate how much of the target has drifted by comparing a sample, whose findings are stored."""
     source, players = read_tables(spark, data_dir, "source_players", "players")
-    findings = exports.store(reconciliation.sample_findings(source, players, share), new_folder(spark, "sample"))
+    findings = store(reconciliation.sample_findings(source, players, share), new_folder(spark, "sample"))
     return reconciliation.estimate_drift(findings, source, players)

@@ -26,22 +26,7 @@ def synthetic_source_players(
 
 def change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable change event with a plain event id, namespace and cluster time."""
-    changes = use_all_cores(read_table(spark, data_dir, "change_events"))
-    return (
-        envelopes.to_envelopes(changes)
-        .where("decodable")
-        .select(
-            "raw_id",
-            "event_id",
-            "operation_type",
-            "ns_database",
-            "ns_collection",
-            "cluster_t",
-            "cluster_i",
-            "document_id",
-            "document_fields",
-        )
-    )
+    return envelopes.describe_events(use_all_cores(read_table(spark, data_dir, "change_events")))
 
 
 def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Typed records merged into the players table, under different rules."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def compact_change_log(
     compact_at: Sequence[datetime] = (datetime(2025, 3, 6), datetime(2025, 3, 9)),
 ) -> DataFrame:
     """Log the records as they arrived, compact the log at the given times, and show what a reader sees."""
-    table = PlayersTable(spark, new_folder(spark, "change-log"), EVENT_ORDER)
+    table = PlayersTable(spark, new_folder(spark, "change-log"), EVENT_ORDER, retention=timedelta(0))
     pending = read_table(spark, data_dir, "staged_records")
     for moment in sorted(compact_at):
         has_arrived = F.col("received_at") < clock.literal(moment)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.tables import read_table, stream_table
-from wakeline.streaming import bursts, distinct, monitors, player_views
+from wakeline.streaming import bursts, distinct, monitors, player_views, publish_delay
 from wakeline.workspace import new_folder
 
 
@@ -47,7 +47,7 @@ def stream_capture_rate_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each change took to be published, from a join of the change stream with the topic."""
     changes, messages = (stream_table(spark, data_dir, name) for name in ("change_events", "topic_messages"))
-    return monitors.track_publish_delay(changes, messages, new_folder(spark, "publish-delay"))
+    return publish_delay.track_publish_delay(changes, messages, new_folder(spark, "publish-delay"))
 
 
 def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ DEAD_LETTERS = _struct(**_MESSAGE, reason=_TEXT)
 CONTROL_EVENTS = _struct(
     partition_id=_LONG,
     msg_offset=_LONG,
+    published_at=_TIME,
     event_id=_TEXT,
     operation_type=_TEXT,
     ns_database=_TEXT,

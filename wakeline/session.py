@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +14,12 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default 100, and the next needs them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     app_name: str = "wakeline", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -21,3 +27,17 @@ def build_session(
     """Start or reuse a session. Leave `master` out under spark-submit; `conf` overrides the defaults."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those `settings` that the session has not set, for something that copies them as it starts."""
+    with _changing_settings:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

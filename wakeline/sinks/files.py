@@ -2,11 +2,15 @@
 
 import json
 import uuid
-from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# A journal keeps this many of the entries that it wrote itself.
+KEPT_ENTRIES = 20
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published under the same name first."""
@@ -32,9 +36,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        entries = self._files.listStatus(self._at(name))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def find(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern))]
+
+    def find_last(self, pattern: str) -> str | None:
+        found = self._files.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
@@ -62,7 +70,7 @@ class Folder:
             raise ConcurrentWrite(f"could not publish {self / name}")
 
     def discard(self, name: str) -> None:
-        """Remove something that the caller wrote itself."""
+        """Remove something that the caller wrote itself in this run."""
         self._files.delete(self._at(name), True)
 
 
@@ -71,32 +79,32 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self.number = 0
-        self._entry: dict = {}
-        self.current()
+        self._own_names: deque[str] = deque()
+        self._latest: tuple[int, dict] = (0, {})
+
+    def latest(self) -> tuple[int, dict]:
+        """The last entry with its number; 0 and an empty entry if there is none."""
+        name = self._folder.find_last("*.json")
+        if name and name != self._name(self._latest[0]):
+            self._latest = int(name.removesuffix(".json")), self._folder.read_json(name)
+        return self._latest
 
     def current(self) -> dict:
-        """The last entry, empty if there is none. It is found by bisection, without listing the folder."""
-        stride = 1
-        while self._has(self.number + stride):
-            stride *= 2
-        if stride > 1:
-            unseen = range(self.number + 1, self.number + stride)
-            self.number += bisect_left(unseen, True, key=lambda number: not self._has(number))
-            self._entry = self.entry(self.number)
-        return self._entry
-
-    def entry(self, number: int) -> dict:
-        return self._folder.read_json(self._name(number))
-
-    def add(self, entry: dict, after: int | None = None) -> None:
-        """Write the successor of entry `after`, by default the one seen last; fails if it has one."""
-        number = (self.number if after is None else after) + 1
-        self._folder.create_json(self._name(number), entry)
-        self.number, self._entry = number, entry
-
-    def _has(self, number: int) -> bool:
-        return self._folder.exists(self._name(number))
+        return self.latest()[1]
+
+    def update(self, successor: Callable[[dict], dict]) -> dict:
+        """Add what `successor` makes of the current entry. Fails if another writer gets in between."""
+        number, entry = self.latest()
+        entry, name = successor(entry), self._name(number + 1)
+        self._folder.create_json(name, entry)
+        self._latest = number + 1, entry
+        self._own_names.append(name)
+        if len(self._own_names) > KEPT_ENTRIES:
+            self._folder.discard(self._own_names.popleft())
+        return entry
+
+    def add(self, entry: dict) -> dict:
+        return self.update(lambda _: entry)
 
     @staticmethod
     def _name(number: int) -> str:

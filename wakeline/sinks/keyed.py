@@ -1,4 +1,4 @@
-"""Keyed tables whose writes cost as much as the batch, not as much as the table.
+"""Tables whose writes cost as much as the batch, not as much as the table.
 
 Batches are appended, readers fold the rows of each key, and compaction stores that fold.
 """
@@ -6,34 +6,47 @@ Batches are appended, readers fold the rows of each key, and compaction stores t
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wakeline.functions import clock
 from wakeline.operators import merge
+from wakeline.plans.grouping import aggregate_by_text
+from wakeline.plans.spans import DAY, Span, overlaps_any, time_spans
 from wakeline.schemas import PLAYERS, require_columns
-from wakeline.sinks.versioned import RETENTION, VersionedTable
+from wakeline.sinks.versioned import RETENTION, VersionedTable, partition_value
 from wakeline.sources.tables import empty_table
 
+# A table, or a day of it, is compacted once it has this many parts.
 MAX_PARTS = 24
 
+_DAY_COLUMN = "epoch_day"
+
 
 class FoldedTable(ABC):
-    """A base and a log of later batches, in a `VersionedTable`."""
+    """A base and a log of later batches, in a `VersionedTable`.
+
+    With `timed_by`, a time column that never changes for a key, the table is partitioned by day and can
+    be read for some `spans` without opening the rest.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        timed_by: str | None = None,
         max_parts: int = MAX_PARTS,
-        retention: timedelta | None = RETENTION,
+        retention: timedelta = RETENTION,
     ):
-        self.table = VersionedTable(spark, path, retention=retention)
-        self._max_parts = max_parts
+        self.table = VersionedTable(spark, path, _DAY_COLUMN if timed_by else None, retention)
+        self._timed_by, self._max_parts = timed_by, max_parts
 
     @abstractmethod
     def _fold(self, rows: DataFrame) -> DataFrame:
-        """One row per key, in the stored columns. Folding in stages must equal folding at once."""
+        """The rows that still matter, in the stored columns. Folding in stages must equal folding at once."""
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -41,25 +54,75 @@ class FoldedTable(ABC):
     def has_applied(self, tag: str) -> bool:
         return self.table.has_applied(tag)
 
-    def stored(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows before folding; just those that match a row of `only` in its columns, if given."""
-        rows = self.table.read()
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+    def stored(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The rows before folding: all of them, or those within `spans`."""
+        if spans is None:
+            return self._read(None)
+        parts = [part for part in self.table.parts if any(int(partition_value(part)) in span.days for span in spans)]
+        moment = F.col(self._timed_by)
+        return self._read(parts).where(overlaps_any(moment, moment, spans))
+
+    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Append rows in the stored columns, after compacting whatever has grown too long a log."""
+        if self.has_applied(tag):
+            return
+        partitions = groupby(sorted(self.table.parts, key=partition_value), partition_value)
+        self._compact([part for _, parts in partitions for part in self._due(list(parts))])
+        self.table.append(self._with_day(rows), tag)
+
+    def compact(self) -> None:
+        """Fold the whole log into a new base and retire it. Readers see no difference."""
+        self._compact(self.table.parts)
+
+    def _due(self, parts: list[str]) -> list[str]:
+        """A part is rewritten only once as much data has come after it, so a large base stays put."""
+        if len(parts) < self._max_parts:
+            return []
+        sizes = [self.table.folder.size(part) for part in parts]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return parts[next(outgrown, -2) :]
+
+    def _compact(self, parts: list[str]) -> None:
+        if parts:
+            self.table.replace(self._with_day(self._fold(self._read(parts))), parts=parts)
+
+    def _read(self, parts: Sequence[str] | None) -> DataFrame:
+        return self.table.read(parts).drop(_DAY_COLUMN)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        if not self._timed_by:
+            return rows
+        moment = F.col(self._timed_by)
+        # Files that each cover a short time can be skipped by their statistics.
+        return (
+            rows.withColumn(_DAY_COLUMN, clock.period_number(moment, DAY))
+            .hint("rebalance", _DAY_COLUMN)
+            .sortWithinPartitions(_DAY_COLUMN, moment)
+        )
+
+
+class RowLog(FoldedTable):
+    """A table to which rows are only ever added. Compaction merely merges its small files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **options):
+        super().__init__(spark, path, **options)
+        self._schema = schema
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Append rows in the stored columns, and compact once the log has grown long."""
-        self.table.append(rows, tag)
-        parts = self.table.parts
-        if len(parts) > self._max_parts:
-            # A part is rewritten only once as much data has come after it, so a large base stays put.
-            sizes = [self.table.folder.size(part) for part in parts]
-            outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-            self.compact(keep=next(outgrown, len(parts) - 2))
+        super().add(rows.select(*self._schema.names), tag)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct `rows` that the log does not hold yet."""
+        rows = rows.select(*self._schema.names)
+        if not self.exists():
+            return rows.distinct()
+        return rows.subtract(self.stored(time_spans(rows, self._timed_by) if self._timed_by else None))
 
-    def compact(self, keep: int = 0) -> None:
-        """Fold all but the oldest `keep` parts into a new one and retire them. Readers see no difference."""
-        parts = self.table.parts
-        self.table.replace(self._fold(self.table.read(parts=parts[keep:])), keeping=parts[:keep])
+    def read(self) -> DataFrame:
+        return self.stored() if self.exists() else empty_table(self.table.spark, self._schema)
 
 
 class PlayersTable(FoldedTable):
@@ -74,10 +137,12 @@ class PlayersTable(FoldedTable):
 
     def create(self, players: DataFrame | None = None) -> None:
         """Create the table, empty or holding `players`, unless it exists."""
+        if self.exists():
+            return
         if players is None:
             players = empty_table(self.table.spark, PLAYERS)
         require_columns(players, PLAYERS, "starting rows")
-        self.table.create(merge.stored_states(players, self.order))
+        self.add(merge.stored_states(players, self.order))
 
     def upsert(self, records: DataFrame, tag: str | None = None) -> None:
         """Write `records` in one step. Writing them again changes nothing."""
@@ -101,8 +166,8 @@ class LatestRows(FoldedTable):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
-        latest = F.max_by(values, F.struct("_revision", "_present"))
-        return rows.groupBy(*self._keys).agg(latest.alias("latest")).select(*self._keys, "latest.*")
+        latest = F.max_by(values, F.struct("_revision", "_present")).alias("latest")
+        return aggregate_by_text(rows, self._keys, latest).select(*self._keys, "latest.*")
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows, unless the table exists."""
@@ -110,20 +175,22 @@ class LatestRows(FoldedTable):
             self.upsert(rows)
 
     def upsert(self, rows: DataFrame, tag: str | None = None, removing: DataFrame | None = None) -> None:
-        """Remove the keys in `removing` and then write `rows`, all in one step."""
+        """Remove the rows in `removing` and then write `rows`, which hold no key twice, all in one step."""
         changes = rows.withColumn("_present", F.lit(True))
         if removing is not None:
-            removals = removing.select(*self._keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.union(removing.select(*rows.columns, F.lit(False)))
         self.add(changes.withColumn("_revision", F.lit(self.table.version).cast("bigint")), tag)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        return self._present(self._fold(self.stored(only)))
+    def read(self) -> DataFrame:
+        return self.current(self.stored()) if self.table.version > 1 else self._present(self.stored())
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The current rows among some `stored` ones, which must include the last revision of each of their keys."""
+        return self._present(self._fold(stored))
 
-    def read_recent(self) -> DataFrame:
-        """The current rows of the last batch's keys and, just after a compaction, of some more."""
-        return self._present(self.table.read(parts=self.table.parts[-1:]))
+    def read_last_batch(self) -> DataFrame:
+        return self._present(self.table.read_last_batch())
 
     @staticmethod
     def _present(rows: DataFrame) -> DataFrame:
-        return rows.where("_present").drop("_present", "_revision")
+        return rows.where("_present").drop("_present", "_revision", _DAY_COLUMN)

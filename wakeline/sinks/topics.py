@@ -1,5 +1,6 @@
 """The topic between capture and apply: a Parquet folder, or Kafka."""
 
+import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.schemas import TOPIC_MESSAGES
 from wakeline.settings import require_settings
-from wakeline.sinks.batch_log import BatchLog
-from wakeline.sinks.files import Journal
+from wakeline.sinks.files import Folder, Journal
+from wakeline.sources.tables import stream_parquet
 
 # `monotonically_increasing_id` counts the rows of a task in this many values.
 _OFFSETS_PER_BATCH = 2**33
@@ -25,34 +26,41 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic in a shared folder. A batch with a tag is published exactly once.
+    """A topic in a shared folder, as plain Parquet. A batch with a tag is published exactly once.
 
-    Each writing task is a partition. Offsets rise within it, with a jump from one batch to the next.
+    A batch is written under a hidden name and then renamed, so consumers never see a part of one. Each
+    writing task is a partition. Offsets rise within it, with a jump from one batch to the next.
     """
 
     def __init__(self, spark: SparkSession, topic: str, topic_dir: str, files_per_batch: int | None = None):
         require_settings(topic=topic, topic_dir=topic_dir)
-        self._name, self._files_per_batch = topic, files_per_batch
-        self._log = BatchLog(spark, topic_dir, TOPIC_MESSAGES)
-        self._batches = Journal(spark, self._log.folder / "_batches")
+        self._spark, self._name, self._files_per_batch = spark, topic, files_per_batch
+        self._folder = Folder(spark, topic_dir)
+        self._batches = Journal(spark, self._folder / "_batches")
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        self._batches.current()
-        self._batches.add({"tag": tag})
+        name, draft = f"batch=b{tag or uuid.uuid4().hex}", f"_draft-{uuid.uuid4().hex}"
+        if self._folder.exists(name):
+            return
+        reserved = self._batches.update(lambda last: {"end_offset": last.get("end_offset", 0) + _OFFSETS_PER_BATCH})
         place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
         position = {
             "topic": F.lit(self._name),
             "partition_id": F.spark_partition_id().cast("bigint"),
-            "msg_offset": place_in_task + (self._batches.number - 1) * _OFFSETS_PER_BATCH,
+            "msg_offset": place_in_task + (reserved["end_offset"] - _OFFSETS_PER_BATCH),
             "published_at": clock.literal(clock.utc_now()),
         }
-        self._log.append(messages.withColumns(position), tag)
+        messages.withColumns(position).select(*TOPIC_MESSAGES.names).write.parquet(self._folder / draft)
+        self._folder.publish(draft, name)
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        self._folder.create()
+        return self._spark.read.schema(TOPIC_MESSAGES).parquet(self._folder.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        return self._log.stream(self._files_per_batch)
+        self._folder.create()
+        path = self._folder.path
+        return stream_parquet(self._spark, path, TOPIC_MESSAGES, self._files_per_batch, recursiveFileLookup="true")
 
 
 class KafkaTopic:

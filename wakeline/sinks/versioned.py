@@ -2,35 +2,38 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
-from posixpath import basename
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.sinks.files import Folder, Journal
+from wakeline.plans.evaluation import run_together
+from wakeline.sinks.files import ConcurrentWrite, Folder, Journal
 from wakeline.sources.tables import empty_table
 
 RETENTION = timedelta(hours=6)
 
 
+def partition_value(part: str) -> str:
+    """The value of the partition column in a part, as text; empty if the table has no such column."""
+    return unquote(part.partition("/")[2].partition("=")[2])
+
+
 class VersionedTable:
-    """Parquet folders that are written once, and a journal that lists the ones in each version.
+    """Parquet folders, the parts, that are written once, and a journal that lists the parts of each version.
 
     A write that fails half-way leaves a folder that no version lists, so it can simply be run again. A
     write that carries the same `tag` as the last tagged one is a replay and is skipped.
 
-    Folders that this object wrote and later replaced are removed after `retention`, which gives running
-    readers time to finish; None keeps them. Folders from other runs are never removed.
+    Parts that this object wrote and later replaced are removed after `retention`, which gives running
+    readers time to finish. Parts from other runs are never removed; `retired_parts` lists them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        retention: timedelta | None = RETENTION,
+        self, spark: SparkSession, path: str, partition_by: str | None = None, retention: timedelta = RETENTION
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -43,8 +46,7 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The current version, 0 before the first write."""
-        self._journal.current()
-        return self._journal.number
+        return self._journal.latest()[0]
 
     @property
     def parts(self) -> list[str]:
@@ -57,63 +59,78 @@ class VersionedTable:
     def has_applied(self, tag: str | None) -> bool:
         return tag is not None and self._journal.current().get("tag") == tag
 
-    def read(self, version: int | None = None, parts: Sequence[str] | None = None) -> DataFrame:
-        """The current or the given version, or just some of its `parts`. Later writes don't show in it."""
-        entry = self._journal.entry(version) if version else self._journal.current()
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current version, or just the given parts. Later writes don't show in the result."""
+        entry = self._journal.current()
         if not entry:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = StructType.fromJson(entry["schema"])
-        paths = [self.folder / part for part in (entry["parts"] if parts is None else parts)]
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names) if paths else empty_table(self.spark, schema)
+        return self._read(entry["parts"] if parts is None else parts, StructType.fromJson(entry["schema"]))
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the last write that had a tag."""
+        return self.read(self._journal.current().get("tagged_parts", []))
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first version, unless there is one."""
+        if not self.exists():
+            self.replace(rows)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        self.replace(rows, tag, parts=())
 
     def replace(
         self,
         rows: DataFrame,
         tag: str | None = None,
+        parts: Collection[str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
-        keeping: Sequence[str] = (),
-    ) -> DataFrame:
-        """Make `rows`, plus the existing parts named in `keeping`, the table's content, and read it back.
+    ) -> None:
+        """Put `rows` in place of the whole table, or of the given parts. Fails if another writer did so first.
 
         `check` sees the written rows before any reader does, and vetoes them by raising.
         """
-        based_on = self._journal.number
-        if not self.has_applied(tag):
-            self._commit(based_on, [*keeping, *self._write(rows, check)], rows.schema, tag)
-        return self.read()
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return self.replace(rows, tag, keeping=self.parts)
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first version, unless there is one."""
-        if not self.exists():
-            self.replace(rows)
-
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that `rows` has data for, keep the others, and read the table back."""
-        existing, based_on = self.parts, self._journal.number
+        if self.has_applied(tag):
+            return
+        replaced = self.parts if parts is None else parts
         written = self._write(rows)
-        replaced = {basename(part) for part in written}
-        kept = [part for part in existing if basename(part) not in replaced]
-        self._commit(based_on, kept + written, rows.schema, None)
-        return self.read()
+        if check:
+            check(self._read(written, rows.schema))
+        self._commit(written, set(replaced), rows.schema, tag)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` has data for, and keep the others."""
+        existing, written = self.parts, self._write(rows)
+        covered = set(map(partition_value, written))
+        self._commit(written, {part for part in existing if partition_value(part) in covered}, rows.schema, None)
+
+    def retired_parts(self) -> list[str]:
+        """The paths of the writes that the current version does not use, for an operator to clear away."""
+        in_use = {part.partition("/")[0] for part in self.parts}
+        return [self.folder / name for name in self.folder.find("write=*") if name not in in_use]
+
+    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(self.folder / part for part in parts)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / name, partitionBy=self._partition_by)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(self.folder / name))
-        parts = [f"{name}/{each}" for each in self.folder.subfolders(name)] if self._partition_by else [name]
+        parts = [f"{name}/{each}" for each in self.folder.find(f"{name}/*=*")] if self._partition_by else [name]
         self._own_parts.update(parts)
         return parts
 
-    def _commit(self, based_on: int, parts: list[str], schema: StructType, tag: str | None) -> None:
-        last_tag = tag or self._journal.current().get("tag")
-        self._journal.add({"parts": parts, "tag": last_tag, "schema": schema.jsonValue()}, after=based_on)
-        if self._retention is not None:
-            self._remove_retired(self._own_parts.difference(parts))
+    def _commit(self, written: list[str], replaced: set[str], schema: StructType, tag: str | None) -> None:
+        def next_version(entry: dict) -> dict:
+            parts = entry.get("parts", [])
+            if not replaced.issubset(parts):
+                raise ConcurrentWrite(f"{self.folder.path} was rewritten in the meantime")
+            tagged = {"tag": tag, "tagged_parts": written} if tag else {}
+            kept = [part for part in parts if part not in replaced]
+            return {**entry, **tagged, "parts": kept + written, "schema": schema.jsonValue()}
+
+        self._remove_retired(self._own_parts.difference(self._journal.update(next_version)["parts"]))
 
     def _remove_retired(self, retired: set[str]) -> None:
         now = time.monotonic()
@@ -122,3 +139,18 @@ class VersionedTable:
                 self.folder.discard(part)
                 self._own_parts.remove(part)
                 del self._retired_at[part]
+
+
+def store(rows: DataFrame, output_dir: str, partition_by: str | None = None) -> DataFrame:
+    """Make `rows` the content of the table in `output_dir`, and read it back."""
+    table = VersionedTable(rows.sparkSession, output_dir, partition_by)
+    # Rebalancing gathers each partition's rows into few files, while adaptive execution splits a large one.
+    table.replace(rows.hint("rebalance", partition_by) if partition_by else rows)
+    return table.read()
+
+
+def store_all(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """`store` several tables at the same time, each in the subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(store, rows, f"{output_dir}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))

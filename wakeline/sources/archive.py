@@ -1,40 +1,62 @@
 """Archived change events: JSON lines with the source's own member names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.strict_json import is_absent, member, shape_of, string_value, with_json_object
-from wakeline.plans.evaluation import use_all_cores, with_column_once
+from wakeline.functions import message_content
+from wakeline.functions.binding import let
+from wakeline.functions.message_content import (
+    CLUSTER_TIME_PATTERN,
+    OPERATION_PATTERN,
+    documents_pattern,
+    namespace_pattern,
+)
+from wakeline.functions.plain_json import RAW_EVENT_ID
+from wakeline.functions.strict_json import is_absent, member, parse_object, shape_of, string_value
 
 # Members stay variants, so that their JSON types can be checked instead of coerced.
 LINE_SCHEMA = """struct<_id: variant, operationType: variant, ns: struct<db: variant, coll: variant>,
     clusterTime: variant, documentKey: variant, fullDocument: variant>"""
 
+_USUAL_LINE = (
+    rf'\{{"_id":{RAW_EVENT_ID},"operationType":{OPERATION_PATTERN},"ns":{namespace_pattern("db", "coll")},'
+    rf'"clusterTime":{CLUSTER_TIME_PATTERN},{documents_pattern("documentKey", "fullDocument")}\}}'
+)
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-blank `line` with its `file_name` and its `envelope`, which is null for a bad line.
 
-    A line is bad unless it is one strict JSON object whose documents are objects or missing.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-blank `line` in the folder's files, which may be compressed, with its `file_name`.
+
+    Spark's JSON reader would accept repeated keys and trailing text, so lines are parsed by `line_content`.
     """
     lines = spark.read.schema("line string").text(str(folder)).where("trim(line) != ''")
-    lines = use_all_cores(lines.select("line", F.col("_metadata.file_path").alias("file_name")))
-    parsed = with_json_object(lines, "event", F.col("line"), LINE_SCHEMA)
+    return lines.select("line", F.col("_metadata.file_path").alias("file_name"))
+
+
+def line_content(line: Column) -> Column:
+    """The content of the message that capture would publish for a line; null for a bad line.
+
+    A line is bad unless it is one strict JSON object of `LINE_SCHEMA` whose documents are objects or missing.
+    """
+    return F.coalesce(message_content.read_usual(line, _USUAL_LINE), let(parse_object(line, LINE_SCHEMA), _content))
+
 
-    raw_id, key, document = F.col("event._id"), F.col("event.documentKey"), F.col("event.fullDocument")
+def _content(event: Column) -> Column:
+    raw_id, key, document = event["_id"], event["documentKey"], event["fullDocument"]
     event_id = F.coalesce(
         string_value(member(raw_id, "$oid")), string_value(member(raw_id, "_data")), raw_id.try_cast("string")
     )
-    namespace = F.struct(F.col("event.ns.db").alias("database"), F.col("event.ns.coll").alias("collection"))
+    namespace = F.struct(event["ns"]["db"].alias("database"), event["ns"]["coll"].alias("collection"))
     envelope = F.struct(
         event_id.cast("variant").alias("id"),
-        F.col("event.operationType").alias("operation_type"),
+        event["operationType"].alias("operation_type"),
         F.to_variant_object(namespace).alias("namespace"),
         key.alias("document_key"),
         document.alias("full_document"),
-        F.col("event.clusterTime").alias("cluster_time"),
+        event["clusterTime"].alias("cluster_time"),
     )
     key_is_sound, document_is_sound = (
         is_absent(value) | value.try_cast(shape_of("_id")).isNotNull() for value in (key, document)
     )
-    is_sound = F.col("event").isNotNull() & key_is_sound & document_is_sound
-    return with_column_once(parsed, "envelope", F.when(is_sound, envelope)).drop("event")
+    content = message_content.read_parts(message_content.take_apart(envelope))
+    return F.when(event.isNotNull() & key_is_sound & document_is_sound, content)

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from wakeline.schemas import TABLES
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, stored in `data_dir` as the file or folder `<name>.parquet`."""
@@ -26,10 +28,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder as files arrive in it. `files_per_batch` bounds a micro-batch."""
-    reader = spark.readStream.schema(schema).options(**options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream a Parquet file, or a folder as files arrive in it.
+
+    A micro-batch takes at most `files_per_batch`, or by default as much as the cluster can comfortably
+    cache. So a large backlog is worked off in steps, each with its own checkpoint.
+    """
+    default_bound = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else default_bound
+    reader = spark.readStream.schema(schema).options(**bound, **options)
     # Spark streams a single file only if it is named by a pattern.
     return reader.parquet(re.sub(r"\.parquet/?$", ".{parquet}", str(path))).select(*schema.names)
 

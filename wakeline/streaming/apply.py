@@ -1,20 +1,22 @@
 """The apply job, which takes topic messages, and the loader, which takes records that are typed already."""
 
+import time
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.operators.messages import CONTROL, DEAD, RECORD_COLUMNS, VALID, control_event_columns, validate, with_record
+from wakeline.operators.messages import CONTROL, DEAD, RECORD_COLUMNS, VALID, control_event_columns, validate
 from wakeline.operators.offsets import APPLY_GROUP, after_commits, current_commits
-from wakeline.plans.evaluation import cached, use_all_cores
+from wakeline.plans.evaluation import cached, run_together, use_all_cores
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import CONTROL_EVENTS, DEAD_LETTERS, MESSAGE_POSITION, TOPIC_MESSAGES, require_columns
 from wakeline.settings import require_settings
-from wakeline.sinks.batch_log import BatchLog
+from wakeline.sinks.keyed import RowLog
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.streaming.counters import Counters
+from wakeline.streaming.counters import Counters, timed_write
 from wakeline.streaming.runner import Follow, decided_once, run_batches
 
 
@@ -27,6 +29,9 @@ class Target(Protocol):
     def upsert(self, records: DataFrame, tag: str | None = None) -> None:
         """Write records in a way that is safe to repeat."""
 
+    def read(self) -> DataFrame:
+        """One row per id, in the target's eight columns."""
+
 
 class RecordLoader:
     """Upserts a stream of records into a target.
@@ -42,23 +47,25 @@ class RecordLoader:
 
     def run(self, records: DataFrame, follow: Follow | None = None) -> None:
         def handle(batch: DataFrame, tag: str) -> None:
-            consumed = batch.count()
-            if consumed:
-                self.write(batch, tag)
-                self.counters.add(tag, messages_consumed=consumed, batch_writes=1)
+            if consumed := batch.count():
+                self.counters.add(tag, messages_consumed=consumed, **self.write(batch, tag))
 
         self.target.create()
         run_batches(records, handle, self.checkpoint, follow)
 
-    def write(self, records: DataFrame, tag: str) -> None:
-        def attempt() -> None:
+    def write(self, records: DataFrame, tag: str) -> dict[str, float]:
+        """Upsert with retries, and return what the successful attempt adds to the counters."""
+
+        def attempt() -> dict[str, float]:
+            started = time.monotonic()
             try:
                 self.target.upsert(records, tag)
             except Exception:
                 self.counters.add(write_errors=1)
                 raise
+            return timed_write(time.monotonic() - started)
 
-        self.retry.run(attempt)
+        return self.retry.run(attempt)
 
 
 class ApplyJob:
@@ -79,10 +86,11 @@ class ApplyJob:
         require_settings(target=target, state_dir=state_dir, group=group)
         self._spark, self._group, self._retry = spark, group, retry
         self._loader = RecordLoader(spark, target, state_dir, retry)
+        self._starting_offsets = VersionedTable(spark, f"{self._loader.checkpoint}/starting_offsets")
         self.counters = self._loader.counters
-        self.dead_letters = BatchLog(spark, f"{state_dir}/dead_letters", DEAD_LETTERS)
-        self.control_events = BatchLog(spark, f"{state_dir}/control_events", CONTROL_EVENTS)
-        self.commits = VersionedTable(spark, f"{state_dir}/commits", retention=None)
+        self.dead_letters = RowLog(spark, f"{state_dir}/dead_letters", DEAD_LETTERS, timed_by="published_at")
+        self.control_events = RowLog(spark, f"{state_dir}/control_events", CONTROL_EVENTS, timed_by="published_at")
+        self.commits = VersionedTable(spark, f"{state_dir}/commits")
 
     def take_over(self, commit_log: DataFrame) -> None:
         """Adopt the offsets that the group committed so far, unless this job has committed its own."""
@@ -90,36 +98,42 @@ class ApplyJob:
 
     def run(self, messages: DataFrame, follow: Follow | None = None) -> None:
         require_columns(messages, TOPIC_MESSAGES, "topic")
-        checkpoint = self._loader.checkpoint
-        start = decided_once(self._spark, checkpoint, lambda: {"commits_version": self.commits.version})
+        start = decided_once(self._spark, self._loader.checkpoint, self._decide_start)
 
         def handle(batch: DataFrame, tag: str) -> None:
             batch = use_all_cores(batch)
-            if start["commits_version"]:
-                batch = after_commits(batch, self.commits.read(start["commits_version"]))
+            if start["after_commits"]:
+                batch = after_commits(batch, self._starting_offsets.read())
             with cached(_routed(batch)) as routed:
                 self._apply(routed, tag)
 
         self._loader.target.create()
-        run_batches(messages, handle, checkpoint, follow)
+        run_batches(messages, handle, self._loader.checkpoint, follow)
+
+    def _decide_start(self) -> dict:
+        if self.commits.exists():
+            self._starting_offsets.replace(self.commits.read())
+        return {"after_commits": self.commits.exists()}
 
     def _apply(self, routed: DataFrame, tag: str) -> None:
-        on_route = {route: F.col("route") == route for route in (VALID, CONTROL, DEAD)}
-        valid, control, dead = routed.agg(*map(F.count_if, on_route.values())).first()
-        if not valid + control + dead:
-            return
-        if dead:
-            letters = routed.where(on_route[DEAD])
-            self._retry.run(lambda: self.dead_letters.append_unseen(letters, MESSAGE_POSITION, tag))
-        if control:
-            events = routed.where(on_route[CONTROL]).select(*MESSAGE_POSITION, *control_event_columns())
-            self._retry.run(lambda: self.control_events.append_unseen(events, MESSAGE_POSITION, tag))
+        route = F.col("route")
+        valid, control, dead = routed.agg(*(F.count_if(route == name) for name in (VALID, CONTROL, DEAD))).first()
+        writes = []
         if valid:
-            self._loader.write(routed.where(on_route[VALID]), tag)
-        self._retry.run(lambda: self._commit(routed, tag))
-        self.counters.add(
-            tag, messages_consumed=valid, control_events=control, dead_letters=dead, batch_writes=min(valid, 1)
-        )
+            writes.append(partial(self._loader.write, routed.where(route == VALID), tag))
+        if control:
+            events = routed.where(route == CONTROL).select(*MESSAGE_POSITION, "published_at", *control_event_columns())
+            writes.append(partial(self._set_aside, events, self.control_events, tag))
+        if dead:
+            writes.append(partial(self._set_aside, routed.where(route == DEAD), self.dead_letters, tag))
+        if not writes:
+            return
+        timing = run_together(self._spark, *writes)[0] or {}
+        self._retry.run(partial(self._commit, routed, tag))
+        self.counters.add(tag, messages_consumed=valid, control_events=control, dead_letters=dead, **timing)
+
+    def _set_aside(self, rows: DataFrame, log: RowLog, tag: str) -> None:
+        self._retry.run(lambda: log.add(log.unseen(rows), tag))
 
     def _commit(self, done: DataFrame, tag: str) -> None:
         """Move each partition up to its greatest offset, past dead and control messages too."""
@@ -139,7 +153,7 @@ class ApplyJob:
 def _routed(messages: DataFrame) -> DataFrame:
     """What the three outputs need of each message. Only dead letters keep their payload."""
     payload = ("msg_key", "msg_value")
-    return with_record(validate(messages)).select(
+    return validate(messages).select(
         *(name for name in DEAD_LETTERS.names if name not in payload),
         *(F.when(F.col("route") == DEAD, F.col(name)).alias(name) for name in payload),
         *RECORD_COLUMNS,

@@ -10,8 +10,8 @@ from wakeline.functions.operations import is_delete
 from wakeline.plans.evaluation import cached
 from wakeline.plans.intervals import with_session_start
 from wakeline.plans.joins import lookup
-from wakeline.sinks.batch_log import BatchLog
-from wakeline.sinks.keyed import LatestRows
+from wakeline.plans.spans import overlaps_any, time_spans
+from wakeline.sinks.keyed import LatestRows, RowLog
 from wakeline.streaming.runner import Follow, run_batches
 
 BURST_GAP = timedelta(minutes=5)
@@ -41,31 +41,35 @@ def track_bursts(
     """
     spark = records.sparkSession
     changes = records.select("id", "event_id", "cdc_timestamp", "cdc_operation")
-    seen = BatchLog(spark, f"{state_dir}/changes", changes.schema)
+    seen = RowLog(spark, f"{state_dir}/changes", changes.schema, timed_by="cdc_timestamp")
     bursts = LatestRows(spark, f"{state_dir}/bursts", ["id", "first_at"])
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fresh = seen.append(batch.distinct(), tag)
+        seen.add(batch, tag)
+        fresh, moment = seen.table.read_last_batch(), F.col("cdc_timestamp")
         if not bursts.exists():
             bursts.upsert(find_bursts(fresh, gap), tag)
             return
-        moment = F.col("cdc_timestamp")
         touched = fresh.groupBy("id").agg(F.min(moment).alias("since"), F.max(moment).alias("until"))
-        within_reach = (clock.micros_between(F.col("last_at"), F.col("since")) <= clock.micros(gap)) & (
-            clock.micros_between(F.col("until"), F.col("first_at")) <= clock.micros(gap)
-        )
-        reopened = lookup(bursts.read(only=touched.select("id")), touched, "id", "inner").where(within_reach)
-        stretches = (
-            touched.union(reopened.select("id", "first_at", "last_at"))
-            .groupBy("id")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        with cached(stretches):
-            # A literal bound lets the scan skip the log's older files.
-            earliest = clock.literal(stretches.agg(F.min("since")).first()[0])
-            recent = lookup(seen.read().where(moment >= earliest), stretches, "id", "inner")
-            with cached(recent.where(moment.between(F.col("since"), F.col("until")))) as affected:
+        with cached(touched), cached(_within_reach(bursts, touched, gap)) as reopened:
+            stretches = (
+                touched.union(reopened.select("id", "first_at", "last_at"))
+                .groupBy("id")
+                .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+            )
+            nearby = lookup(seen.stored(time_spans(stretches, "since", "until")), stretches, "id", "inner")
+            with cached(nearby.where(moment.between(F.col("since"), F.col("until")))) as affected:
                 bursts.upsert(find_bursts(affected, gap), tag, removing=reopened)
 
     run_batches(changes, handle, f"{state_dir}/checkpoint", follow)
     return bursts.read() if bursts.exists() else find_bursts(seen.read(), gap)
+
+
+def _within_reach(bursts: LatestRows, touched: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored bursts that lie no more than `gap` from their player's `touched` stretch of time."""
+    first, last = F.col("first_at"), F.col("last_at")
+    # Bursts only grow, so where one revision passes this filter the later ones do too.
+    near = overlaps_any(first, last, time_spans(touched, "since", "until", reach=gap))
+    candidates = bursts.current(bursts.stored().where(near).join(touched, "id", "left_semi"))
+    distance_us = F.greatest(clock.micros_between(last, F.col("since")), clock.micros_between(F.col("until"), first))
+    return lookup(candidates, touched, "id", "inner").where(distance_us <= clock.micros(gap))

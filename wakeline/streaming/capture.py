@@ -1,17 +1,19 @@
 """The capture job: change events in, envelope messages out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.envelopes import to_envelopes, to_messages
 from wakeline.operators.positions import Position
-from wakeline.plans.evaluation import cached, use_all_cores
+from wakeline.plans.evaluation import cached, run_together, use_all_cores
 from wakeline.retry import RetryPolicy
-from wakeline.schemas import CHANGE_EVENTS
+from wakeline.schemas import CHANGE_EVENTS, require_columns
 from wakeline.settings import require_settings
-from wakeline.sinks.batch_log import BatchLog
 from wakeline.sinks.files import Journal
+from wakeline.sinks.keyed import RowLog
 from wakeline.sinks.topics import Topic
 from wakeline.streaming.counters import Counters
 from wakeline.streaming.runner import Follow, decided_once, run_batches
@@ -37,7 +39,7 @@ class CaptureJob:
         self._spark, self._topic, self._from_now, self._retry = spark, topic, from_now, retry
         self._checkpoint = f"{state_dir}/checkpoint"
         self._saves = Journal(spark, f"{state_dir}/positions")
-        self.quarantine = BatchLog(spark, f"{state_dir}/quarantine", CHANGE_EVENTS)
+        self.quarantine = RowLog(spark, f"{state_dir}/quarantine", CHANGE_EVENTS)
         self.counters = Counters(spark, f"{state_dir}/counters")
 
     @property
@@ -52,11 +54,12 @@ class CaptureJob:
             self._save(position, tag=None)
 
     def run(self, changes: DataFrame, follow: Follow | None = None) -> None:
+        require_columns(changes, CHANGE_EVENTS, "change stream")
         start = decided_once(self._spark, self._checkpoint, lambda: self._decide_start(changes))
         resume_after = Position(*start["after"]) if start["after"] else None
 
         def handle(batch: DataFrame, tag: str) -> None:
-            events = to_envelopes(use_all_cores(batch)).drop("document_id", "document_fields")
+            events = to_envelopes(use_all_cores(batch))
             with cached(events.where(resume_after.precedes_row()) if resume_after else events) as due:
                 self._capture(due, tag)
 
@@ -72,11 +75,15 @@ class CaptureJob:
         read, captured, newest = events.agg(
             F.count("*"), F.count_if(decodable), F.max(F.when(decodable, Position.of_row()))
         ).first()
+        if not read:
+            return
+        is_due = captured and self._saves.current().get("tag") != tag
+        writes = [partial(self._publish, events.where(decodable), tag)] if is_due else []
         if captured < read:
-            self._retry.run(lambda: self.quarantine.append(events.where(~decodable), tag))
-        if captured and self._saves.current().get("tag") != tag:
-            self._publish(to_messages(events.where(decodable)), tag)
-            self._retry.run(lambda: self._save(Position(*newest), tag))
+            writes.append(partial(self._retry.run, partial(self.quarantine.add, events.where(~decodable), tag)))
+        run_together(self._spark, *writes)
+        if is_due:
+            self._retry.run(partial(self._save, Position(*newest), tag))
         self.counters.add(
             tag,
             events_read=read,
@@ -85,9 +92,9 @@ class CaptureJob:
             token_saves=min(captured, 1),
         )
 
-    def _publish(self, messages: DataFrame, tag: str) -> None:
+    def _publish(self, events: DataFrame, tag: str) -> None:
         try:
-            self._retry.run(lambda: self._topic.publish(messages, tag))
+            self._retry.run(partial(self._topic.publish, to_messages(events), tag))
         except Exception:
             self.counters.add(publish_errors=1)
             raise

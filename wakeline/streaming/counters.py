@@ -5,24 +5,62 @@ from collections import Counter
 
 from pyspark.sql import SparkSession
 
+from wakeline.functions.histogram import BUCKETS
 from wakeline.sinks.files import Journal
 
 log = logging.getLogger(__name__)
 
+# The name under which monitoring knows each counter. The dashboard job reads these metrics.
+METRIC_NAMES = {
+    "events_read": "capture_events_read_total",
+    "events_captured": "capture_events_total",
+    "events_quarantined": "capture_events_quarantined_total",
+    "publish_errors": "capture_publish_errors_total",
+    "token_saves": "capture_token_saves_total",
+    "messages_consumed": "apply_messages_consumed_total",
+    "control_events": "apply_control_events_total",
+    "dead_letters": "apply_dead_letters_total",
+    "batch_writes": "apply_batch_writes_total",
+    "write_errors": "apply_write_errors_total",
+}
+LATENCY_METRIC = "apply_upsert_latency_seconds"
+
+
+def timed_write(seconds: float) -> dict[str, float]:
+    """The increments for one successful batch write of this duration."""
+    buckets = {f"writes_within_{bound}": int(seconds <= float(bound)) for bound in BUCKETS}
+    return {"batch_writes": 1, "write_errors": 0, "write_seconds": seconds, **buckets}
+
 
 class Counters:
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path)
 
     def totals(self) -> Counter:
-        """Every counter's value; one that was never raised reads as 0."""
-        return Counter(self._journal.current().get("totals", {}))
+        """The value of every counter in `METRIC_NAMES`; one that was never raised reads as 0."""
+        stored = self._journal.current().get("totals", {})
+        return Counter({name: stored[name] for name in METRIC_NAMES if name in stored})
 
-    def add(self, tag: str | None = None, **increments: int) -> None:
-        last_tag = self._journal.current().get("tag")
-        if tag is not None and tag == last_tag:
+    def add(self, tag: str | None = None, **increments: float) -> None:
+        last = self._journal.current()
+        if tag is not None and tag == last.get("tag"):
             return
-        totals = self.totals()
+        totals = Counter(last.get("totals"))
         totals.update(increments)
-        self._journal.add({"tag": tag or last_tag, "totals": totals})
-        log.info("batch=%s %s", tag, " ".join(f"{name}={amount}" for name, amount in increments.items()))
+        self._journal.add({"tag": tag or last.get("tag"), "totals": totals})
+        log.info("batch=%s %s", tag, " ".join(f"{name}={increments[name]}" for name in METRIC_NAMES if name in increments))
+
+    def exposition(self) -> str:
+        """The counters and the write latency histogram in Prometheus' text format."""
+        lines = []
+        for name, total in self.totals().items():
+            lines += [f"# TYPE {METRIC_NAMES[name]} counter", f"{METRIC_NAMES[name]} {total}"]
+        stored = self._journal.current().get("totals", {})
+        if "write_seconds" in stored:
+            lines += [
+                f"# TYPE {LATENCY_METRIC} histogram",
+                *(f'{LATENCY_METRIC}_bucket{{le="{bound}"}} {stored[f"writes_within_{bound}"]}' for bound in BUCKETS),
+                f"{LATENCY_METRIC}_sum {stored['write_seconds']}",
+                f"{LATENCY_METRIC}_count {stored['batch_writes']}",
+            ]
+        return "".join(f"{line}\n" for line in lines)

@@ -3,7 +3,6 @@
 Each job keeps its output and its checkpoint under `state_dir`, and returns the output as it then stands.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,21 +10,17 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
-from wakeline.operators.envelopes import with_event_header, with_event_id
+from wakeline.operators.envelopes import with_event_header
 from wakeline.operators.log_metrics import RATE_WINDOW
+from wakeline.plans.grouping import number_sets, set_size
+from wakeline.plans.spans import time_spans
 from wakeline.plans.ticks import TICK
-from wakeline.schemas import MESSAGE_POSITION
 from wakeline.sinks.keyed import LatestRows
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.streaming.distinct import distinct_stream
-from wakeline.streaming.runner import Follow, run_aggregate, run_to_folder
+from wakeline.streaming.runner import Follow, run_aggregate
 
 STALL = timedelta(minutes=30)
 
-# How long before its change a message may seem to be published, by a slow clock, and how long after.
-EARLIEST_PUBLISH, LATEST_PUBLISH = timedelta(minutes=-10), timedelta(hours=2)
-_JOIN_PERIOD = timedelta(hours=4)
-
 # An alert needs at least this many failed batches in a period, and at least one in so many.
 ALERT_PERIOD, ALERT_MIN_FAILED, ALERT_ONE_IN = timedelta(minutes=5), 2, 20
 
@@ -47,41 +42,6 @@ def track_capture_rate(
     return run_aggregate(rates, table, f"{state_dir}/checkpoint", follow)
 
 
-def track_publish_delay(
-    changes: DataFrame, messages: DataFrame, state_dir: str, follow: Follow | None = None
-) -> DataFrame:
-    """Match each change with the messages that carry its id, and store how long after it they came.
-
-    The period of publication is part of the join key, which spreads an endlessly republished event.
-    """
-    changed_at = F.col("changed_at")
-    first, last = (
-        clock.period_number(clock.add_micros(changed_at, clock.micros(bound)), _JOIN_PERIOD)
-        for bound in (EARLIEST_PUBLISH, LATEST_PUBLISH)
-    )
-    events = (
-        with_event_id(with_event_header(changes))
-        .withColumn("changed_at", clock.from_seconds(F.col("cluster_t")))
-        .select(
-            "raw_id",
-            changed_at,
-            F.col("event_id").cast("binary").alias("msg_key"),
-            F.explode(F.sequence(first, last)).alias("period"),
-        )
-    )
-    keyed = messages.where("msg_key IS NOT NULL").select(*MESSAGE_POSITION, "msg_key", "published_at")
-    published = distinct_stream(keyed, MESSAGE_POSITION).withColumn(
-        "period", clock.period_number(F.col("published_at"), _JOIN_PERIOD)
-    )
-    delays = (
-        events.join(published, ["msg_key", "period"])
-        .withColumn("delay_us", clock.micros_between(changed_at, F.col("published_at")))
-        .where(F.col("delay_us").between(clock.micros(EARLIEST_PUBLISH), clock.micros(LATEST_PUBLISH)))
-        .select("raw_id", *MESSAGE_POSITION, "changed_at", "delay_us")
-    )
-    return run_to_folder(delays, f"{state_dir}/delays", f"{state_dir}/checkpoint", follow)
-
-
 def track_partition_stalls(
     records: DataFrame, state_dir: str, follow: Follow | None = None, silence: timedelta = STALL
 ) -> DataFrame:
@@ -94,48 +54,52 @@ def track_partition_stalls(
     )
 
     def stalls(periods: DataFrame) -> DataFrame:
-        now = clock.literal(periods.agg(F.max("silent_from")).first()[0])
+        now = periods.select(F.max("silent_from")).scalar()
         resumed = F.lead("first_at").over(Window.partitionBy("partition_id").orderBy("period"))
         length_us = clock.micros_between(F.col("silent_from"), F.coalesce("silent_until", now))
         pauses = periods.select("partition_id", "silent_from", resumed.alias("silent_until"))
         return pauses.where(length_us > clock.micros(silence))
 
-    return _track_report(periods, ["partition_id", "period"], stalls, state_dir, follow)
-
+    summary = LatestRows(records.sparkSession, f"{state_dir}/periods", ["partition_id", "period"])
+    report = VersionedTable(records.sparkSession, f"{state_dir}/stalls")
 
-def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
-    """Every period with a failed batch write, its most frequent error, and whether it warrants an alert."""
-    tallies = (
-        distinct_stream(batches.select("batch_id", "started_at", "error_code"), ["batch_id"])
-        .groupBy(clock.period_start(F.col("started_at"), ALERT_PERIOD).alias("period_start"), "error_code")
-        .agg(F.count("*").alias("tally"))
-    )
+    def refresh(tag: str) -> None:
+        report.replace(stalls(summary.read()), tag)
 
-    def alerts(tallies: DataFrame) -> DataFrame:
-        is_error, tally, failed = F.col("error_code").isNotNull(), F.col("tally"), F.col("failed")
-        return (
-            tallies.groupBy("period_start")
-            .agg(
-                F.sum(tally).alias("batches"),
-                F.sum(F.when(is_error, tally)).alias("failed"),
-                F.min_by("error_code", F.when(is_error, F.struct(-tally, "error_code"))).alias("top_error"),
-            )
-            .where(failed > 0)
-            .withColumn("alert", (failed >= ALERT_MIN_FAILED) & (failed * ALERT_ONE_IN >= F.col("batches")))
-        )
+    summarised = run_aggregate(periods, summary, f"{state_dir}/checkpoint", follow, refresh)
+    return report.read() if report.exists() else stalls(summarised)
 
-    return _track_report(tallies, ["period_start", "error_code"], alerts, state_dir, follow)
 
+def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
+    """Every period with a failed batch write, its most frequent error, and whether it warrants an alert.
 
-def _track_report(
-    periods: DataFrame, keys: list[str], report: Callable[[DataFrame], DataFrame], state_dir: str, follow: Follow | None
-) -> DataFrame:
-    """Rewrite a report after each micro-batch from an aggregate that grows with time, not with traffic."""
-    spark = periods.sparkSession
-    summary, output = LatestRows(spark, f"{state_dir}/periods", keys), VersionedTable(spark, f"{state_dir}/report")
+    The state is the set of batch ids per period and error, in which a repeated row changes nothing.
+    """
+    timed = batches.withColumn("period_start", clock.period_start(F.col("started_at"), ALERT_PERIOD))
+    batch_ids = number_sets(timed, ["period_start", "error_code"], "batch_id")
+    spark, keys = batches.sparkSession, ["period_start", "error_code", "block"]
+    summary = LatestRows(spark, f"{state_dir}/batch_ids", keys, timed_by="period_start")
+    report = LatestRows(spark, f"{state_dir}/alerts", ["period_start"])
 
     def refresh(tag: str) -> None:
-        output.replace(report(summary.read()), tag)
-
-    summarised = run_aggregate(periods, summary, f"{state_dir}/checkpoint", follow, refresh)
-    return output.read() if output.exists() else report(summarised)
+        touched = time_spans(summary.read_last_batch(), "period_start") if report.exists() else None
+        report.upsert(_alerts(summary.current(summary.stored(touched))), tag)
+
+    summarised = run_aggregate(batch_ids, summary, f"{state_dir}/checkpoint", follow, refresh)
+    return report.read() if report.exists() else _alerts(summarised)
+
+
+def _alerts(batch_ids: DataFrame) -> DataFrame:
+    is_error, tally, failed = F.col("error_code").isNotNull(), F.col("tally"), F.col("failed")
+    return (
+        batch_ids.groupBy("period_start", "error_code")
+        .agg(set_size().alias("tally"))
+        .groupBy("period_start")
+        .agg(
+            F.sum(tally).alias("batches"),
+            F.sum(F.when(is_error, tally)).alias("failed"),
+            F.min_by("error_code", F.when(is_error, F.struct(-tally, "error_code"))).alias("top_error"),
+        )
+        .where(failed > 0)
+        .withColumn("alert", (failed >= ALERT_MIN_FAILED) & (failed * ALERT_ONE_IN >= F.col("batches")))
+    )

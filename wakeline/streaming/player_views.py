@@ -38,7 +38,7 @@ def track_level_totals(
 
     def handle(batch: DataFrame, tag: str) -> None:
         with cached(merge.fold_records(batch)) as incoming:
-            known = state.stored(only=incoming.select("id")).withColumn("before", F.col("latest"))
+            known = state.stored().join(incoming, "id", "left_semi").withColumn("before", F.col("latest"))
             touched = merge.combine_states(
                 known.unionByName(incoming, allowMissingColumns=True), F.max("before").alias("before")
             )
@@ -84,7 +84,7 @@ def track_leaderboard(
     board.create(_top(players, size + reserve))
 
     def refresh_board(tag: str) -> None:
-        with cached(_top(_contenders(board.read(), everyone.read_recent()), size + reserve)) as updated:
+        with cached(_top(_contenders(board.read(), everyone.read_last_batch()), size + reserve)) as updated:
             board.replace(updated if updated.count() >= size else _top(everyone.read(), size + reserve), tag)
 
     current = merge.player_rows(merge.fold_records(records))

@@ -1,8 +1,7 @@
 """Starting, draining and stopping streaming queries."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions import clock
+from wakeline.session import default_settings
 from wakeline.sinks.files import Journal
 from wakeline.sinks.keyed import LatestRows
 from wakeline.sources.tables import empty_table
@@ -20,6 +20,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STOP_POLL_SECONDS = 0.2
 
@@ -82,9 +84,7 @@ def decided_once(spark: SparkSession, checkpoint: str, decide: Callable[[], dict
     rows that turn up out of order.
     """
     journal = Journal(spark, f"{checkpoint}/start")
-    if not journal.current():
-        journal.add(decide())
-    return journal.current()
+    return journal.current() or journal.add(decide())
 
 
 def _run_handler(
@@ -105,7 +105,7 @@ def _run(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: Follow | None, in_batch: threading.Lock
 ) -> None:
     trigger = {"processingTime": f"{clock.micros(follow.interval)} microseconds"} if follow else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    with default_settings(spark, _STATE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         if follow is None:
@@ -118,16 +118,3 @@ def _run(
                     return
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those `settings` that the session has not set. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
