@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import queries, schemas
 from wakeline.functions import clock
-from wakeline.jobs import backfill, monitoring
+from wakeline.jobs import backfill, merges, monitoring, topic_upkeep
+from wakeline.operators import merge
 from wakeline.operators.batching import BATCH_SIZE, FLUSH_INTERVAL
 from wakeline.operators.offsets import APPLY_GROUP
 from wakeline.operators.positions import current_position
@@ -25,12 +26,13 @@ from wakeline.operators.routing import WORKER_COUNT
 from wakeline.session import build_session
 from wakeline.settings import Settings, SettingsError
 from wakeline.sinks.database import DatabaseTable, connect_to_postgres
-from wakeline.sinks.keyed import PlayersTable
+from wakeline.sinks.players import PlayersTable, Target
 from wakeline.sinks.topics import FolderTopic, KafkaTopic, Topic
+from wakeline.sinks.versioned import VersionedTable
 from wakeline.sources.change_stream import stream_collection
 from wakeline.sources.synthetic import write_player_documents
 from wakeline.sources.tables import stream_parquet
-from wakeline.streaming.apply import ApplyJob, Target
+from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.capture import CaptureJob
 from wakeline.streaming.counters import Counters
 from wakeline.streaming.replicate import Replication
@@ -49,7 +51,7 @@ _SETTINGS = {
     "batch_size": f"rows per database transaction (default {BATCH_SIZE})",
     "connections": f"parallel database connections (default {WORKER_COUNT})",
     "initial_players": "Parquet rows that a new target starts with",
-    "source_export": "Parquet export of the source that a new target starts from",
+    "source_export": "Parquet export of the source collection",
     "resume_tokens": "Parquet log of positions to take over",
     "commits": "Parquet log of offset commits to take over",
     "group": f"consumer group (default {APPLY_GROUP})",
@@ -57,19 +59,23 @@ _SETTINGS = {
     "files_per_batch": "most input files in one micro-batch",
     "messages_per_batch": "most Kafka messages in one micro-batch",
     "flush_interval_ms": "time between micro-batches with --follow (default 500)",
+    "records": "Parquet file or folder of typed records",
+    "rule": "upsert (default), hard-deletes, or guarded, which never overwrites a newer row",
+    "table_dir": "folder of any table that a job has stored",
     "archive_dir": "folder of JSON-lines files of change events",
     "samples": "Parquet file or folder of metric samples",
     "since": "recompute only from this ISO time on",
     "count": "number of players",
     "seed": "seed of the random values (default 0)",
-    "run_time": "ISO time of creation (default now)",
+    "run_time": "ISO time to stamp the rows with (default now)",
     "name": "the query; leave it out to list them all",
     "data_dir": "folder of the input tables",
-    "output_dir": "folder for the result",
+    "output_dir": "folder for the result or report",
 }
 _SWITCHES = {
     "follow": "keep running until SIGINT or SIGTERM, instead of draining the input and exiting",
     "from_now": "without a saved position, skip the changes that are there already",
+    "prometheus": "print Prometheus' text format instead of JSON",
 }
 _SOURCE = ("changes", "source_uri", "source_database", "source_collection")
 _TOPIC = ("topic", "topic_dir", "brokers")
@@ -84,7 +90,8 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _changes(spark: SparkSession, settings: Settings) -> DataFrame:
     if settings.get("source_uri"):
         return stream_collection(spark, *settings.required("source_uri", "source_database", "source_collection"))
-    return stream_parquet(spark, *settings.required("changes"), schemas.CHANGE_EVENTS, settings.number("files_per_batch"))
+    (path,) = settings.required("changes")
+    return stream_parquet(spark, path, schemas.CHANGE_EVENTS, settings.number("files_per_batch"))
 
 
 def _topic(spark: SparkSession, settings: Settings) -> Topic:
@@ -94,7 +101,7 @@ def _topic(spark: SparkSession, settings: Settings) -> Topic:
 
 
 def _stored_players(spark: SparkSession, settings: Settings) -> PlayersTable:
-    return PlayersTable(spark, *settings.required("target_dir"), schemas.MESSAGE_ORDER)
+    return PlayersTable(spark, *settings.required("target_dir"))
 
 
 def _target(spark: SparkSession, settings: Settings) -> Target:
@@ -155,12 +162,58 @@ def _replicate(spark: SparkSession, settings: Settings) -> None:
 def _status(spark: SparkSession, settings: Settings) -> None:
     """Print the counters of a running or stopped capture or apply job."""
     (state_dir,) = settings.required("state_dir")
-    print(json.dumps(Counters(spark, f"{state_dir}/counters").totals()))
+    counters = Counters(spark, f"{state_dir}/counters")
+    print(counters.exposition() if settings.switch("prometheus") else json.dumps(counters.totals()))
+
+
+def _redrive(spark: SparkSession, settings: Settings) -> None:
+    """Repair the dead letters of an apply job where possible, and upsert the recovered records."""
+    state_dir, output_dir = settings.required("state_dir", "output_dir")
+    target = _target(spark, settings)
+    letters = ApplyJob(spark, target, state_dir).dead_letters.read()
+    recovered, quarantine = topic_upkeep.redrive_dead_letters(letters, output_dir)
+    target.upsert(recovered)
+    print(json.dumps({"recovered": recovered.count(), "quarantined": quarantine.count()}))
+
+
+def _merge(spark: SparkSession, settings: Settings) -> None:
+    """Merge typed records into a stored players table."""
+    target, rule = _stored_players(spark, settings), settings.get("rule", "upsert")
+    records = _read(spark, *settings.required("records"), "staged_records")
+    if rule == "upsert":
+        merges.merge_records(target, records)
+    elif rule == "hard-deletes":
+        merges.merge_records(target, records, merge.upsert_with_hard_deletes)
+    elif rule == "guarded":
+        merges.replay_guarded(target, records, *settings.required("output_dir"))
+    else:
+        raise SettingsError(f"there is no rule named {rule}")
+
+
+def _purge(spark: SparkSession, settings: Settings) -> None:
+    """Merge typed records into a stored players table, and remove its tombstones older than a week."""
+    path, report_dir = settings.required("records", "output_dir")
+    merges.purge_tombstones(_stored_players(spark, settings), _read(spark, path, "staged_records"), report_dir)
+
+
+def _repair(spark: SparkSession, settings: Settings) -> None:
+    """Bring a stored players table in line with an export of the source."""
+    path, log_dir = settings.required("source_export", "output_dir")
+    run_time = settings.moment("run_time") or clock.utc_now()
+    merges.repair_from_source(_stored_players(spark, settings), _read(spark, path, "source_players"), run_time, log_dir)
 
 
 def _export(spark: SparkSession, settings: Settings) -> None:
-    """Write the current rows of a stored players table as plain Parquet."""
-    _stored_players(spark, settings).read().write.parquet(*settings.required("output_dir"))
+    """Write the current rows of a stored table as plain Parquet."""
+    path = settings.get("table_dir")
+    table = VersionedTable(spark, path) if path else _stored_players(spark, settings)
+    table.read().write.parquet(*settings.required("output_dir"))
+
+
+def _retired(spark: SparkSession, settings: Settings) -> None:
+    """List the folders that a stored table no longer uses. Remove them only while nothing writes to it."""
+    for path in VersionedTable(spark, *settings.required("table_dir")).retired_parts():
+        print(path)
 
 
 def _compact(spark: SparkSession, settings: Settings) -> None:
@@ -208,8 +261,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Settings], None], Sequence[st
     "capture": (_capture, (*_SOURCE, *_TOPIC, *_STREAM, "resume_tokens", "from_now")),
     "apply": (_apply, (*_TOPIC, *_TARGET, *_STREAM, "messages_per_batch", "group", "commits")),
     "replicate": (_replicate, (*_SOURCE, *_TARGET, *_STREAM, "source_export")),
-    "status": (_status, ("state_dir",)),
-    "export": (_export, ("target_dir", "output_dir")),
+    "status": (_status, ("state_dir", "prometheus")),
+    "redrive": (_redrive, ("state_dir", *_TARGET, "output_dir")),
+    "merge": (_merge, ("target_dir", "records", "rule", "output_dir")),
+    "purge": (_purge, ("target_dir", "records", "output_dir")),
+    "repair": (_repair, ("target_dir", "source_export", "run_time", "output_dir")),
+    "export": (_export, ("target_dir", "table_dir", "output_dir")),
+    "retired": (_retired, ("table_dir",)),
     "compact": (_compact, ("target_dir",)),
     "backfill": (_backfill, ("archive_dir", "output_dir")),
     "dashboard": (_dashboard, ("samples", "output_dir", "since")),

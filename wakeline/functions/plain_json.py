@@ -49,7 +49,8 @@ def _player_document() -> str:
         "updated_at": rf'"(?<updated>{ASCII})"',
     }
     mapped = [
-        rf'"{name}": ?{_only_once(f"seen{place}")}(?:{value}|null)' for place, (name, value) in enumerate(values.items())
+        rf'"{name}": ?{_only_once(f"seen{place}")}(?:{value}|null)'
+        for place, (name, value) in enumerate(values.items())
     ]
     scalar = rf'(?:"(?:{TEXT})?"|{_integer(18)}(?:\.\d{{1,18}}+)?|true|false|null)'
     flat_array = rf"\[(?:{scalar}(?:, ?{scalar})*+)?\]"

@@ -1,4 +1,7 @@
-"""Bulk changes to a stored players table. Readers see all of a change or none of it."""
+"""Bulk changes to a stored players table. Readers see all of a change or none of it.
+
+Each job can be run again after a failure, and while the apply job keeps writing to the same table.
+"""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -11,84 +14,66 @@ from wakeline.functions.operations import is_delete
 from wakeline.operators import merge, reconciliation
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import PLAYER_COLUMNS, PLAYERS, SOURCE_PLAYERS, require_columns
-from wakeline.sinks.keyed import RowLog
-from wakeline.sinks.versioned import VersionedTable
+from wakeline.sinks.folded import RowLog
+from wakeline.sinks.players import PlayersTable
+from wakeline.sinks.versioned import store
 
 TOMBSTONE_RETENTION = timedelta(days=7)
 
 
-class DuplicateKey(ValueError):
-    """A table that is keyed by id holds an id twice."""
-
-
-def require_unique_ids(players: DataFrame) -> None:
-    repeated = players.groupBy("id").count().where("count > 1").first()
-    if repeated:
-        raise DuplicateKey(f"id {repeated['id']!r} occurs {repeated['count']} times")
-
-
-def _checked_players(target: VersionedTable) -> tuple[DataFrame, list[str]]:
-    """The target's rows, and the parts that a rewrite of them replaces."""
-    parts = target.parts
-    players = target.read(parts)
-    require_columns(players, PLAYERS, "target")
-    return players, parts
-
-
 def merge_records(
-    target: VersionedTable, records: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame] = merge.upsert
-) -> DataFrame:
-    """Merge `records` into `target` by `rule` and read it back. Without records nothing is written."""
+    target: PlayersTable, records: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame] = merge.upsert
+) -> None:
+    """Merge `records` into `target` by `rule`. Without records nothing is written."""
     require_columns(records, PLAYERS, "records")
-    players, parts = _checked_players(target)
     if not records.isEmpty():
-        target.replace(rule(players, records), parts=parts, check=require_unique_ids)
-    return target.read()
+        before = target.snapshot()
+        target.rewrite(before, rule(before.rows, records))
 
 
-def replay_guarded(target: VersionedTable, records: DataFrame, actions: VersionedTable) -> DataFrame:
-    """Merge old `records` without overwriting newer rows, and store in `actions` what became of each id."""
+def replay_guarded(target: PlayersTable, records: DataFrame, report_dir: str) -> DataFrame:
+    """Merge old `records` without overwriting newer rows.
+
+    Stores and returns the `action` for each id that has records: inserted, updated or stale.
+    """
     require_columns(records, PLAYERS, "records")
-    players, parts = _checked_players(target)
-    with cached(merge.guarded_upsert(players, records)) as merged:
-        actions.replace(merged.where("action != 'untouched'").select("id", "action"))
-        target.replace(merged.select(*PLAYER_COLUMNS), parts=parts)
-    return target.read()
+    before = target.snapshot()
+    with cached(merge.guarded_upsert(before.rows, records)) as merged:
+        actions = store(merged.where("action != 'untouched'").select("id", "action"), report_dir)
+        target.rewrite(before, merged)
+    return actions
 
 
 def purge_tombstones(
-    target: VersionedTable,
-    records: DataFrame,
-    tombstones: VersionedTable,
-    retention: timedelta = TOMBSTONE_RETENTION,
+    target: PlayersTable, records: DataFrame, report_dir: str, retention: timedelta = TOMBSTONE_RETENTION
 ) -> DataFrame:
     """Merge `records` and drop the tombstones older than `retention`, counted from the last arrival.
 
-    All tombstones, purged or not, are listed in `tombstones`, which is returned.
+    Stores and returns a list of all tombstones, purged or not.
     """
     require_columns(records, PLAYERS, "records")
-    players, parts = _checked_players(target)
+    before = target.snapshot()
     last_arrival = clock.literal(records.agg(F.max("received_at")).first()[0])
     is_expired = clock.micros_between(F.col("cdc_timestamp"), last_arrival) > clock.micros(retention)
     purged = is_delete() & F.coalesce(is_expired, F.lit(False))
-    with cached(merge.upsert_with_last_username(players, records).withColumn("purged", purged)) as merged:
+    with cached(merge.upsert_with_last_username(before.rows, records).withColumn("purged", purged)) as merged:
         deleted_at = F.col("cdc_timestamp").alias("deleted_at")
-        tombstones.replace(merged.where(is_delete()).select("id", deleted_at, "last_username", "purged"))
-        target.replace(merged.where("NOT purged").select(*PLAYER_COLUMNS), parts=parts)
-    return tombstones.read()
+        tombstones = store(merged.where(is_delete()).select("id", deleted_at, "last_username", "purged"), report_dir)
+        target.rewrite(before, merged.where("NOT purged"))
+    return tombstones
 
 
-def repair_from_source(target: VersionedTable, source: DataFrame, run_time: datetime, log_dir: str) -> DataFrame:
-    """Bring `target` in line with an export of the source and read it back.
+def repair_from_source(target: PlayersTable, source: DataFrame, run_time: datetime, log_dir: str) -> DataFrame:
+    """Bring `target` in line with an export of the source.
 
-    The repairs are added to the table in `log_dir`, with the rows they replace, before they take effect.
+    Before they take effect, the repairs are added to a log with the rows they replace. Returns that log.
     """
     require_columns(source, SOURCE_PLAYERS, "source export")
-    players, parts = _checked_players(target)
-    with cached(reconciliation.repairs(source, players, run_time)) as repairs:
+    before = target.snapshot()
+    with cached(reconciliation.repairs(source, before.rows, run_time)) as repairs:
+        log = RowLog(source.sparkSession, log_dir, repairs.schema)
         if not repairs.isEmpty():
-            log = RowLog(target.spark, log_dir, repairs.schema)
             log.add(log.unseen(repairs))
-            repaired = players.join(repairs, "id", "left_anti").unionByName(repairs.select(*PLAYER_COLUMNS))
-            target.replace(repaired, parts=parts)
-    return target.read()
+            untouched = before.rows.join(repairs, "id", "left_anti")
+            target.rewrite(before, untouched.unionByName(repairs.select(*PLAYER_COLUMNS)))
+    return log.read()

@@ -8,7 +8,7 @@ from wakeline.operators import dead_letters, merge
 from wakeline.operators.messages import DEAD, RECORD_COLUMNS, validate
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import DEAD_LETTERS, MESSAGE_POSITION, PLAYER_COLUMNS, PUBLISH_ORDER
-from wakeline.sinks.keyed import RowLog
+from wakeline.sinks.folded import RowLog
 from wakeline.sinks.versioned import store_all
 
 # What writers without a notion of null store for a time that is not set.

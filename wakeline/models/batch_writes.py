@@ -9,9 +9,8 @@ import uuid
 from datetime import datetime
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from wakeline.sinks.versioned import store
 _WORKER_SLOTS = 128
 # Sums over partitions differ in their last bits from run to run; predictions are cut well above that.
 _DECIMALS = 9
+# Failures are rare, so what they say about an hour or a worker is trusted less than a latency.
+_FITTING = {"gaussian": {"regParam": 0.0001}, "binomial": {"regParam": 0.005, "tol": 0.001}}
 # Risks are ranked in this many steps to measure the area under the ROC curve.
 _RISK_STEPS = 10_000
 
@@ -56,13 +57,17 @@ def _split(batches: DataFrame, records: DataFrame, train_before: datetime) -> tu
     return sized.where(is_past), sized.where(~is_past)
 
 
-def _with_prior(cells: DataFrame, *labels: float) -> DataFrame:
-    """Add a faint pseudo-observation per label, so that a model exists even for an empty or one-sided log."""
-    prior = cells.sparkSession.range(1, numPartitions=1).selectExpr(
-        "1L AS records", "0 AS hour", "0L AS worker_id", "0.001D AS weight"
+def _fit(past: DataFrame, label: Column, family: str, *prior_labels: float) -> Model:
+    """Fit the mean `label`. A faint observation of each prior label gives even an empty log a model."""
+    cells = past.groupBy("records", "hour", "worker_id").agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    prior = (
+        past.sparkSession.range(1, numPartitions=1)
+        .selectExpr("1L AS records", "0 AS hour", "0L AS worker_id", "0.001D AS weight")
+        .withColumn("label", F.explode(F.lit(list(prior_labels))))
     )
-    rows = cells.unionByName(prior.withColumn("label", F.explode(F.lit(list(labels)))))
-    return rows.withColumn("features", features())
+    training = materialize(cells.unionByName(prior), "training-cells").withColumn("features", features())
+    with cached(training):
+        return GeneralizedLinearRegression(family=family, weightCol="weight", **_FITTING[family]).fit(training)
 
 
 def _save(model: Model, output_dir: str) -> str:
@@ -78,11 +83,7 @@ def train_latency_model(batches: DataFrame, records: DataFrame, train_before: da
     """
     past, later = _split(batches.where("error_code IS NULL AND latency_us > 0"), records, train_before)
     seconds = F.col("latency_us") / clock.MICROS_PER_SECOND
-    cells = past.groupBy("records", "hour", "worker_id").agg(
-        F.avg(F.log(seconds)).alias("label"), F.count("*").alias("weight")
-    )
-    with cached(_with_prior(cells, math.log(0.001), math.log(0.1))) as training:
-        model = LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(training)
+    model = _fit(past, F.log(seconds), "gaussian", math.log(0.001), math.log(0.1))
 
     predicted = F.greatest(F.round(F.exp("prediction"), _DECIMALS), F.lit(10.0**-_DECIMALS))
     scored = model.transform(later.withColumn("features", features())).select(
@@ -109,13 +110,9 @@ def train_failure_model(batches: DataFrame, records: DataFrame, train_before: da
     """
     past, later = _split(batches, records, train_before)
     failed = F.col("error_code").isNotNull()
-    cells = past.groupBy("records", "hour", "worker_id", failed.cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
-    )
-    with cached(_with_prior(cells, 0.0, 1.0)) as training:
-        model = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-4).fit(training)
+    model = _fit(past, failed.cast("double"), "binomial", 0.01, 0.1)
 
-    risk = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
+    risk = F.round("prediction", _DECIMALS)
     scored = model.transform(later.withColumn("features", features())).select(
         "batch_id", "records", failed.alias("failed"), risk.alias("failure_risk")
     )

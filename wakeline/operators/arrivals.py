@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.operators.logs import deliveries
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
 from wakeline.plans.ordered import OrderedGroups, max_before
 from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER, MESSAGE_POSITION, SOURCE_ORDER
@@ -14,8 +15,7 @@ from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER, MESSAGE_POSITION, SOURC
 def classify_upserts(records: DataFrame, players: DataFrame) -> DataFrame:
     """Each delivery with `status` inserted if it is the first for an id new to the target, else updated."""
     inserting = (
-        records.groupBy("id")
-        .agg(F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)).alias("delivery_id"))
+        aggregate_by_text(records, ["id"], F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)).alias("delivery_id"))
         .join(players, "id", "left_anti")
         .select("delivery_id", F.lit("inserted").alias("status"))
     )
@@ -27,11 +27,11 @@ def classify_upserts(records: DataFrame, players: DataFrame) -> DataFrame:
 def late_records(records: DataFrame) -> DataFrame:
     """Records that arrived after a newer change of their player, and how far behind that they were."""
     position = F.struct(*SOURCE_ORDER)
-    rows = deliveries(records, "id", "received_at", *SOURCE_ORDER)
+    rows = records.select("id", *ARRIVAL_ORDER, *SOURCE_ORDER)
     behind = clock.whole_seconds_between(F.col("cdc_timestamp"), F.col("newest.cdc_timestamp"))
     return (
         OrderedGroups(records, ["id"], ARRIVAL_ORDER)
-        .scan(rows, newest=max_before(position))
+        .scan_distinct(rows, newest=max_before(position))
         .where(F.col("newest") > position)
         .select(
             "delivery_id",
@@ -54,12 +54,9 @@ def diverging_players(records: DataFrame) -> DataFrame:
         .when(right["values"] != kept["values"], "stale_values")
         .otherwise("harmless")
     )
+    newest, last_arrival = (F.max_by(record, F.struct(*order)) for order in (EVENT_ORDER, ARRIVAL_ORDER))
     return (
-        records.groupBy("id")
-        .agg(
-            F.max_by(record, F.struct(*EVENT_ORDER)).alias("right"),
-            F.max_by(record, F.struct(*ARRIVAL_ORDER)).alias("kept"),
-        )
+        aggregate_by_text(records, ["id"], newest.alias("right"), last_arrival.alias("kept"))
         .where(right["event_id"] != kept["event_id"])
         .select(
             "id",

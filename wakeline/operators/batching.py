@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.operators.logs import deliveries, logged_batches, write_protocol
 from wakeline.plans.evaluation import materialize
+from wakeline.plans.grouping import number_sets, set_size
 from wakeline.plans.ordered import OrderedGroups, row_number
 from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER
 
@@ -22,7 +23,7 @@ def batches_by_size(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Cut each partition's records, in offset order, into batches of `size`; the last may be smaller."""
     partitions = OrderedGroups(records, ["partition_id"], ["msg_offset", "delivery_id"])
     return (
-        partitions.scan(deliveries(records, "partition_id", "msg_offset", "id"), place=row_number())
+        partitions.scan_distinct(records.select("partition_id", "msg_offset", "delivery_id", "id"), place=row_number())
         .groupBy("partition_id", (clock.floor_div(F.col("place") - 1, size) + 1).alias("batch_no"))
         .agg(
             F.count("*").alias("records"),
@@ -56,15 +57,15 @@ def batches_by_size_or_time(
     flush, so slots are independent but for the records that such a slot leaves over to the next. Given
     those, a record's batch follows from its rank within its slot.
     """
-    slotted = records.withColumn("slot", clock.period_number(F.col("received_at"), interval))
-    rows = deliveries(slotted, "worker_id", "slot", "received_at")
+    slot = clock.period_number(F.col("received_at"), interval)
+    rows = records.select("worker_id", slot.alias("slot"), *ARRIVAL_ORDER)
     leftovers = materialize(_leftovers(rows, size, interval), "leftovers")
-    slots = OrderedGroups(slotted, ["worker_id", "slot"], ARRIVAL_ORDER)
+    slots = OrderedGroups(rows, ["worker_id", "slot"], ARRIVAL_ORDER)
 
     stays_buffered = F.col("rank") > F.col("flushed")
     piece = clock.floor_div(F.coalesce("inherited", F.lit(0)) + F.col("rank") - 1, size)
     flushes = (
-        slots.scan(rows, rank=row_number())
+        slots.scan_distinct(rows, rank=row_number())
         .join(leftovers, ["worker_id", "slot"], "left")
         .groupBy(
             "worker_id",
@@ -117,14 +118,17 @@ def _leftovers(rows: DataFrame, size: int, interval: timedelta) -> DataFrame:
             )
 
     is_after_tick = F.pmod(clock.to_micros(F.col("received_at")), F.lit(clock.micros(interval))) > 0
-    slots = rows.groupBy("worker_id", "slot").agg(
-        F.count("*").alias("arrived"), F.count_if(is_after_tick).alias("after_tick")
-    )
-    near_busy = slots.where(F.col("arrived") * 2 > size).select(
-        "worker_id", F.explode(F.sequence("slot", F.col("slot") + 2)).alias("slot")
+    near_busy = (
+        rows.groupBy("worker_id", "slot")
+        .count()
+        .where(F.col("count") * 2 > size)
+        .select("worker_id", F.explode(F.sequence("slot", F.col("slot") + 2)).alias("slot"))
     )
+    arrivals = rows.join(materialize(near_busy, "busy-slots"), ["worker_id", "slot"], "left_semi")
     return (
-        slots.join(near_busy, ["worker_id", "slot"], "left_semi")
+        number_sets(arrivals.withColumn("is_late", is_after_tick), ["worker_id", "slot", "is_late"], "delivery_id")
+        .groupBy("worker_id", "slot")
+        .agg(set_size().alias("arrived"), set_size(F.col("is_late")).alias("after_tick"))
         .repartition("worker_id")
         .sortWithinPartitions("worker_id", "slot")
         .mapInArrow(carry_forward, "worker_id bigint, slot bigint, inherited bigint, flushed bigint")

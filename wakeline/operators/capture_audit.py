@@ -1,22 +1,26 @@
 """Checks on what capture promises: retries by the policy, positions after publishing, nothing lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.operators.envelopes import to_envelopes
+from wakeline.operators.envelopes import to_envelopes, to_messages
 from wakeline.operators.messages import DEAD, validate
 from wakeline.operators.positions import Position
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
 from wakeline.plans.ordered import OrderedGroups, previous
 from wakeline.retry import RetryPolicy
-from wakeline.schemas import MESSAGE_POSITION
+from wakeline.schemas import MESSAGE_POSITION, SOURCE_ORDER
+
+# What must survive the way from a change event into a message, starting with its position.
+_CARRIED_COLUMNS = (*SOURCE_ORDER, "cdc_operation", "id", "username", "level", "score", "created_at", "updated_at")
 
 
 def retried_calls(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Each call that failed at least once: how it ended, and how often it waited less than `policy` asks."""
     troubled = attempts.where("error_code IS NOT NULL OR attempt_no > 1").select("call_id").distinct()
-    rows = lookup(attempts, troubled, "call_id", "left_semi").distinct()
+    rows = lookup(attempts, troubled, "call_id", "left_semi")
     calls = OrderedGroups(attempts, ["call_id"], ["attempt_no"])
 
     earlier_no = F.col("before.attempt_no").cast("bigint")
@@ -32,7 +36,7 @@ def retried_calls(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> D
         .otherwise("stopped")
     )
     return (
-        calls.scan(rows, before=previous(F.struct("attempt_no", "attempted_at")))
+        calls.scan_distinct(rows, before=previous(F.struct("attempt_no", "attempted_at")))
         .groupBy("call_id")
         .agg(
             last["call_type"].alias("call_type"),
@@ -49,7 +53,7 @@ def retried_calls(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> D
 def unsafe_saves(attempts: DataFrame) -> DataFrame:
     """Events whose position was saved without or before their publish, or never saved after it."""
 
-    def first_success(call_type: str):
+    def first_success(call_type: str) -> Column:
         return F.min(F.when(F.col("call_type") == call_type, F.col("attempted_at")))
 
     finding = (
@@ -84,3 +88,32 @@ def misdelivered_events(changes: DataFrame, messages: DataFrame, saved: Position
         .where("usable != 1")
         .select("raw_id", "event_id", "operation_type", "copies", "usable", finding.alias("finding"))
     )
+
+
+def messages_to_republish(changes: DataFrame, misdelivered: DataFrame) -> DataFrame:
+    """A fresh message for each of the `misdelivered_events` of which the topic has no usable copy."""
+    missing = changes.join(misdelivered.where("usable = 0"), "raw_id", "left_semi")
+    return to_messages(to_envelopes(missing))
+
+
+def altered_messages(changes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Usable messages that give another record than their change event does, with the `differing_columns`.
+
+    Serialising and parsing must change nothing. But an event that is sent again carries the document as it
+    is by then, which makes the target skip ahead. Of events that share an id, the newest counts.
+    """
+
+    def records(rows: DataFrame, name: str) -> DataFrame:
+        return validate(rows).where(F.col("route") != DEAD).withColumn(name, F.struct(*_CARRIED_COLUMNS))
+
+    captured = records(to_messages(to_envelopes(changes).where("decodable")), "expected")
+    expected = aggregate_by_text(captured, ["msg_key"], F.max("expected").alias("expected"))
+    differing = (
+        F.when(~F.col("published")[name].eqNullSafe(F.col("expected")[name]), name) for name in _CARRIED_COLUMNS
+    )
+    return (
+        lookup(records(messages, "published"), expected, "msg_key", "inner")
+        .where("published != expected")
+        .select(*MESSAGE_POSITION, "expected.event_id", F.concat_ws(",", *differing).alias("differing_columns"))
+        .distinct()
+    )

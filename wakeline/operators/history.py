@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.operations import is_delete
-from wakeline.operators.logs import deliveries
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.ordered import OrderedGroups, following, previous, row_number
 from wakeline.schemas import EVENT_ORDER
 
@@ -17,18 +17,20 @@ def _timelines(records: DataFrame) -> OrderedGroups:
 
 def _events(records: DataFrame, *columns: str) -> DataFrame:
     """The last delivery of each of a player's events."""
-    last = F.max(F.struct("cdc_timestamp", "ordinal", "delivery_id", *columns))
-    return records.groupBy("id", "event_id").agg(last.alias("last")).select("id", "event_id", "last.*")
+    last = F.max(F.struct("cdc_timestamp", "ordinal", "delivery_id", *columns)).alias("last")
+    return aggregate_by_text(records, ["id", "event_id"], last).select("id", "event_id", "last.*")
 
 
-def _with_before(changes: DataFrame, players: DataFrame, timelines: OrderedGroups, image: Column) -> DataFrame:
-    """Add `before`: the nearest earlier non-null `image`, going back as far as the player's target row.
-
-    The target row joins the timeline with a null position, which puts it first.
-    """
+def _after_target_rows(changes: DataFrame, players: DataFrame) -> DataFrame:
+    """Add each player's target row to the changes. Its position is null, which puts it first."""
     shared = [name for name in players.columns if name in changes.columns and name not in EVENT_ORDER]
-    rows = changes.unionByName(players.select(*shared), allowMissingColumns=True)
-    return timelines.scan(rows, before=previous(image)).where("delivery_id IS NOT NULL")
+    return changes.unionByName(players.select(*shared), allowMissingColumns=True)
+
+
+def _events_with_before(records: DataFrame, players: DataFrame, image: Column, *columns: str) -> DataFrame:
+    """Each event with `before`: the `image` of the player's previous event, or else of its target row."""
+    timeline = _after_target_rows(_events(records, *columns), players)
+    return _timelines(records).scan(timeline, before=previous(image)).where("delivery_id IS NOT NULL")
 
 
 def _transition(live_before: Column, live_after: Column, changed: Column) -> Column:
@@ -44,8 +46,8 @@ def versions(records: DataFrame) -> DataFrame:
     """One row per version of a player, valid from the record that changed something until the next."""
     timelines = _timelines(records)
     content = F.struct(*_VALUES, "is_deleted")
-    rows = deliveries(records.withColumn("is_deleted", is_delete()), "id", *EVENT_ORDER, *_VALUES, "is_deleted")
-    openers = timelines.scan(rows, before=previous(content)).where(~content.eqNullSafe(F.col("before")))
+    rows = records.select("id", *EVENT_ORDER, *_VALUES, is_delete().alias("is_deleted"))
+    openers = timelines.scan_distinct(rows, before=previous(content)).where(~content.eqNullSafe(F.col("before")))
     numbered = timelines.scan(openers, version_no=row_number(), valid_to=following(F.col("cdc_timestamp")))
     valid_from = F.col("cdc_timestamp").alias("valid_from")
     return numbered.select("id", "version_no", "event_id", *_VALUES, "is_deleted", valid_from, "valid_to")
@@ -54,7 +56,7 @@ def versions(records: DataFrame) -> DataFrame:
 def before_and_after(records: DataFrame, players: DataFrame) -> DataFrame:
     """One row per event with the old and the new values, each null where that side is not a live player."""
     image = F.struct(F.when(~is_delete(), F.struct(*_VALUES)).alias("live"))
-    events = _with_before(_events(records, "cdc_operation", *_VALUES), players, _timelines(records), image)
+    events = _events_with_before(records, players, image, "cdc_operation", *_VALUES)
     old, new = F.col("before.live"), image["live"]
     return events.select(
         "id",
@@ -74,7 +76,7 @@ def lifecycle_violations(records: DataFrame, players: DataFrame) -> DataFrame:
         operation.isin("update", "replace", "delete")
     )
     return (
-        _with_before(_events(records, "cdc_operation"), players, _timelines(records), state)
+        _events_with_before(records, players, state, "cdc_operation")
         .withColumn("prior_state", F.coalesce("before", F.lit("unknown")))
         .where(misfits)
         .select("id", "event_id", operation, "cdc_timestamp", "prior_state")
@@ -83,13 +85,14 @@ def lifecycle_violations(records: DataFrame, players: DataFrame) -> DataFrame:
 
 def fill_blank_updates(records: DataFrame, players: DataFrame) -> DataFrame:
     """The last known values for each update that came without a document. Values never cross a delete."""
-    is_blank = F.expr("cdc_operation = 'update' AND username = '' AND level = 0 AND score = 0")
-    marked = records.withColumn("is_blank", is_blank & F.col("updated_at").isNull())
-    rows = deliveries(marked, "id", *EVENT_ORDER, "cdc_operation", *_VALUES, "is_blank")
+    is_blank = F.expr("cdc_operation = 'update' AND username = '' AND level = 0 AND score = 0 AND updated_at IS NULL")
+    rows = records.select("id", *EVENT_ORDER, "cdc_operation", *_VALUES, is_blank.alias("is_blank"))
     origin = F.when(is_delete(), "none").when(F.col("delivery_id").isNull(), "target").otherwise("record")
     donor = F.struct(origin.alias("origin"), F.when(~is_delete(), F.struct(*_VALUES)).alias("values"))
+    unless_blank = F.when(F.col("is_blank"), None).otherwise(donor)
     return (
-        _with_before(rows, players, _timelines(records), F.when(F.col("is_blank"), None).otherwise(donor))
+        _timelines(records)
+        .scan_distinct(_after_target_rows(rows, players), before=previous(unless_blank))
         .where("is_blank")
         .select(
             "delivery_id",
@@ -103,14 +106,12 @@ def fill_blank_updates(records: DataFrame, players: DataFrame) -> DataFrame:
 
 def net_changes_per_day(records: DataFrame, players: DataFrame) -> DataFrame:
     """One net change per player and day. The window sees one row per day, however busy the player is."""
-    days = (
-        records.groupBy("id", F.col("cdc_timestamp").cast("date").alias("change_day"))
-        .agg(
-            F.max(F.struct(*EVENT_ORDER, (~is_delete()).alias("live"), *_VALUES)).alias("last"),
-            F.count_distinct("event_id").alias("events"),
-        )
-        .join(players.select("id", (~is_delete()).alias("live_in_target")), "id", "left")
-    )
+    days = aggregate_by_text(
+        records.withColumn("change_day", F.col("cdc_timestamp").cast("date")),
+        ["id", "change_day"],
+        F.max(F.struct(*EVENT_ORDER, (~is_delete()).alias("live"), *_VALUES)).alias("last"),
+        F.count_distinct("event_id").alias("events"),
+    ).join(players.select("id", (~is_delete()).alias("live_in_target")), "id", "left")
     live_after = F.col("last.live")
     day_before = F.lag(live_after).over(Window.partitionBy("id").orderBy("change_day"))
     live_before = F.coalesce(day_before, "live_in_target", F.lit(False))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.histogram import BUCKET_COLUMNS, BUCKETS, bucket_quantile, cumulative_flags
 from wakeline.operators import logs
+from wakeline.plans.grouping import count_numbers, number_sets, set_size
 from wakeline.plans.quantiles import exact_quantiles
-from wakeline.plans.ticks import trailing_sums
+from wakeline.plans.ticks import TICK, trailing_sums
 
 # The dashboard's trailing windows.
 RATE_WINDOW = timedelta(minutes=1)
@@ -24,28 +25,31 @@ def _in_seconds(frame: DataFrame, columns: dict[str, float]) -> DataFrame:
 def counter_totals(attempts: DataFrame, records: DataFrame, batches: DataFrame) -> DataFrame:
     """The seven service counters per day, with running totals. A retried call counts by how it ended."""
 
-    def count_per_day(rows: DataFrame, moment: str, **conditions: str) -> DataFrame:
-        counts = [part for name, rule in conditions.items() for part in (F.lit(name), F.count_if(F.expr(rule)))]
+    def per_day(rows: DataFrame, moment: str, number: str, **conditions: str) -> DataFrame:
+        marks = {"counter_day": F.col(moment).cast("date"), **{name: F.expr(rule) for name, rule in conditions.items()}}
         return (
-            rows.groupBy(F.col(moment).cast("date").alias("counter_day"))
-            .agg(F.create_map(*counts).alias("counts"))
-            .select("counter_day", F.explode("counts").alias("counter_name", "increase"))
+            number_sets(rows.withColumns(marks), list(marks), number)
+            .groupBy("counter_day")
+            .agg(*(set_size(F.col(name)).alias(name) for name in conditions))
+            .unpivot("counter_day", list(conditions), "counter_name", "increase")
         )
 
     last_attempt = F.max(F.struct("attempt_no", "call_type", "error_code", "attempted_at"))
     saved = "call_type = 'save_token' AND error_code IS NULL"
     days = [
-        count_per_day(
-            attempts.groupBy("call_id").agg(last_attempt.alias("last")).select("last.*"),
+        per_day(
+            attempts.groupBy("call_id").agg(last_attempt.alias("last")).select("call_id", "last.*"),
             "attempted_at",
+            "call_id",
             events_captured=saved,
             token_saves=saved,
             publish_errors="call_type = 'publish' AND error_code IS NOT NULL",
         ),
-        count_per_day(logs.deliveries(records, "received_at"), "received_at", messages_consumed="true"),
-        count_per_day(
-            logs.logged_batches(batches, "started_at", "latency_us", "error_code"),
+        per_day(records, "received_at", "delivery_id", messages_consumed="true"),
+        per_day(
+            batches,
             "started_at",
+            "batch_id",
             batch_writes="error_code IS NULL",
             write_errors="error_code IS NOT NULL",
             latency_observations="error_code IS NULL AND latency_us IS NOT NULL",
@@ -80,10 +84,12 @@ def histogram(batches: DataFrame) -> DataFrame:
 
 def apply_rates(records: DataFrame, batches: DataFrame, window: timedelta = RATE_WINDOW) -> DataFrame:
     """At every tick, the records consumed and the batches written in the trailing window, and per second."""
-    consumed = logs.deliveries(records, "received_at").select("received_at", F.lit(1), F.lit(0))
-    written = logs.logged_batches(batches.where("error_code IS NULL"), "started_at")
-    activity = consumed.union(written.select("started_at", F.lit(0), F.lit(1))).toDF("at", "record", "batch")
-    counts = trailing_sums(activity, F.col("at"), window, {"consumed": F.col("record"), "batches": F.col("batch")})
+    consumed = records.select("received_at", "delivery_id", F.lit(True))
+    written = batches.where("error_code IS NULL").select("started_at", "batch_id", F.lit(False))
+    activity = consumed.union(written).toDF("at", "number", "is_record")
+    activity = activity.withColumn("at", clock.period_start(F.col("at"), TICK))
+    sums = {"consumed": F.expr("if(is_record, tally, 0)"), "batches": F.expr("if(is_record, 0, tally)")}
+    counts = trailing_sums(count_numbers(activity, ["at", "is_record"], "number", "tally"), F.col("at"), window, sums)
     seconds = window.total_seconds()
     return counts.withColumns(
         {"consume_rate": F.col("consumed") / seconds, "batch_rate": F.col("batches") / seconds}

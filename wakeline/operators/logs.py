@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
+from wakeline.plans.grouping import count_numbers
 from wakeline.plans.joins import lookup
 
 # Batches of at least this many records are bulk-loaded; smaller ones are written row by row.
@@ -15,6 +16,11 @@ def deliveries(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*dict.fromkeys(("delivery_id", *columns))).distinct()
 
 
+def count_deliveries(records: DataFrame, *keys: str, **derived_keys: Column) -> DataFrame:
+    """The exact number of distinct `records` per group."""
+    return count_numbers(records.withColumns(derived_keys), [*keys, *derived_keys], "delivery_id", "records")
+
+
 def having_source_time(records: DataFrame) -> DataFrame:
     """Leave out the records whose message had no cluster time, and so got the start of 1970."""
     return records.where(F.col("cdc_timestamp") != clock.literal(clock.EPOCH))
@@ -33,8 +39,7 @@ def observed_batches(batches: DataFrame) -> DataFrame:
 
 def batch_sizes(records: DataFrame) -> DataFrame:
     """The number of `records` per `batch_id`."""
-    flushed = records.where("batch_id IS NOT NULL")
-    return flushed.groupBy("batch_id").agg(F.count_distinct("delivery_id").alias("records"))
+    return count_deliveries(records.where("batch_id IS NOT NULL"), "batch_id")
 
 
 def write_protocol(size: Column) -> Column:

@@ -93,7 +93,7 @@ def upsert_with_hard_deletes(
     players: DataFrame, records: DataFrame, order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:
     """The target without tombstones. A delete erases the past, so a player who returns is created anew."""
-    last_deletes = records.where(is_delete()).groupBy("id").agg(F.max(F.struct(*order)).alias("erased_up_to"))
+    last_deletes = aggregate_by_text(records.where(is_delete()), ["id"], F.max(F.struct(*order)).alias("erased_up_to"))
     states = lookup(all_states(players.where(~is_delete()), records, order), last_deletes, "id")
     return player_rows(combine_states(states.where("erased_up_to IS NULL OR latest.position > erased_up_to")))
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.operators.logs import with_write_result
 from wakeline.plans.evaluation import materialize
-from wakeline.plans.ordered import OrderedGroups, previous, running_max
+from wakeline.plans.grouping import aggregate_by_text
+from wakeline.plans.ordered import OrderedGroups, max_before, previous, running_max
 from wakeline.schemas import EVENT_ORDER, MESSAGE_POSITION, PLAYER_COLUMNS
 
 APPLY_GROUP = "apply"
@@ -27,6 +28,16 @@ def after_commits(messages: DataFrame, committed: DataFrame) -> DataFrame:
     return waiting.select(*messages.columns)
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Commits that fell behind an earlier one, so that a restart just then would have read messages again."""
+    partitions = OrderedGroups(commits, ["consumer_group", "partition_id"], ["committed_at", "msg_offset"])
+    return (
+        partitions.scan(commits.distinct(), furthest_offset=max_before(F.col("msg_offset")))
+        .where("furthest_offset > msg_offset")
+        .select("consumer_group", "partition_id", "committed_at", "msg_offset", "furthest_offset")
+    )
+
+
 def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and partition, the messages and bytes beyond its commit, and the oldest of them."""
     committed = current_commits(commits).withColumnRenamed("msg_offset", "committed_offset")
@@ -52,10 +63,10 @@ def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 def gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between two retained messages of a partition."""
-    present = messages.select(*MESSAGE_POSITION, "published_at").distinct()
+    present = messages.select(*MESSAGE_POSITION, "published_at")
     return (
         OrderedGroups(messages, ["partition_id"], ["msg_offset"])
-        .scan(present, before=previous(F.struct("msg_offset", "published_at")))
+        .scan_distinct(present, before=previous(F.struct("msg_offset", "published_at")))
         .select(
             "partition_id",
             (F.col("before.msg_offset") + 1).alias("gap_start"),
@@ -142,14 +153,11 @@ def lost_events(records: DataFrame, batches: DataFrame) -> DataFrame:
     values = [name for name in PLAYER_COLUMNS if name not in ("id", "cdc_timestamp")]
     record = F.struct("cdc_timestamp", "ordinal", "delivery_id", cause.alias("cause"), *values)
     is_lost = F.col("written_at").isNull()
-    lost = (
-        with_write_result(records, batches)
-        .groupBy("id", "event_id")
-        .agg(F.every(is_lost).alias("is_lost"), F.max(F.when(is_lost, record)).alias("last"))
-        .where("is_lost")
-        .select("id", "event_id", "last.*")
-    )
-    newest = records.groupBy("id").agg(F.max_by("delivery_id", F.struct(*EVENT_ORDER)).alias("delivery_id"))
-    return lost.join(newest.select("delivery_id", F.lit(True).alias("redrive")), "delivery_id", "left").fillna(
-        {"redrive": False}
+    fate = F.every(is_lost).alias("is_lost"), F.max(F.when(is_lost, record)).alias("last")
+    lost = aggregate_by_text(with_write_result(records, batches), ["id", "event_id"], *fate).where("is_lost")
+    newest = aggregate_by_text(records, ["id"], F.max_by("delivery_id", F.struct(*EVENT_ORDER)).alias("delivery_id"))
+    return (
+        lost.select("id", "event_id", "last.*")
+        .join(newest.select("delivery_id", F.lit(True).alias("redrive")), "delivery_id", "left")
+        .fillna({"redrive": False})
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.logs import deliveries
+from wakeline.operators.logs import count_deliveries
 from wakeline.plans.evaluation import materialize
+from wakeline.plans.grouping import count_numbers
 from wakeline.plans.ordered import OrderedGroups, row_number
 from wakeline.schemas import EVENT_ORDER
 
@@ -19,8 +20,7 @@ def worker_loads(records: DataFrame) -> DataFrame:
     """Per worker: its records, batches and players, the players it shares, and its load against the mean."""
     is_shared = F.count("*").over(Window.partitionBy("id")) > 1
     players = (
-        records.groupBy("worker_id", "id")
-        .agg(F.count_distinct("delivery_id").alias("records"))
+        count_deliveries(records, "worker_id", "id")
         .withColumn("is_shared", is_shared)
         .groupBy("worker_id")
         .agg(
@@ -29,7 +29,7 @@ def worker_loads(records: DataFrame) -> DataFrame:
             F.count_if("is_shared").alias("shared_ids"),
         )
     )
-    batches = records.groupBy("worker_id").agg(F.count_distinct("batch_id").alias("batches"))
+    batches = count_numbers(records, ["worker_id"], "batch_id", "batches")
     workers = materialize(players.join(batches, "worker_id"), "worker-loads")
     load_ratio = F.col("records") / workers.select(F.avg("records")).scalar()
     return workers.select("worker_id", "records", "batches", "ids", "shared_ids", load_ratio.alias("load_ratio"))
@@ -42,15 +42,11 @@ def assign_lanes(records: DataFrame, lanes: int = WORKER_COUNT) -> DataFrame:
     cut by load, so a lane exceeds its even share by less than one bucket.
     """
     bucket = F.pmod(F.xxhash64("id"), F.lit(_ROUTING_BUCKETS))
-    lane = f"(sum(load) OVER (ORDER BY bucket) - load) * {int(lanes)} DIV sum(load) OVER ()"
-    routing_table = (
-        records.groupBy(bucket.alias("bucket"))
-        .agg(F.count_distinct("delivery_id").alias("load"))
-        .select("bucket", F.expr(lane).cast("int").alias("lane"))
-    )
+    lane = F.expr(f"(sum(records) OVER (ORDER BY bucket) - records) * {int(lanes)} DIV sum(records) OVER ()")
+    routing_table = count_deliveries(records, bucket=bucket).select("bucket", lane.cast("int").alias("lane"))
     return (
         OrderedGroups(records, ["id"], EVENT_ORDER)
-        .scan(deliveries(records, *records.columns), seq_no=row_number())
+        .scan_distinct(records, seq_no=row_number())
         .withColumn("bucket", bucket)
         .join(F.broadcast(routing_table), "bucket")
         .select(*records.columns, "lane", "seq_no")

@@ -40,8 +40,8 @@ class Scrapes:
         self._series = OrderedGroups(samples, SERIES, ["scraped_at"])
 
     def _scan(self, selected: Column, **measures: Measure) -> DataFrame:
-        rows = self._samples.where(selected).select(*SERIES, "scraped_at", "reading").distinct()
-        return self._series.scan(rows.withColumn("at_us", clock.to_micros(F.col("scraped_at"))), **measures)
+        rows = self._samples.where(selected).select(*SERIES, "scraped_at", "reading")
+        return self._series.scan_distinct(rows.withColumn("at_us", clock.to_micros(F.col("scraped_at"))), **measures)
 
     def steps(self, selected: Column) -> DataFrame:
         """The selected samples with their `step` since the one at `before_us`; both are null for the first.

@@ -1,38 +1,39 @@
 """Estimates from small, mergeable summaries of the record log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.operators.logs import deliveries, having_source_time
+from wakeline.operators.logs import count_deliveries, deliveries, having_source_time
+from wakeline.plans.evaluation import materialize
 
 # 2^14 registers: 16 KB at most per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 # The rank of an estimated quantile is off by at most one row in this many.
 _RANK_ACCURACY = 5000
-# With this many counters, an estimated count is off by less than 0.2% of all records.
-_TRACKED_KEYS = 1500
-# Half-way between the 1% that must be reported and the 0.5% that must not.
-_HOT_SHARE = 0.0075
+# With this many counters, a frequent-items sketch misses no key that has `_CANDIDATE_SHARE` of its rows.
+_TRACKED_KEYS = 2000
+_CANDIDATE_SHARE = 0.0025
+# The tasks' sketches are merged in this many places instead of one.
+_SKETCH_SHARDS = 256
+
+HOT_SHARE = 0.01
 
 
 def daily_player_sketches(records: DataFrame) -> DataFrame:
     """Per day of arrival, the exact number of `records` and a HyperLogLog sketch of their `players`."""
     day = F.col("received_at").cast("date")
-    # Ids are hashed first: that makes the shuffle narrow, and the sketch would ignore an empty string.
-    rows = records.withColumns({"received_day": day, "player": F.xxhash64("id")})
-    return (
-        deliveries(rows, "received_day", "player")
-        .groupBy("received_day")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("player", _REGISTER_BITS).alias("players"))
-    )
+    # Ids are hashed first, because the sketch would ignore an empty string.
+    players = F.hll_sketch_agg(F.xxhash64("id"), _REGISTER_BITS).alias("players")
+    sketches = records.groupBy(day.alias("received_day")).agg(players)
+    return count_deliveries(records, received_day=day).join(sketches, "received_day")
 
 
 def estimate_distinct_players(sketches: DataFrame) -> DataFrame:
     """Distinct players per day, per trailing week and so far. It reads just the one sketch per day."""
     days = Window.orderBy(F.unix_date("received_day"))
 
-    def merged(first_day: int):
+    def merged(first_day: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("players").over(days.rangeBetween(first_day, 0)))
 
     return sketches.select(
@@ -63,11 +64,35 @@ def lag_quantiles(records: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
 
 
 def hot_keys(records: DataFrame) -> DataFrame:
-    """Every player with 1% of the records or more, and none below 0.5%, from a frequent-items sketch."""
-    busiest = F.call_function("approx_top_k", F.col("id"), F.lit(int(2 / _HOT_SHARE)), F.lit(_TRACKED_KEYS))
-    return (
-        deliveries(records, "id")
-        .agg(busiest.alias("busiest"), F.count("*").alias("total_records"))
-        .select(F.inline("busiest").alias("id", "estimated_records"), "total_records")
-        .where(F.col("estimated_records") >= F.col("total_records") * _HOT_SHARE)
+    """Every player with `HOT_SHARE` of the distinct records or more, without counting all players.
+
+    A sketch names the candidates, and a second pass counts only those. The sketch counts repeated rows
+    too; if there are so many that it may have missed a player, it is made again without them.
+    """
+    loads = _count_candidates(records)
+    total = loads.agg(F.sum("records")).first()[0] or 0
+    if records.count() * _CANDIDATE_SHARE > total * HOT_SHARE:
+        loads = _count_candidates(deliveries(records, "id"))
+    return loads.where(F.col("id").isNotNull() & (F.col("records") / total >= HOT_SHARE)).select(
+        "id", F.col("records").alias("estimated_records"), F.lit(total).cast("bigint").alias("total_records")
+    )
+
+
+def _count_candidates(records: DataFrame) -> DataFrame:
+    """The distinct `records` of each frequent `id`, and of all others together under a null one.
+
+    A key that has some share of all rows has it in at least one shard. So there are at most
+    `_SKETCH_SHARDS` times `_TRACKED_KEYS` / 2 candidates, few enough to broadcast.
+    """
+    frequent = F.call_function("approx_top_k", F.col("id"), F.lit(_TRACKED_KEYS // 2), F.lit(_TRACKED_KEYS))
+    candidates = (
+        records.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy("shard")
+        .agg(frequent.alias("frequent"), F.count("*").alias("rows"))
+        .select(F.inline("frequent").alias("candidate", "estimate"), "rows")
+        .where(F.col("estimate") >= F.col("rows") * _CANDIDATE_SHARE)
+        .select("candidate")
+        .distinct()
     )
+    marked = records.join(F.broadcast(candidates), F.col("id") == F.col("candidate"), "left")
+    return materialize(count_deliveries(marked, id=F.col("candidate")), "candidate-loads")

@@ -24,7 +24,7 @@ _SAMPLES_PER_SLICE = 16
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the input.
 _MAX_SLICES = 65_536
 
-_SLICE = "_slice"
+_SLICE, _SLICE_HASH = "_slice", "_slice_hash"
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Measure:
     slice_summary: Callable[[Column], Column]
     from_other_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_copies: bool = True
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -52,6 +53,7 @@ def running_sum(value: Column) -> Measure:
         lambda position: F.sum(value),
         lambda summary, window: F.sum(summary).over(_earlier(window)),
         lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+        ignores_copies=False,
     )
 
 
@@ -67,6 +69,7 @@ def group_sum(value: Column) -> Measure:
         lambda position: F.sum(value),
         lambda summary, window: F.sum(summary).over(_whole(window)),
         lambda own, carried: F.coalesce(carried, own),
+        ignores_copies=False,
     )
 
 
@@ -124,24 +127,24 @@ class OrderedGroups:
     def scan(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        The result keeps a helper column, so that a further scan by this object needs no new shuffle.
+        The result keeps two helper columns, so that a further scan by this object needs no new shuffle.
         """
-        if not self.cuts:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return frame.withColumns({name: each.within_slice(window) for name, each in measures.items()})
-
-        sliced = frame if _SLICE in frame.columns else self._with_slice(frame)
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        completed = {
-            name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in measures.items()
-        }
-        return (
-            sliced.withColumns({name: each.within_slice(window) for name, each in measures.items()})
-            .withColumn("_address", F.struct(*self.keys, _SLICE))
-            .join(F.broadcast(self._carried(sliced, measures)), "_address", "left")
-            .withColumns(completed)
-            .drop("_address", "_carried")
-        )
+        sliced = self._with_slice(frame)
+        return self._measure(sliced, sliced, measures)
+
+    def scan_distinct(self, frame: DataFrame, **measures: Measure) -> DataFrame:
+        """`scan(frame.distinct())` for rows that the last column of the order identifies within their group.
+
+        Copies end up side by side in the window's own sort and are dropped there. Only a row with enough
+        copies to fill a slice makes it worth reducing them beforehand, in a shuffle of their own.
+        """
+        if len(set(self.cuts)) < len(self.cuts):
+            return self.scan(frame.distinct(), **measures)
+        sliced, identity = self._with_slice(frame), F.col(self.order[-1])
+        is_copy = F.lag(identity).over(self._slice_window()) == identity
+        rows = sliced.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
+        summarised = sliced if all(each.ignores_copies for each in measures.values()) else rows
+        return self._measure(rows, summarised, measures)
 
     def reusable(self, frame: DataFrame) -> DataFrame:
         """Store a costly `frame` if a scan would read it twice, which it does when there are cuts."""
@@ -169,17 +172,35 @@ class OrderedGroups:
             .collect()
         )
 
+    def _slice_window(self) -> WindowSpec:
+        # The hash comes first because sorting by a number is much faster than by ids that begin alike.
+        return Window.partitionBy(_SLICE_HASH, _SLICE, *self.keys).orderBy(*self.order)
+
     def _with_slice(self, frame: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it: a binary search, one projection per step."""
+        if _SLICE in frame.columns:
+            return frame
         columns = [*self.keys, *self.order]
-        cut_list = T.ArrayType(frame.select(*columns).schema)
+        position, cut_list = F.struct(*columns), T.ArrayType(T.StructType([frame.schema[name] for name in columns]))
         frame = frame.withColumn(_SLICE, F.lit(0))
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = ",".join(cut.position for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), cut_list), F.col(_SLICE))
-            is_past = F.when(pivot <= F.struct(*columns), 1).otherwise(0)
-            frame = frame.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past)
-        return frame
+            frame = frame.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(pivot <= position, 1).otherwise(0))
+        return frame.withColumn(_SLICE_HASH, F.xxhash64(*self.keys, _SLICE))
+
+    def _measure(self, rows: DataFrame, summarised: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        window = self._slice_window()
+        measured = rows.withColumns({name: each.within_slice(window) for name, each in measures.items()})
+        if not self.cuts:
+            return measured
+        completed = {name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in measures.items()}
+        return (
+            measured.withColumn("_address", F.struct(*self.keys, _SLICE))
+            .join(F.broadcast(self._carried(summarised, measures)), "_address", "left")
+            .withColumns(completed)
+            .drop("_address", "_carried")
+        )
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut group needs to know about the others: at most two rows per cut."""
@@ -188,9 +209,8 @@ class OrderedGroups:
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [each.from_other_slices(F.col(name), window).alias(name) for name, each in measures.items()]
         return (
-            sliced.withColumn("_key_hash", F.xxhash64(*self.keys))
-            .where(f"_key_hash IN ({cut_groups})")
-            .groupBy(*self.keys, _SLICE)
+            sliced.where(f"xxhash64({', '.join(self.keys)}) IN ({cut_groups})")
+            .groupBy(_SLICE, *self.keys)
             .agg(*(each.slice_summary(position).alias(name) for name, each in measures.items()))
             .select(F.struct(*self.keys, _SLICE).alias("_address"), F.struct(*carried).alias("_carried"))
         )

@@ -11,7 +11,7 @@ from wakeline.jobs import topic_upkeep
 from wakeline.operators import dead_letters, documents, merge, messages
 from wakeline.plans.evaluation import use_all_cores
 from wakeline.schemas import MESSAGE_ORDER, MESSAGE_POSITION, SOURCE_PLAYERS
-from wakeline.sinks.keyed import PlayersTable
+from wakeline.sinks.players import PlayersTable
 from wakeline.sinks.versioned import store
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.streaming.apply import ApplyJob
@@ -24,7 +24,7 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_of_target(spark: SparkSession, data_dir: str) -> PlayersTable:
-    target = PlayersTable(spark, new_folder(spark, "players"), MESSAGE_ORDER)
+    target = PlayersTable(spark, new_folder(spark, "players"))
     target.create(read_table(spark, data_dir, "players"))
     return target
 
@@ -143,7 +143,7 @@ def replicate_changes_to_players(spark: SparkSession, data_dir: str) -> DataFram
 
 def bootstrap_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a new replica from the source export, then catch up from the change stream."""
-    target = PlayersTable(spark, new_folder(spark, "players"), MESSAGE_ORDER)
+    target = PlayersTable(spark, new_folder(spark, "players"))
     replication = Replication(spark, target, new_folder(spark, "replication"))
     replication.load_export(read_table(spark, data_dir, "source_players"))
     replication.run(stream_table(spark, data_dir, "change_events"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import exports
-from wakeline.operators import arrivals, capture_audit, offsets, reconciliation
+from wakeline.operators import arrivals, capture_audit, envelopes, offsets, reconciliation
 from wakeline.operators.positions import current_position
 from wakeline.plans.evaluation import use_all_cores
+from wakeline.sinks.topics import FolderTopic
 from wakeline.sinks.versioned import store
 from wakeline.sources.tables import read_table, read_tables
 from wakeline.workspace import new_folder
@@ -28,6 +29,21 @@ def capture_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_audit.misdelivered_events(changes, messages, saved)
 
 
+def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the changes of which the topic has no usable copy, and show the new messages."""
+    folder = new_folder(spark, "republish")
+    misdelivered = store(capture_loss_audit(spark, data_dir), f"{folder}/audit")
+    topic = FolderTopic(spark, "republished", f"{folder}/topic")
+    topic.publish(capture_audit.messages_to_republish(read_table(spark, data_dir, "change_events"), misdelivered))
+    return envelopes.describe_messages(topic.read()).drop("msg_value")
+
+
+def published_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose content is not what their change event had, with the columns that differ."""
+    changes, messages = map(use_all_cores, read_tables(spark, data_dir, "change_events", "topic_messages"))
+    return capture_audit.altered_messages(changes, messages)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from each partition of the topic."""
     return offsets.gaps(read_table(spark, data_dir, "topic_messages"))
@@ -38,6 +54,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.backlog(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that went back behind an earlier commit of their group and partition."""
+    return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def safe_commit_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the highest offset that can be committed without skipping an unwritten record."""
     return offsets.safe_commits(*read_tables(spark, data_dir, "staged_records", "batch_writes"))

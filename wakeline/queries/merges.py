@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,18 @@ from wakeline.functions.operations import is_delete
 from wakeline.jobs import merges
 from wakeline.operators import arrivals, merge
 from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER
-from wakeline.sinks.keyed import PlayersTable
-from wakeline.sinks.versioned import VersionedTable
+from wakeline.sinks.database import DatabaseTable, connect_to_postgres
+from wakeline.sinks.players import PlayersTable
 from wakeline.sources.tables import read_table, read_tables, stream_table
 from wakeline.streaming.apply import RecordLoader
 from wakeline.workspace import new_folder
 
+# A PostgreSQL connection string, for sessions that have a database to write to.
+DATABASE_SETTING = "spark.wakeline.databaseUri"
 
-def _stored_copy(players: DataFrame) -> VersionedTable:
-    target = VersionedTable(players.sparkSession, new_folder(players.sparkSession, "players"))
+
+def _stored_copy(players: DataFrame) -> PlayersTable:
+    target = PlayersTable(players.sparkSession, new_folder(players.sparkSession, "players"))
     target.create(players)
     return target
 
@@ -27,15 +31,21 @@ def _stored_copy(players: DataFrame) -> VersionedTable:
 def upsert_staged_into_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all records into a copy of the target: last change wins, deletes leave tombstones."""
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    return merges.merge_records(_stored_copy(players), records)
+    target = _stored_copy(players)
+    merges.merge_records(target, records)
+    return target.read()
 
 
 def upsert_batches_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all records into a keyed table in which the last arrival wins.
+    """Stream all records, in transactions, into a keyed table in which the last arrival wins.
 
-    A stored table stands in for the database; the loader takes a `DatabaseTable` in just the same way.
+    That is the table `players` in the database named by `DATABASE_SETTING`. Without one a stored table
+    stands in, which takes every micro-batch in one atomic bulk write.
     """
-    target = PlayersTable(spark, new_folder(spark, "players"), ARRIVAL_ORDER)
+    if uri := spark.conf.get(DATABASE_SETTING, None):
+        target = DatabaseTable(partial(connect_to_postgres, uri), order=ARRIVAL_ORDER)
+    else:
+        target = PlayersTable(spark, new_folder(spark, "players"), ARRIVAL_ORDER)
     target.create(read_table(spark, data_dir, "players"))
     RecordLoader(spark, target, new_folder(spark, "loader")).run(stream_table(spark, data_dir, "staged_records"))
     return target.read()
@@ -49,22 +59,23 @@ def upsert_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_with_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all records into a copy of the target from which deleted players really disappear."""
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    return merges.merge_records(_stored_copy(players.where(~is_delete())), records, merge.upsert_with_hard_deletes)
+    target = _stored_copy(players.where(~is_delete()))
+    merges.merge_records(target, records, merge.upsert_with_hard_deletes)
+    return target.read()
 
 
 def guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all records onto a copy of the target without overwriting any row that is newer."""
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    actions = VersionedTable(spark, new_folder(spark, "actions"))
-    merged = merges.replay_guarded(_stored_copy(players), records, actions)
-    return merged.join(actions.read(), "id", "left").fillna({"action": "untouched"})
+    target = _stored_copy(players)
+    actions = merges.replay_guarded(target, records, new_folder(spark, "actions"))
+    return target.read().join(actions, "id", "left").fillna({"action": "untouched"})
 
 
 def tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the soft-deleted players, and remove those deleted over a week ago from a copy of the target."""
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    tombstones = VersionedTable(spark, new_folder(spark, "tombstones"))
-    return merges.purge_tombstones(_stored_copy(players), records, tombstones)
+    return merges.purge_tombstones(_stored_copy(players), records, new_folder(spark, "tombstones"))
 
 
 def repair_target_from_source(
@@ -72,7 +83,9 @@ def repair_target_from_source(
 ) -> DataFrame:
     """Bring a copy of the target in line with the source export, touching only the rows that disagree."""
     players, source = read_tables(spark, data_dir, "players", "source_players")
-    return merges.repair_from_source(_stored_copy(players), source, run_time, new_folder(spark, "repairs"))
+    target = _stored_copy(players)
+    merges.repair_from_source(target, source, run_time, new_folder(spark, "repairs"))
+    return target.read()
 
 
 def compact_change_log(

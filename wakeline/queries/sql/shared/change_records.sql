@@ -1,13 +1,4 @@
 -- The records that the change events give once published and validated, numbered in event order.
-WITH incoming AS (
-    SELECT json_object(
-               'id', event_id, 'operation_type', operation_type,
-               'cluster_time', json_object('T', cluster_t, 'I', cluster_i),
-               'document_key', key_json, 'full_document', document_json
-           )::VARCHAR AS text
-    FROM ({envelopes})
-    WHERE decodable
-)
 SELECT *, row_number() OVER (ORDER BY cdc_timestamp, ordinal, event_id) AS position
-FROM ({validation})
+FROM ({validated_changes})
 WHERE route = 'valid'

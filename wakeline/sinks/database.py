@@ -3,12 +3,15 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, suppress
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, TimestampNTZType
 
 from wakeline.functions import clock
 from wakeline.operators import merge
@@ -42,6 +45,12 @@ class Dialect:
     def storable(self, text: Column) -> Column:
         return text
 
+    def decode(self, kind: DataType, values: Sequence) -> list:
+        """A fetched column as Spark wants it. Times come as text or with a zone, depending on the database."""
+        if kind != TimestampNTZType():
+            return list(values)
+        return [value and clock.as_utc(datetime.fromisoformat(str(value))) for value in values]
+
 
 class PostgreSql(Dialect):
     """PostgreSQL through psycopg 3."""
@@ -108,6 +117,34 @@ class DatabaseTable:
             action += f" WHERE ({self._table}.cdc_timestamp > excluded.cdc_timestamp) IS NOT TRUE"
         self._write(merge.player_rows(merge.fold_records(records, self.order)), action)
 
+    def read(self) -> DataFrame:
+        """The table, which the executors fetch page by page in ranges of the primary key."""
+        shares = f"SELECT id, ntile({self.connections}) OVER (ORDER BY id) AS share FROM {self._table}"
+        with closing(self.connect()) as connection:
+            ranges = _fetch(connection, f"SELECT min(id), max(id) FROM ({shares}) shares GROUP BY share")
+
+        def fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    yield from self._pages(*ranges[number])
+
+        tasks = SparkSession.active().range(len(ranges), numPartitions=self.connections)
+        return tasks.mapInArrow(fetch_ranges, PLAYERS)
+
+    def _pages(self, first_id: str, last_id: str) -> Iterator[pa.RecordBatch]:
+        mark, comparison = self.dialect.placeholder, ">="
+        with closing(self.connect()) as connection:
+            while rows := _fetch(
+                connection,
+                f"SELECT {_COLUMN_LIST} FROM {self._table} WHERE id {comparison} {mark} AND id <= {mark} "
+                f"ORDER BY id LIMIT {self.batch_size}",
+                first_id,
+                last_id,
+            ):
+                columns = [self.dialect.decode(field.dataType, values) for field, values in zip(PLAYERS, zip(*rows))]
+                yield pa.record_batch(columns, to_arrow_schema(PLAYERS))
+                first_id, comparison = rows[-1][0], ">"
+
     def _write(self, players: DataFrame, on_conflict: str) -> None:
         encoders = {"string": self.dialect.storable, "timestamp_ntz": clock.format_rfc3339}
         rows = players.select(*PLAYER_COLUMNS)
@@ -137,6 +174,12 @@ class DatabaseTable:
         cursor.execute(f"DELETE FROM {_STAGING_TABLE}")
 
 
+def _fetch(connection: Any, sql: str, *parameters: Any) -> list[tuple]:
+    cursor = connection.cursor()
+    cursor.execute(sql, parameters)
+    return cursor.fetchall()
+
+
 class _Connection:
     """Opens on first use, and afresh after an error. Closing rolls back what was not committed."""
 

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions import clock
-from wakeline.operators import merge
 from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.spans import DAY, Span, overlaps_any, time_spans
-from wakeline.schemas import PLAYERS, require_columns
 from wakeline.sinks.versioned import RETENTION, VersionedTable, partition_value
 from wakeline.sources.tables import empty_table
 
@@ -125,38 +123,6 @@ class RowLog(FoldedTable):
         return self.stored() if self.exists() else empty_table(self.table.spark, self._schema)
 
 
-class PlayersTable(FoldedTable):
-    """The players table as a target for records. The last record by `order` wins, whenever it comes."""
-
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str], **options):
-        super().__init__(spark, path, **options)
-        self.order = order
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return merge.combine_states(rows)
-
-    def create(self, players: DataFrame | None = None) -> None:
-        """Create the table, empty or holding `players`, unless it exists."""
-        if self.exists():
-            return
-        if players is None:
-            players = empty_table(self.table.spark, PLAYERS)
-        require_columns(players, PLAYERS, "starting rows")
-        self.add(merge.stored_states(players, self.order))
-
-    def upsert(self, records: DataFrame, tag: str | None = None) -> None:
-        """Write `records` in one step. Writing them again changes nothing."""
-        require_columns(records, PLAYERS, "records")
-        self.add(merge.fold_records(records, self.order), tag)
-
-    def states(self) -> DataFrame:
-        return self._fold(self.stored())
-
-    def read(self) -> DataFrame:
-        """One row per id, in the target's eight columns."""
-        return merge.player_rows(self.states())
-
-
 class LatestRows(FoldedTable):
     """A table in which each batch overwrites or removes the rows with its keys."""
 

@@ -2,7 +2,6 @@
 
 import time
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +13,13 @@ from wakeline.plans.evaluation import cached, run_together, use_all_cores
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import CONTROL_EVENTS, DEAD_LETTERS, MESSAGE_POSITION, TOPIC_MESSAGES, require_columns
 from wakeline.settings import require_settings
-from wakeline.sinks.keyed import RowLog
+from wakeline.sinks.folded import RowLog
+from wakeline.sinks.players import Target
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.streaming.counters import Counters, timed_write
 from wakeline.streaming.runner import Follow, decided_once, run_batches
 
 
-class Target(Protocol):
-    """Where players end up: a `PlayersTable` or a `DatabaseTable`."""
-
-    def create(self, players: DataFrame | None = None) -> None:
-        """Make sure that the table exists. It never resets one that does."""
-
-    def upsert(self, records: DataFrame, tag: str | None = None) -> None:
-        """Write records in a way that is safe to repeat."""
-
-    def read(self) -> DataFrame:
-        """One row per id, in the target's eight columns."""
-
-
 class RecordLoader:
     """Upserts a stream of records into a target.
 

@@ -11,7 +11,7 @@ from wakeline.plans.evaluation import cached
 from wakeline.plans.intervals import with_session_start
 from wakeline.plans.joins import lookup
 from wakeline.plans.spans import overlaps_any, time_spans
-from wakeline.sinks.keyed import LatestRows, RowLog
+from wakeline.sinks.folded import LatestRows, RowLog
 from wakeline.streaming.runner import Follow, run_batches
 
 BURST_GAP = timedelta(minutes=5)

@@ -13,7 +13,7 @@ from wakeline.retry import RetryPolicy
 from wakeline.schemas import CHANGE_EVENTS, require_columns
 from wakeline.settings import require_settings
 from wakeline.sinks.files import Journal
-from wakeline.sinks.keyed import RowLog
+from wakeline.sinks.folded import RowLog
 from wakeline.sinks.topics import Topic
 from wakeline.streaming.counters import Counters
 from wakeline.streaming.runner import Follow, decided_once, run_batches

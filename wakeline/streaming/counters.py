@@ -48,7 +48,8 @@ class Counters:
         totals = Counter(last.get("totals"))
         totals.update(increments)
         self._journal.add({"tag": tag or last.get("tag"), "totals": totals})
-        log.info("batch=%s %s", tag, " ".join(f"{name}={increments[name]}" for name in METRIC_NAMES if name in increments))
+        shown = (f"{name}={amount}" for name, amount in increments.items() if name in METRIC_NAMES)
+        log.info("batch=%s %s", tag, " ".join(shown))
 
     def exposition(self) -> str:
         """The counters and the write latency histogram in Prometheus' text format."""
@@ -63,4 +64,4 @@ class Counters:
                 f"{LATENCY_METRIC}_sum {stored['write_seconds']}",
                 f"{LATENCY_METRIC}_count {stored['batch_writes']}",
             ]
-        return "".join(f"{line}\n" for line in lines)
+        return "\n".join(lines)

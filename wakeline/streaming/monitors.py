@@ -15,7 +15,7 @@ from wakeline.operators.log_metrics import RATE_WINDOW
 from wakeline.plans.grouping import number_sets, set_size
 from wakeline.plans.spans import time_spans
 from wakeline.plans.ticks import TICK
-from wakeline.sinks.keyed import LatestRows
+from wakeline.sinks.folded import LatestRows
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.streaming.runner import Follow, run_aggregate
 

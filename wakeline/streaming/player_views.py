@@ -10,7 +10,8 @@ from wakeline.functions.operations import is_live
 from wakeline.operators import merge
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS
-from wakeline.sinks.keyed import LatestRows, PlayersTable
+from wakeline.sinks.folded import LatestRows
+from wakeline.sinks.players import PlayersTable
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.streaming.runner import Follow, run_aggregate, run_batches
 

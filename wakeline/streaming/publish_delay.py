@@ -10,7 +10,7 @@ from wakeline.operators.envelopes import with_event_header
 from wakeline.plans.evaluation import cached
 from wakeline.plans.spans import time_spans
 from wakeline.schemas import MESSAGE_POSITION
-from wakeline.sinks.keyed import RowLog
+from wakeline.sinks.folded import RowLog
 from wakeline.streaming.runner import Follow, run_batches
 
 # How long before its change a message may seem to be published, by a slow clock, and how long after.

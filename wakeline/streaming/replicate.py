@@ -10,8 +10,9 @@ from wakeline.functions import clock
 from wakeline.operators.reconciliation import as_replicated
 from wakeline.retry import RetryPolicy
 from wakeline.settings import require_settings
+from wakeline.sinks.players import Target
 from wakeline.sinks.topics import FolderTopic
-from wakeline.streaming.apply import ApplyJob, Target
+from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.capture import CaptureJob
 from wakeline.streaming.runner import Follow
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wakeline.functions import clock
 from wakeline.session import default_settings
 from wakeline.sinks.files import Journal
-from wakeline.sinks.keyed import LatestRows
+from wakeline.sinks.folded import LatestRows
 from wakeline.sources.tables import empty_table
 
 # No row is ever too late here, so keyed state grows with the data and must live on disk, not on the heap.
