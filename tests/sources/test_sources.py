@@ -2,12 +2,16 @@ import json
 import re
 
 import numpy as np
+import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.rows import START, frame
 from wakeline.operators import envelopes, messages
-from wakeline.sources.change_stream import CONNECTOR_SCHEMA, from_connector_rows
+from wakeline.operators.positions import Position
+from wakeline.schemas import PLAYERS, SchemaMismatch
+from wakeline.sources.change_stream import CONNECTOR_SCHEMA, connector_options, from_connector_rows
 from wakeline.sources.synthetic import generate_players, write_player_documents
+from wakeline.sources.tables import read_checked
 
 
 def test_generated_values_are_uniform_and_independent(spark):
@@ -47,3 +51,16 @@ def test_extended_json_from_the_connector_ends_as_a_typed_record(spark):
     published = envelopes.to_messages(envelopes.to_envelopes(changes))
     records = messages.validate(published).select("route", "event_id", "id", "username", "created_at", "ordinal")
     assert_rows(records, [("valid", "82AB", "65dd1a540003758cc1003660", '{"$oid": "x"}', START, 2)])
+
+
+def test_the_connector_starts_at_a_saved_position_or_else_now():
+    source = "mongodb://source.example", "game", "players"
+    assert "change.stream.startup.mode" not in connector_options(*source, None)
+    resumed = connector_options(*source, Position(12345, 2, "82AB"))
+    assert resumed["change.stream.startup.mode.timestamp.start.at.operation.time"] == "12345"
+
+
+def test_a_checked_read_refuses_files_that_lack_a_column(spark, tmp_path):
+    frame(spark, PLAYERS, []).drop("score").write.parquet(f"{tmp_path}/players")
+    with pytest.raises(SchemaMismatch, match="score should be bigint but is missing"):
+        read_checked(spark, tmp_path / "players", "players")

@@ -21,7 +21,7 @@ from wakeline.jobs import backfill, merges, monitoring, topic_upkeep
 from wakeline.operators import merge
 from wakeline.operators.batching import BATCH_SIZE, FLUSH_INTERVAL
 from wakeline.operators.offsets import APPLY_GROUP
-from wakeline.operators.positions import current_position
+from wakeline.operators.positions import Position, current_position
 from wakeline.operators.routing import WORKER_COUNT
 from wakeline.session import build_session
 from wakeline.settings import Settings, SettingsError
@@ -31,7 +31,7 @@ from wakeline.sinks.topics import FolderTopic, KafkaTopic, Topic
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.sources.change_stream import stream_collection
 from wakeline.sources.synthetic import write_player_documents
-from wakeline.sources.tables import stream_parquet
+from wakeline.sources.tables import read_checked, stream_parquet
 from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.capture import CaptureJob
 from wakeline.streaming.counters import Counters
@@ -77,19 +77,15 @@ _SWITCHES = {
     "from_now": "without a saved position, skip the changes that are there already",
     "prometheus": "print Prometheus' text format instead of JSON",
 }
-_SOURCE = ("changes", "source_uri", "source_database", "source_collection")
+_SOURCE = ("changes", "source_uri", "source_database", "source_collection", "resume_tokens")
 _TOPIC = ("topic", "topic_dir", "brokers")
 _TARGET = ("target_dir", "database_uri", "batch_size", "connections", "initial_players")
 _STREAM = ("state_dir", "follow", "flush_interval_ms", "files_per_batch")
 
 
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[table]).parquet(path)
-
-
-def _changes(spark: SparkSession, settings: Settings) -> DataFrame:
+def _changes(spark: SparkSession, settings: Settings, saved: Position | None) -> DataFrame:
     if settings.get("source_uri"):
-        return stream_collection(spark, *settings.required("source_uri", "source_database", "source_collection"))
+        return stream_collection(spark, *settings.required("source_uri", "source_database", "source_collection"), saved)
     (path,) = settings.required("changes")
     return stream_parquet(spark, path, schemas.CHANGE_EVENTS, settings.number("files_per_batch"))
 
@@ -116,7 +112,7 @@ def _target(spark: SparkSession, settings: Settings) -> Target:
     else:
         target = _stored_players(spark, settings)
     if path := settings.get("initial_players"):
-        target.create(_read(spark, path, "players"))
+        target.create(read_checked(spark, path, "players"))
     return target
 
 
@@ -130,13 +126,16 @@ def _follow(settings: Settings) -> Follow | None:
     return follow
 
 
+def _take_over_position(spark: SparkSession, settings: Settings, job: CaptureJob) -> None:
+    if path := settings.get("resume_tokens"):
+        job.take_over(current_position(read_checked(spark, path, "resume_tokens")))
+
+
 def _capture(spark: SparkSession, settings: Settings) -> None:
     """Publish a change stream to a topic."""
     job = CaptureJob(spark, _topic(spark, settings), *settings.required("state_dir"), settings.switch("from_now"))
-    changes = _changes(spark, settings)
-    if path := settings.get("resume_tokens"):
-        job.take_over(current_position(_read(spark, path, "resume_tokens")))
-    job.run(changes, _follow(settings))
+    _take_over_position(spark, settings, job)
+    job.run(_changes(spark, settings, job.position), _follow(settings))
     print(json.dumps(job.counters.totals()))
 
 
@@ -145,17 +144,19 @@ def _apply(spark: SparkSession, settings: Settings) -> None:
     (state_dir,), topic = settings.required("state_dir"), _topic(spark, settings)
     job = ApplyJob(spark, _target(spark, settings), state_dir, settings.get("group", APPLY_GROUP))
     if path := settings.get("commits"):
-        job.take_over(_read(spark, path, "offset_commits"))
+        job.take_over(read_checked(spark, path, "offset_commits"))
     job.run(topic.stream(), _follow(settings))
     print(json.dumps(job.counters.totals()))
 
 
 def _replicate(spark: SparkSession, settings: Settings) -> None:
     """Run capture and apply together."""
-    (state_dir,), changes = settings.required("state_dir"), _changes(spark, settings)
+    (state_dir,) = settings.required("state_dir")
     replication = Replication(spark, _target(spark, settings), state_dir)
+    _take_over_position(spark, settings, replication.capture)
+    changes = _changes(spark, settings, replication.capture.position)
     if path := settings.get("source_export"):
-        replication.load_export(_read(spark, path, "source_players"))
+        replication.load_export(read_checked(spark, path, "source_players"))
     print(json.dumps(replication.run(changes, _follow(settings))))
 
 
@@ -179,7 +180,7 @@ def _redrive(spark: SparkSession, settings: Settings) -> None:
 def _merge(spark: SparkSession, settings: Settings) -> None:
     """Merge typed records into a stored players table."""
     target, rule = _stored_players(spark, settings), settings.get("rule", "upsert")
-    records = _read(spark, *settings.required("records"), "staged_records")
+    records = read_checked(spark, *settings.required("records"), "staged_records")
     if rule == "upsert":
         merges.merge_records(target, records)
     elif rule == "hard-deletes":
@@ -193,14 +194,14 @@ def _merge(spark: SparkSession, settings: Settings) -> None:
 def _purge(spark: SparkSession, settings: Settings) -> None:
     """Merge typed records into a stored players table, and remove its tombstones older than a week."""
     path, report_dir = settings.required("records", "output_dir")
-    merges.purge_tombstones(_stored_players(spark, settings), _read(spark, path, "staged_records"), report_dir)
+    merges.purge_tombstones(_stored_players(spark, settings), read_checked(spark, path, "staged_records"), report_dir)
 
 
 def _repair(spark: SparkSession, settings: Settings) -> None:
     """Bring a stored players table in line with an export of the source."""
     path, log_dir = settings.required("source_export", "output_dir")
-    run_time = settings.moment("run_time") or clock.utc_now()
-    merges.repair_from_source(_stored_players(spark, settings), _read(spark, path, "source_players"), run_time, log_dir)
+    source, run_time = read_checked(spark, path, "source_players"), settings.moment("run_time") or clock.utc_now()
+    merges.repair_from_source(_stored_players(spark, settings), source, run_time, log_dir)
 
 
 def _export(spark: SparkSession, settings: Settings) -> None:
@@ -230,7 +231,7 @@ def _backfill(spark: SparkSession, settings: Settings) -> None:
 def _dashboard(spark: SparkSession, settings: Settings) -> None:
     """Refresh the dashboard's panel series from scraped metrics."""
     path, output_dir = settings.required("samples", "output_dir")
-    monitoring.refresh_dashboard(_read(spark, path, "metric_samples"), output_dir, settings.moment("since"))
+    monitoring.refresh_dashboard(read_checked(spark, path, "metric_samples"), output_dir, settings.moment("since"))
 
 
 def _generate(spark: SparkSession, settings: Settings) -> None:
@@ -258,7 +259,7 @@ def _query(spark: SparkSession, settings: Settings) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Settings], None], Sequence[str]]] = {
-    "capture": (_capture, (*_SOURCE, *_TOPIC, *_STREAM, "resume_tokens", "from_now")),
+    "capture": (_capture, (*_SOURCE, *_TOPIC, *_STREAM, "from_now")),
     "apply": (_apply, (*_TOPIC, *_TARGET, *_STREAM, "messages_per_batch", "group", "commits")),
     "replicate": (_replicate, (*_SOURCE, *_TARGET, *_STREAM, "source_export")),
     "status": (_status, ("state_dir", "prometheus")),

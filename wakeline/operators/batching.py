@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.operators.logs import deliveries, logged_batches, write_protocol
+from wakeline.operators.logs import logged_batches, write_protocol
 from wakeline.plans.evaluation import materialize
 from wakeline.plans.grouping import number_sets, set_size
-from wakeline.plans.ordered import OrderedGroups, row_number
+from wakeline.plans.ordered import OrderedGroups, following, previous, row_number
 from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER
 
 # A writer flushes at this many records, or after this long.
@@ -150,17 +150,22 @@ def plan_protocols(records: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def key_collisions(records: DataFrame) -> DataFrame:
-    """Players with several records in one batch, the record to keep, and whether arrival order disagrees."""
-    newest = F.max(F.struct(*EVENT_ORDER))
-    last_arrival = F.max_by("event_id", F.struct(*ARRIVAL_ORDER))
+    """Players with several records in one batch, the record to keep, and whether arrival order disagrees.
+
+    One sort puts copies and redeliveries side by side. Only records that have a neighbour go on from there.
+    """
+    rows = records.where("batch_id IS NOT NULL").select("batch_id", "id", "received_at", *EVENT_ORDER)
+    event_id = F.col("event_id")
+    newest, last_arrival = F.max(F.struct(*EVENT_ORDER)), F.max_by(event_id, F.struct(*ARRIVAL_ORDER))
     return (
-        deliveries(records.where("batch_id IS NOT NULL"), "batch_id", "id", "received_at", *EVENT_ORDER)
+        OrderedGroups(rows, ["batch_id", "id"], ["event_id", "delivery_id"])
+        .scan_distinct(rows, before=previous(event_id), after=following(event_id))
+        .where("before IS NOT NULL OR after IS NOT NULL")
         .groupBy("batch_id", "id")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct("event_id").alias("events"),
+            F.count_if(~event_id.eqNullSafe(F.col("before"))).alias("events"),
             newest["delivery_id"].alias("keep_delivery_id"),
             (newest["event_id"] != last_arrival).alias("reordered"),
         )
-        .where("records > 1")
     )

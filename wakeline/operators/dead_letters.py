@@ -32,7 +32,7 @@ def repair_numbers(messages: DataFrame) -> DataFrame:
     Gives each distinct dead letter's columns, `recovered`, and the record's columns, which are null unless
     the repair made the message valid.
     """
-    rejected = dead_letters(messages).where(F.col("reason") == "bad_document")
+    rejected = dead_letters(messages).where(F.col("reason") == "bad_document").distinct()
     recovered = F.col("route") == VALID
     return (
         with_content(rejected, read_parts(let(parse_message(payload()), _with_whole_numbers)))
@@ -42,7 +42,6 @@ def repair_numbers(messages: DataFrame) -> DataFrame:
             recovered.alias("recovered"),
             *(F.when(recovered, F.col(name)).alias(name) for name in RECORD_COLUMNS),
         )
-        .distinct()
     )
 
 
@@ -79,7 +78,7 @@ def cluster_by_cause(messages: DataFrame) -> DataFrame:
         parse_message(text),
         lambda parts: F.when(parts["envelope"].isNull(), _syntax_fault(text)).otherwise(_member_faults(parts)),
     )
-    diagnosed = dead_letters(messages).withColumns({"cause": cause, "shape": F.xxhash64(_mask_values(text))}).distinct()
+    diagnosed = dead_letters(messages).distinct().withColumns({"cause": cause, "shape": F.xxhash64(_mask_values(text))})
     return (
         diagnosed.groupBy("reason", "cause")
         .agg(

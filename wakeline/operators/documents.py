@@ -17,8 +17,8 @@ from wakeline.functions.strict_json import (
 from wakeline.operators.envelopes import with_event_header
 from wakeline.operators.messages import VALID, field, payload, routed_to
 from wakeline.plans.evaluation import with_column_once
-from wakeline.plans.grouping import aggregate_by_text
-from wakeline.schemas import MAPPED_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION
+from wakeline.plans.grouping import aggregate_by_text, number_sets, set_size
+from wakeline.schemas import MAPPED_FIELDS, MESSAGE_ORDER
 
 
 def profile_fields(changes: DataFrame) -> DataFrame:
@@ -63,24 +63,21 @@ def count_silent_defaults(messages: DataFrame) -> DataFrame:
         "created_at": F.col("created_at").isNull(),
         "updated_at": F.col("updated_at").isNull(),
     }
-    findings = [
-        F.when(F.col("missing")[name], "absent").when(gives_nothing.get(name, F.lit(False)), "unusable").alias(name)
+    findings = {
+        f"{name}_is": F.when(F.col("missing")[name], "absent").when(gives_nothing.get(name, F.lit(False)), "unusable")
         for name in MAPPED_FIELDS
-    ]
+    }
     counts = [
         F.struct(
             F.lit(name).alias("field_name"),
-            F.count("*").alias("messages"),
-            F.count_if(F.col(name) == "absent").alias("absent"),
-            F.count_if(F.col(name) == "unusable").alias("unusable"),
+            set_size().alias("messages"),
+            *(set_size(F.col(f"{name}_is") == finding).alias(finding) for finding in ("absent", "unusable")),
         )
         for name in MAPPED_FIELDS
     ]
-    accepted = routed_to(messages, VALID).where(~is_delete())
+    accepted = with_column_once(routed_to(messages, VALID).where(~is_delete()), "missing", F.when(has_blank, missing))
     return (
-        with_column_once(accepted, "missing", F.when(has_blank, missing))
-        .select(*MESSAGE_POSITION, *findings)
-        .distinct()
+        number_sets(accepted.withColumns(findings), ["partition_id", *findings], "msg_offset")
         .agg(F.array(*counts).alias("counts"))
         .select(F.inline("counts"))
     )

@@ -12,8 +12,8 @@ BULK_THRESHOLD = 100
 
 
 def deliveries(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per hand-over to a worker, with `delivery_id` and the given columns."""
-    return records.select(*dict.fromkeys(("delivery_id", *columns))).distinct()
+    """One row per hand-over to a worker. A join on its `delivery_id` needs no further shuffle."""
+    return records.select("delivery_id", *columns).dropDuplicates(["delivery_id"])
 
 
 def count_deliveries(records: DataFrame, *keys: str, **derived_keys: Column) -> DataFrame:
@@ -27,8 +27,8 @@ def having_source_time(records: DataFrame) -> DataFrame:
 
 
 def logged_batches(batches: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per logged batch, with `batch_id` and the given columns."""
-    return batches.select("batch_id", *columns).distinct()
+    """One row per logged batch. A join on its `batch_id` needs no further shuffle."""
+    return batches.select("batch_id", *columns).dropDuplicates(["batch_id"])
 
 
 def observed_batches(batches: DataFrame) -> DataFrame:

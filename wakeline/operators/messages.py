@@ -12,7 +12,7 @@ from wakeline.functions import clock
 from wakeline.functions.message_content import REASONS, USUAL_MESSAGE, content_field, read_message
 from wakeline.functions.plain_json import matches
 from wakeline.plans.evaluation import with_column_once
-from wakeline.plans.grouping import aggregate_by_text
+from wakeline.plans.grouping import aggregate_by_text, number_sets, set_size
 from wakeline.schemas import MESSAGE_ORDER, MESSAGE_POSITION, PLAYER_COLUMNS, ROW_OPERATIONS
 
 VALID, CONTROL, DEAD = "valid", "control", "dead"
@@ -94,15 +94,15 @@ def control_event_columns() -> list[Column]:
 def count_outcomes(messages: DataFrame, **groups: Column) -> DataFrame:
     """Per group, the distinct messages, their numbers by route and reason, and the share of dead ones."""
     outcome = F.col("outcome")
-    counts = [F.count_if(outcome == name).alias(name) for name in (VALID, CONTROL, *REASONS)]
-    dead_share = F.count_if(outcome.isin(*REASONS)) / F.count("*")
+    outcomes = validate(messages).withColumns({"outcome": F.coalesce("reason", "route"), **groups})
     return (
-        validate(messages)
-        .withColumns({"outcome": F.coalesce("reason", "route"), **groups})
-        .select(*dict.fromkeys((*MESSAGE_POSITION, "outcome", *groups)))
-        .distinct()
+        number_sets(outcomes, list(dict.fromkeys((*groups, "outcome", "partition_id"))), "msg_offset")
         .groupBy(*groups)
-        .agg(F.count("*").alias("messages"), *counts, dead_share.alias("dead_share"))
+        .agg(
+            set_size().alias("messages"),
+            *(set_size(outcome == name).alias(name) for name in (VALID, CONTROL, *REASONS)),
+            (set_size(outcome.isin(*REASONS)) / set_size()).alias("dead_share"),
+        )
     )
 
 

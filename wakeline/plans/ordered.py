@@ -19,6 +19,7 @@ from wakeline.plans.evaluation import materialize
 SMALL_INPUT_SETTING = "spark.wakeline.smallInputRows"
 SMALL_INPUT_ROWS = 200_000
 
+_ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the input.
@@ -156,7 +157,8 @@ class OrderedGroups:
         rows = positions.count()
         if rows <= int(conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
             return []
-        slices = min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+        partitions = conf.get(_ADAPTIVE_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
+        slices = min(_SLICES_PER_PARTITION * int(partitions), _MAX_SLICES)
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         is_large = F.count("*").over(_whole(window)) >= _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION // 2
         position = F.to_json(

@@ -8,7 +8,7 @@ from wakeline.operators.positions import current_position
 from wakeline.plans.evaluation import use_all_cores
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sinks.versioned import store
-from wakeline.sources.tables import read_table, read_tables
+from wakeline.sources.tables import read_checked, read_table, read_tables
 from wakeline.workspace import new_folder
 
 
@@ -93,8 +93,7 @@ def arrival_order_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the target break each of its rules."""
-    # The table is read with the schema it really has, because that is part of the check.
-    return reconciliation.check_quality(spark.read.parquet(f"{data_dir}/players.parquet"))
+    return reconciliation.check_quality(read_checked(spark, f"{data_dir}/players.parquet", "players"))
 
 
 def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wakeline.operators import arrivals, merge
 from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER
 from wakeline.sinks.database import DatabaseTable, connect_to_postgres
 from wakeline.sinks.players import PlayersTable
-from wakeline.sources.tables import read_table, read_tables, stream_table
+from wakeline.sources.tables import read_checked, read_table, read_tables, stream_table
 from wakeline.streaming.apply import RecordLoader
 from wakeline.workspace import new_folder
 
@@ -30,7 +30,8 @@ def _stored_copy(players: DataFrame) -> PlayersTable:
 
 def upsert_staged_into_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all records into a copy of the target: last change wins, deletes leave tombstones."""
-    players, records = read_tables(spark, data_dir, "players", "staged_records")
+    players = read_checked(spark, f"{data_dir}/players.parquet", "players")
+    records = read_checked(spark, f"{data_dir}/staged_records.parquet", "staged_records")
     target = _stored_copy(players)
     merges.merge_records(target, records)
     return target.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.positions import Position
 from wakeline.settings import require_settings
 
 # The connector renders every member that is declared a string as relaxed extended JSON.
@@ -12,16 +13,27 @@ CONNECTOR_SCHEMA = """_id string, operationType string, ns struct<db: string, co
 _WRAPPED_STRING = r'\{\s*"\$(?:oid|date)"\s*:\s*("[^"\\]*")\s*\}'
 
 
-def stream_collection(spark: SparkSession, uri: str, database: str, collection: str) -> DataFrame:
-    """Every change to a collection from now on, as change events. Updates carry the whole document."""
+def stream_collection(
+    spark: SparkSession, uri: str, database: str, collection: str, saved: Position | None = None
+) -> DataFrame:
+    """Every change to a collection from now on, or from the second of the `saved` position on."""
+    options = connector_options(uri, database, collection, saved)
+    return from_connector_rows(spark.readStream.format("mongodb").schema(CONNECTOR_SCHEMA).options(**options).load())
+
+
+def connector_options(uri: str, database: str, collection: str, saved: Position | None) -> dict[str, str]:
     require_settings(source_uri=uri, source_database=database, source_collection=collection)
     options = {
         "connection.uri": uri,
         "database": database,
         "collection": collection,
+        # Updates carry the whole document, not just the fields that changed.
         "change.stream.lookup.full.document": "updateLookup",
     }
-    return from_connector_rows(spark.readStream.format("mongodb").schema(CONNECTOR_SCHEMA).options(**options).load())
+    if saved:
+        options["change.stream.startup.mode"] = "timestamp"
+        options["change.stream.startup.mode.timestamp.start.at.operation.time"] = str(saved.cluster_t)
+    return options
 
 
 def from_connector_rows(rows: DataFrame) -> DataFrame:

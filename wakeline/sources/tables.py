@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.schemas import TABLES
+from wakeline.schemas import TABLES, require_columns
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -20,6 +20,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at `path` that must have the columns of the table `name`.
+
+    `read_table` would show a missing column as null, which must not happen to data that gets merged.
+    """
+    stored = spark.read.parquet(str(path))
+    require_columns(stored, TABLES[name], str(path))
+    return stored.select(*TABLES[name].names)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that `read_table` reads, as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
