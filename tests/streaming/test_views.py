@@ -78,8 +78,14 @@ def test_the_leaderboard_is_refilled_when_its_reserve_runs_out(spark, arrive, tm
     assert leaders(record(3, "a", score=98), record(0, "b", score=999)) == "ac"
 
 
-def test_a_late_record_joins_two_bursts(arrive, tmp_path):
-    before = bursts.track_bursts(arrive(record(0), record(600), record(901)), f"{tmp_path}/state")
-    assert before.count() == 3
-    after = bursts.track_bursts(arrive(record(300, cdc_operation="delete"), record(0)), f"{tmp_path}/state")
-    assert_rows(after, [("p", at(0), at(600), 3, True), ("p", at(901), at(901), 1, False)])
+def test_an_event_counts_once_per_burst_as_bursts_grow_and_a_late_record_joins_them(arrive, tmp_path):
+    def bursts_after(*records: dict):
+        return bursts.track_bursts(arrive(*records), f"{tmp_path}/state").drop("id")
+
+    first = bursts_after(record(0, event_id="twice"), record(600, event_id="twice"), record(901))
+    assert first.count() == 3
+    grown = bursts_after(record(1000, event_id="e0901"), record(1100, event_id="twice"))
+    last = (at(901), at(1100), 2, False)
+    assert_rows(grown, [(at(0), at(0), 1, False), (at(600), at(600), 1, False), last])
+    joined = bursts_after(record(300, cdc_operation="delete"))
+    assert_rows(joined, [(at(0), at(600), 2, True), last])

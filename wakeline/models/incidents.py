@@ -84,7 +84,7 @@ def find_incidents(samples: DataFrame, threshold: float = 5.0, gap: timedelta =
         .where((F.col("severity") >= threshold) & ~F.col("symptom").isin("latency_low", "errors_low"))
     )
     return (
-        with_session_start(materialize(unusual, "unusual-minutes"), _INSTANCE, "minute", gap)
+        with_session_start(materialize(unusual, "unusual-minutes"), _INSTANCE, ["minute"], gap)
         .groupBy(*_INSTANCE, F.col("session_start").alias("started_at"))
         .agg(
             clock.add_micros(F.max("minute"), clock.micros(_MINUTE)).alias("ended_at"),

@@ -128,25 +128,30 @@ def _syntax_fault(text: Column) -> Column:
 
 
 def _member_faults(parts: Column) -> Column:
-    """Every member of a parsed envelope that is missing, mistyped or out of range."""
+    """The members of a parsed envelope that led to its `reason`, each with what is wrong with it."""
     envelope, clock, fields = parts["envelope"], parts["clock"], parts["fields"]
     text = ("a JSON string", "a quoted number")
     optional_text, integer, nested = (*text, "empty", "absent"), ("an integer", "absent"), ("a JSON object", "absent")
     expectations = (
-        ("id", envelope["id"], text),
-        ("operation_type", envelope["operation_type"], text),
-        ("cluster_time", envelope["cluster_time"], nested),
-        ("cluster_time.T", clock["T"], integer),
-        ("cluster_time.I", clock["I"], integer),
-        ("document", parts["document"], nested),
-        ("_id", fields["_id"], optional_text),
-        ("username", fields["username"], optional_text),
-        ("level", fields["level"], integer),
-        ("score", fields["score"], integer),
+        ("bad_envelope", "id", envelope["id"], optional_text),
+        ("bad_envelope", "operation_type", envelope["operation_type"], optional_text),
+        ("bad_envelope", "cluster_time", envelope["cluster_time"], nested),
+        ("bad_envelope", "cluster_time.T", clock["T"], integer),
+        ("bad_envelope", "cluster_time.I", clock["I"], integer),
+        ("missing_event_id", "id", envelope["id"], text),
+        ("missing_operation", "operation_type", envelope["operation_type"], text),
+        ("bad_document", "document", parts["document"], nested),
+        ("bad_document", "_id", fields["_id"], optional_text),
+        ("bad_document", "username", fields["username"], optional_text),
+        ("bad_document", "level", fields["level"], integer),
+        ("bad_document", "score", fields["score"], integer),
     )
     members = [
-        F.struct(F.lit(name).alias("name"), value.alias("value"), F.lit(list(kinds)).alias("kinds"))
-        for name, value, kinds in expectations
+        F.when(
+            F.col("reason") == reason,
+            F.struct(F.lit(name).alias("name"), value.alias("value"), F.lit(list(kinds)).alias("kinds")),
+        )
+        for reason, name, value, kinds in expectations
     ]
 
     def fault(each: Column) -> Column:

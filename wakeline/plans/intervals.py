@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.plans.evaluation import materialize
-from wakeline.plans.ordered import OrderedGroups, max_before, previous, running_max, running_sum
+from wakeline.plans.ordered import OrderedGroups, max_before, running_max, running_sum
 
 _PARTNERS_PER_ARRAY = 4096
 
 
-def with_session_start(frame: DataFrame, keys: Sequence[str], moment: str, gap: timedelta) -> DataFrame:
-    """Add `session_start`. A row more than `gap` after the one before it starts a new session."""
-    groups, time = OrderedGroups(frame, keys, [moment]), F.col(moment)
-    continues = clock.micros_between(F.col("_before"), time) <= clock.micros(gap)
-    marked = groups.scan(frame, _before=previous(time)).withColumn(
-        "_opens", F.when(continues, None).otherwise(time)
-    )
-    sessions = groups.scan(marked, session_start=running_max(F.col("_opens")))
+def with_session_start(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], gap: timedelta, until: str | None = None
+) -> DataFrame:
+    """Add `session_start`. A row that begins more than `gap` after all earlier ones ended starts a new session.
+
+    Rows begin at the first column of `order` and end at `until`, by default at once. Further columns of
+    `order` merely allow a crowd of rows at one moment to be split. Repeated rows may be dropped.
+    """
+    groups, since = OrderedGroups(frame, keys, order), F.col(order[0])
+    continues = clock.micros_between(F.col("_ended"), since) <= clock.micros(gap)
+    marked = groups.scan(groups.without_flood(frame), _ended=max_before(F.col(until or order[0])))
+    sessions = groups.scan(marked, session_start=running_max(F.when(continues, None).otherwise(since)))
     return sessions.select(*frame.columns, "session_start")
 
 

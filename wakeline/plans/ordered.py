@@ -124,6 +124,7 @@ class OrderedGroups:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self.cuts = self._sample_cuts(like.select(*keys, *order))
+        self._is_flooded = len(set(self.cuts)) < len(self.cuts)
 
     def scan(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -136,10 +137,9 @@ class OrderedGroups:
     def scan_distinct(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """`scan(frame.distinct())` for rows that the last column of the order identifies within their group.
 
-        Copies end up side by side in the window's own sort and are dropped there. Only a row with enough
-        copies to fill a slice makes it worth reducing them beforehand, in a shuffle of their own.
+        Short of a flood, copies need no shuffle of their own: the window's sort puts them side by side.
         """
-        if len(set(self.cuts)) < len(self.cuts):
+        if self._is_flooded:
             return self.scan(frame.distinct(), **measures)
         sliced, identity = self._with_slice(frame), F.col(self.order[-1])
         is_copy = F.lag(identity).over(self._slice_window()) == identity
@@ -147,6 +147,10 @@ class OrderedGroups:
         summarised = sliced if all(each.ignores_copies for each in measures.values()) else rows
         return self._measure(rows, summarised, measures)
 
+    def without_flood(self, frame: DataFrame) -> DataFrame:
+        """Drop repeated rows if one has enough copies to fill a slice, since no cut can part them."""
+        return frame.distinct() if self._is_flooded else frame
+
     def reusable(self, frame: DataFrame) -> DataFrame:
         """Store a costly `frame` if a scan would read it twice, which it does when there are cuts."""
         return materialize(frame, "scan-input") if self.cuts else frame

@@ -11,22 +11,30 @@ from wakeline.functions import clock
 # The scrape interval. Ticks are its multiples since 1970.
 TICK = timedelta(seconds=5)
 
+_TICKS_PER_HOUR = timedelta(hours=1) // TICK
+
 
 def sum_at_ticks(
     frame: DataFrame, since_us: Column, until_us: Column, sums: Mapping[str, Column], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per `keys` and `tick`, the `sums` over the rows with `since_us` <= tick < `until_us`.
 
-    Rows that count for the same ticks are added up first, so only their totals are copied to each tick.
+    Each row is copied to its ticks and added up again in the same task, so the copies are never shuffled
+    as long as rows near in time lie together. Without keys, any number of rows count for the same ticks;
+    they are added up first, and only their totals are copied.
     """
     step = clock.micros(TICK)
     first, last = clock.floor_div(since_us - 1, step) + 1, clock.floor_div(until_us - 1, step)
+    rows = frame.withColumns({"_first": first, "_last": last, **sums}).where("_first <= _last")
+    totals = [F.sum(name).alias(name) for name in sums]
+    if not keys:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        hour = clock.floor_div(F.col("_first"), _TICKS_PER_HOUR)
+        rows = rows.groupBy("_first", "_last").agg(*totals).repartition(cores, hour)
     return (
-        frame.groupBy(*keys, first.alias("_first"), last.alias("_last"))
-        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-        .withColumn("tick", F.explode(F.when(F.expr("_first <= _last"), F.sequence("_first", "_last"))))
+        rows.withColumn("tick", F.explode(F.sequence("_first", "_last")))
         .groupBy(*keys, "tick")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*totals)
         .withColumn("tick", clock.from_micros(F.col("tick") * step))
     )
 

@@ -1,75 +1,101 @@
-"""Bursts of changes to one player, which a writer could merge into a single write."""
+"""Bursts of changes to one player, which a writer could merge into a single write.
+
+Spark's session windows would need a watermark, which drops late records, and would give a busy player to
+one task. Here each micro-batch is combined with the one-row summaries of the bursts near it, so a burst
+that never ends is not sorted again and again. A log of the changes serves to count each event once.
+"""
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.plans.evaluation import cached
 from wakeline.plans.intervals import with_session_start
-from wakeline.plans.joins import lookup
 from wakeline.plans.spans import overlaps_any, time_spans
 from wakeline.sinks.folded import LatestRows, RowLog
 from wakeline.streaming.runner import Follow, run_batches
 
 BURST_GAP = timedelta(minutes=5)
 
-
-def find_bursts(changes: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """One row per run of a player's changes in which none is more than `gap` after the one before."""
-    return (
-        with_session_start(changes, ["id"], "cdc_timestamp", gap)
-        .groupBy("id", F.col("session_start").alias("first_at"))
-        .agg(
-            F.max("cdc_timestamp").alias("last_at"),
-            F.count_distinct("event_id").alias("events"),
-            F.some(is_delete()).alias("has_delete"),
-        )
-    )
+_BURST_KEY = ["id", "first_at"]
 
 
 def track_bursts(
     records: DataFrame, state_dir: str, follow: Follow | None = None, gap: timedelta = BURST_GAP
 ) -> DataFrame:
-    """Keep a table of bursts up to date from records in any order, and return it.
-
-    Spark's session windows would need a watermark, which drops late records, and would give a busy player
-    to one task. Instead the changes are logged, and each micro-batch recomputes only the stretch of time
-    that it touches for each of its players.
-    """
-    spark = records.sparkSession
-    changes = records.select("id", "event_id", "cdc_timestamp", "cdc_operation")
-    seen = RowLog(spark, f"{state_dir}/changes", changes.schema, timed_by="cdc_timestamp")
-    bursts = LatestRows(spark, f"{state_dir}/bursts", ["id", "first_at"])
+    """Keep one row per run of a player's changes in which none is more than `gap` after the one before."""
+    moment = F.col("cdc_timestamp").alias("first_at")
+    changes = records.select("id", "event_id", moment, is_delete().alias("has_delete"))
+    log = RowLog(records.sparkSession, f"{state_dir}/changes", changes.schema, timed_by="first_at")
+    bursts = LatestRows(records.sparkSession, f"{state_dir}/bursts", _BURST_KEY)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        seen.add(batch, tag)
-        fresh, moment = seen.table.read_last_batch(), F.col("cdc_timestamp")
-        if not bursts.exists():
-            bursts.upsert(find_bursts(fresh, gap), tag)
-            return
-        touched = fresh.groupBy("id").agg(F.min(moment).alias("since"), F.max(moment).alias("until"))
-        with cached(touched), cached(_within_reach(bursts, touched, gap)) as reopened:
-            stretches = (
-                touched.union(reopened.select("id", "first_at", "last_at"))
-                .groupBy("id")
-                .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-            )
-            nearby = lookup(seen.stored(time_spans(stretches, "since", "until")), stretches, "id", "inner")
-            with cached(nearby.where(moment.between(F.col("since"), F.col("until")))) as affected:
-                bursts.upsert(find_bursts(affected, gap), tag, removing=reopened)
+        with cached(batch):
+            if not bursts.exists():
+                bursts.upsert(_find_bursts(batch, gap), tag)
+            elif not bursts.has_applied(tag):
+                _extend(bursts, log, batch, gap, tag)
+            # The log goes last: whatever is in it has been counted.
+            log.add(batch, tag)
 
     run_batches(changes, handle, f"{state_dir}/checkpoint", follow)
-    return bursts.read() if bursts.exists() else find_bursts(seen.read(), gap)
+    return bursts.read() if bursts.exists() else _find_bursts(log.read(), gap)
 
 
-def _within_reach(bursts: LatestRows, touched: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored bursts that lie no more than `gap` from their player's `touched` stretch of time."""
-    first, last = F.col("first_at"), F.col("last_at")
+def _extend(bursts: LatestRows, log: RowLog, batch: DataFrame, gap: timedelta, tag: str) -> None:
     # Bursts only grow, so where one revision passes this filter the later ones do too.
-    near = overlaps_any(first, last, time_spans(touched, "since", "until", reach=gap))
-    candidates = bursts.current(bursts.stored().where(near).join(touched, "id", "left_semi"))
-    distance_us = F.greatest(clock.micros_between(last, F.col("since")), clock.micros_between(F.col("until"), first))
-    return lookup(candidates, touched, "id", "inner").where(distance_us <= clock.micros(gap))
+    is_near = overlaps_any(F.col("first_at"), F.col("last_at"), time_spans(batch, "first_at", reach=gap))
+    with cached(bursts.current(bursts.stored().where(is_near).join(batch, "id", "left_semi"))) as reopened:
+        # Event ids tend to rise with time, so this bound lets the scan skip most of a long burst.
+        is_recent = F.col("event_id") >= batch.agg(F.min("event_id")).first()[0]
+        redelivered = _logged_during(log, reopened).where(is_recent).join(batch, ["id", "event_id"], "left_semi")
+        pieces = _as_pieces(batch, counted=False), _as_pieces(redelivered, counted=True), reopened
+        with (
+            cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)) as together,
+            cached(_combine(together, gap)) as combined,
+        ):
+            updated, joined = combined.where("old_bursts < 2").drop("old_bursts"), combined.where("old_bursts > 1")
+            if not joined.isEmpty():
+                # Bursts that a late record has joined may share events, so they are counted anew.
+                recounted = _find_bursts(_logged_during(log, joined).unionByName(batch), gap)
+                updated = updated.unionByName(recounted.join(joined, _BURST_KEY, "left_semi"))
+            bursts.upsert(updated, tag, removing=reopened)
+
+
+def _logged_during(log: RowLog, bursts: DataFrame) -> DataFrame:
+    """All logged changes in `bursts`, and perhaps some more of the same players."""
+    return log.stored(time_spans(bursts, "first_at", "last_at")).join(bursts, "id", "left_semi")
+
+
+def _find_bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
+    return _combine(_as_pieces(changes, counted=False), gap).drop("old_bursts")
+
+
+def _as_pieces(changes: DataFrame, counted: bool) -> DataFrame:
+    """Changes as bursts without length. `counted` says whether a stored burst includes them already."""
+    no_total = F.lit(None).cast("bigint")
+    return changes.withColumns({"last_at": F.col("first_at"), "events": no_total, "counted": F.lit(counted)})
+
+
+def _combine(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge changes and stored bursts. `events` is right unless there are several `old_bursts` in one."""
+    return (
+        with_session_start(pieces, ["id"], ["first_at", "event_id"], gap, until="last_at")
+        .groupBy("id", "session_start", "event_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("last_at", "has_delete", "counted")),
+            F.sum("events").alias("old_events"),
+            F.count("events").alias("old_bursts"),
+        )
+        .groupBy("id", F.col("session_start").alias("first_at"))
+        .agg(
+            F.max("last_at").alias("last_at"),
+            (F.coalesce(F.sum("old_events"), F.lit(0)) + F.count_if(~F.col("counted"))).alias("events"),
+            F.max("has_delete").alias("has_delete"),
+            F.sum("old_bursts").alias("old_bursts"),
+        )
+        .where("events > 0")
+    )
