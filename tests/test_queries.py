@@ -1,5 +1,7 @@
 """Every query, against its SQL where it has one. Those without are tested next to their operators."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -8,9 +10,10 @@ from wakeline.queries import catalog, duckdb_sql
 QUERIES, STATEMENTS = catalog(), duckdb_sql.statements()
 
 
-def test_every_statement_belongs_to_a_documented_query():
+def test_every_statement_has_its_query_and_every_query_is_documented():
     assert set(STATEMENTS) <= set(QUERIES)
-    assert all(query.__doc__ for query in QUERIES.values())
+    overview = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in overview] == []
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -30,23 +30,35 @@ def _copy_of_target(spark: SparkSession, data_dir: str) -> PlayersTable:
 
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message sorted into valid, control or dead, with the first reason for rejecting it."""
+    """Every message sorted into valid, control or dead, with the first reason for rejecting it.
+
+    Nothing is coerced: a level of "5" or 5.0 is rejected, as is a repeated key or trailing text.
+    """
     return messages.validate(_topic(spark, data_dir)).select(*MESSAGE_POSITION, "route", "reason").distinct()
 
 
 def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed player record of every valid message."""
+    """The typed player record of every valid message.
+
+    These are the rows that the upsert gets. Missing fields take defaults, and scores stay exact in 64 bits.
+    """
     return messages.valid_records(_topic(spark, data_dir)).distinct()
 
 
 def control_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drops, renames, invalidations and unknown operations on the topic."""
+    """Drops, renames, invalidations and unknown operations on the topic.
+
+    They must not become rows, but somebody has to decide what they mean for the target.
+    """
     controls = messages.routed_to(_topic(spark, data_dir), messages.CONTROL)
     return controls.select(*MESSAGE_POSITION, *messages.control_event_columns()).distinct()
 
 
 def hourly_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, control and rejected messages per hour of publication."""
+    """Valid, control and rejected messages per hour of publication.
+
+    A jump in one reason dates a bad producer release.
+    """
     hour_start = clock.period_start(F.col("published_at"), timedelta(hours=1))
     return messages.count_outcomes(_topic(spark, data_dir), hour_start=hour_start)
 
@@ -57,17 +69,26 @@ def partition_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often accepted messages get a default, a null time or a fallback id."""
+    """How often accepted messages get a default, a null time or a fallback id.
+
+    These cause no error anywhere, so only a count reveals them.
+    """
     return documents.count_silent_defaults(_topic(spark, data_dir))
 
 
 def extra_fields_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each player's current document fields that the target has no column for."""
+    """Store each player's current document fields that the target has no column for.
+
+    Keeps new fields usable until they get a column. Only the newest document counts.
+    """
     return store(documents.current_extra_fields(_topic(spark, data_dir)), new_folder(spark, "extra-fields"))
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every malformed message, and show the size and digest of each stored payload."""
+    """Store every malformed message, and show the size and digest of each stored payload.
+
+    Payloads keep their original bytes, so that they can be inspected and replayed.
+    """
     stored = topic_upkeep.collect_dead_letters(_topic(spark, data_dir), new_folder(spark, "dead-letters"))
     return stored.select(
         *MESSAGE_POSITION,
@@ -79,7 +100,10 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the dead letters whose only fault is a number in the wrong form."""
+    """Recover the dead letters whose only fault is a number in the wrong form.
+
+    Recovered records are stored for the upsert; the others stay in quarantine.
+    """
     records, hopeless = topic_upkeep.redrive_dead_letters(_topic(spark, data_dir), new_folder(spark, "redrive"))
     shown = ("event_id", "id", "username", "level", "score", "cdc_operation", "cdc_timestamp")
     return records.select(*MESSAGE_POSITION, F.lit(True).alias("recovered"), *shown).unionByName(
@@ -88,12 +112,18 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed messages grouped into root causes, each with its period and an example."""
+    """Malformed messages grouped into root causes, each with its period and an example.
+
+    Turns thousands of dead letters into a short list of things to fix.
+    """
     return dead_letters.cluster_by_cause(_topic(spark, data_dir))
 
 
 def topic_rekey_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the topic keyed by player, with only each player's newest message."""
+    """Rewrite the topic keyed by player, with only each player's newest message.
+
+    A new consumer can start from this instead of the whole history. Deletes are kept.
+    """
     compacted = store(messages.newest_message_per_player(_topic(spark, data_dir)), new_folder(spark, "topic"))
     return compacted.select(
         F.col("msg_key").cast("string"),
@@ -107,21 +137,30 @@ def topic_rekey_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current players, straight from the topic and the target, without tombstones or junk rows."""
+    """The current players, straight from the topic and the target, without tombstones or junk rows.
+
+    The view for readers, computed in one pass without running the apply job.
+    """
     records = messages.valid_records(_topic(spark, data_dir))
     current = merge.upsert(read_table(spark, data_dir, "players"), records, MESSAGE_ORDER)
     return current.where(is_live()).select(*SOURCE_PLAYERS.names)
 
 
 def apply_topic_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the apply job over the whole topic, onto a copy of the target."""
+    """Run the apply job over the whole topic, onto a copy of the target.
+
+    Bad messages are set aside, the newest change of each player wins, and offsets are committed last.
+    """
     target = _copy_of_target(spark, data_dir)
     ApplyJob(spark, target, new_folder(spark, "apply")).run(stream_table(spark, data_dir, "topic_messages"))
     return target.read()
 
 
 def apply_resume_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over the apply group, and apply only the messages beyond its committed offsets."""
+    """Take over the apply group, and apply only the messages beyond its committed offsets.
+
+    The latest commit counts even if it went backwards, since that is where a consumer would resume.
+    """
     target = _copy_of_target(spark, data_dir)
     job = ApplyJob(spark, target, new_folder(spark, "apply"))
     job.take_over(read_table(spark, data_dir, "offset_commits"))
@@ -130,19 +169,28 @@ def apply_resume_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_topic_legacy_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the topic in order of publication, with control events as rows and zero times."""
+    """Apply the topic in order of publication, with control events as rows and zero times.
+
+    Gives the table that a simple consumer builds, so that the two can be compared during a migration.
+    """
     return topic_upkeep.apply_in_legacy_mode(_topic(spark, data_dir), new_folder(spark, "legacy"))
 
 
 def replicate_changes_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture the change stream into a topic and apply that to a copy of the target."""
+    """Capture the change stream into a topic and apply that to a copy of the target.
+
+    Fails unless every event ended as a record, a control event, a dead letter or in quarantine.
+    """
     target = _copy_of_target(spark, data_dir)
     Replication(spark, target, new_folder(spark, "replication")).run(stream_table(spark, data_dir, "change_events"))
     return target.read()
 
 
 def bootstrap_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a new replica from the source export, then catch up from the change stream."""
+    """Start a new replica from the source export, then catch up from the change stream.
+
+    Needed because the stream does not reach back to when most players were created.
+    """
     target = PlayersTable(spark, new_folder(spark, "players"))
     replication = Replication(spark, target, new_folder(spark, "replication"))
     replication.load_export(read_table(spark, data_dir, "source_players"))

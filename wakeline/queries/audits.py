@@ -13,24 +13,36 @@ from wakeline.workspace import new_folder
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture's retried calls, checked against the retry policy."""
+    """Capture's retried calls, checked against the retry policy.
+
+    Tells recovered from exhausted calls, and counts the waits that were shorter than the backoff allows.
+    """
     return capture_audit.retried_calls(read_table(spark, data_dir, "capture_attempts"))
 
 
 def tokens_ahead_of_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events whose position was not saved after, and only after, their publish."""
+    """Events whose position was not saved after, and only after, their publish.
+
+    A position saved too early loses the event in a crash; one never saved sends it again.
+    """
     return capture_audit.unsafe_saves(read_table(spark, data_dir, "capture_attempts"))
 
 
 def capture_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that count as published but reached the topic never, only broken, or more than once."""
+    """Changes that count as published but reached the topic never, only broken, or more than once.
+
+    Only events up to the current resume token count; later ones are still due.
+    """
     changes, messages = map(use_all_cores, read_tables(spark, data_dir, "change_events", "topic_messages"))
     saved = current_position(read_table(spark, data_dir, "resume_tokens"))
     return capture_audit.misdelivered_events(changes, messages, saved)
 
 
 def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish again the changes of which the topic has no usable copy, and show the new messages."""
+    """Publish again the changes of which the topic has no usable copy, and show the new messages.
+
+    Capture will never return to them, because its position has moved on.
+    """
     folder = new_folder(spark, "republish")
     misdelivered = store(capture_loss_audit(spark, data_dir), f"{folder}/audit")
     topic = FolderTopic(spark, "republished", f"{folder}/topic")
@@ -39,77 +51,119 @@ def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose content is not what their change event had, with the columns that differ."""
+    """Messages whose content is not what their change event had, with the columns that differ.
+
+    An event that is sent again can carry a newer document, so the target skips ahead of its history.
+    """
     changes, messages = map(use_all_cores, read_tables(spark, data_dir, "change_events", "topic_messages"))
     return capture_audit.altered_messages(changes, messages)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that are missing from each partition of the topic."""
+    """The ranges of offsets that are missing from each partition of the topic.
+
+    They mark messages that the broker lost or removed, with the times between which that happened.
+    """
     return offsets.gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group's backlog per partition."""
+    """Each consumer group's backlog per partition.
+
+    Counts the messages that are really waiting, which offset arithmetic overstates when there are gaps.
+    """
     return offsets.backlog(*read_tables(spark, data_dir, "topic_messages", "offset_commits"))
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits that went back behind an earlier commit of their group and partition."""
+    """Commits that went back behind an earlier commit of their group and partition.
+
+    They explain messages that were read twice.
+    """
     return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
 
 
 def safe_commit_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, the highest offset that can be committed without skipping an unwritten record."""
+    """Per partition, the highest offset that can be committed without skipping an unwritten record.
+
+    Workers finish out of order, so this can lie far behind the last written offset.
+    """
     return offsets.safe_commits(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
 def commits_ahead_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose offset was committed before they were safely written."""
+    """Messages whose offset was committed before they were safely written.
+
+    A crash in between would have lost them, and those never written are lost already.
+    """
     return offsets.premature_commits(*read_tables(spark, data_dir, "staged_records", "batch_writes", "offset_commits"))
 
 
 def failed_batch_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that failed or unflushed batches lost. Those that still need writing are stored."""
+    """The events that failed or unflushed batches lost. Those that still need writing are stored.
+
+    An event needs no redrive if a newer record of its player supersedes it.
+    """
     records, batches = read_tables(spark, data_dir, "staged_records", "batch_writes")
     lost = exports.export_redrive(records, batches, new_folder(spark, "redrive"))
     return lost.select("id", "event_id", "delivery_id", "cdc_operation", "cause", "redrive")
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that reached the workers more than once, because they were republished or reread."""
+    """Events that reached the workers more than once, because they were republished or reread.
+
+    Republishing points to capture, rereading to the consumer's commits.
+    """
     return arrivals.repeated_events(read_table(spark, data_dir, "staged_records"))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that arrived after a newer change of the same player."""
+    """Records that arrived after a newer change of the same player.
+
+    A writer that applies records as they come is set back by each of them.
+    """
     return arrivals.late_records(read_table(spark, data_dir, "staged_records"))
 
 
 def arrival_order_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players that a last-arrival-wins writer leaves on an older change than the source's newest."""
+    """Players that a last-arrival-wins writer leaves on an older change than the source's newest.
+
+    This is the damage that lasts: stale values, and players wrongly deleted or brought back.
+    """
     return arrivals.diverging_players(read_table(spark, data_dir, "staged_records"))
 
 
 def target_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the target break each of its rules."""
+    """How many rows of the target break each of its rules.
+
+    Needs nothing but the table, so it can run as a routine check.
+    """
     return reconciliation.check_quality(read_checked(spark, f"{data_dir}/players.parquet", "players"))
 
 
 def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player on which the source export and the target disagree."""
+    """Every player on which the source export and the target disagree.
+
+    The final test of replication. Each is missing, extra, wrongly deleted, or differs in named columns.
+    """
     found = reconciliation.disagreements(*read_tables(spark, data_dir, "source_players", "players"))
     return found.select("id", "finding", "differing_columns")
 
 
 def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow down the key ranges in which source and target differ, and store both sides' checksums."""
+    """Narrow down the key ranges in which source and target differ, and store both sides' checksums.
+
+    Only the ranges that differ and are not split need to be copied.
+    """
     ranges = reconciliation.drill_down(*read_tables(spark, data_dir, "source_players", "players"))
     return store(ranges, new_folder(spark, "checksums")).drop("source_checksum", "target_checksum")
 
 
 def sampled_drift_estimate(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
-    """Estimate how much of the target has drifted by comparing a sample, whose findings are stored."""
+    """Estimate how much of the target has drifted by comparing a sample, whose findings are stored.
+
+    A cheap way to decide whether a full reconciliation is due.
+    """
     source, players = read_tables(spark, data_dir, "source_players", "players")
     findings = store(reconciliation.sample_findings(source, players, share), new_folder(spark, "sample"))
     return reconciliation.estimate_drift(findings, source, players)

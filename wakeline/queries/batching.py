@@ -9,46 +9,73 @@ from wakeline.workspace import new_folder
 
 
 def microbatch_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's records cut into batches of the default size."""
+    """Each partition's records cut into batches of the default size.
+
+    Shows how many distinct players a full batch holds, and so what collapsing it would save.
+    """
     return batching.batches_by_size(read_table(spark, data_dir, "staged_records"))
 
 
 def microbatch_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's records grouped by the default flush interval."""
+    """Each worker's records grouped by the default flush interval.
+
+    Shows how full such batches get and how long their first record waits.
+    """
     return batching.batches_by_time(read_table(spark, data_dir, "staged_records"))
 
 
 def microbatch_size_or_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches of workers that flush when they are full or when the interval has passed."""
+    """The batches of workers that flush when they are full or when the interval has passed.
+
+    Shows which of the two limits is at work, before either is tuned.
+    """
     return batching.batches_by_size_or_time(read_table(spark, data_dir, "staged_records"))
 
 
 def batch_protocol_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-wise or bulk for each recorded batch, and whether a repeated key would break the bulk load."""
+    """Row-wise or bulk for each recorded batch, and whether a repeated key would break the bulk load.
+
+    A database refuses a single upsert statement that touches one row twice.
+    """
     return batching.plan_protocols(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
 def batch_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players that occur several times in one batch, and the record to keep."""
+    """Players that occur several times in one batch, and the record to keep.
+
+    `reordered` marks those for which writing row by row would end on the wrong event.
+    """
     return batching.key_collisions(read_table(spark, data_dir, "staged_records"))
 
 
 def worker_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the workers are loaded, and how many players they share."""
+    """How evenly the workers are loaded, and how many players they share.
+
+    Changes to a shared player can overtake each other.
+    """
     return routing.worker_loads(read_table(spark, data_dir, "staged_records"))
 
 
 def key_affine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records in balanced writer lanes, each player in one lane and in event order."""
+    """Store the records in balanced writer lanes, each player in one lane and in event order.
+
+    Writers that each take one lane neither reorder a player's changes nor wait for each other.
+    """
     lanes = exports.export_lanes(read_table(spark, data_dir, "staged_records"), new_folder(spark, "lanes"))
     return lanes.select("delivery_id", "id", "lane", "seq_no")
 
 
 def concurrent_batch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of batches that wrote the same player at the same time."""
+    """Pairs of batches that wrote the same player at the same time.
+
+    Each pair is a lock wait, and one that shares several players can be a deadlock.
+    """
     return conflicts.conflicting_pairs(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
 def batch_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches grouped by chains of concurrent writes to the same players."""
+    """Batches grouped by chains of concurrent writes to the same players.
+
+    The largest groups are the worst lock pile-ups.
+    """
     return conflicts.conflict_groups(*read_tables(spark, data_dir, "staged_records", "batch_writes"))

@@ -19,28 +19,43 @@ TOPIC = "changes.players"
 def synthetic_source_players(
     spark: SparkSession, data_dir: str, seed: int = 42, run_time: datetime = datetime(2025, 3, 17)
 ) -> DataFrame:
-    """As many new random players as the source holds, written as JSON documents."""
+    """As many new random players as the source holds, written as JSON documents.
+
+    The same seed gives the same players on any cluster, so a load test can be repeated.
+    """
     count = read_table(spark, data_dir, "source_players").count()
     return write_player_documents(spark, new_folder(spark, "new-players"), count, seed, run_time)
 
 
 def change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each decodable change event with a plain event id, namespace and cluster time."""
+    """Each decodable change event with a plain event id, namespace and cluster time.
+
+    This is what capture would publish, without running it. Events with a broken document are left out.
+    """
     return envelopes.describe_events(use_all_cores(read_table(spark, data_dir, "change_events")))
 
 
 def operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source changes per day, namespace and operation."""
+    """Source changes per day, namespace and operation.
+
+    Shows the mix of traffic, how many documents it touches, and how often the document is missing.
+    """
     return envelopes.count_operations(read_table(spark, data_dir, "change_events"))
 
 
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields occur in the source's documents with which types, and which of them the target drops."""
+    """Which fields occur in the source's documents with which types, and which of them the target drops.
+
+    The source has no schema, so a new or retyped field shows up here first.
+    """
     return documents.profile_fields(use_all_cores(read_table(spark, data_dir, "change_events")))
 
 
 def capture_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the capture job over the whole change stream, and show the messages it published."""
+    """Run the capture job over the whole change stream, and show the messages it published.
+
+    Undecodable events are quarantined, and the position is saved only after the messages are written.
+    """
     folder = new_folder(spark, "capture")
     topic = FolderTopic(spark, TOPIC, f"{folder}/topic")
     CaptureJob(spark, topic, folder).run(stream_table(spark, data_dir, "change_events"))
@@ -48,7 +63,10 @@ def capture_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_resume_after_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over capture from the stored resume token, and show the messages published after it."""
+    """Take over capture from the stored resume token, and show the messages published after it.
+
+    This is how a predecessor is replaced without gaps or doubles. Without a token capture starts from now.
+    """
     folder = new_folder(spark, "capture")
     topic = FolderTopic(spark, TOPIC, f"{folder}/topic")
     job = CaptureJob(spark, topic, folder, from_now=True)

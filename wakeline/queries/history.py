@@ -12,7 +12,10 @@ from wakeline.workspace import new_folder
 
 
 def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per version of each player, with the period in which it held."""
+    """Store one row per version of each player, with the period in which it held.
+
+    The target forgets old values; this table keeps them. A record that changes nothing opens no version.
+    """
     return exports.export_history(read_table(spark, data_dir, "staged_records"), new_folder(spark, "history"))
 
 
@@ -21,24 +24,36 @@ def players_as_of(
     data_dir: str,
     cut_offs: Sequence[datetime] = (datetime(2025, 3, 5), datetime(2025, 3, 8), datetime(2025, 3, 11)),
 ) -> DataFrame:
-    """Store the target as it should have stood at each cut-off."""
+    """Store the target as it should have stood at each cut-off.
+
+    Goes by the source's clock, however late a record arrived, which suits restores and audits.
+    """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
     return exports.export_snapshots(players, records, cut_offs, new_folder(spark, "snapshots"))
 
 
 def change_feed_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the player's values before and after it."""
+    """Every event with the player's values before and after it.
+
+    The source sends only new values, but a downstream total must also take back the old ones.
+    """
     return history.before_and_after(*read_tables(spark, data_dir, "staged_records", "players"))
 
 
 def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one net change per player and day, for daily incremental exports."""
+    """Store one net change per player and day, for daily incremental exports.
+
+    A player who is created and deleted on the same day nets out to no change.
+    """
     records, players = read_tables(spark, data_dir, "staged_records", "players")
     return exports.export_daily_changes(records, players, new_folder(spark, "daily-changes"))
 
 
 def missing_post_image_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known values for updates that came without a document."""
+    """The last known values for updates that came without a document.
+
+    Written as they are, such updates would blank the player.
+    """
     return history.fill_blank_updates(*read_tables(spark, data_dir, "staged_records", "players"))
 
 

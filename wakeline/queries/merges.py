@@ -29,7 +29,10 @@ def _stored_copy(players: DataFrame) -> PlayersTable:
 
 
 def upsert_staged_into_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all records into a copy of the target: last change wins, deletes leave tombstones."""
+    """Merge all records into a copy of the target: last change wins, deletes leave tombstones.
+
+    A player keeps their first creation time. Readers see the whole merge or none of it.
+    """
     players = read_checked(spark, f"{data_dir}/players.parquet", "players")
     records = read_checked(spark, f"{data_dir}/staged_records.parquet", "staged_records")
     target = _stored_copy(players)
@@ -53,12 +56,18 @@ def upsert_batches_into_database(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each record, written in arrival order, inserted a row or updated one."""
+    """Whether each record, written in arrival order, inserted a row or updated one.
+
+    The operation plays no role: a delete of an unknown player inserts a tombstone.
+    """
     return arrivals.classify_upserts(*read_tables(spark, data_dir, "staged_records", "players"))
 
 
 def merge_with_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all records into a copy of the target from which deleted players really disappear."""
+    """Merge all records into a copy of the target from which deleted players really disappear.
+
+    For consumers that cannot filter tombstones. A player who comes back is created anew.
+    """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
     target = _stored_copy(players.where(~is_delete()))
     merges.merge_records(target, records, merge.upsert_with_hard_deletes)
@@ -66,7 +75,10 @@ def merge_with_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all records onto a copy of the target without overwriting any row that is newer."""
+    """Replay all records onto a copy of the target without overwriting any row that is newer.
+
+    Makes it safe to replay old records. `action` tells what became of each id.
+    """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
     target = _stored_copy(players)
     actions = merges.replay_guarded(target, records, new_folder(spark, "actions"))
@@ -74,7 +86,10 @@ def guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the soft-deleted players, and remove those deleted over a week ago from a copy of the target."""
+    """List the soft-deleted players, and remove those deleted over a week ago from a copy of the target.
+
+    Each is listed with their last known name, which the tombstone itself has lost.
+    """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
     return merges.purge_tombstones(_stored_copy(players), records, new_folder(spark, "tombstones"))
 
@@ -82,7 +97,10 @@ def tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_target_from_source(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 3, 12)
 ) -> DataFrame:
-    """Bring a copy of the target in line with the source export, touching only the rows that disagree."""
+    """Bring a copy of the target in line with the source export, touching only the rows that disagree.
+
+    Undoes the damage of lost events. Every repair is logged with the row it replaced.
+    """
     players, source = read_tables(spark, data_dir, "players", "source_players")
     target = _stored_copy(players)
     merges.repair_from_source(target, source, run_time, new_folder(spark, "repairs"))
@@ -94,7 +112,10 @@ def compact_change_log(
     data_dir: str,
     compact_at: Sequence[datetime] = (datetime(2025, 3, 6), datetime(2025, 3, 9)),
 ) -> DataFrame:
-    """Log the records as they arrived, compact the log at the given times, and show what a reader sees."""
+    """Log the records as they arrived, compact the log at the given times, and show what a reader sees.
+
+    Compaction keeps reads fast and never changes their result, not even for a record that comes late.
+    """
     table = PlayersTable(spark, new_folder(spark, "change-log"), EVENT_ORDER, retention=timedelta(0))
     pending = read_table(spark, data_dir, "staged_records")
     for moment in sorted(compact_at):

@@ -10,72 +10,114 @@ from wakeline.workspace import new_folder
 
 
 def service_counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The services' seven counters, per day and as running totals."""
+    """The services' seven counters, per day and as running totals.
+
+    Rebuilt from the logs, so they hold across the restarts that reset a scraped counter.
+    """
     logs = read_tables(spark, data_dir, "capture_attempts", "staged_records", "batch_writes")
     return log_metrics.counter_totals(*logs)
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative histogram of batch write latency."""
+    """The cumulative histogram of batch write latency.
+
+    Uses the buckets that the services report, so the two can be compared. Failed writes do not count.
+    """
     return log_metrics.histogram(read_table(spark, data_dir, "batch_writes"))
 
 
 def apply_rates_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumed records and written batches over a trailing minute, every five seconds."""
+    """Consumed records and written batches over a trailing minute, every five seconds.
+
+    The dashboard's throughput, for periods of which only the logs remain.
+    """
     return log_metrics.apply_rates(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
 def latency_p99_5m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucketed 99th percentile of write latency over a trailing five minutes, every five seconds."""
+    """The bucketed 99th percentile of write latency over a trailing five minutes, every five seconds.
+
+    The dashboard's latency, for periods of which only the logs remain.
+    """
     return log_metrics.trailing_p99(read_table(spark, data_dir, "batch_writes"))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact write latency percentiles per day, for row-wise and for bulk batches."""
+    """Exact write latency percentiles per day, for row-wise and for bulk batches.
+
+    Free of the histogram's bucket error, and so fit for judging the bulk threshold.
+    """
     return log_metrics.daily_latency_percentiles(*read_tables(spark, data_dir, "batch_writes", "staged_records"))
 
 
 def replication_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how long changes took from the source to a successful write."""
+    """Per hour, how long changes took from the source to a successful write.
+
+    This is how stale the target was. Events that were never written are counted apart.
+    """
     return log_metrics.hourly_replication_lag(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct players per day, per trailing week and so far, from stored daily sketches."""
+    """Estimated distinct players per day, per trailing week and so far, from stored daily sketches.
+
+    Sketches can be merged, so a longer period needs no second pass over the records.
+    """
     records = read_table(spark, data_dir, "staged_records")
     return sketches.estimate_distinct_players(exports.update_player_sketches(records, new_folder(spark, "sketches")))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of replication lag per partition."""
+    """The estimated median and tail of replication lag per partition.
+
+    Finds a slow partition without sorting the log. Lag ends when a worker gets the record.
+    """
     return sketches.lag_quantiles(read_table(spark, data_dir, "staged_records"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few players whose changes dominate the load, with estimated counts."""
+    """The few players whose changes dominate the load, with estimated counts.
+
+    They decide how unevenly any work that is keyed by player will be spread.
+    """
     return sketches.hot_keys(read_table(spark, data_dir, "staged_records"))
 
 
 def scraped_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped counters as per-second rates over a trailing minute."""
+    """Scraped counters as per-second rates over a trailing minute.
+
+    A counter that falls has restarted, and nothing is extrapolated beyond the samples.
+    """
     return Scrapes(read_table(spark, data_dir, "metric_samples")).counter_rates()
 
 
 def scraped_latency_p99(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 99th percentile of write latency across all instances, from scraped histogram buckets."""
+    """The 99th percentile of write latency across all instances, from scraped histogram buckets.
+
+    Percentiles cannot be averaged, so the buckets of the last five minutes are added up first.
+    """
     return Scrapes(read_table(spark, data_dir, "metric_samples")).latency_p99()
 
 
 def scraped_error_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publish and write error counters, summed across instances at every tick."""
+    """The publish and write error counters, summed across instances at every tick.
+
+    A reading bridges missed scrapes for up to five minutes.
+    """
     return Scrapes(read_table(spark, data_dir, "metric_samples")).latest_totals(ERROR_PANELS)
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store five-minute summaries of all scraped series."""
+    """Store five-minute summaries of all scraped series.
+
+    Small enough to keep for long, with counter increases that stay right across restarts.
+    """
     return monitoring.roll_up_metrics(read_table(spark, data_dir, "metric_samples"), new_folder(spark, "rollup"))
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the series of all nine dashboard panels."""
+    """Store the series of all nine dashboard panels.
+
+    A display then only has to read them: throughput, errors, latency, CPU, memory and tasks.
+    """
     return monitoring.refresh_dashboard(read_table(spark, data_dir, "metric_samples"), new_folder(spark, "panels"))
