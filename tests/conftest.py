@@ -10,6 +10,9 @@ from tests.support.rows import write_tables
 from wakeline.plans.ordered import SMALL_INPUT_SETTING
 from wakeline.session import build_session
 
+# With these settings hot groups are cut into slices, and no side of a join counts as small.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -47,9 +50,8 @@ def session_setting(spark):
 
 @pytest.fixture
 def as_if_large(session_setting) -> None:
-    """Take the plans of large inputs: hot groups are cut into slices, and no join side counts as small."""
-    session_setting(SMALL_INPUT_SETTING, 0)
-    session_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_LARGE.items():
+        session_setting(name, value)
 
 
 @pytest.fixture(scope="session")

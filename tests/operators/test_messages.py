@@ -60,6 +60,7 @@ def test_records_take_defaults_and_fall_back_to_the_key_and_the_event_id(spark):
     cases = [
         (_with_document(score=2**63 - 1, username='a "b"\n'), ("p", 'a "b"\n', 5, 2**63 - 1)),
         (_with_document(username=None, level=None, Score=3, score=None), ("p", "", 0, 0)),
+        (_with_document(username="long" * 10_000), ("p", "long" * 10_000, 5, 50)),
         (_with_document(_id=""), ("e0001", "ann", 5, 50)),
         (envelope(full_document=None), ("p", "", 0, 0)),
         (envelope(full_document={}), ("e0001", "", 0, 0)),

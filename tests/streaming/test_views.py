@@ -1,5 +1,7 @@
 """Streaming views that are fed in random order, in several micro-batches, and crash along the way."""
 
+import os
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -59,6 +61,15 @@ def test_each_event_is_passed_on_once_and_never_changed(arrive, tmp_path, awkwar
     assert all(row.asDict() in records for row in final)
 
 
+def test_a_file_that_turns_up_with_an_old_modification_time_is_read(arrive, tmp_path):
+    distinct.deduplicate_events(arrive(record(1)), f"{tmp_path}/state")
+    (first_file,) = tmp_path.glob("staged_records.parquet/*")
+    records = arrive(record(2))
+    (late_file,) = set(tmp_path.glob("staged_records.parquet/*")) - {first_file}
+    os.utime(late_file, (1e9, 1e9))
+    assert distinct.deduplicate_events(records, f"{tmp_path}/state").count() == 2
+
+
 def test_a_micro_batch_emits_just_the_players_it_touched(spark, arrive, tmp_path):
     player_views.track_current_state(arrive(record(5, "a"), record(6, "b")), f"{tmp_path}/state")
     player_views.track_current_state(arrive(record(1, "a")), f"{tmp_path}/state")

@@ -1,35 +1,64 @@
-"""Every query, against its SQL where it has one. Those without are tested next to their operators."""
+"""Every query on three sets of tables, against its SQL where it has one.
 
+The results of those without SQL are checked in the tests of their operators.
+"""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.conftest import AS_IF_LARGE
 from tests.support.compare import assert_matches_sql
 from wakeline.queries import catalog, duckdb_sql
 
 QUERIES, STATEMENTS = catalog(), duckdb_sql.statements()
 
+ROWS_WITHOUT_INPUT = {"sampled_drift_estimate": 1, "change_volume_forecast": 24}
 
-def test_every_statement_has_its_query_and_every_query_is_documented():
-    assert set(STATEMENTS) <= set(QUERIES)
-    overview = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"| `{name}` |" not in overview] == []
+# These report what a run changed, or refuse to overwrite their output.
+NOT_THE_SAME_TWICE = {"guarded_merge", "tombstone_purge", "synthetic_source_players"}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def _check(spark, name: str, tables: str, data_dir: str, work_dir: str) -> None:
+    query = QUERIES[name]
+    if tables == "sample" and "work_dir" in inspect.signature(query).parameters and name not in NOT_THE_SAME_TWICE:
+        first_count = query(spark, data_dir, work_dir).count()
+        result = query(spark, data_dir, work_dir)
+        assert result.count() == first_count
+    else:
+        result = query(spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        rows = result.collect()
+        assert tables != "empty" or len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, tmp_path_factory):
+    """The selected checks on one set of tables. Tiny jobs leave most cores idle, so several run at a time.
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    Queries that write run twice over the sample tables. The awkward tables get the plans for large ones.
+    """
+    tables, session = request.param, spark.newSession()
+    for setting in AS_IF_LARGE.items() if tables == "awkward" else ():
+        session.conf.set(*setting)
+    data_dir, work_root = request.getfixturevalue(f"{tables}_dir"), tmp_path_factory.mktemp("work")
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
+    names = [case["name"] for case in cases if case["checks"] == tables]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(_check, session, name, tables, data_dir, f"{work_root}/{name}") for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.count() == {"sampled_drift_estimate": 1, "change_volume_forecast": 24}.get(name, 0)
+def test_query(checks, name):
+    checks[name].result()
+
+
+def test_every_statement_has_its_query_and_every_query_is_documented():
+    assert set(STATEMENTS) <= set(QUERIES)
+    overview = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in overview] == []

@@ -70,6 +70,7 @@ _SETTINGS = {
     "run_time": "ISO time to stamp the rows with (default now)",
     "name": "the query; leave it out to list them all",
     "data_dir": "folder of the input tables",
+    "work_dir": "folder in which the query keeps its tables and progress (default: a fresh one)",
     "output_dir": "folder for the result or report",
 }
 _SWITCHES = {
@@ -251,7 +252,10 @@ def _query(spark: SparkSession, settings: Settings) -> None:
     name, data_dir = settings.required("name", "data_dir")
     if name not in catalog:
         raise SettingsError(f"there is no query named {name}")
-    result = catalog[name](spark, data_dir)
+    query, work_dir = catalog[name], settings.get("work_dir")
+    if work_dir and "work_dir" not in inspect.signature(query).parameters:
+        raise SettingsError(f"{name} keeps nothing, so it takes no work_dir")
+    result = query(spark, data_dir, work_dir) if work_dir else query(spark, data_dir)
     if output_dir := settings.get("output_dir"):
         result.write.parquet(output_dir)
     else:
@@ -273,7 +277,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Settings], None], Sequence[st
     "backfill": (_backfill, ("archive_dir", "output_dir")),
     "dashboard": (_dashboard, ("samples", "output_dir", "since")),
     "generate": (_generate, ("count", "seed", "run_time", "output_dir")),
-    "query": (_query, ("name", "data_dir", "output_dir")),
+    "query": (_query, ("name", "data_dir", "work_dir", "output_dir")),
 }
 
 

@@ -22,6 +22,9 @@ TEXT = rf"(?:{ASCII}|[\x{{a0}}-\x{{fffc}}])++"
 # Seconds since 1970 and their ordinals, as far as they are sure to fit 32 unsigned bits.
 CLOCK_VALUE = r"(?:[1-3]\d{9}|[1-9]\d{0,8}+|0)"
 
+# The parser is the faster way to read a longer text, which the patterns would search once per extra member.
+_ORDINARY_BYTES = 4096
+
 DOCUMENT_KEY = rf'\{{"_id": ?"{ASCII}"\}}'
 RAW_EVENT_ID = rf'\{{"(?:_data|\$oid)": ?"(?<event>{ASCII})"\}}'
 
@@ -63,9 +66,13 @@ def _player_document() -> str:
 PLAYER_DOCUMENT = _player_document()
 
 
+def _unless_long(text: Column) -> Column:
+    return F.when(F.octet_length(text) <= _ORDINARY_BYTES, text)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole of `text` matches. Never null."""
-    return text.rlike(rf"^{pattern}\z").eqNullSafe(True)
+    """Whether `text` is of ordinary length and matches as a whole. Never null."""
+    return _unless_long(text).rlike(rf"^{pattern}\z").eqNullSafe(True)
 
 
 def only_string(text: Column) -> Column:
@@ -74,12 +81,12 @@ def only_string(text: Column) -> Column:
 
 
 def captures(text: Column, pattern: str, groups: Sequence[Sequence[str]]) -> Column:
-    """An array with one string per entry of `groups`, or null unless the whole of `text` matches.
+    """An array with one string per entry of `groups`, or null unless `matches(text, pattern)`.
 
     An entry names groups of which at most one takes part in a match, and gives what that one captured. The
     first entry must never be empty. `regexp_extract` would match once per group; one replacement lists them all.
     """
     numbers = {name: number for number, name in enumerate(re.findall(r"\(\?<(\w+)>", pattern), start=1)}
     template = '"'.join("".join(f"${numbers[name]}" for name in entry) for entry in groups)
-    listing = F.regexp_replace(text, rf"^(?:{pattern}\z|(?s:.*+))", template)
+    listing = F.regexp_replace(_unless_long(text), rf"^(?:{pattern}\z|(?s:.*+))", template)
     return let(F.split(listing, '"'), lambda captured: F.when(captured[0] != "", captured))

@@ -1,7 +1,8 @@
 """Ready-made runs of every job and report over one folder of tables.
 
-Each query is a function of `(spark, data_dir)` that returns a DataFrame. One that writes does so in a
-fresh folder of the shared workspace, and returns what it stored.
+Each query is a function of `(spark, data_dir)` that returns a DataFrame. One that writes returns what it
+stored, and takes a `work_dir` for its tables and progress. By default that is a fresh folder of the shared
+workspace. Given the same one again, a stream resumes where it stopped and a batch job updates its tables.
 """
 
 import inspect

@@ -23,8 +23,8 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "topic_messages"))
 
 
-def _copy_of_target(spark: SparkSession, data_dir: str) -> PlayersTable:
-    target = PlayersTable(spark, new_folder(spark, "players"))
+def _copy_of_target(spark: SparkSession, data_dir: str, folder: str) -> PlayersTable:
+    target = PlayersTable(spark, f"{folder}/players")
     target.create(read_table(spark, data_dir, "players"))
     return target
 
@@ -76,20 +76,22 @@ def silent_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.count_silent_defaults(_topic(spark, data_dir))
 
 
-def extra_fields_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def extra_fields_side_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each player's current document fields that the target has no column for.
 
     Keeps new fields usable until they get a column. Only the newest document counts.
     """
-    return store(documents.current_extra_fields(_topic(spark, data_dir)), new_folder(spark, "extra-fields"))
+    folder = work_dir or new_folder(spark, "extra-fields")
+    return store(documents.current_extra_fields(_topic(spark, data_dir)), folder)
 
 
-def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every malformed message, and show the size and digest of each stored payload.
 
     Payloads keep their original bytes, so that they can be inspected and replayed.
     """
-    stored = topic_upkeep.collect_dead_letters(_topic(spark, data_dir), new_folder(spark, "dead-letters"))
+    folder = work_dir or new_folder(spark, "dead-letters")
+    stored = topic_upkeep.collect_dead_letters(_topic(spark, data_dir), folder)
     return stored.select(
         *MESSAGE_POSITION,
         "reason",
@@ -99,12 +101,13 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recover the dead letters whose only fault is a number in the wrong form.
 
     Recovered records are stored for the upsert; the others stay in quarantine.
     """
-    records, hopeless = topic_upkeep.redrive_dead_letters(_topic(spark, data_dir), new_folder(spark, "redrive"))
+    folder = work_dir or new_folder(spark, "redrive")
+    records, hopeless = topic_upkeep.redrive_dead_letters(_topic(spark, data_dir), folder)
     shown = ("event_id", "id", "username", "level", "score", "cdc_operation", "cdc_timestamp")
     return records.select(*MESSAGE_POSITION, F.lit(True).alias("recovered"), *shown).unionByName(
         hopeless.select(*MESSAGE_POSITION, F.lit(False).alias("recovered")), allowMissingColumns=True
@@ -119,12 +122,13 @@ def dead_letter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.cluster_by_cause(_topic(spark, data_dir))
 
 
-def topic_rekey_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_rekey_and_compact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the topic keyed by player, with only each player's newest message.
 
     A new consumer can start from this instead of the whole history. Deletes are kept.
     """
-    compacted = store(messages.newest_message_per_player(_topic(spark, data_dir)), new_folder(spark, "topic"))
+    folder = work_dir or new_folder(spark, "topic")
+    compacted = store(messages.newest_message_per_player(_topic(spark, data_dir)), folder)
     return compacted.select(
         F.col("msg_key").cast("string"),
         F.col("partition_id").alias("source_partition_id"),
@@ -146,53 +150,57 @@ def live_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.where(is_live()).select(*SOURCE_PLAYERS.names)
 
 
-def apply_topic_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_topic_to_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the apply job over the whole topic, onto a copy of the target.
 
     Bad messages are set aside, the newest change of each player wins, and offsets are committed last.
     """
-    target = _copy_of_target(spark, data_dir)
-    ApplyJob(spark, target, new_folder(spark, "apply")).run(stream_table(spark, data_dir, "topic_messages"))
+    folder = work_dir or new_folder(spark, "apply")
+    target = _copy_of_target(spark, data_dir, folder)
+    ApplyJob(spark, target, folder).run(stream_table(spark, data_dir, "topic_messages"))
     return target.read()
 
 
-def apply_resume_after_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_resume_after_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take over the apply group, and apply only the messages beyond its committed offsets.
 
     The latest commit counts even if it went backwards, since that is where a consumer would resume.
     """
-    target = _copy_of_target(spark, data_dir)
-    job = ApplyJob(spark, target, new_folder(spark, "apply"))
+    folder = work_dir or new_folder(spark, "apply")
+    target = _copy_of_target(spark, data_dir, folder)
+    job = ApplyJob(spark, target, folder)
     job.take_over(read_table(spark, data_dir, "offset_commits"))
     job.run(stream_table(spark, data_dir, "topic_messages"))
     return target.read()
 
 
-def apply_topic_legacy_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_topic_legacy_mode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the topic in order of publication, with control events as rows and zero times.
 
     Gives the table that a simple consumer builds, so that the two can be compared during a migration.
     """
-    return topic_upkeep.apply_in_legacy_mode(_topic(spark, data_dir), new_folder(spark, "legacy"))
+    return topic_upkeep.apply_in_legacy_mode(_topic(spark, data_dir), work_dir or new_folder(spark, "legacy"))
 
 
-def replicate_changes_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_changes_to_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Capture the change stream into a topic and apply that to a copy of the target.
 
     Fails unless every event ended as a record, a control event, a dead letter or in quarantine.
     """
-    target = _copy_of_target(spark, data_dir)
-    Replication(spark, target, new_folder(spark, "replication")).run(stream_table(spark, data_dir, "change_events"))
+    folder = work_dir or new_folder(spark, "replication")
+    target = _copy_of_target(spark, data_dir, folder)
+    Replication(spark, target, folder).run(stream_table(spark, data_dir, "change_events"))
     return target.read()
 
 
-def bootstrap_snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_snapshot_then_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Start a new replica from the source export, then catch up from the change stream.
 
     Needed because the stream does not reach back to when most players were created.
     """
-    target = PlayersTable(spark, new_folder(spark, "players"))
-    replication = Replication(spark, target, new_folder(spark, "replication"))
+    folder = work_dir or new_folder(spark, "replica")
+    target = PlayersTable(spark, f"{folder}/players")
+    replication = Replication(spark, target, folder)
     replication.load_export(read_table(spark, data_dir, "source_players"))
     replication.run(stream_table(spark, data_dir, "change_events"))
     return target.read()

@@ -38,15 +38,16 @@ def capture_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_audit.misdelivered_events(changes, messages, saved)
 
 
-def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def republish_lost_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish again the changes of which the topic has no usable copy, and show the new messages.
 
     Capture will never return to them, because its position has moved on.
     """
-    folder = new_folder(spark, "republish")
+    folder = work_dir or new_folder(spark, "republish")
     misdelivered = store(capture_loss_audit(spark, data_dir), f"{folder}/audit")
     topic = FolderTopic(spark, "republished", f"{folder}/topic")
-    topic.publish(capture_audit.messages_to_republish(read_table(spark, data_dir, "change_events"), misdelivered))
+    missing = capture_audit.messages_to_republish(read_table(spark, data_dir, "change_events"), misdelivered)
+    topic.publish(missing.join(topic.read(), "msg_key", "left_anti"))
     return envelopes.describe_messages(topic.read()).drop("msg_value")
 
 
@@ -99,13 +100,13 @@ def commits_ahead_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.premature_commits(*read_tables(spark, data_dir, "staged_records", "batch_writes", "offset_commits"))
 
 
-def failed_batch_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_batch_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The events that failed or unflushed batches lost. Those that still need writing are stored.
 
     An event needs no redrive if a newer record of its player supersedes it.
     """
     records, batches = read_tables(spark, data_dir, "staged_records", "batch_writes")
-    lost = exports.export_redrive(records, batches, new_folder(spark, "redrive"))
+    lost = exports.export_redrive(records, batches, work_dir or new_folder(spark, "redrive"))
     return lost.select("id", "event_id", "delivery_id", "cdc_operation", "cause", "redrive")
 
 
@@ -150,20 +151,23 @@ def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return found.select("id", "finding", "differing_columns")
 
 
-def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def checksum_drilldown(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Narrow down the key ranges in which source and target differ, and store both sides' checksums.
 
     Only the ranges that differ and are not split need to be copied.
     """
     ranges = reconciliation.drill_down(*read_tables(spark, data_dir, "source_players", "players"))
-    return store(ranges, new_folder(spark, "checksums")).drop("source_checksum", "target_checksum")
+    return store(ranges, work_dir or new_folder(spark, "checksums")).drop("source_checksum", "target_checksum")
 
 
-def sampled_drift_estimate(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+def sampled_drift_estimate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, share: float = 0.1
+) -> DataFrame:
     """Estimate how much of the target has drifted by comparing a sample, whose findings are stored.
 
     A cheap way to decide whether a full reconciliation is due.
     """
     source, players = read_tables(spark, data_dir, "source_players", "players")
-    findings = store(reconciliation.sample_findings(source, players, share), new_folder(spark, "sample"))
+    folder = work_dir or new_folder(spark, "sample")
+    findings = store(reconciliation.sample_findings(source, players, share), folder)
     return reconciliation.estimate_drift(findings, source, players)

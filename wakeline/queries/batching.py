@@ -56,12 +56,13 @@ def worker_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.worker_loads(read_table(spark, data_dir, "staged_records"))
 
 
-def key_affine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_affine_routing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the records in balanced writer lanes, each player in one lane and in event order.
 
     Writers that each take one lane neither reorder a player's changes nor wait for each other.
     """
-    lanes = exports.export_lanes(read_table(spark, data_dir, "staged_records"), new_folder(spark, "lanes"))
+    folder = work_dir or new_folder(spark, "lanes")
+    lanes = exports.export_lanes(read_table(spark, data_dir, "staged_records"), folder)
     return lanes.select("delivery_id", "id", "lane", "seq_no")
 
 

@@ -17,14 +17,18 @@ TOPIC = "changes.players"
 
 
 def synthetic_source_players(
-    spark: SparkSession, data_dir: str, seed: int = 42, run_time: datetime = datetime(2025, 3, 17)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    seed: int = 42,
+    run_time: datetime = datetime(2025, 3, 17),
 ) -> DataFrame:
     """As many new random players as the source holds, written as JSON documents.
 
     The same seed gives the same players on any cluster, so a load test can be repeated.
     """
     count = read_table(spark, data_dir, "source_players").count()
-    return write_player_documents(spark, new_folder(spark, "new-players"), count, seed, run_time)
+    return write_player_documents(spark, work_dir or new_folder(spark, "new-players"), count, seed, run_time)
 
 
 def change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +55,23 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.profile_fields(use_all_cores(read_table(spark, data_dir, "change_events")))
 
 
-def capture_changes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_changes_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the capture job over the whole change stream, and show the messages it published.
 
     Undecodable events are quarantined, and the position is saved only after the messages are written.
     """
-    folder = new_folder(spark, "capture")
+    folder = work_dir or new_folder(spark, "capture")
     topic = FolderTopic(spark, TOPIC, f"{folder}/topic")
     CaptureJob(spark, topic, folder).run(stream_table(spark, data_dir, "change_events"))
     return envelopes.describe_messages(topic.read())
 
 
-def capture_resume_after_token(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_resume_after_token(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take over capture from the stored resume token, and show the messages published after it.
 
     This is how a predecessor is replaced without gaps or doubles. Without a token capture starts from now.
     """
-    folder = new_folder(spark, "capture")
+    folder = work_dir or new_folder(spark, "capture")
     topic = FolderTopic(spark, TOPIC, f"{folder}/topic")
     job = CaptureJob(spark, topic, folder, from_now=True)
     job.take_over(current_position(read_table(spark, data_dir, "resume_tokens")))

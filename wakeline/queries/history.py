@@ -11,17 +11,19 @@ from wakeline.sources.tables import read_table, read_tables
 from wakeline.workspace import new_folder
 
 
-def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one row per version of each player, with the period in which it held.
 
     The target forgets old values; this table keeps them. A record that changes nothing opens no version.
     """
-    return exports.export_history(read_table(spark, data_dir, "staged_records"), new_folder(spark, "history"))
+    folder = work_dir or new_folder(spark, "history")
+    return exports.export_history(read_table(spark, data_dir, "staged_records"), folder)
 
 
 def players_as_of(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     cut_offs: Sequence[datetime] = (datetime(2025, 3, 5), datetime(2025, 3, 8), datetime(2025, 3, 11)),
 ) -> DataFrame:
     """Store the target as it should have stood at each cut-off.
@@ -29,7 +31,7 @@ def players_as_of(
     Goes by the source's clock, however late a record arrived, which suits restores and audits.
     """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    return exports.export_snapshots(players, records, cut_offs, new_folder(spark, "snapshots"))
+    return exports.export_snapshots(players, records, cut_offs, work_dir or new_folder(spark, "snapshots"))
 
 
 def change_feed_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +42,13 @@ def change_feed_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.before_and_after(*read_tables(spark, data_dir, "staged_records", "players"))
 
 
-def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_net_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store one net change per player and day, for daily incremental exports.
 
     A player who is created and deleted on the same day nets out to no change.
     """
     records, players = read_tables(spark, data_dir, "staged_records", "players")
-    return exports.export_daily_changes(records, players, new_folder(spark, "daily-changes"))
+    return exports.export_daily_changes(records, players, work_dir or new_folder(spark, "daily-changes"))
 
 
 def missing_post_image_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,36 +22,37 @@ from wakeline.workspace import new_folder
 DATABASE_SETTING = "spark.wakeline.databaseUri"
 
 
-def _stored_copy(players: DataFrame) -> PlayersTable:
-    target = PlayersTable(players.sparkSession, new_folder(players.sparkSession, "players"))
+def _stored_copy(players: DataFrame, folder: str) -> PlayersTable:
+    target = PlayersTable(players.sparkSession, f"{folder}/players")
     target.create(players)
     return target
 
 
-def upsert_staged_into_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_staged_into_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge all records into a copy of the target: last change wins, deletes leave tombstones.
 
     A player keeps their first creation time. Readers see the whole merge or none of it.
     """
     players = read_checked(spark, f"{data_dir}/players.parquet", "players")
     records = read_checked(spark, f"{data_dir}/staged_records.parquet", "staged_records")
-    target = _stored_copy(players)
+    target = _stored_copy(players, work_dir or new_folder(spark, "merge"))
     merges.merge_records(target, records)
     return target.read()
 
 
-def upsert_batches_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_batches_into_database(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream all records, in transactions, into a keyed table in which the last arrival wins.
 
     That is the table `players` in the database named by `DATABASE_SETTING`. Without one a stored table
     stands in, which takes every micro-batch in one atomic bulk write.
     """
+    folder = work_dir or new_folder(spark, "loader")
     if uri := spark.conf.get(DATABASE_SETTING, None):
         target = DatabaseTable(partial(connect_to_postgres, uri), order=ARRIVAL_ORDER)
     else:
-        target = PlayersTable(spark, new_folder(spark, "players"), ARRIVAL_ORDER)
+        target = PlayersTable(spark, f"{folder}/players", ARRIVAL_ORDER)
     target.create(read_table(spark, data_dir, "players"))
-    RecordLoader(spark, target, new_folder(spark, "loader")).run(stream_table(spark, data_dir, "staged_records"))
+    RecordLoader(spark, target, folder).run(stream_table(spark, data_dir, "staged_records"))
     return target.read()
 
 
@@ -63,60 +64,65 @@ def upsert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.classify_upserts(*read_tables(spark, data_dir, "staged_records", "players"))
 
 
-def merge_with_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_with_hard_deletes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge all records into a copy of the target from which deleted players really disappear.
 
     For consumers that cannot filter tombstones. A player who comes back is created anew.
     """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    target = _stored_copy(players.where(~is_delete()))
+    target = _stored_copy(players.where(~is_delete()), work_dir or new_folder(spark, "merge"))
     merges.merge_records(target, records, merge.upsert_with_hard_deletes)
     return target.read()
 
 
-def guarded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay all records onto a copy of the target without overwriting any row that is newer.
 
     Makes it safe to replay old records. `action` tells what became of each id.
     """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    target = _stored_copy(players)
-    actions = merges.replay_guarded(target, records, new_folder(spark, "actions"))
+    folder = work_dir or new_folder(spark, "replay")
+    target = _stored_copy(players, folder)
+    actions = merges.replay_guarded(target, records, f"{folder}/actions")
     return target.read().join(actions, "id", "left").fillna({"action": "untouched"})
 
 
-def tombstone_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def tombstone_purge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the soft-deleted players, and remove those deleted over a week ago from a copy of the target.
 
     Each is listed with their last known name, which the tombstone itself has lost.
     """
     players, records = read_tables(spark, data_dir, "players", "staged_records")
-    return merges.purge_tombstones(_stored_copy(players), records, new_folder(spark, "tombstones"))
+    folder = work_dir or new_folder(spark, "purge")
+    return merges.purge_tombstones(_stored_copy(players, folder), records, f"{folder}/tombstones")
 
 
 def repair_target_from_source(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 3, 12)
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, run_time: datetime = datetime(2025, 3, 3, 12)
 ) -> DataFrame:
     """Bring a copy of the target in line with the source export, touching only the rows that disagree.
 
     Undoes the damage of lost events. Every repair is logged with the row it replaced.
     """
     players, source = read_tables(spark, data_dir, "players", "source_players")
-    target = _stored_copy(players)
-    merges.repair_from_source(target, source, run_time, new_folder(spark, "repairs"))
+    folder = work_dir or new_folder(spark, "repair")
+    target = _stored_copy(players, folder)
+    merges.repair_from_source(target, source, run_time, f"{folder}/repairs")
     return target.read()
 
 
 def compact_change_log(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     compact_at: Sequence[datetime] = (datetime(2025, 3, 6), datetime(2025, 3, 9)),
 ) -> DataFrame:
     """Log the records as they arrived, compact the log at the given times, and show what a reader sees.
 
     Compaction keeps reads fast and never changes their result, not even for a record that comes late.
     """
-    table = PlayersTable(spark, new_folder(spark, "change-log"), EVENT_ORDER, retention=timedelta(0))
+    folder = work_dir or new_folder(spark, "change-log")
+    table = PlayersTable(spark, folder, EVENT_ORDER, retention=timedelta(0))
     pending = read_table(spark, data_dir, "staged_records")
     for moment in sorted(compact_at):
         has_arrived = F.col("received_at") < clock.literal(moment)

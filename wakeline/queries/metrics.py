@@ -58,13 +58,14 @@ def replication_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return log_metrics.hourly_replication_lag(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct players per day, per trailing week and so far, from stored daily sketches.
 
     Sketches can be merged, so a longer period needs no second pass over the records.
     """
     records = read_table(spark, data_dir, "staged_records")
-    return sketches.estimate_distinct_players(exports.update_player_sketches(records, new_folder(spark, "sketches")))
+    folder = work_dir or new_folder(spark, "sketches")
+    return sketches.estimate_distinct_players(exports.update_player_sketches(records, folder))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +108,19 @@ def scraped_error_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scrapes(read_table(spark, data_dir, "metric_samples")).latest_totals(ERROR_PANELS)
 
 
-def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store five-minute summaries of all scraped series.
 
     Small enough to keep for long, with counter increases that stay right across restarts.
     """
-    return monitoring.roll_up_metrics(read_table(spark, data_dir, "metric_samples"), new_folder(spark, "rollup"))
+    folder = work_dir or new_folder(spark, "rollup")
+    return monitoring.roll_up_metrics(read_table(spark, data_dir, "metric_samples"), folder)
 
 
-def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_panels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the series of all nine dashboard panels.
 
     A display then only has to read them: throughput, errors, latency, CPU, memory and tasks.
     """
-    return monitoring.refresh_dashboard(read_table(spark, data_dir, "metric_samples"), new_folder(spark, "panels"))
+    folder = work_dir or new_folder(spark, "panels")
+    return monitoring.refresh_dashboard(read_table(spark, data_dir, "metric_samples"), folder)

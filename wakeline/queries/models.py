@@ -11,31 +11,39 @@ from wakeline.workspace import new_folder
 TRAIN_BEFORE = datetime(2025, 3, 9)
 
 
-def write_latency_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def write_latency_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """Predicted and actual duration of the later batch writes.
 
     Learns what size, worker and time of day cost, to tune batch sizes.
     """
     batches, records = read_tables(spark, data_dir, "batch_writes", "staged_records")
-    return batch_writes.train_latency_model(batches, records, train_before, new_folder(spark, "latency-model"))
+    folder = work_dir or new_folder(spark, "latency-model")
+    return batch_writes.train_latency_model(batches, records, train_before, folder)
 
 
-def write_failure_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def write_failure_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """The risk of failure of the later batch writes, and whether they did fail.
 
     Uses only what is known before a write, so that a risky batch can be split or delayed.
     """
     batches, records = read_tables(spark, data_dir, "batch_writes", "staged_records")
-    return batch_writes.train_failure_model(batches, records, train_before, new_folder(spark, "failure-model"))
+    folder = work_dir or new_folder(spark, "failure-model")
+    return batch_writes.train_failure_model(batches, records, train_before, folder)
 
 
-def change_volume_forecast(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 10)) -> DataFrame:
+def change_volume_forecast(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, day: date = date(2025, 3, 10)
+) -> DataFrame:
     """Forecast and actual change volume for each hour of a day, from the week before it.
 
     For capacity planning: it follows the daily rhythm and ignores one-off bulk updates.
     """
     records = read_table(spark, data_dir, "staged_records")
-    return change_volume.forecast_day(records, day, new_folder(spark, "forecast"))
+    return change_volume.forecast_day(records, day, work_dir or new_folder(spark, "forecast"))
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

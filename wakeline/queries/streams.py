@@ -7,7 +7,7 @@ from wakeline.streaming import bursts, distinct, monitors, player_views, publish
 from wakeline.workspace import new_folder
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stream of records with each event exactly once.
 
     For consumers that are not idempotent. No redelivery is too late to be recognised.
@@ -15,75 +15,76 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stream_table(spark, data_dir, "staged_records").select(
         "id", "event_id", "delivery_id", "cdc_operation", "cdc_timestamp", "username", "level", "score"
     )
-    return distinct.deduplicate_events(records, new_folder(spark, "events"))
+    return distinct.deduplicate_events(records, work_dir or new_folder(spark, "events"))
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every player's current row, from the rows that each micro-batch emitted.
 
     Lets a cache follow the players. A late record never overwrites a newer one.
     """
     records = stream_table(spark, data_dir, "staged_records")
-    return player_views.track_current_state(records, new_folder(spark, "current-state"))
+    return player_views.track_current_state(records, work_dir or new_folder(spark, "current-state"))
 
 
-def stream_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_level_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live players and their total score per level, maintained incrementally.
 
     A player who changes level or is deleted is taken out of the old total. Sums may exceed 64 bits.
     """
     records, players = stream_table(spark, data_dir, "staged_records"), read_table(spark, data_dir, "players")
-    return player_views.track_level_totals(records, players, new_folder(spark, "level-totals"))
+    return player_views.track_level_totals(records, players, work_dir or new_folder(spark, "level-totals"))
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leaderboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The top 100 live players by score, kept right while scores fall and players are deleted.
 
     Equal scores are ranked by id.
     """
     records, players = stream_table(spark, data_dir, "staged_records"), read_table(spark, data_dir, "players")
-    return player_views.track_leaderboard(records, players, new_folder(spark, "leaderboard"))
+    return player_views.track_leaderboard(records, players, work_dir or new_folder(spark, "leaderboard"))
 
 
-def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bursts of changes per player.
 
     A burst ends after five quiet minutes. Its events could have been one write.
     """
-    return bursts.track_bursts(stream_table(spark, data_dir, "staged_records"), new_folder(spark, "bursts"))
+    folder = work_dir or new_folder(spark, "bursts")
+    return bursts.track_bursts(stream_table(spark, data_dir, "staged_records"), folder)
 
 
-def stream_capture_rate_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_rate_1m(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The rate of source changes over a trailing minute, every five seconds.
 
     The load that capture has to keep up with. Late events correct the ticks they belong to.
     """
     changes = stream_table(spark, data_dir, "change_events")
-    return monitors.track_capture_rate(changes, new_folder(spark, "capture-rate"))
+    return monitors.track_capture_rate(changes, work_dir or new_folder(spark, "capture-rate"))
 
 
-def stream_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_delay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How long each change took to be published, from a join of the change stream with the topic.
 
     Separates the delay in capture from that in apply. A republished event gives several rows.
     """
     changes, messages = (stream_table(spark, data_dir, name) for name in ("change_events", "topic_messages"))
-    return publish_delay.track_publish_delay(changes, messages, new_folder(spark, "publish-delay"))
+    return publish_delay.track_publish_delay(changes, messages, work_dir or new_folder(spark, "publish-delay"))
 
 
-def stream_partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_partition_stalls(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Partitions from which the workers got nothing for more than half an hour.
 
     Points to a stuck consumer. A record that is read late shortens or removes its stall.
     """
     records = stream_table(spark, data_dir, "staged_records")
-    return monitors.track_partition_stalls(records, new_folder(spark, "stalls"))
+    return monitors.track_partition_stalls(records, work_dir or new_folder(spark, "stalls"))
 
 
-def stream_write_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_error_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Five-minute periods with failed writes, and whether they warrant an alert.
 
     That takes at least two failures, and at least one batch in twenty.
     """
     batches = stream_table(spark, data_dir, "batch_writes")
-    return monitors.track_write_errors(batches, new_folder(spark, "write-errors"))
+    return monitors.track_write_errors(batches, work_dir or new_folder(spark, "write-errors"))

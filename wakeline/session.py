@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Its default of 200 would make a streaming job on one machine open 200 state stores.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _changing_settings = threading.RLock()
 
 
@@ -26,7 +29,10 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit; `conf` overrides the defaults."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

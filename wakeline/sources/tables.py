@@ -45,7 +45,8 @@ def stream_parquet(
     """
     default_bound = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else default_bound
-    reader = spark.readStream.schema(schema).options(**bound, **options)
+    # By default Spark would skip a file that turns up with a modification time a week behind the others.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **bound, **options)
     # Spark streams a single file only if it is named by a pattern.
     return reader.parquet(re.sub(r"\.parquet/?$", ".{parquet}", str(path))).select(*schema.names)
 
