@@ -71,6 +71,7 @@ def test_queries_can_be_listed_and_run(run, sample_dir):
     [
         ("capture", {"topic": "changes"}, "missing required settings: topic_dir"),
         ("backfill", {}, "missing required settings: archive_dir, output_dir"),
+        ("compact", {"target_dir": "absent"}, "no table at absent"),
         ("generate", {"count": "many", "output_dir": "unused"}, "count must be a whole number"),
         ("query", {"name": "nonsense", "data_dir": "unused"}, "there is no query named nonsense"),
     ],

@@ -98,7 +98,10 @@ def _topic(spark: SparkSession, settings: Settings) -> Topic:
 
 
 def _stored_players(spark: SparkSession, settings: Settings) -> PlayersTable:
-    return PlayersTable(spark, *settings.required("target_dir"))
+    target = PlayersTable(spark, *settings.required("target_dir"))
+    if not target.exists():
+        raise SettingsError(f"no table at {settings.get('target_dir')}")
+    return target
 
 
 def _target(spark: SparkSession, settings: Settings) -> Target:
@@ -111,7 +114,7 @@ def _target(spark: SparkSession, settings: Settings) -> Target:
             batch_size=settings.number("batch_size", BATCH_SIZE),
         )
     else:
-        target = _stored_players(spark, settings)
+        target = PlayersTable(spark, *settings.required("target_dir"))
     if path := settings.get("initial_players"):
         target.create(read_checked(spark, path, "players"))
     return target
@@ -283,7 +286,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Settings], None], Sequence[st
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, (run, settings) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--config", help="JSON file of settings")
@@ -306,5 +309,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
         logging.getLogger("wakeline").setLevel(settings.get("log_level", "INFO").upper())
         run(build_session(f"wakeline-{flags.command}"), settings)
-    except SettingsError as error:
+    except (SettingsError, schemas.SchemaMismatch, FileNotFoundError) as error:
         parser.error(str(error))

@@ -13,7 +13,7 @@ from wakeline.functions import clock
 from wakeline.plans.evaluation import materialize
 from wakeline.plans.ordered import OrderedGroups, max_before, running_max, running_sum
 
-_PARTNERS_PER_ARRAY = 4096
+_PARTNERS_PER_BLOCK = 4096
 
 
 def with_session_start(
@@ -35,7 +35,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str) -> DataFrame:
     """One row per two intervals of a key that overlap, as the structs `earlier` and `later`.
 
     With a key's intervals ranked by their start, those that begin while one is running form a range of
-    ranks. Only that range is generated, so the work is proportional to the overlaps that exist.
+    ranks. Only that range is generated, so the work is proportional to the overlaps that exist. It is dealt
+    out in blocks, because one long interval can overlap all the others.
     """
     details = [name for name in intervals.columns if name != key]
     ends = F.array(
@@ -50,10 +51,11 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str) -> DataFrame:
         .agg(F.min("started").alias("rank"), F.max("started").alias("reach"))
     )
     ranked = materialize(ranked, "ranked-intervals")
-    block_end = F.least(F.col("block") + (_PARTNERS_PER_ARRAY - 1), "reach")
+    block_end = F.least(F.col("block") + (_PARTNERS_PER_BLOCK - 1), "reach")
     wanted = (
         ranked.where("reach > rank")
-        .withColumn("block", F.explode(F.sequence(F.col("rank") + 1, "reach", F.lit(_PARTNERS_PER_ARRAY))))
+        .withColumn("block", F.explode(F.sequence(F.col("rank") + 1, "reach", F.lit(_PARTNERS_PER_BLOCK))))
+        .repartition(intervals.sparkSession.sparkContext.defaultParallelism, key, "rank", "block")
         .select(key, F.struct(*details).alias("earlier"), F.explode(F.sequence("block", block_end)).alias("rank"))
     )
     partners = ranked.select(key, "rank", F.struct(*details).alias("later"))
