@@ -25,6 +25,13 @@ def test_batches_in_any_order_repeated_and_compacted_give_the_same_players(spark
     assert_rows(table.read(), expected)
 
 
+def test_a_table_is_not_created_from_rows_with_a_repeated_id(spark, tmp_path):
+    table = PlayersTable(spark, tmp_path)
+    with pytest.raises(DuplicateKey):
+        table.create(frame(spark, PLAYERS, [player("a"), player("a", score=2)]))
+    assert not table.exists()
+
+
 def test_a_rewrite_needs_unique_ids_and_loses_no_upsert_that_came_meanwhile(spark, tmp_path):
     table = PlayersTable(spark, tmp_path)
     table.create(frame(spark, PLAYERS, [player("a"), player("b")]))

@@ -6,16 +6,17 @@ positions, runs the window inside each slice, and completes it with one summary
 ordinary size are not cut, and without any large group the plan is a plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.plans.evaluation import materialize
 
-# Inputs with no more rows than this fit any task and are not even sampled.
+# This many rows fit any task, so a smaller input is not even sampled.
 SMALL_INPUT_SETTING = "spark.wakeline.smallInputRows"
 SMALL_INPUT_ROWS = 200_000
 
@@ -30,7 +31,11 @@ _SLICE, _SLICE_HASH = "_slice", "_slice_hash"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in a form that can be pieced together from slices."""
+    """A window function in a form that can be pieced together from slices.
+
+    `within_slice` is the function itself. `slice_summary` aggregates a slice, `from_other_slices` turns the
+    summaries of a group into what one slice must carry in, and `combine` adds that to a row's own result.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
@@ -114,6 +119,15 @@ def following(value: Column) -> Measure:
     )
 
 
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """How many slices `rows` would make: several for each shuffle partition they can fill, 0 if one task will do."""
+    rows_per_task = max(int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))), 1)
+    if rows <= rows_per_task:
+        return 0
+    partitions = spark.conf.get(_ADAPTIVE_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return min(_SLICES_PER_PARTITION * min(int(partitions), math.ceil(rows / rows_per_task)), _MAX_SLICES)
+
+
 class OrderedGroups:
     """Groups by `keys`, each ascending by `order` with nulls first, and the places to cut the large ones.
 
@@ -157,12 +171,10 @@ class OrderedGroups:
 
     def _sample_cuts(self, positions: DataFrame) -> list[Row]:
         """Evenly spaced positions, in order, inside each group that would fill half a shuffle partition."""
-        conf = positions.sparkSession.conf
         rows = positions.count()
-        if rows <= int(conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
+        slices = _slice_count(positions.sparkSession, rows)
+        if not slices:
             return []
-        partitions = conf.get(_ADAPTIVE_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
-        slices = min(_SLICES_PER_PARTITION * int(partitions), _MAX_SLICES)
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         is_large = F.count("*").over(_whole(window)) >= _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION // 2
         position = F.to_json(

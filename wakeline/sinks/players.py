@@ -52,13 +52,13 @@ class PlayersTable(FoldedTable):
         return merge.combine_states(rows)
 
     def create(self, players: DataFrame | None = None) -> None:
-        """Create the table unless it exists: empty, or holding `players`, which has one row per id."""
+        """Create the table unless it exists: empty, or holding `players`, whose ids must be unique."""
         if self.exists():
             return
         if players is None:
             players = empty_table(self.table.spark, PLAYERS)
         require_columns(players, PLAYERS, "starting rows")
-        self.add(merge.stored_states(players, self.order))
+        self.table.replace(merge.stored_states(players, self.order), check=require_unique_ids)
 
     def upsert(self, records: DataFrame, tag: str | None = None) -> None:
         """Write `records` in one step. Writing them again changes nothing."""
