@@ -21,6 +21,13 @@ def test_numbers_are_integers_or_floats_by_their_spelling(spark):
     assert_rows(profile.select("field_name", "json_type"), expected)
 
 
+def test_documents_that_differ_only_in_the_spelling_of_a_huge_number_are_told_apart(spark):
+    numbers = ["9" * 19, "9" * 19 + ".0", "9" * 50, "9e50", "8" * 50]
+    changes = [change(place, full_document=f'{{"n":{number}}}') for place, number in enumerate(numbers)]
+    profile = documents.profile_fields(frame(spark, CHANGE_EVENTS, changes))
+    assert_rows(profile.select("json_type", "documents"), [("integer", 3), ("float", 2)])
+
+
 def _current_extras(messages) -> dict[tuple, object]:
     records = []
     for message in messages:

@@ -73,6 +73,11 @@ def test_starting_from_now_skips_only_the_backlog(run_capture, topic):
     assert topic.keys() == ["e0002"]
 
 
+def test_messages_can_be_keyed_by_player_where_there_is_one(run_capture, topic):
+    run_capture(change(1, "zoë"), change(2, "zoë"), change(3, document_key=None), key_by_player=True)
+    assert topic.keys() == ["e0003", "zoë", "zoë"]
+
+
 def test_a_taken_over_position_is_the_latest_save_and_is_itself_not_published(spark, awkward_dir):
     saved = (START_SECONDS + 90, 1, "e0090")
     events = capture.change_envelopes(spark, awkward_dir).select(*Position._fields).collect()

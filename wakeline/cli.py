@@ -76,6 +76,7 @@ _SETTINGS = {
 _SWITCHES = {
     "follow": "keep running until SIGINT or SIGTERM, instead of draining the input and exiting",
     "from_now": "without a saved position, skip the changes that are there already",
+    "key_by_player": "key messages by player instead of event; the audits that match them to events need the latter",
     "prometheus": "print Prometheus' text format instead of JSON",
 }
 _SOURCE = ("changes", "source_uri", "source_database", "source_collection", "resume_tokens")
@@ -137,7 +138,8 @@ def _take_over_position(spark: SparkSession, settings: Settings, job: CaptureJob
 
 def _capture(spark: SparkSession, settings: Settings) -> None:
     """Publish a change stream to a topic."""
-    job = CaptureJob(spark, _topic(spark, settings), *settings.required("state_dir"), settings.switch("from_now"))
+    switches = {name: settings.switch(name) for name in ("from_now", "key_by_player")}
+    job = CaptureJob(spark, _topic(spark, settings), *settings.required("state_dir"), **switches)
     _take_over_position(spark, settings, job)
     job.run(_changes(spark, settings, job.position), _follow(settings))
     print(json.dumps(job.counters.totals()))
@@ -266,7 +268,7 @@ def _query(spark: SparkSession, settings: Settings) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Settings], None], Sequence[str]]] = {
-    "capture": (_capture, (*_SOURCE, *_TOPIC, *_STREAM, "from_now")),
+    "capture": (_capture, (*_SOURCE, *_TOPIC, *_STREAM, "from_now", "key_by_player")),
     "apply": (_apply, (*_TOPIC, *_TARGET, *_STREAM, "messages_per_batch", "group", "commits")),
     "replicate": (_replicate, (*_SOURCE, *_TARGET, *_STREAM, "source_export")),
     "status": (_status, ("state_dir", "prometheus")),

@@ -20,6 +20,10 @@ def _first_string(text: Column, usual_form: str, *names: str) -> Column:
     return F.when(matches(text, usual_form), only_string(text)).when(is_object(text), F.coalesce(*strings))
 
 
+def _document_id(key_column: str) -> Column:
+    return _first_string(F.col(key_column), DOCUMENT_KEY, "_id")
+
+
 def _is_sound(document: Column, usual_form: str) -> Column:
     return document.isNull() | matches(document, usual_form) | is_object(document)
 
@@ -63,17 +67,20 @@ def describe_events(changes: DataFrame) -> DataFrame:
             "ns_collection",
             "cluster_t",
             "cluster_i",
-            _first_string(F.col("document_key"), DOCUMENT_KEY, "_id").alias("document_id"),
+            _document_id("document_key").alias("document_id"),
             F.array_size(F.json_object_keys("full_document")).alias("document_fields"),
         )
     )
 
 
-def to_messages(envelopes: DataFrame) -> DataFrame:
+def to_messages(envelopes: DataFrame, key_by_player: bool = False) -> DataFrame:
     """`msg_key` and `msg_value` for decodable envelopes.
 
-    Documents are spliced in as text, because parsing and printing them would turn 5.0 into 5.
+    The key is the event id, which spreads even a hot player over all partitions of a broker. `key_by_player`
+    keeps each player in one instead. Documents are spliced in as text, because parsing and printing them
+    would turn 5.0 into 5.
     """
+    key = F.coalesce(_document_id("document_key"), "event_id") if key_by_player else F.col("event_id")
     namespace = F.struct(F.col("ns_database").alias("database"), F.col("ns_collection").alias("collection"))
     header = F.struct(F.col("event_id").alias("id"), "operation_type", namespace.alias("namespace"))
     value = F.concat(
@@ -89,7 +96,7 @@ def to_messages(envelopes: DataFrame) -> DataFrame:
         F.lit("}}"),
     )
     return envelopes.withColumn("_header", F.to_json(header, {"ignoreNullFields": "false"})).select(
-        F.col("event_id").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
+        key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
     )
 
 
@@ -104,7 +111,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         F.col("envelope.namespace.collection").alias("ns_collection"),
         F.col("envelope.cluster_time.T").alias("cluster_t"),
         F.col("envelope.cluster_time.I").alias("cluster_i"),
-        _first_string(F.col("envelope.document_key"), DOCUMENT_KEY, "_id").alias("document_id"),
+        _document_id("envelope.document_key").alias("document_id"),
         F.array_size(F.map_keys("envelope.full_document")).alias("document_fields"),
     )
 

@@ -33,10 +33,12 @@ class CaptureJob:
         topic: Topic,
         state_dir: str,
         from_now: bool = False,
+        key_by_player: bool = False,
         retry: RetryPolicy = RetryPolicy(),
     ):
         require_settings(topic=topic, state_dir=state_dir)
-        self._spark, self._topic, self._from_now, self._retry = spark, topic, from_now, retry
+        self._spark, self._topic, self._retry = spark, topic, retry
+        self._from_now, self._key_by_player = from_now, key_by_player
         self._checkpoint = f"{state_dir}/checkpoint"
         self._saves = Journal(spark, f"{state_dir}/positions")
         self.quarantine = RowLog(spark, f"{state_dir}/quarantine", CHANGE_EVENTS)
@@ -94,7 +96,7 @@ class CaptureJob:
 
     def _publish(self, events: DataFrame, tag: str) -> None:
         try:
-            self._retry.run(partial(self._topic.publish, to_messages(events), tag))
+            self._retry.run(partial(self._topic.publish, to_messages(events, self._key_by_player), tag))
         except Exception:
             self.counters.add(publish_errors=1)
             raise
