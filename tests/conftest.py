@@ -22,11 +22,11 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         # The sample tables span a change to daylight-saving time here, and no result may depend on that.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("wakeline-tests", "local[4]", settings)
+    session = build_session("wakeline-tests", "local[*]", settings)
     yield session
     session.stop()
 

@@ -109,5 +109,7 @@ def test_both_ways_of_reading_agree_with_a_plain_parser_on_mutated_messages(spar
         assert row.route == "valid" or not row.is_usual, payload
         if not row.reason:
             assert {name: row[name] for name in messages.RECORD_COLUMNS} == reading.record_in(parsed), payload
+    routed = messages.with_route(_topic(spark, payloads)).select("msg_offset", "reason", "route")
+    assert_rows(routed, [row[:3] for row in rows])
     assert sum(row.is_usual for row in rows) > 3000
     assert sum(row.route == "valid" and not row.is_usual for row in rows) > 3000

@@ -51,8 +51,9 @@ def test_a_hot_key_in_a_lookup_is_split(spark, as_if_large, session_setting, pla
 
 
 def test_only_sources_with_few_splits_are_spread(spark, plan_of):
-    assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 4
-    assert "Exchange" not in plan_of(use_all_cores(spark.range(100, numPartitions=64)))
+    cores = spark.sparkContext.defaultParallelism
+    assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(use_all_cores(spark.range(100, numPartitions=16 * cores)))
 
 
 def test_actions_run_together_all_finish_even_if_one_fails(spark):

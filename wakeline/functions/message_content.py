@@ -70,10 +70,6 @@ def content_field(content: Column, name: str) -> Column:
     return content[list(_FIELDS).index(name)]
 
 
-def read_message(text: Column) -> Column:
-    return F.coalesce(read_usual(text, USUAL_MESSAGE), read_parts(parse_message(text)))
-
-
 def read_usual(text: Column, layout: str) -> Column:
     """The content of a text that matches the pattern `layout`; null for any other."""
     return captures(text, layout, list(_FIELDS.values()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.envelopes import to_envelopes, to_messages
-from wakeline.operators.messages import DEAD, validate
+from wakeline.operators.messages import DEAD, validate, with_route
 from wakeline.operators.positions import Position
 from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
@@ -75,7 +75,7 @@ def misdelivered_events(changes: DataFrame, messages: DataFrame, saved: Position
     counted_as_published = ~saved.precedes_row() if saved else F.lit(False)
     events = to_envelopes(changes).where(F.col("decodable") & counted_as_published)
     on_topic = (
-        validate(messages.where("msg_key IS NOT NULL"))
+        with_route(messages.where("msg_key IS NOT NULL"))
         .select(*MESSAGE_POSITION, "msg_key", (F.col("route") != DEAD).alias("is_usable"))
         .distinct()
         .groupBy(F.col("msg_key").cast("string").alias("event_id"))

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.functions.message_content import REASONS, USUAL_MESSAGE, content_field, read_message
+from wakeline.functions.message_content import (
+    REASONS,
+    USUAL_MESSAGE,
+    content_field,
+    parse_message,
+    read_parts,
+    read_usual,
+)
 from wakeline.functions.plain_json import matches
 from wakeline.plans.evaluation import with_column_once
 from wakeline.plans.grouping import aggregate_by_text, number_sets, set_size
@@ -31,7 +38,14 @@ def field(name: str) -> Column:
 
 def validate(messages: DataFrame) -> DataFrame:
     """Add each message's `content` and everything that `with_content` derives from it."""
-    return with_content(messages, _payload_content())
+    return with_content(messages, F.coalesce(read_usual(payload(), USUAL_MESSAGE), _strict_content()))
+
+
+def with_route(messages: DataFrame) -> DataFrame:
+    """Add just `route` and `reason`. That is cheaper, because a message in the usual layout need not be read."""
+    content = F.when(~matches(payload(), USUAL_MESSAGE), _strict_content())
+    route = F.when(F.col("content").isNull(), VALID).otherwise(F.col("route"))
+    return with_content(messages, content).select(*messages.columns, route.alias("route"), "reason")
 
 
 def with_content(rows: DataFrame, content: Column) -> DataFrame:
@@ -45,8 +59,8 @@ def with_content(rows: DataFrame, content: Column) -> DataFrame:
 
 # These two take long to build, and every micro-batch needs them.
 @cache
-def _payload_content() -> Column:
-    return read_message(payload())
+def _strict_content() -> Column:
+    return read_parts(parse_message(payload()))
 
 
 @cache
@@ -76,8 +90,11 @@ def _derived_columns() -> dict[str, Column]:
 
 def routed_to(messages: DataFrame, route: str) -> DataFrame:
     """The validated messages on one route."""
-    candidates = messages if route == VALID else messages.where(~matches(payload(), USUAL_MESSAGE))
-    return validate(candidates).where(F.col("route") == route)
+    if route == VALID:
+        validated = validate(messages)
+    else:
+        validated = with_content(messages.where(~matches(payload(), USUAL_MESSAGE)), _strict_content())
+    return validated.where(F.col("route") == route)
 
 
 def valid_records(messages: DataFrame) -> DataFrame:
@@ -94,7 +111,7 @@ def control_event_columns() -> list[Column]:
 def count_outcomes(messages: DataFrame, **groups: Column) -> DataFrame:
     """Per group, the distinct messages, their numbers by route and reason, and the share of dead ones."""
     outcome = F.col("outcome")
-    outcomes = validate(messages).withColumns({"outcome": F.coalesce("reason", "route"), **groups})
+    outcomes = with_route(messages).withColumns({"outcome": F.coalesce("reason", "route"), **groups})
     return (
         number_sets(outcomes, list(dict.fromkeys((*groups, "outcome", "partition_id"))), "msg_offset")
         .groupBy(*groups)

@@ -34,7 +34,7 @@ def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is coerced: a level of "5" or 5.0 is rejected, as is a repeated key or trailing text.
     """
-    return messages.validate(_topic(spark, data_dir)).select(*MESSAGE_POSITION, "route", "reason").distinct()
+    return messages.with_route(_topic(spark, data_dir)).select(*MESSAGE_POSITION, "route", "reason").distinct()
 
 
 def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
