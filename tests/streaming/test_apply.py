@@ -1,3 +1,4 @@
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -91,6 +92,15 @@ def test_a_group_that_is_taken_over_commits_past_skipped_messages_without_writin
     assert run_apply().commits.version == 2
 
 
+def test_without_its_checkpoint_the_job_goes_on_after_its_commits(spark, run_apply, target, tmp_path):
+    run_apply(message(1, envelope(1, "a")))
+    shutil.copytree(tmp_path / "state", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    add_rows(tmp_path, "topic_messages", [message(2, envelope(2, "b"))])
+    job = ApplyJob(spark, target, tmp_path / "restored")
+    job.run(stream_table(spark, tmp_path, "topic_messages"))
+    assert job.counters.totals()["messages_consumed"] == target.read().count() == 2
+
+
 def test_jobs_refuse_to_start_without_their_settings(spark):
     with pytest.raises(SettingsError, match="target, state_dir, group"):
         ApplyJob(spark, None, "", group="")

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -67,6 +69,14 @@ def test_the_position_is_saved_only_once_the_publish_has_succeeded(spark, run_ca
     assert job.counters.totals()["publish_errors"] == 1
 
 
+def test_without_its_checkpoint_the_job_goes_on_after_the_saved_position(spark, run_capture, topic, tmp_path):
+    run_capture(change(1))
+    shutil.copytree(tmp_path / "state", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    add_rows(tmp_path, "change_events", [change(2)])
+    CaptureJob(spark, topic, tmp_path / "restored").run(stream_table(spark, tmp_path, "change_events"))
+    assert topic.keys() == ["e0001", "e0002"]
+
+
 def test_starting_from_now_skips_only_the_backlog(run_capture, topic):
     run_capture(change(1), from_now=True)
     run_capture(change(2), from_now=True)

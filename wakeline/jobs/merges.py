@@ -1,6 +1,7 @@
 """Bulk changes to a stored players table. Readers see all of a change or none of it.
 
-Each job can be run again after a failure, and while the apply job keeps writing to the same table.
+Each job can be run again after a failure. Batches that the apply job adds meanwhile are kept, but if it
+compacts the table first, the bulk job fails with `ConcurrentWrite` and changes nothing.
 """
 
 from collections.abc import Callable
