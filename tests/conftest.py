@@ -7,12 +7,9 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
-from wakeline.plans.ordered import SMALL_INPUT_SETTING
+from tests.support.settings import AS_IF_LARGE
 from wakeline.session import build_session
 
-# With these settings hot groups are cut into slices, and no side of a join counts as small.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -21,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         # The sample tables span a change to daylight-saving time here, and no result may depend on that.

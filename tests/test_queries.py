@@ -9,8 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.conftest import AS_IF_LARGE
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import AS_IF_LARGE
 from wakeline.queries import catalog, duckdb_sql
 
 QUERIES, STATEMENTS = catalog(), duckdb_sql.statements()
