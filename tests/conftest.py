@@ -18,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
     settings = {
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         # The sample tables span a change to daylight-saving time here, and no result may depend on that.
