@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.session import default_settings
+from wakeline.sinks.files import Folder
 from wakeline.workspace import new_folder
 
 Result = TypeVar("Result")
@@ -17,6 +19,8 @@ Result = TypeVar("Result")
 # Among this few splits, one Parquet row group can hold most of the rows and leave the other tasks idle.
 _FEW_SPLITS = 16
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is computed once per row however it is used later.
@@ -37,13 +41,35 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(max(cores, splits)) if splits < max(cores / 2, _FEW_SPLITS) else scan
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared workspace, which the enclosing `freeing_scratch` will remove."""
+    folder = new_folder(spark, label)
+    if (owned := _scratch_folders.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def freeing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. Results must be stored elsewhere by then."""
+    owned: list[str] = []
+    outer = _scratch_folders.set(owned)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in owned:
+            root, _, name = folder.rpartition("/")
+            Folder(spark, root).discard(name)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the shared workspace and read it back.
 
     This cuts lineage in a way that survives lost executors. It also gives Spark the true size, so the
     result is broadcast in a join exactly when it is below the session's threshold.
     """
-    folder = new_folder(frame.sparkSession, label)
+    folder = scratch_folder(frame.sparkSession, label)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -66,5 +92,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     All of them have ended before this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [each.result() for each in running]
