@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from wakeline.plans.evaluation import freeing_scratch, scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a source that has fewer splits than there are cores. Any other is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    """Make a table of texts ready for work in Python. It is shuffled only if it has fewer splits than cores.
+
+    Unless the session says otherwise, Arrow batches are kept to 4 MB. Spark's 64 MB cost memory and gain nothing.
+    """
+    spark = scan.sparkSession
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    cores = spark.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
