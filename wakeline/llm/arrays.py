@@ -25,6 +25,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(run_starts(values), len(values))
 
 
+def sorted_union(*ascending: np.ndarray) -> np.ndarray:
+    """`np.union1d` for arrays that are sorted already, which a stable sort merely has to merge."""
+    merged = np.sort(np.concatenate(ascending), kind="stable")
+    return merged[run_starts(merged)]
+
+
 def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     """The offsets of items of these lengths laid end to end, from 0 to their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

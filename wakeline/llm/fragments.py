@@ -20,11 +20,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from wakeline.llm.arrays import bounds_of, rolling_hashes, run_bounds, run_starts, slices, values_of
+from wakeline.llm.arrays import (
+    SLICE_BYTES,
+    bounds_of,
+    rolling_hashes,
+    run_bounds,
+    run_starts,
+    slices,
+    sorted_union,
+    values_of,
+)
 from wakeline.llm.frames import long_id, row_key, stored, stored_result, text_bytes
-from wakeline.plans.joins import lookup
 
 LARGEST_GROUP = 1024
 
@@ -35,6 +42,8 @@ _SPANS = "doc_id long, row_key long, start long, end long"
 _SPLIT_WAYS = 8
 _WINDOWS_AT_ONCE = 2**15
 _PLACE_BITS = np.uint64(2**24 - 1)
+_ODD_FACTOR = 0x2545F4914F6CDD1D
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 # Gives, for a shard of fragments in the order of their anchors, the row, start and end of each matching interval.
 ShardSearch = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -48,21 +57,34 @@ class Bytes:
         self.bounds = bounds_of([len(text) for text in texts])
         self.symbols = np.frombuffer(self._joined, np.uint8)
 
-    def between(self, start: int, end: int) -> bytes:
-        return self._joined[start:end]
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return (self._joined[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
 
 
 class Words:
-    """Texts laid end to end, with a symbol per word. Words lie between ASCII white space."""
+    """Texts laid end to end, with a symbol per word: a hash of its length and of its first and last eight bytes."""
 
     def __init__(self, texts: Sequence[bytes]):
-        split = [text.split() for text in texts]
-        self._words = list(chain.from_iterable(split))
-        self.bounds = bounds_of([len(words) for words in split])
-        self.symbols = np.fromiter(map(xxh3_64_intdigest, self._words), np.uint64, len(self._words))
+        spaced = [text and text + b" " for text in map(single_spaced, texts)]
+        self._bytes = Bytes([*spaced, bytes(8)])
+        self._offsets = np.append(0, np.flatnonzero(self._bytes.symbols == ord(" ")) + 1)
+        self.bounds = np.searchsorted(self._offsets, self._bytes.bounds[:-1])
+        starts, lengths = self._offsets[:-1], np.diff(self._offsets) - 1
+        eight_from = np.ndarray(len(self._bytes.symbols) - 7, "<i8", self._bytes.symbols, strides=(1,))
+        both_ends = eight_from[starts] * _ODD_FACTOR + eight_from[starts + np.maximum(lengths - 8, 0)] * 2
+        # The shift drops the bytes that lie beyond a short word.
+        hashes = (both_ends << 8 * np.maximum(8 - lengths, 0)) + lengths
+        self.symbols = (hashes ^ hashes >> 29).view(np.uint64)
 
-    def between(self, start: int, end: int) -> bytes:
-        return b" ".join(self._words[start:end])
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return self._bytes.between(self._offsets[starts], self._offsets[ends] - 1)
+
+
+def single_spaced(text: bytes) -> bytes:
+    """The words, which lie between ASCII white space, joined by one space each."""
+    spaced = text.translate(_TO_SPACES).strip()
+    is_space = np.frombuffer(spaced, np.uint8) == ord(" ")
+    return b" ".join(spaced.split()) if (is_space[1:] & is_space[:-1]).any() else spaced
 
 
 @dataclass(frozen=True)
@@ -91,7 +113,7 @@ def find_spans(docs: DataFrame, matching: Matching, search: ShardSearch) -> Data
     """`doc_id`, `row_key` and the overlapping `spans` (`start`, `end`) of each document with a matching window."""
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_groups(batches):
+        for shard in _whole_groups(slices(batches, "body")):
             rows, starts, ends = search(shard)
             found = shard.drop_columns("body").take(rows)
             origin = found["start"].to_numpy()
@@ -102,8 +124,9 @@ def find_spans(docs: DataFrame, matching: Matching, search: ShardSearch) -> Data
         routed, settled = _route(docs.select(long_id(), row_key(), text_bytes()), matching)
         searched = routed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search_shards, _SPANS)
         whole = settled.selectExpr("doc_id", "row_key", "start", "start + length + echo AS end")
-        spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return searched.unionByName(whole).groupBy("doc_id", "row_key").agg(spans)
+        spans = searched.unionByName(whole).repartition("row_key").sortWithinPartitions("row_key")
+        runs = spans.mapInArrow(lambda batches: map(_join_overlapping, batches), _SPANS)
+        return runs.groupBy("row_key", "doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     return stored_result(docs.sparkSession, "spans", build)
 
@@ -136,7 +159,7 @@ class Cuts:
         self._units, self._window = matching.unit(values_of(texts)), matching.window
         bounds = self._units.bounds
         changes, places, anchors = _anchor_changes(self._units.symbols, matching)
-        starts = np.union1d(changes, bounds)
+        starts = sorted_union(changes, bounds)
         text = np.searchsorted(bounds[:-1], starts[:-1], "right") - 1
         ends = np.minimum(starts[1:] - 1 + matching.window, bounds[text + 1])
         holds_window = ends - starts[:-1] >= matching.window
@@ -158,7 +181,7 @@ class Cuts:
                 "length": end - start,
                 "lead": self.place[kept] - start,
                 "echo": origin["echo"].to_numpy() + reach - end,
-                "body": pa.array(map(self._units.between, start.tolist(), end.tolist()), pa.binary()),
+                "body": pa.array(list(self._units.between(start, end)), pa.binary()),
             }
         )
 
@@ -167,8 +190,9 @@ class Cuts:
         text, start, end, anchor = (column[chosen] for column in (self.text, self.start, self.end, self.anchor))
         echoes = np.zeros(len(chosen) + 1, bool)
         adjacent = (text[1:] == text[:-1]) & (start[1:] == end[:-1] - self._window + 1)
-        for at in np.flatnonzero(adjacent & (anchor[1:] == anchor[:-1])):
-            echoes[at + 1] = self._units.between(start[at], end[at]) == self._units.between(start[at + 1], end[at + 1])
+        likely = np.flatnonzero(adjacent & (anchor[1:] == anchor[:-1])) + 1
+        bodies = (self._units.between(start[which], end[which]) for which in (likely - 1, likely))
+        echoes[likely] = [before == body for before, body in zip(*bodies)]
         heads = np.flatnonzero(~echoes)
         return chosen[heads[:-1]], end[heads[1:] - 1]
 
@@ -192,10 +216,15 @@ def _route(texts: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     """The fragments to search, in small groups by anchor, and those known to match from end to end."""
     fragments = stored(_cut_repeated(texts, matching), "fragments")
     place = ["doc_id", "row_key", "start", "length", "echo"]
-    routed = [fragments.where("NOT crowded")]
-    settled = [fragments.where(F.lit(not matching.keep_first) & (F.col("echo") > 0)).select(*place)]
-    while not (crowded := fragments.where("crowded")).isEmpty():
-        crowded = crowded.withColumn("digest", F.unhex(F.sha2("body", 256)))
+    routed, settled = [], [fragments.where(F.lit(not matching.keep_first) & (F.col("echo") > 0)).select(*place)]
+    while True:
+        too_common = fragments.groupBy("anchor").count().where(F.col("count") > matching.largest_group)
+        too_common = stored(too_common, "crowded-anchors")
+        routed.append(fragments.join(too_common, "anchor", "left_anti"))
+        if too_common.isEmpty():
+            break
+        crowded = fragments.join(too_common, "anchor", "left_semi").withColumn("digest", F.unhex(F.sha2("body", 256)))
+        crowded = stored(crowded, "crowded-fragments")
         first, copies = F.min(F.struct(*place, "body")).alias("first"), F.count("*").alias("copies")
         distinct = stored(crowded.groupBy("digest").agg(first, copies), "distinct-fragments")
         repeated = distinct.where("copies > 1").select("digest", F.col("first.doc_id").alias("first_id"))
@@ -205,40 +234,58 @@ def _route(texts: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
             break
         matching = matching.narrowed()
         fragments = stored(_cut_again(distinct.select("first.*"), matching), "fragments")
-        routed.append(fragments.where("NOT crowded"))
-    return reduce(DataFrame.unionByName, routed).drop("crowded"), reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.unionByName, routed), reduce(DataFrame.unionByName, settled)
 
 
-def _repeated_anchors(uses: DataFrame, matching: Matching) -> DataFrame:
-    """The rows of `uses` whose `anchor` can be part of a match, and whether it is `crowded`."""
-    totals = uses.groupBy("anchor").agg(F.count("*").alias("holders"), F.sum("times").alias("total"))
-    repeated = totals.where("holders > 1" if matching.keep_first else "total > 1")
-    flagged = repeated.select("anchor", (F.col("total") > matching.largest_group).alias("crowded"))
-    return lookup(uses.drop("times"), flagged, "anchor", "inner")
+def _repeated_anchors(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Per `row_key`, the anchors of its text that are `wanted` because they occur again.
 
+    An anchor that repeats among a few neighbouring texts is `known` to be wanted. Only one of its holders goes on
+    to meet those from elsewhere, so the rows of a very common anchor stay spread out.
+    """
 
-def _cut_repeated(texts: DataFrame, matching: Matching) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 * SLICE_BYTES):
             cuts = Cuts(batch["text"], matching)
-            uses = pa.table({"row_key": batch["row_key"].take(cuts.text), "anchor": cuts.anchor})
-            counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "times"}).to_batches()
+            order = np.argsort(cuts.anchor, kind="stable")
+            anchors, keys = cuts.anchor[order], batch["row_key"].to_numpy()[cuts.text[order]]
+            opens = run_bounds(anchors)
+            holders = sorted_union(opens[:-1], run_starts(keys))
+            counts = np.diff(np.searchsorted(holders, opens) if matching.keep_first else opens)
+            group = np.searchsorted(opens, holders, "right") - 1
+            anchors, keys = anchors[holders], keys[holders]
+            lanes = np.where(opens[group] == holders, anchors, anchors ^ keys)
+            yield pa.record_batch({"lane": lanes, "anchor": anchors, "row_key": keys, "known": counts[group] > 1})
+
+    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            rows, last = pa.concat_batches([*last, batch]), [batch[-1:]]
+            anchors = rows["anchor"].to_numpy()
+            twin = np.pad(anchors[1:] == anchors[:-1], 1)
+            yield rows.select(["row_key", "anchor"]).filter(pc.or_(rows["known"], twin[1:] | twin[:-1]))
+
+    return (
+        texts.select("row_key", "text")
+        .mapInArrow(list_anchors, "lane long, anchor long, row_key long, known boolean")
+        .repartition("lane")
+        .sortWithinPartitions("anchor")
+        .drop("lane")
+        .mapInArrow(keep_repeated, "row_key long, anchor long")
+        .repartition("row_key")
+        .groupBy("row_key")
+        .agg(F.collect_set("anchor").alias("wanted"))
+    )
 
+
+def _cut_repeated(texts: DataFrame, matching: Matching) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            cuts, wanted = Cuts(batch["text"], matching), batch["wanted"].flatten()
-            is_wanted = pc.is_in(cuts.anchor, wanted).to_numpy(zero_copy_only=False)
-            rows = cuts.rows(batch, np.flatnonzero(is_wanted))
-            yield rows.append_column("crowded", pc.is_in(rows["anchor"], batch["crowded"].flatten()))
-
-    uses = texts.drop("doc_id").mapInArrow(list_anchors, "row_key long, anchor long, times long")
-    wanted = _repeated_anchors(uses, matching).groupBy("row_key").agg(
-        F.collect_set("anchor").alias("wanted"),
-        F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
-    )
-    origins = texts.join(stored(wanted, "repeated-anchors"), "row_key").selectExpr("*", "0L AS start", "0L AS echo")
-    return origins.mapInArrow(cut, f"{_FRAGMENTS}, crowded boolean")
+            cuts = Cuts(batch["text"], matching)
+            yield cuts.rows(batch, np.flatnonzero(pc.is_in(cuts.anchor, batch["wanted"].flatten())))
+
+    wanted = stored(_repeated_anchors(texts, matching), "repeated-anchors")
+    return texts.join(wanted, "row_key").selectExpr("*", "0L AS start", "0L AS echo").mapInArrow(cut, _FRAGMENTS)
 
 
 def _cut_again(fragments: DataFrame, matching: Matching) -> DataFrame:
@@ -247,16 +294,27 @@ def _cut_again(fragments: DataFrame, matching: Matching) -> DataFrame:
             cuts = Cuts(batch["body"], matching)
             yield cuts.rows(batch, np.arange(len(cuts.anchor)))
 
-    return _repeated_anchors(fragments.mapInArrow(cut, _FRAGMENTS).withColumn("times", F.lit(1)), matching)
+    return fragments.mapInArrow(cut, _FRAGMENTS)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments that are sorted by anchor, in shards of about a megabyte that split no anchor's group."""
+    """Fragments that are sorted by anchor, in shards of about a batch that split no anchor's group."""
     held = []
-    for batch in slices(batches, "body"):
+    for batch in batches:
         rows = pa.concat_batches([*held, batch])
         last_group = run_bounds(rows["anchor"].to_numpy())[-2]
         if last_group:
             yield rows.slice(0, last_group)
         held = [rows.slice(last_group)]
     yield from held
+
+
+def _join_overlapping(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """Fewer spans that cover the same. A long match arrives as one span per fragment."""
+    spans = spans.sort_by([(name, "ascending") for name in ("row_key", "doc_id", "start")])
+    keys, ids, starts, ends = (spans[name].fill_null(0).to_numpy() for name in ("row_key", "doc_id", "start", "end"))
+    # Moving each document beyond the one before lets one running maximum serve them all.
+    shift = bounds_of((keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])) * (ends.max() + 1)
+    reach = np.maximum.accumulate(ends + shift)
+    firsts = np.flatnonzero(np.append(True, (starts + shift)[1:] > reach[:-1]))
+    return spans.take(firsts).drop_columns("end").append_column("end", pa.array(np.maximum.reduceat(ends, firsts)))

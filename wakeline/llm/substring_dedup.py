@@ -6,7 +6,6 @@ streamed past the index, and their matching statistics give the intervals that r
 """
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import cut_values, run_bounds, run_starts
+from wakeline.llm.arrays import cut_values, ranges, run_bounds, run_starts
 from wakeline.llm.fm_index import FmIndex
-from wakeline.llm.fragments import LARGEST_GROUP, Matching, Words, find_spans, merged_spans, outside
+from wakeline.llm.fragments import LARGEST_GROUP, Matching, Words, find_spans, merged_spans, outside, single_spaced
 from wakeline.llm.frames import long_id, row_key, text_bytes, with_findings
 
 MIN_WORDS = 13
@@ -48,26 +47,34 @@ def seen_intervals(shard: pa.RecordBatch, threshold: int) -> tuple[np.ndarray, n
     bodies = shard["body"].dictionary_encode()
     words = pc.split_pattern(bodies.dictionary, b" ")
     texts = cut_values(words.values.dictionary_encode().indices, words.offsets.to_numpy())
-    earliest = np.full(len(texts), len(shard))
-    np.minimum.at(earliest, bodies.indices.to_numpy(), ages)
+    body, earliest = bodies.indices.to_numpy(), np.full(len(texts), len(shard))
+    np.minimum.at(earliest, body, ages)
     index = FmIndex(texts.values.to_numpy(), texts.offsets.to_numpy(), earliest)
 
     # A match shares the anchor, so the earliest document of each anchor has none.
     groups = run_bounds(shard["anchor"].to_numpy())
     later = np.flatnonzero(ages > np.repeat(np.minimum.reduceat(ages, groups[:-1]), np.diff(groups)))
-    streamed = texts.take(bodies.indices.take(later))
+    # All later copies of a fragment get the same answer, so one of them asks for the others.
+    questions = 2 * body + (ages > earliest[body])
+    later = later[np.argsort(questions[later])]
+    alike = run_bounds(questions[later])
+    streamed = texts.take(body[later[alike[:-1]]])
     bounds = streamed.offsets.to_numpy().astype(np.int64)
-    lengths = index.matching_statistics(streamed.values.to_numpy(), bounds, ages[later])
+    lengths = index.matching_statistics(streamed.values.to_numpy(), bounds, ages[later[alike[:-1]]])
 
     starts = np.flatnonzero(lengths >= threshold)
     starts = starts[run_starts(starts + lengths[starts])]
     text = np.searchsorted(bounds, starts, "right") - 1
-    return later[text], starts - bounds[text], starts + lengths[starts] - bounds[text]
+    intervals = np.repeat([starts, starts + lengths[starts]] - bounds[text], np.diff(alike)[text], axis=1)
+    return later[ranges(alike[text], alike[text + 1])], *intervals
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def cut(text: pa.Scalar, runs: list[tuple[int, int]]) -> tuple:
-        words = text.as_py().split()
-        return len(words), runs, b" ".join(chain.from_iterable(outside(words, runs)))
+        spaced = single_spaced(text.as_py())
+        if not runs:
+            return spaced.count(b" ") + bool(spaced), runs, spaced
+        starts = np.flatnonzero(np.frombuffer(b" %b " % spaced, np.uint8) == ord(" "))
+        return len(starts) - 1, runs, b"".join(outside(spaced + b" ", starts[np.array(runs)].tolist()))[:-1]
 
     return pa.array(map(cut, texts, merged_spans(spans)), _CUT)
