@@ -1,4 +1,5 @@
 import shutil
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -12,14 +13,14 @@ from tests.support.rows import add_rows, change, envelope, frame, message, playe
 from wakeline.operators import dead_letters
 from wakeline.queries import duckdb_sql
 from wakeline.retry import RetryPolicy
-from wakeline.schemas import OFFSET_COMMITS, SOURCE_PLAYERS
+from wakeline.schemas import OFFSET_COMMITS, SOURCE_PLAYERS, TOPIC_MESSAGES
 from wakeline.settings import SettingsError
 from wakeline.sinks.players import PlayersTable
-from wakeline.sources.tables import read_table, stream_table
+from wakeline.sources.tables import read_table, stream_parquet, stream_table
 from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.counters import Counters, timed_write
 from wakeline.streaming.replicate import Replication, UnaccountedEvents
-from wakeline.streaming.runner import Follow
+from wakeline.streaming.runner import Follow, Outcome, Pace
 
 STATEMENTS = duckdb_sql.statements()
 
@@ -101,6 +102,60 @@ def test_without_its_checkpoint_the_job_goes_on_after_its_commits(spark, run_app
     assert job.counters.totals()["messages_consumed"] == target.read().count() == 2
 
 
+@pytest.mark.parametrize(("offsets", "in_order", "committed"), [((9, 1), False, []), ((1, 9), True, [(1,)])])
+def test_no_commit_passes_an_unread_message(spark, target, tmp_path, monkeypatch, offsets, in_order, committed):
+    for offset in offsets:
+        add_rows(tmp_path, "topic_messages", [message(offset, envelope(offset, f"p{offset}"))])
+    topic = stream_parquet(spark, f"{tmp_path}/topic_messages.parquet", TOPIC_MESSAGES, files_per_batch=1)
+    options = {"retry": NO_RETRIES, "commits_dir": tmp_path / "commits", "in_order": in_order}
+    first, successor = (ApplyJob(spark, target, tmp_path / name, **options) for name in ("first", "successor"))
+    first.take_over(frame(spark, OFFSET_COMMITS, []))
+
+    def write_once(records, tag) -> None:
+        UnreliableTarget.upsert(target, records, tag)
+        target.outages = 1
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+        patch.setattr(target, "upsert", write_once)
+        first.run(topic)
+    assert_rows(first.commits.read().select("msg_offset"), committed)
+    assert successor.run(topic) == Outcome.DRAINED
+    assert_rows(target.read().select("id"), [("p1",), ("p9",)])
+    assert_rows(successor.commits.read().select("msg_offset"), [(9,)])
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_stop_during_a_retry_wait_records_no_progress(spark, target, tmp_path, in_order):
+    add_rows(tmp_path, "topic_messages", [message(0, envelope())])
+    target.outages, follow = 99, Follow(timedelta(milliseconds=100))
+    retry = RetryPolicy(sleep=lambda seconds: follow.stop.set())
+    job = ApplyJob(spark, target, tmp_path / "state", retry=retry, in_order=in_order)
+    assert job.run(stream_table(spark, tmp_path, "topic_messages"), follow) == Outcome.INTERRUPTED
+    assert (target.outages, job.commits.exists()) == (98, False)
+
+
+def test_a_write_that_outlasts_the_deadline_changes_nothing_when_it_wakes(spark, target, tmp_path, monkeypatch):
+    add_rows(tmp_path, "topic_messages", [message(0, envelope())])
+    pace, woken, ended = Pace(deadline=timedelta(milliseconds=200)), threading.Event(), threading.Event()
+
+    def hang(records, tag) -> None:
+        pace.stop.set()
+        woken.wait()
+        try:
+            # Outside the stopped query's job group, Spark does not cancel the write.
+            spark.sparkContext.setJobGroup("straggler", "a write that woke up")
+            PlayersTable.upsert(target, records, tag)
+        finally:
+            ended.set()
+
+    monkeypatch.setattr(target, "upsert", hang)
+    job = ApplyJob(spark, target, tmp_path / "state")
+    assert job.run(stream_table(spark, tmp_path, "topic_messages"), pace) == Outcome.DEADLINE_EXCEEDED
+    woken.set()
+    assert ended.wait(60)
+    assert target.read().isEmpty() and not job.commits.exists()
+
+
 def test_jobs_refuse_to_start_without_their_settings(spark):
     with pytest.raises(SettingsError, match="target, state_dir, group"):
         ApplyJob(spark, None, "", group="")

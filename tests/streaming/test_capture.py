@@ -8,8 +8,9 @@ from tests.support.rows import START_SECONDS, add_rows, change
 from wakeline.operators.positions import Position
 from wakeline.queries import capture
 from wakeline.retry import RetryPolicy
+from wakeline.schemas import CHANGE_EVENTS
 from wakeline.sinks.topics import FolderTopic
-from wakeline.sources.tables import stream_table
+from wakeline.sources.tables import stream_parquet, stream_table
 from wakeline.streaming.capture import CaptureJob
 
 
@@ -77,6 +78,25 @@ def test_without_its_checkpoint_the_job_goes_on_after_the_saved_position(spark,
     assert topic.keys() == ["e0001", "e0002"]
 
 
+def test_no_saved_position_passes_an_unread_event(spark, topic, tmp_path, monkeypatch):
+    for number in (9, 1):
+        add_rows(tmp_path, "change_events", [change(number)])
+    changes = stream_parquet(spark, f"{tmp_path}/change_events.parquet", CHANGE_EVENTS, files_per_batch=1)
+
+    def publish_once(messages, tag) -> None:
+        UnreliableTopic.publish(topic, messages, tag)
+        topic.outages = 1
+
+    first = CaptureJob(spark, topic, tmp_path / "first", retry=NO_RETRIES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="no leader"):
+        patch.setattr(topic, "publish", publish_once)
+        first.run(changes)
+    successor = CaptureJob(spark, topic, tmp_path / "successor")
+    successor.take_over(first.position)
+    successor.run(changes)
+    assert (set(topic.keys()), successor.position.event_id) == ({"e0001", "e0009"}, "e0009")
+
+
 def test_starting_from_now_skips_only_the_backlog(run_capture, topic):
     run_capture(change(1), from_now=True)
     run_capture(change(2), from_now=True)

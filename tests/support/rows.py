@@ -1,6 +1,7 @@
 """Small rows with sensible defaults, and ways to hand them to Spark. All of them are made up."""
 
 import json
+import time
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
@@ -106,6 +107,8 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(TABLES[table], rows), folder / "_draft")
     (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    # Streams take files in the order of their modification times, which must therefore differ.
+    time.sleep(0.01)
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:

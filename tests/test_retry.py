@@ -1,8 +1,11 @@
+import threading
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from wakeline.retry import RetryPolicy
+from wakeline.retry import Interrupted, RetryPolicy
+from wakeline.schemas import SchemaMismatch
 
 
 class Flaky:
@@ -49,3 +52,15 @@ def test_a_permanent_error_is_not_retried():
 def test_needs_at_least_one_attempt():
     with pytest.raises(ValueError):
         RetryPolicy(attempts=0)
+
+
+def test_a_stop_ends_a_wait_at_once_without_another_attempt():
+    action, stop = Flaky(failures=1), threading.Event()
+    threading.Timer(0.05, stop.set).start()
+    with pytest.raises(Interrupted, match="failure 1"):
+        RetryPolicy(first_wait_seconds=30).run(action, stop)
+    assert action.calls == 1
+
+
+def test_a_wrong_schema_is_permanent_by_default():
+    assert RetryPolicy().is_permanent(SchemaMismatch()) and not RetryPolicy().is_permanent(OSError())

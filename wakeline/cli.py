@@ -9,7 +9,8 @@ import inspect
 import json
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -23,6 +24,7 @@ from wakeline.operators.batching import BATCH_SIZE, FLUSH_INTERVAL
 from wakeline.operators.offsets import APPLY_GROUP
 from wakeline.operators.positions import Position, current_position
 from wakeline.operators.routing import WORKER_COUNT
+from wakeline.retry import Interrupted, RetryPolicy
 from wakeline.session import build_session
 from wakeline.settings import Settings, SettingsError
 from wakeline.sinks.database import DatabaseTable, connect_to_postgres
@@ -36,7 +38,7 @@ from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.capture import CaptureJob
 from wakeline.streaming.counters import Counters
 from wakeline.streaming.replicate import Replication
-from wakeline.streaming.runner import Follow
+from wakeline.streaming.runner import SHUTDOWN_DEADLINE, Follow, Outcome, Pace
 
 _SETTINGS = {
     "changes": "Parquet file or folder of change events",
@@ -59,6 +61,7 @@ _SETTINGS = {
     "files_per_batch": "most input files in one micro-batch",
     "messages_per_batch": "most Kafka messages in one micro-batch",
     "flush_interval_ms": "time between micro-batches with --follow (default 500)",
+    "shutdown_seconds": f"how long a stop waits for the write in flight (default {SHUTDOWN_DEADLINE.seconds})",
     "records": "Parquet file or folder of typed records",
     "rule": "upsert (default), hard-deletes, or guarded, which never overwrites a newer row",
     "table_dir": "folder of any table that a job has stored",
@@ -82,7 +85,7 @@ _SWITCHES = {
 _SOURCE = ("changes", "source_uri", "source_database", "source_collection", "resume_tokens")
 _TOPIC = ("topic", "topic_dir", "brokers")
 _TARGET = ("target_dir", "database_uri", "batch_size", "connections", "initial_players")
-_STREAM = ("state_dir", "follow", "flush_interval_ms", "files_per_batch")
+_STREAM = ("state_dir", "follow", "flush_interval_ms", "shutdown_seconds", "files_per_batch")
 
 
 def _changes(spark: SparkSession, settings: Settings, saved: Position | None) -> DataFrame:
@@ -121,14 +124,27 @@ def _target(spark: SparkSession, settings: Settings) -> Target:
     return target
 
 
-def _follow(settings: Settings) -> Follow | None:
-    if not settings.switch("follow"):
-        return None
+@contextmanager
+def _stoppable(settings: Settings) -> Iterator[Pace]:
+    """The pace that the settings ask for. Meanwhile, SIGINT and SIGTERM stop the job."""
     milliseconds = settings.number("flush_interval_ms")
-    follow = Follow(FLUSH_INTERVAL if milliseconds is None else timedelta(milliseconds=milliseconds))
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: follow.stop.set())
-    return follow
+    interval = FLUSH_INTERVAL if milliseconds is None else timedelta(milliseconds=milliseconds)
+    deadline = timedelta(seconds=settings.number("shutdown_seconds", SHUTDOWN_DEADLINE.seconds))
+    pace = Follow(interval, deadline=deadline) if settings.switch("follow") else Pace(deadline=deadline)
+    before = {number: signal.signal(number, lambda *_: pace.stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield pace
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
+def _run_stream(job: CaptureJob | ApplyJob, stream: DataFrame, settings: Settings) -> None:
+    with _stoppable(settings) as pace:
+        outcome = job.run(stream, pace)
+    print(json.dumps(job.counters.totals()))
+    if outcome not in (Outcome.DRAINED, Outcome.STOPPED):
+        raise Interrupted(f"the job ended as {outcome}; its last batch will be taken again")
 
 
 def _take_over_position(spark: SparkSession, settings: Settings, job: CaptureJob) -> None:
@@ -139,20 +155,20 @@ def _take_over_position(spark: SparkSession, settings: Settings, job: CaptureJob
 def _capture(spark: SparkSession, settings: Settings) -> None:
     """Publish a change stream to a topic."""
     switches = {name: settings.switch(name) for name in ("from_now", "key_by_player")}
-    job = CaptureJob(spark, _topic(spark, settings), *settings.required("state_dir"), **switches)
+    in_order = bool(settings.get("source_uri"))
+    job = CaptureJob(spark, _topic(spark, settings), *settings.required("state_dir"), **switches, in_order=in_order)
     _take_over_position(spark, settings, job)
-    job.run(_changes(spark, settings, job.position), _follow(settings))
-    print(json.dumps(job.counters.totals()))
+    _run_stream(job, _changes(spark, settings, job.position), settings)
 
 
 def _apply(spark: SparkSession, settings: Settings) -> None:
     """Apply a topic to the players table."""
     (state_dir,), topic = settings.required("state_dir"), _topic(spark, settings)
-    job = ApplyJob(spark, _target(spark, settings), state_dir, settings.get("group", APPLY_GROUP))
+    group, in_order = settings.get("group", APPLY_GROUP), isinstance(topic, KafkaTopic)
+    job = ApplyJob(spark, _target(spark, settings), state_dir, group, in_order=in_order)
     if path := settings.get("commits"):
         job.take_over(read_checked(spark, path, "offset_commits"))
-    job.run(topic.stream(), _follow(settings))
-    print(json.dumps(job.counters.totals()))
+    _run_stream(job, topic.stream(), settings)
 
 
 def _replicate(spark: SparkSession, settings: Settings) -> None:
@@ -163,7 +179,8 @@ def _replicate(spark: SparkSession, settings: Settings) -> None:
     changes = _changes(spark, settings, replication.capture.position)
     if path := settings.get("source_export"):
         replication.load_export(read_checked(spark, path, "source_players"))
-    print(json.dumps(replication.run(changes, _follow(settings))))
+    with _stoppable(settings) as pace:
+        print(json.dumps(replication.run(changes, pace)))
 
 
 def _status(spark: SparkSession, settings: Settings) -> None:
@@ -179,7 +196,7 @@ def _redrive(spark: SparkSession, settings: Settings) -> None:
     target = _target(spark, settings)
     letters = ApplyJob(spark, target, state_dir).dead_letters.read()
     recovered, quarantine = topic_upkeep.redrive_dead_letters(letters, output_dir)
-    target.upsert(recovered)
+    RetryPolicy().run(partial(target.upsert, recovered))
     print(json.dumps({"recovered": recovered.count(), "quarantined": quarantine.count()}))
 
 
@@ -190,7 +207,7 @@ def _merge(spark: SparkSession, settings: Settings) -> None:
     if rule == "upsert":
         merges.merge_records(target, records)
     elif rule == "hard-deletes":
-        merges.merge_records(target, records, merge.upsert_with_hard_deletes)
+        merges.merge_records(target, records, merge.combine_with_hard_deletes)
     elif rule == "guarded":
         merges.replay_guarded(target, records, *settings.required("output_dir"))
     else:
@@ -313,3 +330,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(build_session(f"wakeline-{flags.command}"), settings)
     except (SettingsError, schemas.SchemaMismatch, FileNotFoundError) as error:
         parser.error(str(error))
+    except Interrupted as error:
+        parser.exit(1, f"{error}\n")

@@ -1,9 +1,11 @@
 """Control over how often, and on how many cores, costly work is evaluated."""
 
+import threading
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,6 +65,17 @@ def freeing_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, root).discard(name)
 
 
+def frees_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Decorates a job that stores its results, so that it leaves nothing else behind."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> Result:
+        with freeing_scratch(SparkSession.active()):
+            return job(*arguments, **options)
+
+    return run
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the shared workspace and read it back.
 
@@ -91,6 +104,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     All of them have ended before this returns their results or raises the first one's error.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
     return [each.result() for each in running]
+
+
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future:
+    """Start `action` with this thread's Spark properties and context. If it hangs, the process can still exit."""
+    outcome = Future()
+
+    def run(target: Callable[[], Result]) -> None:
+        try:
+            outcome.set_result(target())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    inheriting = inheritable_thread_target(spark)(action)
+    threading.Thread(target=copy_context().run, args=(run, inheriting), daemon=True).start()
+    return outcome

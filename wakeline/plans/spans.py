@@ -4,6 +4,7 @@ import operator
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,13 @@ def time_spans(rows: DataFrame, since: str, until: str | None = None, reach: tim
     return [Span(*day[1:]) for day in days] if len(days) <= _MAX_SPANS else [Span(*rows.agg(*extent).first())]
 
 
+def joined_by_day(spans: Sequence[Span]) -> list[Span]:
+    """A few spans that cover many, by the rule of `time_spans`."""
+    days = [list(same_day) for _, same_day in groupby(sorted(spans), lambda span: span.days.start)]
+    groups = days if len(days) <= _MAX_SPANS else [spans]
+    return [Span(min(span.start for span in group), max(span.end for span in group)) for group in groups]
+
+
 def overlaps_any(since: Column, until: Column, spans: Sequence[Span]) -> Column:
     """A filter with literal bounds, by which a Parquet scan can skip whole row groups."""
     overlaps = (

@@ -1,29 +1,40 @@
 """Retries with exponential backoff, for writes that are safe to repeat."""
 
 import logging
-import time
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
+from wakeline.schemas import SchemaMismatch
+from wakeline.settings import SettingsError
+
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
+class Interrupted(RuntimeError):
+    """A stop came while a failed action was waiting for its next attempt."""
+
+
+def is_misconfiguration(error: Exception) -> bool:
+    return isinstance(error, (SchemaMismatch, SettingsError))
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """By default five attempts, with waits that double from one second up to thirty.
 
-    `is_permanent` recognises errors that no further attempt can cure.
+    `is_permanent` recognises errors that no further attempt can cure. `sleep`, if given, does the waiting.
     """
 
     attempts: int = 5
     first_wait_seconds: float = 1.0
     growth: float = 2.0
     longest_wait_seconds: float = 30.0
-    is_permanent: Callable[[Exception], bool] | None = None
-    sleep: Callable[[float], object] = time.sleep
+    is_permanent: Callable[[Exception], bool] = is_misconfiguration
+    sleep: Callable[[float], object] | None = None
 
     def __post_init__(self) -> None:
         if self.attempts < 1:
@@ -34,14 +45,20 @@ class RetryPolicy:
         uncapped = (self.first_wait_seconds * self.growth**step for step in range(self.attempts - 1))
         return [min(wait, self.longest_wait_seconds) for wait in uncapped]
 
-    def run(self, action: Callable[[], Result]) -> Result:
-        """Return what the first successful attempt returns, or raise the last attempt's error."""
+    def run(self, action: Callable[[], Result], stop: threading.Event | None = None) -> Result:
+        """Return what the first successful attempt returns, or raise the last attempt's error.
+
+        Setting `stop` ends a wait at once with `Interrupted`, and no further attempt is made.
+        """
+        stop = stop or threading.Event()
         for wait in self.waits():
             try:
                 return action()
             except Exception as error:
-                if self.is_permanent and self.is_permanent(error):
+                if self.is_permanent(error):
                     raise
                 log.warning("attempt failed, trying again in %.1f s: %s", wait, error)
-                self.sleep(wait)
+                (self.sleep or stop.wait)(wait)
+                if stop.is_set():
+                    raise Interrupted(f"stopped after: {error}") from error
         return action()

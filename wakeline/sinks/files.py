@@ -1,9 +1,12 @@
 """The few file operations that Spark's writers lack, on any file system that Spark can reach."""
 
 import json
+import threading
 import uuid
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +19,37 @@ class ConcurrentWrite(RuntimeError):
     """Another writer published under the same name first."""
 
 
+class Fence:
+    """Keeps work that has been given up on from publishing anything, however late it wakes up."""
+
+    def __init__(self):
+        self._lock, self._is_closed = threading.Lock(), False
+
+    @contextmanager
+    def enclosing(self) -> Iterator[None]:
+        outer = _fence.set(self)
+        try:
+            yield
+        finally:
+            _fence.reset(outer)
+
+    def close(self) -> None:
+        """A rename that has begun is given a moment to end."""
+        self._is_closed = True
+        if self._lock.acquire(timeout=1):
+            self._lock.release()
+
+    @contextmanager
+    def passage(self) -> Iterator[None]:
+        with self._lock:
+            if self._is_closed:
+                raise ConcurrentWrite("this run was abandoned, and a successor may have taken over")
+            yield
+
+
+_fence: ContextVar[Fence] = ContextVar("fence")
+
+
 class Folder:
     """A folder on HDFS, an object store or local disk. Names are relative to it."""
 
@@ -66,8 +100,9 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
-            raise ConcurrentWrite(f"could not publish {self / name}")
+        with _fence.get(Fence()).passage():
+            if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+                raise ConcurrentWrite(f"could not publish {self / name}")
 
     def discard(self, name: str) -> None:
         """Remove something that the caller wrote itself in this run."""

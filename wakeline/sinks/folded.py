@@ -56,7 +56,9 @@ class FoldedTable(ABC):
         """The rows before folding: all of them, or those within `spans`."""
         if spans is None:
             return self._read(None)
-        parts = [part for part in self.table.parts if any(int(partition_value(part)) in span.days for span in spans)]
+        days = {part: int(partition_value(part)) for part in self.table.parts}
+        spans = [span for span in spans if any(day in span.days for day in days.values())]
+        parts = [part for part, day in days.items() if any(day in span.days for span in spans)]
         moment = F.col(self._timed_by)
         return self._read(parts).where(overlaps_any(moment, moment, spans))
 
@@ -112,12 +114,14 @@ class RowLog(FoldedTable):
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         super().add(rows.select(*self._schema.names), tag)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct `rows` that the log does not hold yet."""
+    def unseen(self, rows: DataFrame, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The distinct `rows` that the log does not hold yet. Knowing the `spans` they lie in saves a pass."""
         rows = rows.select(*self._schema.names)
         if not self.exists():
             return rows.distinct()
-        return rows.subtract(self.stored(time_spans(rows, self._timed_by) if self._timed_by else None))
+        if spans is None and self._timed_by:
+            spans = time_spans(rows, self._timed_by)
+        return rows.subtract(self.stored(spans))
 
     def read(self) -> DataFrame:
         return self.stored() if self.exists() else empty_table(self.table.spark, self._schema)

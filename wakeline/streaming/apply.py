@@ -1,8 +1,11 @@
 """The apply job, which takes topic messages, and the loader, which takes records that are typed already."""
 
+import threading
 import time
+from collections import Counter, defaultdict
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +13,16 @@ from wakeline.functions import clock
 from wakeline.operators.messages import CONTROL, DEAD, RECORD_COLUMNS, VALID, control_event_columns, validate
 from wakeline.operators.offsets import APPLY_GROUP, after_commits, current_commits
 from wakeline.plans.evaluation import cached, run_together, use_all_cores
+from wakeline.plans.spans import DAY, Span, joined_by_day
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import CONTROL_EVENTS, DEAD_LETTERS, MESSAGE_POSITION, TOPIC_MESSAGES, require_columns
 from wakeline.settings import require_settings
+from wakeline.sinks.files import Journal
 from wakeline.sinks.folded import RowLog
 from wakeline.sinks.players import Target
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.streaming.counters import Counters, timed_write
-from wakeline.streaming.runner import Follow, decided_once, run_batches
+from wakeline.streaming.runner import Outcome, Pace, decided_once, run_batches
 
 
 class RecordLoader:
@@ -32,15 +37,17 @@ class RecordLoader:
         self.checkpoint = f"{state_dir}/checkpoint"
         self.counters = Counters(spark, f"{state_dir}/counters")
 
-    def run(self, records: DataFrame, follow: Follow | None = None) -> None:
+    def run(self, records: DataFrame, pace: Pace | None = None) -> Outcome:
+        pace = pace or Pace()
+
         def handle(batch: DataFrame, tag: str) -> None:
             if consumed := batch.count():
-                self.counters.add(tag, messages_consumed=consumed, **self.write(batch, tag))
+                self.counters.add(tag, messages_consumed=consumed, **self.write(batch, tag, pace.stop))
 
         self.target.create()
-        run_batches(records, handle, self.checkpoint, follow)
+        return run_batches(records, handle, self.checkpoint, pace)
 
-    def write(self, records: DataFrame, tag: str) -> dict[str, float]:
+    def write(self, records: DataFrame, tag: str, stop: threading.Event | None = None) -> dict[str, float]:
         """Upsert with retries, and return what the successful attempt adds to the counters."""
 
         def attempt() -> dict[str, float]:
@@ -52,14 +59,18 @@ class RecordLoader:
                 raise
             return timed_write(time.monotonic() - started)
 
-        return self.retry.run(attempt)
+        return self.retry.run(attempt, stop)
 
 
 class ApplyJob:
     """Validates messages and upserts the valid ones. Dead letters and control events are set aside.
 
     `state_dir` holds these two logs, the checkpoint, the group's committed offsets and the counters. A
-    restart goes on from the checkpoint; without one it goes on after the committed offsets.
+    restart goes on from the checkpoint; without one it goes on after the committed offsets. A successor
+    that shares nothing else finds those in `commits_dir`.
+
+    Offsets are committed once a whole backlog is written, because a later file may hold earlier ones. A source
+    that delivers each partition `in_order`, as Kafka does, is committed after every micro-batch.
     """
 
     def __init__(
@@ -69,22 +80,27 @@ class ApplyJob:
         state_dir: str,
         group: str = APPLY_GROUP,
         retry: RetryPolicy = RetryPolicy(),
+        commits_dir: str | None = None,
+        in_order: bool = False,
     ):
         require_settings(target=target, state_dir=state_dir, group=group)
-        self._spark, self._group, self._retry = spark, group, retry
+        self._spark, self._group, self._retry, self._in_order = spark, group, retry, in_order
         self._loader = RecordLoader(spark, target, state_dir, retry)
         self._starting_offsets = VersionedTable(spark, f"{self._loader.checkpoint}/starting_offsets")
+        self._written = Journal(spark, f"{self._loader.checkpoint}/written_offsets")
         self.counters = self._loader.counters
         self.dead_letters = RowLog(spark, f"{state_dir}/dead_letters", DEAD_LETTERS, timed_by="published_at")
         self.control_events = RowLog(spark, f"{state_dir}/control_events", CONTROL_EVENTS, timed_by="published_at")
-        self.commits = VersionedTable(spark, f"{state_dir}/commits")
+        self.commits = VersionedTable(spark, commits_dir or f"{state_dir}/commits")
 
     def take_over(self, commit_log: DataFrame) -> None:
         """Adopt the offsets that the group committed so far, unless this job has committed its own."""
         self.commits.create(current_commits(commit_log.where(F.col("consumer_group") == self._group)))
 
-    def run(self, messages: DataFrame, follow: Follow | None = None) -> None:
+    def run(self, messages: DataFrame, pace: Pace | None = None) -> Outcome:
         require_columns(messages, TOPIC_MESSAGES, "topic")
+        pace = pace or Pace()
+        commit = partial(self._commit, pace.stop)
         start = decided_once(self._spark, self._loader.checkpoint, self._decide_start)
 
         def handle(batch: DataFrame, tag: str) -> None:
@@ -92,49 +108,72 @@ class ApplyJob:
             if start["after_commits"]:
                 batch = after_commits(batch, self._starting_offsets.read())
             with cached(_routed(batch)) as routed:
-                self._apply(routed, tag)
+                self._apply(routed, tag, pace.stop)
+            if self._in_order:
+                commit()
 
         self._loader.target.create()
-        run_batches(messages, handle, self._loader.checkpoint, follow)
+        return run_batches(messages, handle, self._loader.checkpoint, pace, None if self._in_order else commit)
 
     def _decide_start(self) -> dict:
         if self.commits.exists():
             self._starting_offsets.replace(self.commits.read())
         return {"after_commits": self.commits.exists()}
 
-    def _apply(self, routed: DataFrame, tag: str) -> None:
-        route = F.col("route")
-        valid, control, dead = routed.agg(*(F.count_if(route == name) for name in (VALID, CONTROL, DEAD))).first()
+    def _apply(self, routed: DataFrame, tag: str, stop: threading.Event) -> None:
+        route, tally = F.col("route"), _Tally(routed, dict(self._written.current().get("offsets", [])))
+        valid, control, dead = (tally.messages[name] for name in (VALID, CONTROL, DEAD))
+
+        def set_aside(rows: DataFrame, log: RowLog, spans: list[Span]) -> None:
+            self._retry.run(lambda: log.add(log.unseen(rows, joined_by_day(spans)), tag), stop)
+
         writes = []
         if valid:
-            writes.append(partial(self._loader.write, routed.where(route == VALID), tag))
+            writes.append(partial(self._loader.write, routed.where(route == VALID), tag, stop))
         if control:
             events = routed.where(route == CONTROL).select(*MESSAGE_POSITION, "published_at", *control_event_columns())
-            writes.append(partial(self._set_aside, events, self.control_events, tag))
+            writes.append(partial(set_aside, events, self.control_events, tally.spans[CONTROL]))
         if dead:
-            writes.append(partial(self._set_aside, routed.where(route == DEAD), self.dead_letters, tag))
+            writes.append(partial(set_aside, routed.where(route == DEAD), self.dead_letters, tally.spans[DEAD]))
         if not writes:
             return
         timing = run_together(self._spark, *writes)[0] or {}
-        self._retry.run(partial(self._commit, routed, tag))
+        self._written.add({"tag": tag, "offsets": list(tally.offsets.items())})
         self.counters.add(tag, messages_consumed=valid, control_events=control, dead_letters=dead, **timing)
 
-    def _set_aside(self, rows: DataFrame, log: RowLog, tag: str) -> None:
-        self._retry.run(lambda: log.add(log.unseen(rows), tag))
-
-    def _commit(self, done: DataFrame, tag: str) -> None:
-        """Move each partition up to its greatest offset, past dead and control messages too."""
-        offsets = done.select(
+    def _commit(self, stop: threading.Event) -> None:
+        """Move each partition up to its greatest written offset, past dead and control messages too."""
+        written = self._written.current()
+        if not written or self.commits.has_applied(written["tag"]):
+            return
+        columns = [pa.array(column, pa.int64()) for column in zip(*written["offsets"])]
+        offsets = self._spark.createDataFrame(pa.table(columns, MESSAGE_POSITION)).select(
             F.lit(self._group).alias("consumer_group"),
             *MESSAGE_POSITION,
             clock.literal(clock.utc_now()).alias("committed_at"),
         )
         if self.commits.exists():
             offsets = offsets.unionByName(self.commits.read())
-        furthest = offsets.groupBy("consumer_group", "partition_id").agg(
+        furthest = offsets.coalesce(1).groupBy("consumer_group", "partition_id").agg(
             F.max("msg_offset").alias("msg_offset"), F.max("committed_at").alias("committed_at")
         )
-        self.commits.replace(furthest, tag)
+        self._retry.run(partial(self.commits.replace, furthest, written["tag"]), stop)
+
+
+class _Tally:
+    """All bookkeeping of a batch, from one pass: `messages` and their time `spans` per route, and the `offsets`
+    that each partition of the topic has reached with it."""
+
+    def __init__(self, routed: DataFrame, offsets: dict[int, int]):
+        self.messages, self.spans, self.offsets = Counter(), defaultdict(list), offsets
+        published = clock.to_micros(F.col("published_at"))
+        day = F.when(F.col("route") != VALID, clock.period_number(F.col("published_at"), DAY))
+        figures = F.count("*"), F.max("msg_offset"), F.min(published), F.max(published)
+        groups = routed.groupBy("partition_id", "route", day).agg(*figures)
+        for partition, route, _, count, offset, *extent in groups.collect():
+            self.messages[route] += count
+            self.spans[route].append(Span(*extent))
+            self.offsets[partition] = max(offset, self.offsets.get(partition, offset))
 
 
 def _routed(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The capture job: change events in, envelope messages out."""
 
+import threading
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from wakeline.sinks.files import Journal
 from wakeline.sinks.folded import RowLog
 from wakeline.sinks.topics import Topic
 from wakeline.streaming.counters import Counters
-from wakeline.streaming.runner import Follow, decided_once, run_batches
+from wakeline.streaming.runner import Outcome, Pace, decided_once, run_batches
 
 
 class CaptureJob:
@@ -25,6 +26,9 @@ class CaptureJob:
     `state_dir` holds the checkpoint, the saved positions, the counters and the quarantine. A restart goes
     on from the checkpoint; without one it goes on after the saved position. If there is neither, the job
     starts at the beginning of its input, or with `from_now` skips what is there already.
+
+    The position is saved once a whole backlog is published, because a later file may hold earlier events. For a
+    source that delivers them `in_order`, as a live change stream does, it is saved after every micro-batch.
     """
 
     def __init__(
@@ -35,18 +39,20 @@ class CaptureJob:
         from_now: bool = False,
         key_by_player: bool = False,
         retry: RetryPolicy = RetryPolicy(),
+        in_order: bool = False,
     ):
         require_settings(topic=topic, state_dir=state_dir)
         self._spark, self._topic, self._retry = spark, topic, retry
-        self._from_now, self._key_by_player = from_now, key_by_player
+        self._from_now, self._key_by_player, self._in_order = from_now, key_by_player, in_order
         self._checkpoint = f"{state_dir}/checkpoint"
+        self._published = Journal(spark, f"{self._checkpoint}/published")
         self._saves = Journal(spark, f"{state_dir}/positions")
         self.quarantine = RowLog(spark, f"{state_dir}/quarantine", CHANGE_EVENTS)
         self.counters = Counters(spark, f"{state_dir}/counters")
 
     @property
     def position(self) -> Position | None:
-        """The greatest position published so far."""
+        """The position up to which every event is published."""
         saved = self._saves.current()
         return Position(**saved["position"]) if saved else None
 
@@ -55,37 +61,42 @@ class CaptureJob:
         if position and not self.position:
             self._save(position, tag=None)
 
-    def run(self, changes: DataFrame, follow: Follow | None = None) -> None:
+    def run(self, changes: DataFrame, pace: Pace | None = None) -> Outcome:
         require_columns(changes, CHANGE_EVENTS, "change stream")
+        pace = pace or Pace()
+        save = partial(self._save_published, pace.stop)
         start = decided_once(self._spark, self._checkpoint, lambda: self._decide_start(changes))
         resume_after = Position(*start["after"]) if start["after"] else None
 
         def handle(batch: DataFrame, tag: str) -> None:
             events = to_envelopes(use_all_cores(batch))
             with cached(events.where(resume_after.precedes_row()) if resume_after else events) as due:
-                self._capture(due, tag)
+                self._capture(due, tag, pace.stop)
+            if self._in_order:
+                save()
 
-        run_batches(changes, handle, self._checkpoint, follow)
+        return run_batches(changes, handle, self._checkpoint, pace, None if self._in_order else save)
 
     def _decide_start(self, changes: DataFrame) -> dict:
         if self._from_now and not self.position:
             run_batches(changes, lambda backlog, tag: None, self._checkpoint)
         return {"after": self.position}
 
-    def _capture(self, events: DataFrame, tag: str) -> None:
+    def _capture(self, events: DataFrame, tag: str, stop: threading.Event) -> None:
         decodable = F.col("decodable")
         read, captured, newest = events.agg(
             F.count("*"), F.count_if(decodable), F.max(F.when(decodable, Position.of_row()))
         ).first()
         if not read:
             return
-        is_due = captured and self._saves.current().get("tag") != tag
-        writes = [partial(self._publish, events.where(decodable), tag)] if is_due else []
+        published = self._published.current()
+        is_due = captured and published.get("tag") != tag
+        writes = [partial(self._publish, events.where(decodable), tag, stop)] if is_due else []
         if captured < read:
-            writes.append(partial(self._retry.run, partial(self.quarantine.add, events.where(~decodable), tag)))
+            writes.append(partial(self._retry.run, partial(self.quarantine.add, events.where(~decodable), tag), stop))
         run_together(self._spark, *writes)
         if is_due:
-            self._retry.run(partial(self._save, Position(*newest), tag))
+            self._published.add({"tag": tag, "furthest": max(list(newest), published.get("furthest", []))})
         self.counters.add(
             tag,
             events_read=read,
@@ -94,13 +105,18 @@ class CaptureJob:
             token_saves=min(captured, 1),
         )
 
-    def _publish(self, events: DataFrame, tag: str) -> None:
+    def _publish(self, events: DataFrame, tag: str, stop: threading.Event) -> None:
         try:
-            self._retry.run(partial(self._topic.publish, to_messages(events, self._key_by_player), tag))
+            self._retry.run(partial(self._topic.publish, to_messages(events, self._key_by_player), tag), stop)
         except Exception:
             self.counters.add(publish_errors=1)
             raise
 
+    def _save_published(self, stop: threading.Event) -> None:
+        published = self._published.current()
+        if published and published["tag"] != self._saves.current().get("tag"):
+            self._retry.run(partial(self._save, Position(*published["furthest"]), published["tag"]), stop)
+
     def _save(self, position: Position, tag: str | None) -> None:
         furthest = max(position, self.position or position)
         self._saves.add({"position": furthest._asdict(), "saved_at": clock.utc_now().isoformat(), "tag": tag})

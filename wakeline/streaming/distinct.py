@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wakeline.streaming.runner import Follow, run_to_folder
+from wakeline.streaming.runner import Pace, run_to_folder
 
 
 def distinct_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,7 +26,7 @@ def distinct_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
-def deduplicate_events(records: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
+def deduplicate_events(records: DataFrame, state_dir: str, pace: Pace | None = None) -> DataFrame:
     """Append one delivery of each player's event to `<state_dir>/events`, and return that table."""
     events = distinct_stream(records, ["id", "event_id"])
-    return run_to_folder(events, f"{state_dir}/events", f"{state_dir}/checkpoint", follow)
+    return run_to_folder(events, f"{state_dir}/events", f"{state_dir}/checkpoint", pace)

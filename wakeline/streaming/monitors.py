@@ -17,7 +17,7 @@ from wakeline.plans.spans import time_spans
 from wakeline.plans.ticks import TICK
 from wakeline.sinks.folded import LatestRows
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.streaming.runner import Follow, run_aggregate
+from wakeline.streaming.runner import Pace, run_aggregate
 
 STALL = timedelta(minutes=30)
 
@@ -26,7 +26,7 @@ ALERT_PERIOD, ALERT_MIN_FAILED, ALERT_ONE_IN = timedelta(minutes=5), 2, 20
 
 
 def track_capture_rate(
-    changes: DataFrame, state_dir: str, follow: Follow | None = None, window: timedelta = RATE_WINDOW
+    changes: DataFrame, state_dir: str, pace: Pace | None = None, window: timedelta = RATE_WINDOW
 ) -> DataFrame:
     """At every tick, the source's events and deletes in the trailing `window`, and its events per second."""
     period = clock.floor_div(F.col("cluster_t") * clock.MICROS_PER_SECOND, clock.micros(TICK))
@@ -39,11 +39,11 @@ def track_capture_rate(
         .withColumn("rate", F.col("events") / window.total_seconds())
     )
     table = LatestRows(changes.sparkSession, f"{state_dir}/rates", ["tick"])
-    return run_aggregate(rates, table, f"{state_dir}/checkpoint", follow)
+    return run_aggregate(rates, table, f"{state_dir}/checkpoint", pace)
 
 
 def track_partition_stalls(
-    records: DataFrame, state_dir: str, follow: Follow | None = None, silence: timedelta = STALL
+    records: DataFrame, state_dir: str, pace: Pace | None = None, silence: timedelta = STALL
 ) -> DataFrame:
     """The times when a partition delivered nothing for more than `silence`; an open one has no end.
 
@@ -66,11 +66,11 @@ def track_partition_stalls(
     def refresh(tag: str) -> None:
         report.replace(stalls(summary.read()), tag)
 
-    summarised = run_aggregate(periods, summary, f"{state_dir}/checkpoint", follow, refresh)
+    summarised = run_aggregate(periods, summary, f"{state_dir}/checkpoint", pace, refresh)
     return report.read() if report.exists() else stalls(summarised)
 
 
-def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
+def track_write_errors(batches: DataFrame, state_dir: str, pace: Pace | None = None) -> DataFrame:
     """Every period with a failed batch write, its most frequent error, and whether it warrants an alert.
 
     The state is the set of batch ids per period and error, in which a repeated row changes nothing.
@@ -85,7 +85,7 @@ def track_write_errors(batches: DataFrame, state_dir: str, follow: Follow | None
         touched = time_spans(summary.read_last_batch(), "period_start") if report.exists() else None
         report.upsert(_alerts(summary.current(summary.stored(touched))), tag)
 
-    summarised = run_aggregate(batch_ids, summary, f"{state_dir}/checkpoint", follow, refresh)
+    summarised = run_aggregate(batch_ids, summary, f"{state_dir}/checkpoint", pace, refresh)
     return report.read() if report.exists() else _alerts(summarised)
 
 

@@ -11,14 +11,14 @@ from wakeline.plans.evaluation import cached
 from wakeline.plans.spans import time_spans
 from wakeline.schemas import MESSAGE_POSITION
 from wakeline.sinks.folded import RowLog
-from wakeline.streaming.runner import Follow, run_batches
+from wakeline.streaming.runner import Pace, run_batches
 
 # How long before its change a message may seem to be published, by a slow clock, and how long after.
 EARLIEST_PUBLISH, LATEST_PUBLISH = timedelta(minutes=-10), timedelta(hours=2)
 
 
 def track_publish_delay(
-    changes: DataFrame, messages: DataFrame, state_dir: str, follow: Follow | None = None
+    changes: DataFrame, messages: DataFrame, state_dir: str, pace: Pace | None = None
 ) -> DataFrame:
     """Match each change with the messages that carry its id, store the delays, and return them.
 
@@ -48,7 +48,7 @@ def track_publish_delay(
             delays.add(found, tag)
             seen.add(fresh, tag)
 
-    run_batches(sightings, handle, f"{state_dir}/checkpoint", follow)
+    run_batches(sightings, handle, f"{state_dir}/checkpoint", pace)
     return delays.read()
 
 

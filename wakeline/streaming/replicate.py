@@ -1,27 +1,29 @@
 """Capture and apply together, joined by a topic."""
 
+import threading
 from collections import Counter
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.reconciliation import as_replicated
-from wakeline.retry import RetryPolicy
+from wakeline.retry import Interrupted, RetryPolicy
 from wakeline.settings import require_settings
 from wakeline.sinks.players import Target
 from wakeline.sinks.topics import FolderTopic
 from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.capture import CaptureJob
-from wakeline.streaming.runner import Follow
+from wakeline.streaming.runner import Follow, Outcome, Pace
 
 # The counters for the four places in which an event can end.
 _DESTINATIONS = ("events_quarantined", "dead_letters", "control_events", "messages_consumed")
 
 
 class UnaccountedEvents(RuntimeError):
-    """The events that were read and the events that ended somewhere do not add up."""
+    """More events were read than ended somewhere. Fewer is possible, where a lost checkpoint made apply reread."""
 
 
 class Replication:
@@ -39,18 +41,22 @@ class Replication:
         unstamped = {"cdc_operation": F.lit("insert"), "cdc_timestamp": clock.literal(None)}
         self.target.create(as_replicated(source_players).withColumns(unstamped))
 
-    def run(self, changes: DataFrame, follow: Follow | None = None) -> Counter:
-        """Replicate, leave the topic drained, and return the counters of both stages."""
-        if follow:
-            self._follow(changes, follow)
+    def run(self, changes: DataFrame, pace: Pace | None = None) -> Counter:
+        """Replicate, leave the topic drained, and return the counters of both stages.
+
+        Raises `Interrupted` if a stop leaves work undone, which the next run then takes up.
+        """
+        if isinstance(pace, Follow):
+            self._follow(changes, pace)
+            self._drain_topic(pace.deadline)
         else:
-            self.capture.run(changes)
-        self.apply.run(self.topic.stream())
+            _expect(Outcome.DRAINED, self.capture.run(changes, pace))
+            _expect(Outcome.DRAINED, self.apply.run(self.topic.stream(), pace))
         return self.check_accounts()
 
     def check_accounts(self) -> Counter:
         totals = self.capture.counters.totals() + self.apply.counters.totals()
-        if totals["events_read"] != sum(totals[name] for name in _DESTINATIONS):
+        if totals["events_read"] > sum(totals[name] for name in _DESTINATIONS):
             raise UnaccountedEvents(str(dict(totals)))
         return totals
 
@@ -64,5 +70,20 @@ class Replication:
                 wait(stages, return_when=FIRST_COMPLETED)
             finally:
                 follow.stop.set()
-        for stage in stages:
-            stage.result()
+        for outcome in [stage.result() for stage in stages]:
+            _expect(Outcome.STOPPED, outcome)
+
+    def _drain_topic(self, deadline: timedelta) -> None:
+        """Apply what capture published last, for no longer than the shutdown deadline."""
+        last_run = Pace(deadline=timedelta(0))
+        alarm = threading.Timer(deadline.total_seconds(), last_run.stop.set)
+        alarm.start()
+        try:
+            _expect(Outcome.DRAINED, self.apply.run(self.topic.stream(), last_run))
+        finally:
+            alarm.cancel()
+
+
+def _expect(wanted: Outcome, outcome: Outcome) -> None:
+    if outcome != wanted:
+        raise Interrupted(f"a stage ended as {outcome} with work left")

@@ -2,15 +2,20 @@
 
 import threading
 from collections.abc import Callable
+from concurrent.futures import wait
 from dataclasses import dataclass, field
 from datetime import timedelta
+from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wakeline.functions import clock
+from wakeline.plans.evaluation import freeing_scratch, in_background
+from wakeline.retry import Interrupted
 from wakeline.session import default_settings
-from wakeline.sinks.files import Journal
+from wakeline.sinks.files import Fence, Journal
 from wakeline.sinks.folded import LatestRows
 from wakeline.sources.tables import empty_table
 
@@ -23,33 +28,61 @@ _STATE_DEFAULTS = {
     # Counting the rows of the state costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STOP_POLL_SECONDS = 0.2
+_STOP_POLL_SECONDS = 0.05
+
+SHUTDOWN_DEADLINE = timedelta(seconds=30)
 
 # Gets a micro-batch and its tag. A replayed batch has the same tag, by which the sinks recognise it.
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-@dataclass(frozen=True)
-class Follow:
-    """Keep a job running, with a micro-batch every `interval`, until `stop` is set.
+@dataclass(frozen=True, kw_only=True)
+class Pace:
+    """Drain what is available and return, unless `stop` is set first.
 
-    Without this a job drains what is available and returns.
+    After a stop, the write in flight has until `deadline` to finish. Then it is abandoned and can publish nothing.
     """
 
-    interval: timedelta
     stop: threading.Event = field(default_factory=threading.Event)
+    deadline: timedelta = SHUTDOWN_DEADLINE
+
+
+@dataclass(frozen=True)
+class Follow(Pace):
+    """Keep a job running, with a micro-batch every `interval`, until `stop` is set."""
+
+    interval: timedelta
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: Follow | None = None) -> None:
-    """Hand each micro-batch to `handle`. Progress is recorded only after it has returned."""
-    _run_handler(stream, handle, "append", checkpoint, follow)
+class Outcome(StrEnum):
+    """How a run ended. The last two leave a batch unwritten, which the next run takes again."""
+
+    DRAINED = "drained"
+    STOPPED = "stopped"
+    INTERRUPTED = "interrupted"
+    DEADLINE_EXCEEDED = "deadline_exceeded"
+
+
+def run_batches(
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    pace: Pace | None = None,
+    caught_up: Callable[[], object] | None = None,
+) -> Outcome:
+    """Hand each micro-batch to `handle`. Progress is recorded only after it has returned.
+
+    Files are read in no promised order, so one batch says nothing about the rows before its own. `caught_up` is
+    called whenever all input that was there at some moment has been handled.
+    """
+    return _Run(stream.sparkSession, checkpoint, pace, caught_up).handle_batches(stream, handle, "append")
 
 
 def run_aggregate(
     aggregate: DataFrame,
     table: LatestRows,
     checkpoint: str,
-    follow: Follow | None = None,
+    pace: Pace | None = None,
     after_batch: Callable[[str], object] | None = None,
 ) -> DataFrame:
     """Upsert the rows that each micro-batch changes in a streaming aggregate, and return the table.
@@ -59,21 +92,25 @@ def run_aggregate(
 
     def handle(changed: DataFrame, tag: str) -> None:
         if table.has_applied(tag):
-            # A replay must still be computed, or the aggregate's state would miss it.
-            changed.write.format("noop").mode("append").save()
+            compute_for_state(changed)
         else:
             table.upsert(changed, tag)
         if after_batch:
             after_batch(tag)
 
-    _run_handler(aggregate, handle, "update", checkpoint, follow)
+    _Run(aggregate.sparkSession, checkpoint, pace).handle_batches(aggregate, handle, "update")
     return table.read() if table.exists() else empty_table(aggregate.sparkSession, aggregate.schema)
 
 
-def run_to_folder(stream: DataFrame, folder: str, checkpoint: str, follow: Follow | None = None) -> DataFrame:
+def compute_for_state(replayed: DataFrame) -> None:
+    """A batch whose output is stored already must still be computed, or Spark's keyed state would miss it."""
+    replayed.write.format("noop").mode("append").save()
+
+
+def run_to_folder(stream: DataFrame, folder: str, checkpoint: str, pace: Pace | None = None) -> DataFrame:
     """Append a stream to Spark's exactly-once Parquet sink, and return what the folder then holds."""
     spark = stream.sparkSession
-    _run(spark, stream.writeStream.format("parquet").option("path", folder), checkpoint, follow, threading.Lock())
+    _Run(spark, checkpoint, pace).write(stream.writeStream.format("parquet").option("path", folder))
     return spark.read.schema(stream.schema).parquet(folder)
 
 
@@ -87,34 +124,80 @@ def decided_once(spark: SparkSession, checkpoint: str, decide: Callable[[], dict
     return journal.current() or journal.add(decide())
 
 
-def _run_handler(
-    stream: DataFrame, handle: BatchHandler, mode: str, checkpoint: str, follow: Follow | None
-) -> None:
-    in_batch = threading.Lock()
-
-    def handle_tagged(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with in_batch:
-            handle(batch, f"{batch_id:012d}-{query_id}")
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_tagged)
-    _run(stream.sparkSession, writer, checkpoint, follow, in_batch)
-
-
-def _run(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: Follow | None, in_batch: threading.Lock
-) -> None:
-    trigger = {"processingTime": f"{clock.micros(follow.interval)} microseconds"} if follow else {"availableNow": True}
-    with default_settings(spark, _STATE_DEFAULTS):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        if follow is None:
-            query.awaitTermination()
-            return
-        while not query.awaitTermination(_STOP_POLL_SECONDS):
-            if follow.stop.is_set():
-                # Let the batch in flight finish its writes.
-                with in_batch:
-                    return
-    finally:
-        query.stop()
+class _Run:
+    """One run of a streaming job, which obeys its pace."""
+
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, pace: Pace | None, caught_up: Callable[[], object] | None = None
+    ):
+        self._spark, self._checkpoint, self._pace, self._caught_up = spark, checkpoint, pace or Pace(), caught_up
+        self._busy = threading.Lock()
+        self._cut_short: Outcome | None = None
+        self._has_failed = False
+
+    def handle_batches(self, stream: DataFrame, handle: BatchHandler, mode: str) -> Outcome:
+        def handle_tagged(batch: DataFrame, batch_id: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self._attend(partial(handle, batch, f"{batch_id:012d}-{query_id}"))
+
+        return self.write(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged))
+
+    def write(self, writer: DataStreamWriter) -> Outcome:
+        try:
+            if isinstance(self._pace, Follow) and not self._caught_up:
+                return self._query(writer.trigger(processingTime=f"{clock.micros(self._pace.interval)} microseconds"))
+            return self._drain(writer.trigger(availableNow=True))
+        except Exception:
+            if not self._cut_short:
+                raise
+            return self._cut_short
+
+    def _drain(self, writer: DataStreamWriter) -> Outcome:
+        """Work off the backlog: once, or again and again if the job follows its input."""
+        while (outcome := self._query(writer)) == Outcome.DRAINED:
+            if self._caught_up:
+                self._attend(self._caught_up)
+            if not isinstance(self._pace, Follow):
+                break
+            if self._pace.stop.wait(self._pace.interval.total_seconds()):
+                return Outcome.STOPPED
+        return outcome
+
+    def _query(self, writer: DataStreamWriter) -> Outcome:
+        with default_settings(self._spark, _STATE_DEFAULTS):
+            query = writer.option("checkpointLocation", self._checkpoint).start()
+        try:
+            while not query.awaitTermination(_STOP_POLL_SECONDS):
+                if self._pace.stop.is_set():
+                    with self._busy:
+                        if not self._has_failed:
+                            return self._cut_short or Outcome.STOPPED
+            return Outcome.DRAINED
+        finally:
+            query.stop()
+
+    def _attend(self, work: Callable[[], object]) -> None:
+        """Do `work` on another thread, so that this one can give up on it. Raises unless it was completed."""
+        fence, stop = Fence(), self._pace.stop
+
+        def fenced_work() -> None:
+            with fence.enclosing(), freeing_scratch(self._spark):
+                work()
+
+        with self._busy:
+            if stop.is_set():
+                raise self._ending(Outcome.STOPPED)
+            running = in_background(self._spark, fenced_work)
+            while not (running.done() or stop.is_set()):
+                wait([running], _STOP_POLL_SECONDS)
+            if wait([running], self._pace.deadline.total_seconds()).not_done:
+                fence.close()
+                raise self._ending(Outcome.DEADLINE_EXCEEDED)
+            if isinstance(running.exception(), Interrupted):
+                raise self._ending(Outcome.INTERRUPTED)
+            self._has_failed = running.exception() is not None
+            running.result()
+
+    def _ending(self, outcome: Outcome) -> Exception:
+        self._cut_short = outcome
+        return Interrupted(f"the run ends as {outcome}")
