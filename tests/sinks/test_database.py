@@ -2,6 +2,7 @@
 
 import sqlite3
 from contextlib import closing
+from dataclasses import replace
 from datetime import timedelta, timezone
 from functools import partial
 from pathlib import Path
@@ -11,13 +12,13 @@ import pytest
 from pyspark.sql.types import TimestampNTZType
 
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.crashes import NO_RETRIES
-from tests.support.rows import at, frame, player, record
+from tests.support.rows import add_rows, at, frame, player, record
+from wakeline.operators import merge
 from wakeline.queries import duckdb_sql
 from wakeline.retry import RetryPolicy
-from wakeline.schemas import PLAYERS, STAGED_RECORDS
-from wakeline.sinks.database import DatabaseTable, Dialect, PostgreSql
-from wakeline.sources.tables import read_table, stream_table
+from wakeline.schemas import MESSAGE_ORDER, PLAYERS, STAGED_RECORDS
+from wakeline.sinks.database import DatabaseTable, Dialect, PostgreSql, WriteFailed
+from wakeline.sources.tables import read_table, stream_parquet, stream_table
 from wakeline.streaming.apply import RecordLoader
 
 
@@ -37,7 +38,7 @@ def _connect(folder: Path) -> sqlite3.Connection:
 
 
 def _table(folder: Path, **options) -> DatabaseTable:
-    return DatabaseTable(partial(_connect, folder), Dialect(), **{"connections": 1, "retry": NO_RETRIES, **options})
+    return DatabaseTable(partial(_connect, folder), Dialect(), **{"connections": 1, **options})
 
 
 def _new_players(spark, count: int):
@@ -78,15 +79,64 @@ def test_a_batch_that_keeps_failing_is_rolled_back_and_stops_the_job(spark, tmp_
     assert table.read().isEmpty()
 
 
-def test_a_batch_is_retried_through_an_outage(spark, tmp_path):
-    table = _table(tmp_path, retry=RetryPolicy(first_wait_seconds=0))
+def test_a_batch_gets_five_attempts_in_all(spark, tmp_path):
+    table = _table(tmp_path)
     table.create()
-    for number in range(4):
+    loader = RecordLoader(spark, table, f"{tmp_path}/state", RetryPolicy(first_wait_seconds=0))
+    for number in range(9):
         (tmp_path / f"outage-{number}").touch()
-    table.upsert(_new_players(spark, 10))
+    with pytest.raises(WriteFailed, match="starting up"):
+        loader.write(_new_players(spark, 10), "first")
+    assert len(list(tmp_path.glob("outage-*"))) == 4
+    loader.write(_new_players(spark, 10), "first")
     assert table.read().count() == 10
 
 
+def test_the_last_arrival_wins_wherever_the_micro_batches_are_cut(spark, tmp_path, awkward, awkward_dir):
+    for share in range(3):
+        add_rows(tmp_path, "staged_records", awkward["staged_records"][share::3])
+    table = _table(tmp_path)
+    table.create(read_table(spark, awkward_dir, "players"))
+    loader = RecordLoader(spark, table, f"{tmp_path}/state")
+    loader.run(stream_parquet(spark, f"{tmp_path}/staged_records.parquet", STAGED_RECORDS, files_per_batch=1))
+    assert loader.counters.totals()["batch_writes"] == 3
+    assert_matches_sql(table.read(), duckdb_sql.statements()["upsert_batches_into_database"], awkward_dir)
+
+
+def test_bulk_loads_keep_the_order_of_negative_numbers_and_of_texts_that_begin_alike(spark, tmp_path):
+    places = [(-1, "z"), (0, ""), (0, "e"), (0, "e "), (0, "é"), (2**40, "a")]
+    calls = [
+        [record(1, f"p{n}", score=place, ordinal=places[place][0], event_id=places[place][1]) for n, place in chosen]
+        for chosen in (enumerate([n % 6 for n in range(108)]), enumerate([n // 18 for n in range(108)]))
+    ]
+    table = _table(tmp_path, order=MESSAGE_ORDER)
+    table.create()
+    for records in calls:
+        table.upsert(frame(spark, STAGED_RECORDS, records))
+    at_once = merge.fold_records(frame(spark, STAGED_RECORDS, calls[0] + calls[1]), MESSAGE_ORDER)
+    assert_rows(table.read(), merge.player_rows(at_once).collect())
+
+
+def test_a_table_without_position_columns_gets_them(spark, tmp_path):
+    with closing(_connect(tmp_path)) as connection:
+        connection.execute(f"CREATE TABLE players ({', '.join(PLAYERS.names)}, PRIMARY KEY (id))")
+    table = _table(tmp_path)
+    table.create()
+    for number in (9, 1):
+        table.upsert(frame(spark, STAGED_RECORDS, [record(number)]))
+    assert_rows(table.read().select("score", "created_at"), [(9, at(1))])
+
+
+def test_an_id_that_the_database_cannot_hold_is_quarantined_instead_of_merged(spark, tmp_path):
+    without_nul = Dialect()
+    without_nul.stores_nul = False
+    table = replace(_table(tmp_path), dialect=without_nul)
+    table.create()
+    table.upsert(frame(spark, STAGED_RECORDS, [record(1, "a\ufffd", username="n\0"), record(2, "a\0")]))
+    assert_rows(table.read().select("id", "username"), [("a\ufffd", "n\ufffd")])
+    assert_rows(replace(table, name="players_quarantine").read().select("id", "username"), [("6100", "name2")])
+
+
 @pytest.mark.parametrize(("guarded", "name_of_newer_row"), [(False, "name1"), (True, "stored")])
 def test_a_guard_protects_rows_that_are_newer_than_the_record(spark, tmp_path, guarded, name_of_newer_row):
     table = _table(tmp_path, guarded=guarded, name='odd "name"')

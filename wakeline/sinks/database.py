@@ -1,50 +1,57 @@
 """The players table in a relational database, written by the executors in transactions."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, suppress
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, TimestampNTZType
 
 from wakeline.functions import clock
+from wakeline.functions.sort_keys import sort_key
 from wakeline.operators import merge
 from wakeline.operators.batching import BATCH_SIZE
 from wakeline.operators.logs import BULK_THRESHOLD
 from wakeline.operators.routing import WORKER_COUNT
-from wakeline.retry import RetryPolicy
 from wakeline.schemas import ARRIVAL_ORDER, PLAYER_COLUMNS, PLAYERS, require_columns
 from wakeline.settings import SettingsError
 
-_COLUMN_LIST = ", ".join(PLAYER_COLUMNS)
+# Beside its values, a row keeps the positions of its first and last record. Both are null in a starting row.
+_POSITION_COLUMNS = ("first_position", "last_position")
+_WRITTEN_COLUMNS = (*PLAYER_COLUMNS, *_POSITION_COLUMNS)
+_COLUMN_LIST = ", ".join(_WRITTEN_COLUMNS)
 _STAGING_TABLE = "wakeline_incoming"
 
 
+class WriteFailed(RuntimeError):
+    """The database refused a connection or a transaction."""
+
+
 class Dialect:
     """SQL as SQLite speaks it, and any database with `ON CONFLICT` and question-mark parameters."""
 
     placeholder = "?"
-    types = {"string": "TEXT", "int": "INTEGER", "bigint": "BIGINT", "timestamp_ntz": "TEXT"}
+    types = {"string": "TEXT", "int": "INTEGER", "bigint": "BIGINT", "timestamp_ntz": "TEXT", "binary": "BLOB"}
+    stores_nul = True
 
     def column_definitions(self) -> str:
-        return ", ".join(f"{field.name} {self.types[field.dataType.simpleString()]}" for field in PLAYERS)
+        kinds = {field.name: field.dataType.simpleString() for field in PLAYERS}
+        return ", ".join(f"{name} {self.types[kinds.get(name, 'binary')]}" for name in _WRITTEN_COLUMNS)
 
     def insert(self, table: str) -> str:
-        placeholders = ", ".join([self.placeholder] * len(PLAYER_COLUMNS))
+        placeholders = ", ".join([self.placeholder] * len(_WRITTEN_COLUMNS))
         return f"INSERT INTO {table} ({_COLUMN_LIST}) VALUES ({placeholders})"
 
     def bulk_load(self, cursor: Any, table: str, rows: list[tuple]) -> None:
         cursor.executemany(self.insert(table), rows)
 
-    def storable(self, text: Column) -> Column:
-        return text
-
     def decode(self, kind: DataType, values: Sequence) -> list:
         """A fetched column as Spark wants it. Times come as text or with a zone, depending on the database."""
         if kind != TimestampNTZType():
@@ -56,17 +63,14 @@ class PostgreSql(Dialect):
     """PostgreSQL through psycopg 3."""
 
     placeholder = "%s"
-    types = {**Dialect.types, "timestamp_ntz": "TIMESTAMP WITH TIME ZONE"}
+    types = {**Dialect.types, "timestamp_ntz": "TIMESTAMP WITH TIME ZONE", "binary": "BYTEA"}
+    stores_nul = False
 
     def bulk_load(self, cursor: Any, table: str, rows: list[tuple]) -> None:
         with cursor.copy(f"COPY {table} ({_COLUMN_LIST}) FROM STDIN") as copy:
             for row in rows:
                 copy.write_row(row)
 
-    def storable(self, text: Column) -> Column:
-        """PostgreSQL refuses NUL in text, so one such name would block its batch for good."""
-        return F.replace(text, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
-
 
 def connect_to_postgres(uri: str) -> Any:
     """Open a connection. psycopg is an optional dependency, needed only here."""
@@ -82,8 +86,11 @@ class DatabaseTable:
     """A table with primary key `id`. `connect` opens a DB-API connection and must work on every executor.
 
     Records are first reduced to one row per id, so a repeated id cannot fail a statement and no two
-    connections ever wait for the same row. Between calls the later one wins; `guarded` protects rows
-    whose source time is later than the incoming one.
+    connections ever wait for the same row. The last record by `order` wins, whichever call brings it. `guarded`
+    also protects starting rows whose source time is later than the incoming one.
+
+    Where the database refuses NUL in text, it becomes U+FFFD. That could merge two ids, so a row with NUL in its
+    id goes to the table `<name>_quarantine`, with the id in hex. Nothing is retried here; the jobs do that.
     """
 
     connect: Callable[[], Any]
@@ -93,29 +100,47 @@ class DatabaseTable:
     guarded: bool = False
     connections: int = WORKER_COUNT
     batch_size: int = BATCH_SIZE
-    retry: RetryPolicy = RetryPolicy()
 
     @property
     def _table(self) -> str:
-        return ".".join('"' + part.replace('"', '""') + '"' for part in self.name.split("."))
+        return _quoted(self.name)
+
+    @property
+    def _quarantine(self) -> str:
+        return _quoted(f"{self.name}_quarantine")
 
     def create(self, players: DataFrame | None = None) -> None:
-        """Create the table if it is absent, and add those of `players` that it does not hold yet."""
+        """Create the table or its position columns if absent, and add those of `players` that it does not hold."""
         columns = self.dialect.column_definitions()
         with closing(self.connect()) as connection:
-            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self._table} ({columns}, PRIMARY KEY (id))")
+            cursor = connection.cursor()
+            for table in [self._table] if self.dialect.stores_nul else [self._table, self._quarantine]:
+                cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, PRIMARY KEY (id))")
+            cursor.execute(f"SELECT * FROM {self._table} WHERE false")
+            for name in sorted(set(_POSITION_COLUMNS) - {column[0] for column in cursor.description}):
+                cursor.execute(f"ALTER TABLE {self._table} ADD COLUMN {name} {self.dialect.types['binary']}")
             connection.commit()
         if players is not None:
             require_columns(players, PLAYERS, "starting rows")
-            self._write(players, "NOTHING")
+            unplaced = dict.fromkeys(_POSITION_COLUMNS, F.lit(None).cast("binary"))
+            self._write(players.withColumns(unplaced), lambda table: "NOTHING")
 
     def upsert(self, records: DataFrame, tag: str | None = None) -> None:
         """Write `records`. Writing them again changes nothing, so a replay needs no `tag`."""
         require_columns(records, PLAYERS, "records")
-        action = "UPDATE SET " + ", ".join(f"{name} = excluded.{name}" for name in merge.OVERWRITTEN_COLUMNS)
+        placed = records.withColumn("key", sort_key(records, self.order).cast("binary"))
+        ends = F.col("earliest.position.key"), F.col("latest.position.key")
+        positions = (end.alias(name) for end, name in zip(ends, _POSITION_COLUMNS))
+        self._write(merge.player_rows(merge.fold_records(placed, ["key"]), *positions), self._update)
+
+    def _update(self, table: str) -> str:
+        is_later = f"({table}.last_position > excluded.last_position) IS NOT TRUE"
         if self.guarded:
-            action += f" WHERE ({self._table}.cdc_timestamp > excluded.cdc_timestamp) IS NOT TRUE"
-        self._write(merge.player_rows(merge.fold_records(records, self.order)), action)
+            is_later += f" AND ({table}.cdc_timestamp > excluded.cdc_timestamp) IS NOT TRUE"
+        wins = dict.fromkeys((*merge.OVERWRITTEN_COLUMNS, "last_position"), is_later)
+        wins |= dict.fromkeys(("created_at", "first_position"), f"excluded.first_position < {table}.first_position")
+        choices = (f"{name} = CASE WHEN {wins[name]} THEN excluded.{name} ELSE {table}.{name} END" for name in wins)
+        return "UPDATE SET " + ", ".join(choices)
 
     def read(self) -> DataFrame:
         """The table, which the executors fetch page by page in ranges of the primary key."""
@@ -136,8 +161,8 @@ class DatabaseTable:
         with closing(self.connect()) as connection:
             while rows := _fetch(
                 connection,
-                f"SELECT {_COLUMN_LIST} FROM {self._table} WHERE id {comparison} {mark} AND id <= {mark} "
-                f"ORDER BY id LIMIT {self.batch_size}",
+                f"SELECT {', '.join(PLAYER_COLUMNS)} FROM {self._table} "
+                f"WHERE id {comparison} {mark} AND id <= {mark} ORDER BY id LIMIT {self.batch_size}",
                 first_id,
                 last_id,
             ):
@@ -145,58 +170,61 @@ class DatabaseTable:
                 yield pa.record_batch(columns, to_arrow_schema(PLAYERS))
                 first_id, comparison = rows[-1][0], ">"
 
-    def _write(self, players: DataFrame, on_conflict: str) -> None:
-        encoders = {"string": self.dialect.storable, "timestamp_ntz": clock.format_rfc3339}
-        rows = players.select(*PLAYER_COLUMNS)
-        rows = rows.withColumns({name: encoders[kind](rows[name]) for name, kind in rows.dtypes if kind in encoders})
-
+    def _write(self, players: DataFrame, on_conflict: Callable[[str], str]) -> None:
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(_Connection(self.connect)) as connection:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, self.batch_size):
-                        chunk = list(zip(*batch.slice(start, self.batch_size).to_pydict().values()))
-                        work = partial(self._send, chunk, f"ON CONFLICT (id) DO {on_conflict}")
-                        self.retry.run(partial(connection.transact, work))
-                    yield pa.record_batch({"written": [batch.num_rows]})
-
-        rows.repartition(self.connections).mapInArrow(write_partition, "written bigint").agg(F.sum("written")).first()
-
-    def _send(self, rows: list[tuple], on_conflict: str, cursor: Any) -> None:
+            """A failure is reported, not raised, or Spark's task retries would multiply the job's own."""
+            try:
+                self._send_all(batches, on_conflict)
+            except Exception as error:
+                yield pa.record_batch({"failure": [f"{type(error).__name__}: {error}"]})
+
+        failures = self._storable(players).repartition(self.connections).mapInArrow(write_partition, "failure string")
+        if failed := failures.collect():
+            raise WriteFailed(failed[0].failure)
+
+    def _storable(self, players: DataFrame) -> DataFrame:
+        """The rows as the database takes them, and whether each is `quarantined`."""
+        rows = players.select(*_WRITTEN_COLUMNS, F.lit(False).alias("quarantined"))
+        encoded = {name: clock.format_rfc3339(rows[name]) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        if not self.dialect.stores_nul:
+            nul, stand_in = F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")
+            encoded |= {name: F.replace(name, nul, stand_in) for name, kind in rows.dtypes if kind == "string"}
+            encoded["quarantined"] = F.contains("id", nul)
+            encoded["id"] = F.when(encoded["quarantined"], F.hex("id")).otherwise(rows["id"])
+        return rows.withColumns(encoded)
+
+    def _send_all(self, batches: Iterator[pa.RecordBatch], on_conflict: Callable[[str], str]) -> None:
+        """One transaction per `batch_size` rows. Closing the connection rolls back one that failed."""
+        size = self.batch_size
+        chunks = (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+        if (first := next(chunks, None)) is None:
+            return
+        with closing(self.connect()) as connection:
+            for chunk in chain([first], chunks):
+                set_aside = chunk["quarantined"]
+                for table, chosen in ((self._table, pc.invert(set_aside)), (self._quarantine, set_aside)):
+                    if rows := list(zip(*chunk.select(_WRITTEN_COLUMNS).filter(chosen).to_pydict().values())):
+                        self._send(connection.cursor(), table, rows, f"ON CONFLICT (id) DO {on_conflict(table)}")
+                connection.commit()
+
+    def _send(self, cursor: Any, table: str, rows: list[tuple], on_conflict: str) -> None:
         """Few rows go in directly; for many it pays to bulk-load a staging table and merge that."""
         if len(rows) < BULK_THRESHOLD:
-            cursor.executemany(f"{self.dialect.insert(self._table)} {on_conflict}", rows)
+            cursor.executemany(f"{self.dialect.insert(table)} {on_conflict}", rows)
             return
         columns = self.dialect.column_definitions()
         cursor.execute(f"CREATE TEMPORARY TABLE IF NOT EXISTS {_STAGING_TABLE} ({columns})")
         self.dialect.bulk_load(cursor, _STAGING_TABLE, rows)
         staged = f"SELECT {_COLUMN_LIST} FROM {_STAGING_TABLE} WHERE true"
-        cursor.execute(f"INSERT INTO {self._table} ({_COLUMN_LIST}) {staged} {on_conflict}")
+        cursor.execute(f"INSERT INTO {table} ({_COLUMN_LIST}) {staged} {on_conflict}")
         cursor.execute(f"DELETE FROM {_STAGING_TABLE}")
 
 
+def _quoted(table: str) -> str:
+    return ".".join('"' + part.replace('"', '""') + '"' for part in table.split("."))
+
+
 def _fetch(connection: Any, sql: str, *parameters: Any) -> list[tuple]:
     cursor = connection.cursor()
     cursor.execute(sql, parameters)
     return cursor.fetchall()
-
-
-class _Connection:
-    """Opens on first use, and afresh after an error. Closing rolls back what was not committed."""
-
-    def __init__(self, connect: Callable[[], Any]):
-        self._connect, self._open = connect, None
-
-    def transact(self, work: Callable[[Any], None]) -> None:
-        try:
-            self._open = self._open or self._connect()
-            work(self._open.cursor())
-            self._open.commit()
-        except Exception:
-            self.close()
-            raise
-
-    def close(self) -> None:
-        connection, self._open = self._open, None
-        if connection is not None:
-            with closing(connection), suppress(Exception):
-                connection.rollback()
