@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.rows import at, frame, player, record
 from wakeline.jobs import exports, merges
-from wakeline.operators import reconciliation
-from wakeline.schemas import BATCH_WRITES, PLAYERS, STAGED_RECORDS, SchemaMismatch
+from wakeline.operators import merge, reconciliation
+from wakeline.schemas import BATCH_WRITES, PLAYERS, SOURCE_PLAYERS, STAGED_RECORDS, SchemaMismatch
 from wakeline.sinks.players import PlayersTable
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.sources.tables import read_table
@@ -64,6 +64,32 @@ def test_a_repair_settles_and_logs_every_disagreement_once(spark, target, tmp_pa
     assert target.table.version == 2
 
 
+@pytest.mark.parametrize("job", ["merge", "hard deletes", "guarded", "purge", "repair"])
+def test_an_old_event_that_comes_again_after_a_bulk_job_changes_nothing(spark, tmp_path, job):
+    target = PlayersTable(spark, tmp_path / "players")
+    target.upsert(frame(spark, STAGED_RECORDS, [record(1, "a"), record(9, "a"), record(2, "b"), record(3, "b")]))
+    newer, folder = frame(spark, STAGED_RECORDS, [record(5, "a"), record(8, "b")]), tmp_path / "report"
+    source = frame(spark, SOURCE_PLAYERS, [record(9, "a"), record(8, "b")])
+    {
+        "merge": lambda: merges.merge_records(target, newer),
+        "hard deletes": lambda: merges.merge_records(target, newer, merge.combine_with_hard_deletes),
+        "guarded": lambda: merges.replay_guarded(target, newer, folder),
+        "purge": lambda: merges.purge_tombstones(target, newer, folder),
+        "repair": lambda: merges.repair_from_source(target, source, at(60), folder),
+    }[job]()
+    target.upsert(frame(spark, STAGED_RECORDS, [record(1, "a"), record(2, "b")]))
+    assert_rows(target.read().select("id", "score", "created_at"), [("a", 9, at(1)), ("b", 8, at(2))])
+
+
+def test_a_second_purge_still_lists_what_the_first_removed(spark, tmp_path):
+    target = PlayersTable(spark, tmp_path / "players")
+    target.create(frame(spark, PLAYERS, [player("old", cdc_operation="delete", cdc_timestamp=at(-WEEK)), player("p")]))
+    records = frame(spark, STAGED_RECORDS, [record(1, cdc_operation="delete", username="")])
+    for _ in range(2):
+        report = merges.purge_tombstones(target, records, tmp_path / "report")
+        assert_rows(report, [("old", at(-WEEK), "stored", True), ("p", at(1), "stored", False)])
+
+
 def test_only_lost_events_that_nothing_supersedes_are_stored_for_redrive(spark, tmp_path):
     records = frame(spark, STAGED_RECORDS, [record(1, "superseded"), record(2, "superseded"), record(3, "lost")])
     batches = frame(spark, BATCH_WRITES, [(1, 0, at(1), 5, "timeout"), (2, 0, at(2), 5, None)])

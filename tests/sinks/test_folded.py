@@ -38,8 +38,8 @@ def test_a_rewrite_needs_unique_ids_and_loses_no_upsert_that_came_meanwhile(spar
     before = table.snapshot()
     table.upsert(frame(spark, STAGED_RECORDS, [record(1, "a")]))
     with pytest.raises(DuplicateKey, match="'a' occurs 2 times"):
-        table.rewrite(before, before.rows.union(before.rows))
-    table.rewrite(before, before.rows.replace("stored", "rewritten"))
+        table.rewrite(before, before.states.union(before.states))
+    table.rewrite(before, merge.overwrite_values(before.states, before.rows.replace("stored", "rewritten")))
     assert_rows(table.read().select("id", "username"), [("a", "name1"), ("b", "rewritten")])
 
 

@@ -14,22 +14,22 @@ from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.operators import merge, reconciliation
 from wakeline.plans.evaluation import cached
-from wakeline.schemas import PLAYER_COLUMNS, PLAYERS, SOURCE_PLAYERS, require_columns
+from wakeline.schemas import PLAYERS, SOURCE_PLAYERS, require_columns
 from wakeline.sinks.folded import RowLog
 from wakeline.sinks.players import PlayersTable
-from wakeline.sinks.versioned import store
+from wakeline.sinks.versioned import VersionedTable, store
 
 TOMBSTONE_RETENTION = timedelta(days=7)
 
 
 def merge_records(
-    target: PlayersTable, records: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame] = merge.upsert
+    target: PlayersTable, records: DataFrame, rule: Callable[[DataFrame], DataFrame] = merge.combine_states
 ) -> None:
     """Merge `records` into `target` by `rule`. Without records nothing is written."""
     require_columns(records, PLAYERS, "records")
     if not records.isEmpty():
         before = target.snapshot()
-        target.rewrite(before, rule(before.rows, records))
+        target.rewrite(before, rule(merge.states_to_merge(before.states, records)))
 
 
 def replay_guarded(target: PlayersTable, records: DataFrame, report_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def replay_guarded(target: PlayersTable, records: DataFrame, report_dir: str) ->
     """
     require_columns(records, PLAYERS, "records")
     before = target.snapshot()
-    with cached(merge.guarded_upsert(before.rows, records)) as merged:
+    with cached(merge.combine_guarded(merge.states_to_merge(before.states, records))) as merged:
         actions = store(merged.where("action != 'untouched'").select("id", "action"), report_dir)
         target.rewrite(before, merged)
     return actions
@@ -50,18 +50,31 @@ def purge_tombstones(
 ) -> DataFrame:
     """Merge `records` and drop the tombstones older than `retention`, counted from the last arrival.
 
-    Stores and returns a list of all tombstones, purged or not.
+    Stores and returns a list of all tombstones, purged or not. Those of earlier runs stay on it.
     """
     require_columns(records, PLAYERS, "records")
     before = target.snapshot()
     last_arrival = clock.literal(records.agg(F.max("received_at")).first()[0])
-    is_expired = clock.micros_between(F.col("cdc_timestamp"), last_arrival) > clock.micros(retention)
-    purged = is_delete() & F.coalesce(is_expired, F.lit(False))
-    with cached(merge.upsert_with_last_username(before.rows, records).withColumn("purged", purged)) as merged:
-        deleted_at = F.col("cdc_timestamp").alias("deleted_at")
-        tombstones = store(merged.where(is_delete()).select("id", deleted_at, "last_username", "purged"), report_dir)
-        target.rewrite(before, merged.where("NOT purged"))
-    return tombstones
+    deleted_at = F.col("latest.cdc_timestamp").alias("deleted_at")
+    is_expired = clock.micros_between(deleted_at, last_arrival) > clock.micros(retention)
+    merged = merge.combine_with_last_username(merge.states_to_merge(before.states, records))
+    is_tombstone = is_delete("latest.cdc_operation")
+    with cached(merged.withColumn("purged", is_tombstone & F.coalesce(is_expired, F.lit(False)))) as judged:
+        listed = judged.select("id", deleted_at, "last_username", "purged", is_tombstone.alias("due"))
+        report = VersionedTable(records.sparkSession, report_dir)
+        if report.exists():
+            listed = _with_earlier_tombstones(listed, report.read())
+        report.replace(listed.where("due").drop("due"))
+        target.rewrite(before, judged.where("NOT purged"))
+    return report.read()
+
+
+def _with_earlier_tombstones(listed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The target has lost its purged rows and the names of its tombstones, so those come from the last list."""
+    names = earlier.select("id", F.col("last_username").alias("earlier_name"))
+    named = listed.join(names, "id", "left").withColumn("last_username", F.coalesce("last_username", "earlier_name"))
+    gone = earlier.where("purged").join(listed, "id", "left_anti").withColumn("due", F.lit(True))
+    return named.drop("earlier_name").unionByName(gone)
 
 
 def repair_from_source(target: PlayersTable, source: DataFrame, run_time: datetime, log_dir: str) -> DataFrame:
@@ -75,6 +88,5 @@ def repair_from_source(target: PlayersTable, source: DataFrame, run_time: dateti
         log = RowLog(source.sparkSession, log_dir, repairs.schema)
         if not repairs.isEmpty():
             log.add(log.unseen(repairs))
-            untouched = before.rows.join(repairs, "id", "left_anti")
-            target.rewrite(before, untouched.unionByName(repairs.select(*PLAYER_COLUMNS)))
+            target.rewrite(before, merge.overwrite_values(before.states, repairs))
     return log.read()

@@ -71,31 +71,67 @@ def upsert(players: DataFrame, records: DataFrame, order: Sequence[str] = EVENT_
     return player_rows(combine_states(all_states(players, records, order)))
 
 
-def guarded_upsert(players: DataFrame, records: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """An upsert that leaves a target row alone if it is newer than the player's last record.
+def in_order(states: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same states with their positions in the fields of `order`. A field that they lack is null."""
+    known = states.select("latest.position.*").columns
+
+    def restated(end: Column) -> Column:
+        position = end["position"]
+        fields = {name: position[name] if name in known else F.lit(None) for name in order}
+        typed = (value.cast(_ORDER_FIELDS[name].dataType).alias(name) for name, value in fields.items())
+        return end.withField("position", F.when(position.isNotNull(), F.struct(*typed)))
+
+    return states.withColumns({end: restated(F.col(end)) for end in ("latest", "earliest")})
+
+
+def states_to_merge(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The `stored` states, marked `is_stored`, and one for each record, in event order and not folded yet.
+
+    Fields that only the stored positions have are carried at the end, so the result can be stored again.
+    """
+    order = list(dict.fromkeys((*EVENT_ORDER, *stored.select("latest.position.*").columns)))
+    incoming = record_states(records, [name for name in order if name in records.columns])
+    sides = (in_order(side, order).withColumn("is_stored", F.lit(side is stored)) for side in (stored, incoming))
+    return DataFrame.unionByName(*sides)
+
+
+def combine_guarded(states: DataFrame) -> DataFrame:
+    """Fold `states_to_merge`, but leave a stored row alone if it is newer than the player's last record.
 
     `action` tells what happened: inserted, updated, stale or untouched.
     """
-    stored = F.max(F.when(F.col("latest.position").isNull(), F.col("latest"))).alias("stored")
-    is_stale = F.col("stored.cdc_timestamp") > F.col("latest.cdc_timestamp")
+    stored = F.max(F.when(F.col("is_stored"), F.col("latest"))).alias("stored")
+    incoming = F.max(F.when(~F.col("is_stored"), F.col("latest"))).alias("incoming")
+    is_stale = F.expr("stored.cdc_timestamp > incoming.cdc_timestamp OR stored.position > incoming.position")
     action = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("latest.position").isNull(), "untouched")
+        .when(F.col("incoming").isNull(), "untouched")
         .when(is_stale, "stale")
         .otherwise("updated")
     )
     winner = F.when(is_stale, F.col("stored")).otherwise(F.col("latest"))
-    states = combine_states(all_states(players, records, order), stored)
-    return player_rows(states.withColumns({"action": action, "latest": winner}), "action")
+    folded = combine_states(states, stored, incoming)
+    return folded.select("id", winner.alias("latest"), "earliest", action.alias("action"))
+
+
+def combine_with_hard_deletes(states: DataFrame) -> DataFrame:
+    """Fold without tombstones. A delete erases the past, so a player who returns is created anew."""
+    place, deletes = F.struct("latest.position"), states.where(is_delete("latest.cdc_operation"))
+    last_deletes = aggregate_by_text(deletes, ["id"], F.max(place).alias("erased_up_to"))
+    survives = F.coalesce(place > F.col("erased_up_to"), F.lit(True))
+    return combine_states(lookup(states, last_deletes, "id").where(survives))
 
 
-def upsert_with_hard_deletes(
-    players: DataFrame, records: DataFrame, order: Sequence[str] = EVENT_ORDER
-) -> DataFrame:
-    """The target without tombstones. A delete erases the past, so a player who returns is created anew."""
-    last_deletes = aggregate_by_text(records.where(is_delete()), ["id"], F.max(F.struct(*order)).alias("erased_up_to"))
-    states = lookup(all_states(players.where(~is_delete()), records, order), last_deletes, "id")
-    return player_rows(combine_states(states.where("erased_up_to IS NULL OR latest.position > erased_up_to")))
+def overwrite_values(states: DataFrame, players: DataFrame) -> DataFrame:
+    """Folded `states` in which the rows of `players` take the place of their ids' values. No position moves."""
+    given = F.col("given")
+
+    def overwritten(end: str, names: Sequence[str]) -> Column:
+        values = F.struct(F.col(f"{end}.position"), *(given[name].alias(name) for name in names))
+        return F.when(given.isNull(), F.col(end)).otherwise(values).alias(end)
+
+    joined = states.join(players.select("id", F.struct(*PLAYER_COLUMNS).alias("given")), "id", "full")
+    return joined.select("id", overwritten("latest", OVERWRITTEN_COLUMNS), overwritten("earliest", ["created_at"]))
 
 
 def snapshots_as_of(players: DataFrame, records: DataFrame, cut_offs: Sequence[datetime]) -> DataFrame:
@@ -115,12 +151,8 @@ def snapshots_as_of(players: DataFrame, records: DataFrame, cut_offs: Sequence[d
     return player_rows(states, "as_of").select("as_of", *PLAYER_COLUMNS)
 
 
-def upsert_with_last_username(players: DataFrame, records: DataFrame) -> DataFrame:
-    """The upserted target, plus `last_username`: the last name that a tombstone's player was known by."""
-    is_stored = F.col("latest.position").isNull()
-    is_named = (F.col("latest.username") != "") & (is_stored | ~is_delete("latest.cdc_operation"))
+def combine_with_last_username(states: DataFrame) -> DataFrame:
+    """Fold `states_to_merge`, and add `last_username`: the last name that a tombstone's player was known by."""
+    is_named = (F.col("latest.username") != "") & (F.col("is_stored") | ~is_delete("latest.cdc_operation"))
     last_named = F.max(F.when(is_named, F.struct("latest.position", "latest.username")))
-    states = combine_states(
-        all_states(players, records, EVENT_ORDER), last_named["username"].alias("last_username")
-    )
-    return player_rows(states, "last_username")
+    return combine_states(states, last_named["username"].alias("last_username"))

@@ -31,9 +31,13 @@ class DuplicateKey(ValueError):
 class Snapshot(NamedTuple):
     """The players at one moment, and the parts that they were read from."""
 
-    rows: DataFrame
+    states: DataFrame
     parts: list[str]
 
+    @property
+    def rows(self) -> DataFrame:
+        return merge.player_rows(self.states)
+
 
 def require_unique_ids(players: DataFrame) -> None:
     repeated = players.groupBy("id").count().where("count > 1").orderBy("id").first()
@@ -76,12 +80,13 @@ class PlayersTable(FoldedTable):
 
     def snapshot(self) -> Snapshot:
         parts = self.table.parts
-        return Snapshot(merge.player_rows(self.states(parts)), parts)
+        return Snapshot(self.states(parts), parts)
 
-    def rewrite(self, snapshot: Snapshot, players: DataFrame) -> None:
-        """Put `players` in place of a snapshot, in one step and only if their ids are unique.
+    def rewrite(self, snapshot: Snapshot, states: DataFrame) -> None:
+        """Put `states` in place of a snapshot, in one step and only if their ids are unique.
 
-        They count as starting rows: any record that was or will be upserted after the snapshot wins.
+        They keep their positions, so a record that is delivered again afterwards still loses to a later one.
         """
-        require_columns(players, PLAYERS, "rewritten rows")
-        self.table.replace(merge.stored_states(players, self.order), parts=snapshot.parts, check=require_unique_ids)
+        require_columns(merge.player_rows(states), PLAYERS, "rewritten rows")
+        restated = merge.in_order(states, snapshot.states.select("latest.position.*").columns)
+        self.table.replace(restated.select(*snapshot.states.columns), parts=snapshot.parts, check=require_unique_ids)
