@@ -1,16 +1,20 @@
 """What Spark makes of the operators: the properties that only matter at scale."""
 
+import os
 import re
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from wakeline.operators import merge, messages
+from wakeline.operators.history import versions
 from wakeline.plans.evaluation import run_together, use_all_cores
 from wakeline.plans.joins import lookup
-from wakeline.queries import audits, metrics
+from wakeline.queries import audits, batching, history, metrics, models
 from wakeline.schemas import MESSAGE_ORDER
 from wakeline.sources.tables import read_tables
+from wakeline.workspace import shared_root
 
 
 @pytest.fixture
@@ -36,6 +40,27 @@ def test_an_ordered_scan_drops_copies_without_a_shuffle_of_their_own(spark, samp
     assert plan_of(audits.out_of_order_records(spark, sample_dir)).count("Exchange") == 1
 
 
+def _versions(spark, data_dir):
+    return versions(*read_tables(spark, data_dir, "staged_records"))
+
+
+@pytest.mark.parametrize("query", [batching.microbatch_by_size, _versions, history.change_feed_before_after])
+def test_a_sliced_scan_derives_its_input_once(spark, sample_dir, as_if_large, plan_of, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan
+    assert len(re.findall("FileScan.*staged_records", final_plan)) == 1
+
+
+@pytest.mark.parametrize("query", [models.write_latency_model, batching.key_affine_routing, audits.checksum_drilldown])
+def test_a_job_that_stores_its_result_leaves_no_scratch(spark, sample_dir, as_if_large, tmp_path, query):
+    workspace = urlparse(shared_root(spark)).path
+    before = set(os.listdir(workspace))
+    assert query(spark, sample_dir, str(tmp_path)).collect()
+    assert set(os.listdir(workspace)) == before
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, plan_of):
     assert "msg_value" not in plan_of(audits.offset_gaps(spark, sample_dir))
     assert re.search(r"PushedFilters: \[[^]]*IsNull\(error_code\)", plan_of(metrics.latency_p99_5m(spark, sample_dir)))

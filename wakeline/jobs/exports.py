@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wakeline.operators import history, merge, offsets, routing, sketches
+from wakeline.plans.evaluation import frees_scratch
 from wakeline.schemas import PLAYER_COLUMNS
 from wakeline.sinks.versioned import VersionedTable, store
 
 
+@frees_scratch
 def export_history(records: DataFrame, output_dir: str) -> DataFrame:
     """Every version of every player, with the period in which it held."""
     return store(history.versions(records), output_dir)
@@ -27,6 +29,7 @@ def export_daily_changes(records: DataFrame, players: DataFrame, output_dir: str
     return store(history.net_changes_per_day(records, players), output_dir, "change_day")
 
 
+@frees_scratch
 def export_lanes(records: DataFrame, output_dir: str, lanes: int = routing.WORKER_COUNT) -> DataFrame:
     """The records in one folder per writer lane. Read in name order, its files keep each player in order."""
     in_order = routing.assign_lanes(records, lanes).orderBy("lane", "id", "seq_no")
@@ -35,6 +38,7 @@ def export_lanes(records: DataFrame, output_dir: str, lanes: int = routing.WORKE
     return table.read()
 
 
+@frees_scratch
 def export_redrive(records: DataFrame, batches: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the `lost_events`, and store those still worth writing as `redrive`."""
     lost = store(offsets.lost_events(records, batches), f"{output_dir}/lost_events")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.models.reports import add_report
-from wakeline.plans.evaluation import materialize
+from wakeline.plans.evaluation import frees_scratch, materialize
 from wakeline.sinks.versioned import store
 
 _HOUR = timedelta(hours=1)
@@ -27,6 +27,7 @@ def hourly_volumes(records: DataFrame, since: datetime, until: datetime) -> Data
     return counted.union(hours).groupBy("hour_start").agg(F.sum("events").alias("events"))
 
 
+@frees_scratch
 def forecast_day(records: DataFrame, day: date, output_dir: str, history_days: int = 7) -> DataFrame:
     """Forecast each hour of `day` as the median of that hour and its two neighbours on the days before.
 

@@ -18,6 +18,8 @@ from wakeline.schemas import ARRIVAL_ORDER, EVENT_ORDER
 BATCH_SIZE = 1000
 FLUSH_INTERVAL = timedelta(milliseconds=500)
 
+_SLOT_KEY = ["worker_id", "slot"]
+
 
 def batches_by_size(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Cut each partition's records, in offset order, into batches of `size`; the last may be smaller."""
@@ -55,51 +57,68 @@ def batches_by_size_or_time(
 
     The time between two ticks is a slot. A tick empties the buffer unless the slot before it had a size
     flush, so slots are independent but for the records that such a slot leaves over to the next. Given
-    those, a record's batch follows from its rank within its slot.
+    those, a record's batch follows from its rank within its slot. Most slots are quiet and simply make one batch.
     """
     slot = clock.period_number(F.col("received_at"), interval)
     rows = records.select("worker_id", slot.alias("slot"), *ARRIVAL_ORDER)
-    leftovers = materialize(_leftovers(rows, size, interval), "leftovers")
-    slots = OrderedGroups(rows, ["worker_id", "slot"], ARRIVAL_ORDER)
-
-    stays_buffered = F.col("rank") > F.col("flushed")
-    piece = clock.floor_div(F.coalesce("inherited", F.lit(0)) + F.col("rank") - 1, size)
-    flushes = (
-        slots.scan_distinct(rows, rank=row_number())
-        .join(leftovers, ["worker_id", "slot"], "left")
-        .groupBy(
-            "worker_id",
-            F.when(stays_buffered, F.col("slot") + 1).otherwise(F.col("slot")).alias("slot"),
-            F.when(stays_buffered, 0).otherwise(piece).alias("piece"),
-        )
-        .agg(
-            F.count("*").alias("records"),
-            F.min(F.struct(*ARRIVAL_ORDER))["delivery_id"].alias("first_delivery_id"),
-            F.max(F.struct(*ARRIVAL_ORDER)).alias("last"),
-        )
-        .select("worker_id", "slot", "records", "first_delivery_id", "last.*")
+    slots = materialize(_summarise_slots(rows, interval), "slots")
+    # A slot can fill a batch only if it and the one before hold `size` together, so one of them is half full.
+    near_busy = slots.where(F.col("records") * 2 >= size).select(
+        "worker_id", F.explode(F.sequence("slot", F.col("slot") + 2)).alias("slot")
     )
+    flushes = slots.drop("after_tick")
+    if not near_busy.isEmpty():
+        leftovers = _leftovers(slots.join(near_busy, _SLOT_KEY, "left_semi"), size)
+        crowded = materialize(rows.join(leftovers, _SLOT_KEY), "crowded-records")
+        flushes = flushes.join(near_busy, _SLOT_KEY, "left_anti").unionByName(_cut_by_rank(crowded, size))
 
     is_full = F.col("records") == size
     tick = clock.from_micros((F.col("slot") + 1) * clock.micros(interval))
-    workers = OrderedGroups(records, ["worker_id"], ARRIVAL_ORDER)
-    return workers.scan(workers.reusable(flushes), batch_no=row_number()).select(
+    workers = OrderedGroups(slots.select("worker_id", "last.*"), ["worker_id"], ARRIVAL_ORDER)
+    return workers.scan(flushes.select("*", "last.*").drop("last"), batch_no=row_number()).select(
         "worker_id",
         "batch_no",
         F.when(is_full, F.col("received_at")).otherwise(tick).alias("flush_at"),
         F.when(is_full, "size").otherwise("time").alias("cause"),
         "records",
-        "first_delivery_id",
+        F.col("first.delivery_id").alias("first_delivery_id"),
         F.col("delivery_id").alias("last_delivery_id"),
     )
 
 
-def _leftovers(rows: DataFrame, size: int, interval: timedelta) -> DataFrame:
+def _summarise_slots(rows: DataFrame, interval: timedelta) -> DataFrame:
+    """Per worker and slot: its distinct `records`, those `after_tick`, and the `first` and `last` arrival."""
+    is_late = F.pmod(clock.to_micros(F.col("received_at")), F.lit(clock.micros(interval))) > 0
+    arrival, ends = F.struct(*ARRIVAL_ORDER), (F.min("first").alias("first"), F.max("last").alias("last"))
+    marked = rows.withColumns({"is_late": is_late, "first": arrival, "last": arrival})
+    return (
+        number_sets(marked, [*_SLOT_KEY, "is_late"], "delivery_id", *ends)
+        .groupBy(*_SLOT_KEY)
+        .agg(set_size().alias("records"), set_size(F.col("is_late")).alias("after_tick"), *ends)
+    )
+
+
+def _cut_by_rank(crowded: DataFrame, size: int) -> DataFrame:
+    """The batches of records that carry their slot's `_leftovers`."""
+    stays_buffered, arrival = F.col("rank") > F.col("flushed"), F.struct(*ARRIVAL_ORDER)
+    piece = clock.floor_div(F.col("inherited") + F.col("rank") - 1, size)
+    return (
+        OrderedGroups(crowded, _SLOT_KEY, ARRIVAL_ORDER)
+        .scan_distinct(crowded, rank=row_number())
+        .groupBy(
+            "worker_id",
+            F.when(stays_buffered, F.col("slot") + 1).otherwise(F.col("slot")).alias("slot"),
+            F.when(stays_buffered, 0).otherwise(piece).alias("piece"),
+        )
+        .agg(F.count("*").alias("records"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .drop("piece")
+    )
+
+
+def _leftovers(slots: DataFrame, size: int) -> DataFrame:
     """For busy slots, how many records they `inherited` and how many of their own were `flushed`.
 
-    A slot can leave records over only if it and the one before hold more than `size` together. So only
-    slots that are over half full, and the two after each, take part. That is at most one small row per
-    tick and one per `size` / 6 records, and they are streamed through with constant memory.
+    Nothing is carried across a quiet slot, so each run of consecutive ones is walked on its own.
     """
 
     def carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,20 +136,12 @@ def _leftovers(rows: DataFrame, size: int, interval: timedelta) -> DataFrame:
                 names=["worker_id", "slot", "inherited", "flushed"],
             )
 
-    is_after_tick = F.pmod(clock.to_micros(F.col("received_at")), F.lit(clock.micros(interval))) > 0
-    near_busy = (
-        rows.groupBy("worker_id", "slot")
-        .count()
-        .where(F.col("count") * 2 > size)
-        .select("worker_id", F.explode(F.sequence("slot", F.col("slot") + 2)).alias("slot"))
-    )
-    arrivals = rows.join(materialize(near_busy, "busy-slots"), ["worker_id", "slot"], "left_semi")
     return (
-        number_sets(arrivals.withColumn("is_late", is_after_tick), ["worker_id", "slot", "is_late"], "delivery_id")
-        .groupBy("worker_id", "slot")
-        .agg(set_size().alias("arrived"), set_size(F.col("is_late")).alias("after_tick"))
-        .repartition("worker_id")
-        .sortWithinPartitions("worker_id", "slot")
+        OrderedGroups(slots, ["worker_id"], ["slot"])
+        .scan(slots.drop("first", "last"), place=row_number())
+        .repartition("worker_id", F.col("slot") - F.col("place"))
+        .sortWithinPartitions(*_SLOT_KEY)
+        .select(*_SLOT_KEY, "records", "after_tick")
         .mapInArrow(carry_forward, "worker_id bigint, slot bigint, inherited bigint, flushed bigint")
     )
 

@@ -1,5 +1,7 @@
 """Topic offsets and commits: what is waiting, what is missing, and what was safe to declare done."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from wakeline.functions import clock
 from wakeline.operators.logs import with_write_result
 from wakeline.plans.evaluation import materialize
 from wakeline.plans.grouping import aggregate_by_text
-from wakeline.plans.ordered import OrderedGroups, max_before, previous, running_max
+from wakeline.plans.ordered import OrderedGroups, max_before, previous, row_number, running_max, running_sum
 from wakeline.schemas import EVENT_ORDER, MESSAGE_POSITION, PLAYER_COLUMNS
 
 APPLY_GROUP = "apply"
 
+_OFFSETS_PER_BLOCK = 1024
+
 
 def current_commits(commits: DataFrame) -> DataFrame:
     """The latest commit of each consumer group and partition, even if an earlier one went further."""
@@ -39,26 +43,86 @@ def rewinds(commits: DataFrame) -> DataFrame:
 
 
 def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per consumer group and partition, the messages and bytes beyond its commit, and the oldest of them."""
-    committed = current_commits(commits).withColumnRenamed("msg_offset", "committed_offset")
-    committed = materialize(committed, "current-commits")
-    group_names = committed.select(F.collect_set("consumer_group")).scalar()
-    size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size")
-    waits = F.expr("committed_offset IS NULL OR msg_offset > committed_offset")
+    """Per consumer group and partition, the messages and bytes beyond its commit, and the oldest of them.
+
+    Messages are added up once, from the highest offset down, and each group reads off the totals at its commit.
+    """
+    committed = materialize(current_commits(commits), "current-commits")
+    ranges = materialize(_ranges_between_commits(messages, committed), "offset-ranges")
+    marks = (
+        _for_every_group(ranges.groupBy("partition_id").agg(F.max("msg_offset").alias("end_offset")), committed)
+        .join(committed.drop("committed_at"), ["consumer_group", "partition_id"], "left")
+        .withColumns({"messages": F.lit(0), "bytes": F.lit(0)})
+    )
+    # A commit comes before the message at its offset, which it covers, and a missing commit after all messages.
+    descending = {"uncommitted": F.col("msg_offset").isNull(), "descent": F.bitwise_not("msg_offset")}
+    walk = ranges.unionByName(marks, allowMissingColumns=True).withColumns(descending)
+    totals = OrderedGroups(ranges.withColumns(descending), ["partition_id"], [*descending, "messages"]).scan(
+        walk,
+        lag_messages=running_sum(F.col("messages")),
+        lag_bytes=running_sum(F.col("bytes")),
+        earliest=running_max(F.col("earliness")),
+    )
+    return totals.where("consumer_group IS NOT NULL").select(
+        "consumer_group",
+        "partition_id",
+        F.col("msg_offset").alias("committed_offset"),
+        "end_offset",
+        "lag_messages",
+        "lag_bytes",
+        clock.from_micros(-F.col("earliest")).alias("oldest_waiting_at"),
+    )
+
+
+def message_sizes(messages: DataFrame) -> DataFrame:
+    """The position, the time and the payload's `bytes` of each distinct message."""
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("bytes")
+    return messages.select(*MESSAGE_POSITION, "published_at", size).distinct()
+
+
+def _ranges_between_commits(messages: DataFrame, committed: DataFrame) -> DataFrame:
+    """Totals of ranges that no commit divides: whole blocks of offsets, or single ones in a block with a commit."""
+    block = clock.floor_div(F.col("msg_offset"), _OFFSETS_PER_BLOCK).alias("block")
+    divided = committed.select("partition_id", block, F.lit(True).alias("divided")).distinct()
     return (
-        messages.select(*MESSAGE_POSITION, "published_at", size)
-        .distinct()
-        .withColumn("consumer_group", group_names)
-        .withColumn("consumer_group", F.explode("consumer_group"))
-        .join(committed, ["consumer_group", "partition_id"], "left")
-        .groupBy("consumer_group", "partition_id", "committed_offset")
+        message_sizes(messages)
+        .select("*", block)
+        .join(divided, ["partition_id", "block"], "left")
+        .groupBy("partition_id", "block", F.when(F.col("divided"), F.col("msg_offset")).alias("single"))
         .agg(
-            F.max("msg_offset").alias("end_offset"),
-            F.count_if(waits).alias("lag_messages"),
-            F.sum(F.when(waits, F.col("size")).otherwise(0)).alias("lag_bytes"),
-            F.min(F.when(waits, F.col("published_at"))).alias("oldest_waiting_at"),
+            F.max("msg_offset").alias("msg_offset"),
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            (-clock.to_micros(F.min("published_at"))).alias("earliness"),
         )
+        .drop("block", "single")
+    )
+
+
+def _for_every_group(partitions: DataFrame, committed: DataFrame) -> DataFrame:
+    """The report's rows: each partition once per `consumer_group`, paired up by the groups' numbers."""
+    groups = committed.select("consumer_group").distinct()
+    numbered = OrderedGroups(committed, [], ["consumer_group"]).scan(groups, group_no=row_number())
+    wanted = partitions.withColumn("group_no", F.explode(F.sequence(F.lit(1), F.lit(groups.count()))))
+    return wanted.join(numbered, "group_no").select("consumer_group", *partitions.columns)
+
+
+def retention_starts(messages: DataFrame, commits: DataFrame, cut_off: datetime) -> DataFrame:
+    """Per partition, the `start_offset`: the least that some group has yet to read, or that is not before `cut_off`.
+
+    `held_by` is consumer or age accordingly. Both are null if nothing needs keeping.
+    """
+    committed = current_commits(commits)
+    read_by_all = (
+        committed.groupBy("partition_id")
+        .agg(F.count("*").alias("groups"), F.min("msg_offset").alias("read_up_to"))
+        .where(F.col("groups") == (groups := committed.select("consumer_group").distinct().count()))
     )
+    is_unread = F.lit(groups > 0) & F.expr("read_up_to IS NULL OR msg_offset > read_up_to")
+    holder = F.when(is_unread, "consumer").when(F.col("published_at") >= clock.literal(cut_off), "age")
+    held = F.when(holder.isNotNull(), F.struct(F.col("msg_offset").alias("start_offset"), holder.alias("held_by")))
+    starts = messages.join(read_by_all, "partition_id", "left").groupBy("partition_id").agg(F.min(held).alias("start"))
+    return starts.select("partition_id", "start.*")
 
 
 def gaps(messages: DataFrame) -> DataFrame:
@@ -133,7 +197,7 @@ def premature_commits(
     )
     partitions = OrderedGroups(records.withColumn("descent", descent), ["partition_id"], ["descent"])
     return (
-        partitions.scan(partitions.reusable(offsets), earliest=running_max(F.col("earliness")))
+        partitions.scan(offsets, earliest=running_max(F.col("earliness")))
         .withColumn("covered_at", clock.from_micros(-F.col("earliest")))
         .where("is_staged AND covered_at IS NOT NULL AND (written_at IS NULL OR written_at > covered_at)")
         .select(*MESSAGE_POSITION, "covered_at", "written_at")

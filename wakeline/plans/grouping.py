@@ -17,14 +17,15 @@ def aggregate_by_text(frame: DataFrame, keys: Sequence[str], *aggregates: Column
     return frame.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
 
 
-def number_sets(frame: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def number_sets(frame: DataFrame, keys: Sequence[str], number: str, *also: Column) -> DataFrame:
     """The set of values of the long column `number` per group, as `bits` for each `block` of 64 values.
 
     Serial numbers that are stored near each other share a block, so they cross the shuffle as one row
-    where `distinct` would send 64.
+    where `distinct` would send 64. `also` are further aggregates.
     """
     bit = F.expr(f"shiftleft(1L, int({number} & {2**_BLOCK_BITS - 1}))")
-    return frame.groupBy(*keys, F.shiftright(number, _BLOCK_BITS).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    block = F.shiftright(number, _BLOCK_BITS).alias("block")
+    return frame.groupBy(*keys, block).agg(F.bit_or(bit).alias("bits"), *also)
 
 
 def set_size(where: Column | None = None) -> Column:

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wakeline.plans.evaluation import materialize
-
 # This many rows fit any task, so a smaller input is not even sampled.
 SMALL_INPUT_SETTING = "spark.wakeline.smallInputRows"
 SMALL_INPUT_ROWS = 200_000
@@ -128,15 +126,26 @@ def _slice_count(spark: SparkSession, rows: int) -> int:
     return min(_SLICES_PER_PARTITION * min(int(partitions), math.ceil(rows / rows_per_task)), _MAX_SLICES)
 
 
+def _shuffled_once(sliced: DataFrame) -> DataFrame:
+    """Shuffle by slice in a way that both the window and the slice summaries can read.
+
+    Spark reuses a shuffle only if it is the same for both, and it would push each one's filters and choice of
+    columns below it. Neither gets past a row that is packed into an array.
+    """
+    row = F.array(F.struct(*(name for name in sliced.columns if name != _SLICE_HASH)))
+    return sliced.select(_SLICE_HASH, row.alias("_row")).repartition(_SLICE_HASH).select(F.inline("_row"), _SLICE_HASH)
+
+
 class OrderedGroups:
     """Groups by `keys`, each ascending by `order` with nulls first, and the places to cut the large ones.
 
     The cuts are sampled from `like`. They affect only the balance of the work, never the result, so
-    `like` may be the raw table from which the scanned rows are derived.
+    `like` may be the raw table from which the scanned rows are derived. Without keys, all rows are one group.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
+        self._key_hash = f"xxhash64({', '.join(self.keys) or 0})"
         self.cuts = self._sample_cuts(like.select(*keys, *order))
         self._is_flooded = len(set(self.cuts)) < len(self.cuts)
 
@@ -165,10 +174,6 @@ class OrderedGroups:
         """Drop repeated rows if one has enough copies to fill a slice, since no cut can part them."""
         return frame.distinct() if self._is_flooded else frame
 
-    def reusable(self, frame: DataFrame) -> DataFrame:
-        """Store a costly `frame` if a scan would read it twice, which it does when there are cuts."""
-        return materialize(frame, "scan-input") if self.cuts else frame
-
     def _sample_cuts(self, positions: DataFrame) -> list[Row]:
         """Evenly spaced positions, in order, inside each group that would fill half a shuffle partition."""
         rows = positions.count()
@@ -186,7 +191,7 @@ class OrderedGroups:
             .where("_is_cut")
             .orderBy(*positions.columns)
             .limit(_MAX_SLICES)
-            .select(position.alias("position"), F.xxhash64(*self.keys).alias("key_hash"))
+            .select(position.alias("position"), F.expr(self._key_hash).alias("key_hash"))
             .collect()
         )
 
@@ -205,7 +210,8 @@ class OrderedGroups:
             pivots = ",".join(cut.position for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), cut_list), F.col(_SLICE))
             frame = frame.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(pivot <= position, 1).otherwise(0))
-        return frame.withColumn(_SLICE_HASH, F.xxhash64(*self.keys, _SLICE))
+        hashed = frame.withColumn(_SLICE_HASH, F.xxhash64(*self.keys, _SLICE))
+        return _shuffled_once(hashed) if self.cuts else hashed
 
     def _measure(self, rows: DataFrame, summarised: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         window = self._slice_window()
@@ -227,7 +233,7 @@ class OrderedGroups:
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [each.from_other_slices(F.col(name), window).alias(name) for name, each in measures.items()]
         return (
-            sliced.where(f"xxhash64({', '.join(self.keys)}) IN ({cut_groups})")
+            sliced.where(f"{self._key_hash} IN ({cut_groups})")
             .groupBy(_SLICE, *self.keys)
             .agg(*(each.slice_summary(position).alias(name) for name, each in measures.items()))
             .select(F.struct(*self.keys, _SLICE).alias("_address"), F.struct(*carried).alias("_carried"))
