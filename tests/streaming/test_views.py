@@ -1,6 +1,7 @@
 """Streaming views that are fed in random order, in several micro-batches, and crash along the way."""
 
 import os
+from datetime import timedelta
 
 import pytest
 
@@ -100,3 +101,27 @@ def test_an_event_counts_once_per_burst_as_bursts_grow_and_a_late_record_joins_t
     assert_rows(grown, [(at(0), at(0), 1, False), (at(600), at(600), 1, False), last])
     joined = bursts_after(record(300, cdc_operation="delete"))
     assert_rows(joined, [(at(0), at(600), 2, True), last])
+
+
+def test_a_small_batch_of_level_totals_reads_no_stored_players(spark, arrive, tmp_path):
+    players = frame(spark, PLAYERS, [player("a", score=2**63 - 1), player("b", score=2**63 - 1), player("c", level=None)])
+    player_views.track_level_totals(arrive(record(5, "d")), players, f"{tmp_path}/state")
+    for file in tmp_path.glob("state/*players/**/*.parquet"):
+        file.write_bytes(b"deliberately unreadable")
+    late, moved = record(4, "d", level=9), record(6, "c", level=2)
+    totals = player_views.track_level_totals(arrive(late, moved), players, f"{tmp_path}/state")
+    assert_rows(totals, [(1, 3, 2**64 + 3), (2, 1, 6)])
+
+
+def test_a_batch_opens_only_the_days_that_can_hold_its_bursts(arrive, tmp_path):
+    day, gap = 86_400, timedelta(hours=7)
+    long_burst = [record(second) for second in range(0, 6 * day, day // 4)]
+    bursts.track_bursts(arrive(*long_burst, record(-10 * day, "long ago")), f"{tmp_path}/state", gap=gap)
+    (unrelated,) = min(tmp_path.glob("state/bursts/write=*/epoch_day=*")).glob("*.parquet")
+    content = unrelated.read_bytes()
+    unrelated.write_bytes(b"deliberately unreadable")
+    for second in (day // 2 + 1, 5 * day + day // 2 + 1):
+        bursts.track_bursts(arrive(record(second)), f"{tmp_path}/state", gap=gap)
+    unrelated.write_bytes(content)
+    found = bursts.track_bursts(arrive(), f"{tmp_path}/state", gap=gap)
+    assert_rows(found.select("id", "events"), [("p", 26), ("long ago", 1)])

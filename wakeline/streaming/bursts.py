@@ -3,52 +3,79 @@
 Spark's session windows would need a watermark, which drops late records, and would give a busy player to
 one task. Here each micro-batch is combined with the one-row summaries of the bursts near it, so a burst
 that never ends is not sorted again and again. A log of the changes serves to count each event once.
+
+Both tables are partitioned by day. A burst that spans several days is filed under the one whose number ends in the
+most zero bits, as in an interval tree. Only a logarithmic number of days can then hold a burst that covers a given one.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.plans.evaluation import cached
 from wakeline.plans.intervals import with_session_start
-from wakeline.plans.spans import overlaps_any, time_spans
+from wakeline.plans.ordered import OrderedGroups, max_before
+from wakeline.plans.spans import DAY, Span, overlaps_any, time_spans
 from wakeline.sinks.folded import LatestRows, RowLog
-from wakeline.streaming.runner import Follow, run_batches
+from wakeline.streaming.runner import Pace, run_batches
 
 BURST_GAP = timedelta(minutes=5)
 
 _BURST_KEY = ["id", "first_at"]
 
+# Days are numbered from the year 1 here, so that no number is negative.
+_DAY_BITS, _FIRST_DAY = date.max.toordinal().bit_length(), -clock.EPOCH.toordinal()
+
 
 def track_bursts(
-    records: DataFrame, state_dir: str, follow: Follow | None = None, gap: timedelta = BURST_GAP
+    records: DataFrame, state_dir: str, pace: Pace | None = None, gap: timedelta = BURST_GAP
 ) -> DataFrame:
     """Keep one row per run of a player's changes in which none is more than `gap` after the one before."""
     moment = F.col("cdc_timestamp").alias("first_at")
     changes = records.select("id", "event_id", moment, is_delete().alias("has_delete"))
     log = RowLog(records.sparkSession, f"{state_dir}/changes", changes.schema, timed_by="first_at")
-    bursts = LatestRows(records.sparkSession, f"{state_dir}/bursts", _BURST_KEY)
+    bursts = LatestRows(records.sparkSession, f"{state_dir}/bursts", [*_BURST_KEY, "filed_at"], timed_by="filed_at")
 
     def handle(batch: DataFrame, tag: str) -> None:
         with cached(batch):
             if not bursts.exists():
-                bursts.upsert(_find_bursts(batch, gap), tag)
+                bursts.upsert(_filed(_find_bursts(batch, gap)), tag)
             elif not bursts.has_applied(tag):
                 _extend(bursts, log, batch, gap, tag)
             # The log goes last: whatever is in it has been counted.
             log.add(batch, tag)
 
-    run_batches(changes, handle, f"{state_dir}/checkpoint", follow)
-    return bursts.read() if bursts.exists() else _find_bursts(log.read(), gap)
+    run_batches(changes, handle, f"{state_dir}/checkpoint", pace)
+    found = bursts.read() if bursts.exists() else _find_bursts(log.read(), gap)
+    return found.select(*_BURST_KEY, "last_at", "events", "has_delete")
+
+
+def _filed(bursts: DataFrame) -> DataFrame:
+    """Add `filed_at`: a burst's start, or the start of the day that it is filed under if it spans several."""
+    first, last = (clock.period_number(F.col(name), DAY) - _FIRST_DAY for name in ("first_at", "last_at"))
+    highest_difference = F.pow(F.lit(2), F.length(F.bin(first.bitwiseXOR(last))) - 1).cast("bigint")
+    midnight = clock.from_micros((last - last % highest_difference + _FIRST_DAY) * clock.micros(DAY))
+    return bursts.withColumn("filed_at", F.when(first == last, F.col("first_at")).otherwise(midnight))
+
+
+def _filing_places(spans: list[Span]) -> list[Span]:
+    """Where the bursts that overlap `spans` can be filed: anywhere on their days, and at some other midnights."""
+    day = clock.micros(DAY)
+    ends = {end - _FIRST_DAY for span in spans for end in (span.days[0], span.days[-1])}
+    others = {((end >> bits | 1) << bits) + _FIRST_DAY for end in ends for bits in range(_DAY_BITS)}
+    midnights = [Span(other * day, other * day) for other in others if not any(other in span.days for span in spans)]
+    return [Span(span.days.start * day, span.days.stop * day - 1) for span in spans] + midnights
 
 
 def _extend(bursts: LatestRows, log: RowLog, batch: DataFrame, gap: timedelta, tag: str) -> None:
+    spans = time_spans(batch, "first_at", reach=gap)
     # Bursts only grow, so where one revision passes this filter the later ones do too.
-    is_near = overlaps_any(F.col("first_at"), F.col("last_at"), time_spans(batch, "first_at", reach=gap))
-    with cached(bursts.current(bursts.stored().where(is_near).join(batch, "id", "left_semi"))) as reopened:
+    near = bursts.stored(_filing_places(spans)).where(overlaps_any(F.col("first_at"), F.col("last_at"), spans))
+    with cached(bursts.current(near.join(batch, "id", "left_semi"))) as reopened:
         # Event ids tend to rise with time, so this bound lets the scan skip most of a long burst.
         is_recent = F.col("event_id") >= batch.agg(F.min("event_id")).first()[0]
         redelivered = _logged_during(log, reopened).where(is_recent).join(batch, ["id", "event_id"], "left_semi")
@@ -57,12 +84,35 @@ def _extend(bursts: LatestRows, log: RowLog, batch: DataFrame, gap: timedelta, t
             cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)) as together,
             cached(_combine(together, gap)) as combined,
         ):
-            updated, joined = combined.where("old_bursts < 2").drop("old_bursts"), combined.where("old_bursts > 1")
+            updated, joined = combined.drop("old_bursts"), combined.where("old_bursts > 1")
             if not joined.isEmpty():
-                # Bursts that a late record has joined may share events, so they are counted anew.
-                recounted = _find_bursts(_logged_during(log, joined).unionByName(batch), gap)
-                updated = updated.unionByName(recounted.join(joined, _BURST_KEY, "left_semi"))
-            bursts.upsert(updated, tag, removing=reopened)
+                updated = _without_double_counts(updated, joined, reopened, log)
+            bursts.upsert(_filed(updated), tag, removing=reopened)
+
+
+def _without_double_counts(updated: DataFrame, joined: DataFrame, reopened: DataFrame, log: RowLog) -> DataFrame:
+    """Bursts that a late record has `joined` may share events, which the sum of their counts has more than once.
+
+    A shared event lies in the ranges of event ids of two of them. Those rarely overlap, and then the log is not read.
+    """
+    whole = joined.select("id", F.col("first_at").alias("joined_at"), F.col("last_at").alias("joined_until"))
+    with cached(reopened.join(whole, "id").where("first_at BETWEEN joined_at AND joined_until")) as parts:
+        by_range = OrderedGroups(parts, ["id", "joined_at"], ["least_event", "first_at"])
+        overlaps = by_range.scan(parts, reach=max_before(F.col("greatest_event"))).where("reach >= least_event")
+        least, greatest = overlaps.agg(F.min("least_event"), F.max(F.least("reach", "greatest_event"))).first()
+        if least is None:
+            return updated
+        suspects = _logged_during(log, parts).where(F.col("event_id").between(least, greatest))
+        surplus = (
+            suspects.select("id", "event_id", F.col("first_at").alias("changed_at"))
+            .join(parts, "id")
+            .where("changed_at BETWEEN first_at AND last_at")
+            .groupBy("id", "joined_at")
+            .agg((F.count_distinct("event_id", "first_at") - F.count_distinct("event_id")).alias("surplus"))
+            .withColumnRenamed("joined_at", "first_at")
+        )
+    corrected = F.col("events") - F.coalesce("surplus", F.lit(0))
+    return updated.join(surplus, _BURST_KEY, "left").withColumn("events", corrected).drop("surplus")
 
 
 def _logged_during(log: RowLog, bursts: DataFrame) -> DataFrame:
@@ -76,17 +126,18 @@ def _find_bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
 
 def _as_pieces(changes: DataFrame, counted: bool) -> DataFrame:
     """Changes as bursts without length. `counted` says whether a stored burst includes them already."""
-    no_total = F.lit(None).cast("bigint")
-    return changes.withColumns({"last_at": F.col("first_at"), "events": no_total, "counted": F.lit(counted)})
+    extent = {"last_at": F.col("first_at"), "least_event": F.col("event_id"), "greatest_event": F.col("event_id")}
+    return changes.withColumns({**extent, "events": F.lit(None).cast("bigint"), "counted": F.lit(counted)})
 
 
 def _combine(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge changes and stored bursts. `events` is right unless there are several `old_bursts` in one."""
+    """Merge changes and stored bursts. `events` is right unless several `old_bursts` in one share events."""
     return (
         with_session_start(pieces, ["id"], ["first_at", "event_id"], gap, until="last_at")
         .groupBy("id", "session_start", "event_id")
         .agg(
-            *(F.max(name).alias(name) for name in ("last_at", "has_delete", "counted")),
+            *(F.max(name).alias(name) for name in ("last_at", "has_delete", "greatest_event", "counted")),
+            F.min("least_event").alias("least_event"),
             F.sum("events").alias("old_events"),
             F.count("events").alias("old_bursts"),
         )
@@ -94,7 +145,8 @@ def _combine(pieces: DataFrame, gap: timedelta) -> DataFrame:
         .agg(
             F.max("last_at").alias("last_at"),
             (F.coalesce(F.sum("old_events"), F.lit(0)) + F.count_if(~F.col("counted"))).alias("events"),
-            F.max("has_delete").alias("has_delete"),
+            *(F.max(name).alias(name) for name in ("has_delete", "greatest_event")),
+            F.min("least_event").alias("least_event"),
             F.sum("old_bursts").alias("old_bursts"),
         )
         .where("events > 0")

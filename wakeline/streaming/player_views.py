@@ -3,60 +3,89 @@
 Each job keeps its tables and its checkpoint under `state_dir`, and returns the view as it then stands.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from wakeline.functions.operations import is_live
+from wakeline.functions.sort_keys import sort_key
 from wakeline.operators import merge
 from wakeline.plans.evaluation import cached
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS
 from wakeline.sinks.folded import LatestRows
-from wakeline.sinks.players import PlayersTable
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.streaming.runner import Follow, run_aggregate, run_batches
+from wakeline.sources.tables import empty_table, stream_parquet
+from wakeline.streaming.runner import Pace, compute_for_state, run_aggregate, run_batches
 
 
-def track_current_state(records: DataFrame, state_dir: str, follow: Follow | None = None) -> DataFrame:
+def track_current_state(records: DataFrame, state_dir: str, pace: Pace | None = None) -> DataFrame:
     """Write the current row of every player that a micro-batch touched."""
     current = merge.player_rows(merge.fold_records(records))
     table = LatestRows(records.sparkSession, f"{state_dir}/players", ["id"])
-    return run_aggregate(current, table, f"{state_dir}/checkpoint", follow)
+    return run_aggregate(current, table, f"{state_dir}/checkpoint", pace)
 
 
 def track_level_totals(
-    records: DataFrame, players: DataFrame, state_dir: str, follow: Follow | None = None
+    records: DataFrame, players: DataFrame, state_dir: str, pace: Pace | None = None
 ) -> DataFrame:
     """Keep the number of live players and their total score per level.
 
-    A micro-batch takes back what its players contributed before and adds what they contribute now, so
-    the other players are never aggregated again.
+    Each player's current version lies in Spark's keyed state. A micro-batch looks up just its own players, takes
+    back what they contributed before and adds what they contribute now. `players` enters the state as part of the
+    stream, placed before every record, so the totals are complete once the backlog is drained.
     """
-    spark = records.sparkSession
-    state = PlayersTable(spark, f"{state_dir}/players", EVENT_ORDER)
-    totals = VersionedTable(spark, f"{state_dir}/level_totals")
-    state.create(players)
-    totals.create(_add_up(_contributions(players.withColumn("sign", F.lit(1)))))
+    spark, start_dir = records.sparkSession, f"{state_dir}/starting_players"
+    start, totals = VersionedTable(spark, start_dir), VersionedTable(spark, f"{state_dir}/level_totals")
+    start.create(_versions(players, F.lit("")))
+    versions = _versions(records, sort_key(records, EVENT_ORDER))
+    changes = (
+        versions.union(stream_parquet(spark, start.folder / start.parts[0], versions.schema))
+        .mapInArrow(_newest_per_batch, versions.schema)
+        .groupBy("id")
+        .applyInPandasWithState(_replace_version, "version string, sign int", "version string", "append", "NoTimeout")
+    )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(merge.fold_records(batch)) as incoming:
-            known = state.stored().join(incoming, "id", "left_semi").withColumn("before", F.col("latest"))
-            touched = merge.combine_states(
-                known.unionByName(incoming, allowMissingColumns=True), F.max("before").alias("before")
-            )
-            sides = F.array(F.col("before").withField("sign", F.lit(-1)), F.col("latest").withField("sign", F.lit(1)))
-            difference = _contributions(touched.select(F.inline(sides)))
-            # The totals go first: a replay must not find the batch in the state but missing from them.
-            totals.replace(_add_up(totals.read().unionByName(difference)), tag)
-            state.add(incoming, tag)
-
-    run_batches(records, handle, f"{state_dir}/checkpoint", follow)
-    return totals.read()
-
-
-def _contributions(signed_players: DataFrame) -> DataFrame:
-    score = F.coalesce("score", F.lit(0)).cast("decimal(20, 0)")
-    return signed_players.where(is_live()).select(
-        "level", F.col("sign").alias("live_players"), (score * F.col("sign")).alias("total_score")
+        if totals.has_applied(tag):
+            compute_for_state(batch)
+        else:
+            totals.replace(_add_up(totals.read().unionByName(batch) if totals.exists() else batch), tag)
+
+    run_batches(_contributions(changes), handle, f"{state_dir}/checkpoint", pace)
+    return totals.read() if totals.exists() else _add_up(empty_table(spark, _contributions(changes).schema))
+
+
+def _versions(rows: DataFrame, position: Column) -> DataFrame:
+    """Each row as one text that sorts by its position. That of a live player goes on with level and score."""
+    counted = F.format_string("%s %s", "level", F.coalesce("score", F.lit(0)))
+    return rows.select("id", F.concat_ws(" ", position, F.when(is_live(), counted)).alias("version"))
+
+
+def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keyed state has no combine step before its shuffle, so a hot player is thinned out where it is read."""
+    for batch in batches:
+        newest = pa.table(batch).group_by("id", use_threads=False).aggregate([("version", "max")])
+        yield from newest.rename_columns({"version_max": "version"}).to_batches()
+
+
+def _replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = state.get[0] if state.exists else ""
+    newest = max(version for frame in frames for version in frame["version"].array)
+    if newest > before:
+        state.update((newest,))
+        yield pd.DataFrame({"version": [before, newest], "sign": [-1, 1]})
+
+
+def _contributions(signed_versions: DataFrame) -> DataFrame:
+    parts = F.split("version", " ")
+    return signed_versions.where(F.size(parts) == 3).select(
+        parts[1].try_cast("int").alias("level"),
+        F.col("sign").alias("live_players"),
+        (parts[2].cast("decimal(20, 0)") * F.col("sign")).alias("total_score"),
     )
 
 
@@ -69,7 +98,7 @@ def track_leaderboard(
     records: DataFrame,
     players: DataFrame,
     state_dir: str,
-    follow: Follow | None = None,
+    pace: Pace | None = None,
     size: int = 100,
     reserve: int = 900,
 ) -> DataFrame:
@@ -89,7 +118,7 @@ def track_leaderboard(
             board.replace(updated if updated.count() >= size else _top(everyone.read(), size + reserve), tag)
 
     current = merge.player_rows(merge.fold_records(records))
-    run_aggregate(current, everyone, f"{state_dir}/checkpoint", follow, refresh_board)
+    run_aggregate(current, everyone, f"{state_dir}/checkpoint", pace, refresh_board)
     return board.read().where(F.col("place") <= size).drop("cdc_operation")
 
 
