@@ -9,11 +9,11 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.rows import at, frame, sample
+from tests.support.rows import at, frame, record, sample
 from wakeline.models import batch_writes, change_volume, incidents
 from wakeline.models.reports import latest_report
 from wakeline.queries import models
-from wakeline.schemas import METRIC_SAMPLES
+from wakeline.schemas import BATCH_WRITES, METRIC_SAMPLES, STAGED_RECORDS
 from wakeline.sources.tables import read_tables
 
 TRAIN_BEFORE = datetime(2025, 3, 9)
@@ -45,7 +45,7 @@ def test_failure_model_ranks_and_is_calibrated_without_seeing_later_errors(spark
     failed, succeeded = predicted.failed.sum(), (~predicted.failed).sum()
     area = (predicted.failure_risk.rank()[predicted.failed].mean() - (failed + 1) / 2) / succeeded
     assert area > 0.7
-    assert latest_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert latest_report(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=1e-12)
     assert 0.5 < predicted.failure_risk.mean() / predicted.failed.mean() < 2
 
     all_failed = batches.withColumn("error_code", F.expr(f"if({IS_LATER}, 'timeout', error_code)"))
@@ -53,6 +53,20 @@ def test_failure_model_ranks_and_is_calibrated_without_seeing_later_errors(spark
     assert_rows(again.select("batch_id", "failure_risk"), zip(predicted.batch_id, predicted.failure_risk))
 
 
+def test_every_worker_gets_its_own_prediction_and_an_unseen_one_is_neutral(spark, tmp_path):
+    habits = [(5, 10_000, None), (133, 1_000_000, None), (133, 1, "timeout"), (5, 10_000, None), (133, 1_000_000, None)]
+    batches = [(n, habits[n % 5][0], at(-86_400), *habits[n % 5][1:]) for n in range(1000)]
+    batches += [(1000 + worker, worker, at(0), 1, None) for worker in (5, 133, 261)]
+    tables = frame(spark, BATCH_WRITES, batches), frame(spark, STAGED_RECORDS, [record(row[0]) for row in batches])
+
+    latencies = batch_writes.train_latency_model(*tables, TRAIN_BEFORE, f"{tmp_path}/latency").orderBy("batch_id")
+    assert [row.predicted_seconds for row in latencies.collect()] == pytest.approx([0.01, 1, 0.1], rel=0.05)
+    assert spark.read.parquet(latest_report(spark, f"{tmp_path}/latency")["worker_effects"]).count() == 2
+    risks = batch_writes.train_failure_model(*tables, TRAIN_BEFORE, f"{tmp_path}/failure").orderBy("batch_id")
+    sound, weak, unseen = (row.failure_risk for row in risks.collect())
+    assert sound < unseen < weak == pytest.approx(1 / 3, abs=0.03)
+
+
 def test_predictions_stay_in_range_on_a_tiny_odd_log(spark, awkward_dir):
     latencies = [row.predicted_seconds for row in models.write_latency_model(spark, awkward_dir).collect()]
     risks = [row.failure_risk for row in models.write_failure_model(spark, awkward_dir).collect()]
@@ -97,3 +111,23 @@ def test_incidents_are_found_where_they_were_planted_and_a_restart_is_none(spark
         found.select("instance", "started_at", "ended_at", "symptoms"),
         [("fast", at(1200), at(1380), "throughput_low"), ("slow", at(1200), at(1380), "errors_high,latency_high")],
     )
+
+
+def test_long_stalls_a_scrape_gap_and_a_dead_instance_are_one_incident_each(spark):
+    random, rows, start, end = Random(0), [], 3 * 3600, 8 * 3600
+    stalls = {"3 minutes": 180, "60 minutes": 3600, "120 minutes": 7200}
+    silences = {"gap": 1800, "dead": end - start}
+    for instance in (*stalls, *silences, "restarted"):
+        consumed = 0.0
+        for scrape in range(0, end, 30):
+            consumed += 0 if 0 <= scrape - start < stalls.get(instance, 0) else random.uniform(900, 1100)
+            consumed *= (instance, scrape) != ("restarted", start)
+            if not 0 <= scrape - start < silences.get(instance, 0):
+                rows.append(sample(scrape, "apply_messages_consumed_total", consumed, instance=instance))
+    found = incidents.find_incidents(frame(spark, METRIC_SAMPLES, rows))
+    expected = [
+        (instance, at(start), at(start + length), symptom)
+        for planted, symptom in ((stalls, "throughput_low"), (silences, "silent"))
+        for instance, length in planted.items()
+    ]
+    assert_rows(found.select("instance", "started_at", "ended_at", "symptoms"), expected)

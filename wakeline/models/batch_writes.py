@@ -1,45 +1,77 @@
 """How long a batch write will take and whether it will fail, from what is known before it starts.
 
-Both models are linear in the batch's size, hour of day and worker. Batches that agree in these three are
-merged into one weighted row first, so training costs the same however long the log is.
+Both models are linear in the batch's size, its hour of day and an effect learnt for each worker. Batches that agree
+in size, hour and worker are merged into one weighted row first, so training costs the same however long the log is.
 """
 
 import math
 import uuid
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.models.reports import add_report
 from wakeline.operators import logs
-from wakeline.plans.evaluation import cached, materialize
+from wakeline.plans.evaluation import frees_scratch, materialize
+from wakeline.plans.joins import lookup
+from wakeline.plans.ordered import OrderedGroups, running_sum
 from wakeline.sinks.versioned import store
 
-# Workers are told apart by their number modulo this, which also gives an unseen worker a place.
-_WORKER_SLOTS = 128
+# A worker's effect is drawn towards zero by this many ordinary batches, or this many expected failures.
+_PRIOR_BATCHES, _PRIOR_FAILURES = 5, 2
 # Sums over partitions differ in their last bits from run to run; predictions are cut well above that.
 _DECIMALS = 9
 # Failures are rare, so what they say about an hour or a worker is trusted less than a latency.
 _FITTING = {"gaussian": {"regParam": 0.0001}, "binomial": {"regParam": 0.005, "tol": 0.001}}
-# Risks are ranked in this many steps to measure the area under the ROC curve.
-_RISK_STEPS = 10_000
 
 
-def features() -> Column:
-    """The feature vector of a row with `records`, `hour` and `worker_id`.
+@dataclass(frozen=True)
+class WriteModel:
+    """A regression, and the table of each known `worker_id` with its `worker_effect`. Any other worker has none."""
+
+    regression: Model
+    workers: DataFrame
+
+    def predict(self, batches: DataFrame) -> DataFrame:
+        return self.regression.transform(_with_features(batches, self.workers))
+
+    def save(self, output_dir: str) -> dict[str, str]:
+        """Store both parts in a new folder, and return their paths."""
+        folder = f"{output_dir}/model-{uuid.uuid4().hex}"
+        self.regression.save(f"{folder}/regression")
+        self.workers.write.parquet(f"{folder}/workers")
+        return {"model": f"{folder}/regression", "worker_effects": f"{folder}/workers"}
+
+
+def _with_features(rows: DataFrame, workers: DataFrame) -> DataFrame:
+    """Add the `features` of rows with `records`, `hour` and `worker_id`.
 
     Row-wise and bulk writes each get their own curve over the logarithm of the size.
     """
     size = F.log("records")
     is_bulk = (F.col("records") >= logs.BULK_THRESHOLD).cast("double")
     curves = F.array((1 - is_bulk) * size, (1 - is_bulk) * size * size, is_bulk, is_bulk * size)
-    worker = F.pmod("worker_id", F.lit(_WORKER_SLOTS)).cast("int")
-    return array_to_vector(F.concat(curves, _one_hot(F.col("hour"), 24), _one_hot(worker, _WORKER_SLOTS)))
+    features = F.concat(curves, _one_hot(F.col("hour"), 24), F.array(F.coalesce("worker_effect", F.lit(0.0))))
+    return lookup(rows, workers, "worker_id").withColumn("features", array_to_vector(features))
+
+
+def _worker_effects(cells: DataFrame, family: str) -> DataFrame:
+    """How far each worker's labels lie from those of batches of about the same size, on the model's own scale."""
+    weight, total = F.sum("weight"), F.sum(F.col("label") * F.col("weight"))
+    classed = cells.withColumn("size_class", F.length(F.bin("records")))
+    usual = classed.groupBy("size_class").agg((total / weight).alias("usual"))
+    expected = F.sum(F.col("usual") * F.col("weight"))
+    if family == "binomial":
+        effect = F.log((total + _PRIOR_FAILURES) / (expected + _PRIOR_FAILURES))
+    else:
+        effect = (total - expected) / (weight + _PRIOR_BATCHES)
+    return classed.join(usual, "size_class").groupBy("worker_id").agg(F.round(effect, _DECIMALS).alias("worker_effect"))
 
 
 def _one_hot(place: Column, length: int) -> Column:
@@ -57,25 +89,21 @@ def _split(batches: DataFrame, records: DataFrame, train_before: datetime) -> tu
     return sized.where(is_past), sized.where(~is_past)
 
 
-def _fit(past: DataFrame, label: Column, family: str, *prior_labels: float) -> Model:
+def _fit(past: DataFrame, label: Column, family: str, *prior_labels: float) -> WriteModel:
     """Fit the mean `label`. A faint observation of each prior label gives even an empty log a model."""
     cells = past.groupBy("records", "hour", "worker_id").agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    cells = materialize(cells, "training-cells")
+    workers = materialize(_worker_effects(cells, family), "worker-effects")
     prior = (
         past.sparkSession.range(1, numPartitions=1)
-        .selectExpr("1L AS records", "0 AS hour", "0L AS worker_id", "0.001D AS weight")
+        .selectExpr("1L AS records", "0 AS hour", "bigint(NULL) AS worker_id", "0.001D AS weight")
         .withColumn("label", F.explode(F.lit(list(prior_labels))))
     )
-    training = materialize(cells.unionByName(prior), "training-cells").withColumn("features", features())
-    with cached(training):
-        return GeneralizedLinearRegression(family=family, weightCol="weight", **_FITTING[family]).fit(training)
-
-
-def _save(model: Model, output_dir: str) -> str:
-    path = f"{output_dir}/model-{uuid.uuid4().hex}"
-    model.save(path)
-    return path
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", **_FITTING[family])
+    return WriteModel(learner.fit(_with_features(cells.unionByName(prior), workers)), workers)
 
 
+@frees_scratch
 def train_latency_model(batches: DataFrame, records: DataFrame, train_before: datetime, output_dir: str) -> DataFrame:
     """Fit the logarithm of latency on earlier successful batches, and predict the later ones.
 
@@ -86,7 +114,7 @@ def train_latency_model(batches: DataFrame, records: DataFrame, train_before: da
     model = _fit(past, F.log(seconds), "gaussian", math.log(0.001), math.log(0.1))
 
     predicted = F.greatest(F.round(F.exp("prediction"), _DECIMALS), F.lit(10.0**-_DECIMALS))
-    scored = model.transform(later.withColumn("features", features())).select(
+    scored = model.predict(later).select(
         "batch_id", "records", seconds.alias("actual_seconds"), predicted.alias("predicted_seconds")
     )
     predictions = store(scored, f"{output_dir}/predictions")
@@ -99,10 +127,11 @@ def train_latency_model(batches: DataFrame, records: DataFrame, train_before: da
         log_error(F.col("predicted_seconds")).alias("mean_log_error"),
         log_error(past.select(F.percentile_approx(seconds, 0.5)).scalar()).alias("baseline_mean_log_error"),
     )
-    add_report(batches.sparkSession, output_dir, model=_save(model, output_dir), **errors.first().asDict())
+    add_report(batches.sparkSession, output_dir, **model.save(output_dir), **errors.first().asDict())
     return predictions
 
 
+@frees_scratch
 def train_failure_model(batches: DataFrame, records: DataFrame, train_before: datetime, output_dir: str) -> DataFrame:
     """Fit the odds of failure on earlier batches, and give each later one its `failure_risk`.
 
@@ -113,24 +142,25 @@ def train_failure_model(batches: DataFrame, records: DataFrame, train_before: da
     model = _fit(past, failed.cast("double"), "binomial", 0.01, 0.1)
 
     risk = F.round("prediction", _DECIMALS)
-    scored = model.transform(later.withColumn("features", features())).select(
+    scored = model.predict(later).select(
         "batch_id", "records", failed.alias("failed"), risk.alias("failure_risk")
     )
     predictions = store(scored, f"{output_dir}/predictions")
-    add_report(batches.sparkSession, output_dir, model=_save(model, output_dir), **_risk_quality(predictions))
+    add_report(batches.sparkSession, output_dir, **model.save(output_dir), **_risk_quality(predictions))
     return predictions
 
 
 def _risk_quality(predictions: DataFrame) -> dict:
     """The area under the ROC curve is the chance that a failed batch outranks a successful one."""
-    steps = predictions.groupBy(F.floor(F.col("failure_risk") * _RISK_STEPS).alias("step")).agg(
+    steps = predictions.groupBy("failure_risk").agg(
         F.count_if("failed").alias("bad"),
         F.count_if(~F.col("failed")).cast("double").alias("good"),
         F.sum("failure_risk").alias("risk"),
     )
-    outranked = F.sum("good").over(Window.orderBy("step")) - F.col("good") / 2
+    ranked = OrderedGroups(predictions, [], ["failure_risk"]).scan(steps, good_so_far=running_sum(F.col("good")))
+    outranked = F.col("good_so_far") - F.col("good") / 2
     bad, good = F.sum("bad"), F.sum("good")
-    quality = steps.withColumn("wins", outranked * F.col("bad")).agg(
+    quality = ranked.withColumn("wins", outranked * F.col("bad")).agg(
         bad.alias("failed_batches"),
         F.try_divide(F.sum("wins"), bad * good).alias("area_under_roc"),
         (bad / (bad + good)).alias("failed_share"),

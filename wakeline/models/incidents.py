@@ -1,14 +1,23 @@
 """Incidents: stretches of time in which a service instance departs from its own normal behaviour."""
 
+import math
+import statistics
+from collections import deque
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wakeline.functions import clock
 from wakeline.operators.scrapes import ERROR_PANELS, Scrapes
 from wakeline.plans.evaluation import materialize
 from wakeline.plans.intervals import with_session_start
+from wakeline.plans.ordered import OrderedGroups, following
 
 THROUGHPUT_METRICS = ("capture_events_total", "apply_messages_consumed_total")
 LATENCY_SUM, LATENCY_COUNT = "apply_upsert_latency_seconds_sum", "apply_upsert_latency_seconds_count"
@@ -20,10 +29,16 @@ _QUARTILE_SPAN = 1.349
 # However steady a signal is, it may vary by this share of its level; errors may vary by one a minute.
 _LEAST_RELATIVE_SPREAD = 0.05
 _LEAST_ERROR_SPREAD = 1 / 60
+# Normal is first taken from a signal's opening minutes, and then from its latest ordinary ones. A departure that
+# lasts for six hours is taken to be the new normal.
+_OPENING_MINUTES, _REMEMBERED_MINUTES, _LASTING_MINUTES = 15, 60, 360
 
 
 def minute_signals(samples: DataFrame) -> DataFrame:
-    """Per instance and `minute`: its throughput and errors per second, and its mean write latency."""
+    """Per instance and `minute`: its throughput and errors per second, and its mean write latency.
+
+    The step across a restart is left out, because an unknown part of it was lost with the old process.
+    """
 
     def increase(*metrics: str) -> Column:
         return F.sum(F.when(F.col("metric").isin(*metrics), F.col("step")))
@@ -41,6 +56,7 @@ def minute_signals(samples: DataFrame) -> DataFrame:
     return (
         Scrapes(samples)
         .steps(watched & (F.col("le") == ""))
+        .where("reading >= before")
         .groupBy(*_INSTANCE, clock.period_start(F.col("scraped_at"), _MINUTE).alias("minute"))
         .agg(*(value.alias(name) for name, value in signals.items()))
         .unpivot([*_INSTANCE, "minute"], list(signals), "signal", "observed")
@@ -48,48 +64,90 @@ def minute_signals(samples: DataFrame) -> DataFrame:
     )
 
 
-def learn_normal(signals: DataFrame) -> DataFrame:
-    """Each signal's `normal` level and `spread` per instance and hour of day.
-
-    Both come from quartiles over that hour and its neighbours, so they follow the daily rhythm while the
-    incidents themselves barely move them.
-    """
-    quartiles = F.col("quartiles")
-    spread = F.greatest(
-        (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN,
-        F.abs(quartiles[1]) * _LEAST_RELATIVE_SPREAD,
-        F.when(F.col("signal") != "latency", _LEAST_ERROR_SPREAD),
-    )
-    return (
-        signals.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*_INSTANCE, "signal", F.pmod(F.hour("minute") + F.col("shift"), F.lit(24)).alias("hour"))
-        .agg(F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles"))
-        .select(*_INSTANCE, "signal", "hour", quartiles[1].alias("normal"), spread.alias("spread"))
-    )
-
-
 def find_incidents(samples: DataFrame, threshold: float = 5.0, gap: timedelta = timedelta(minutes=2)) -> DataFrame:
-    """One row per run of minutes in which an instance is `threshold` spreads or more away from normal.
+    """One row per run of minutes in which an instance is silent, or `threshold` spreads or more away from normal.
 
     Throughput counts in both directions, latency and errors only upwards. Each incident names all its
-    `symptoms`, and gives the worst minute's signal, values and `severity` in spreads.
+    `symptoms`, and gives the worst one's signal, values and `severity`: in spreads, or for silence in minutes.
     """
-    signals = materialize(minute_signals(samples), "minute-signals")
-    deviation = F.try_divide(F.col("observed") - F.col("normal"), F.col("spread"))
-    symptom = F.concat("signal", F.when(deviation > 0, "_high").otherwise("_low"))
-    unusual = (
-        signals.withColumn("hour", F.hour("minute"))
-        .join(learn_normal(signals), [*_INSTANCE, "signal", "hour"])
-        .withColumns({"severity": F.abs(deviation), "symptom": symptom})
-        .where((F.col("severity") >= threshold) & ~F.col("symptom").isin("latency_low", "errors_low"))
-    )
+    unusual = _departures(minute_signals(samples), threshold).withColumn("until", F.col("minute"))
+    symptoms = materialize(unusual.unionByName(_silences(samples, gap), allowMissingColumns=True), "symptoms")
     return (
-        with_session_start(materialize(unusual, "unusual-minutes"), _INSTANCE, ["minute"], gap)
+        with_session_start(symptoms, _INSTANCE, ["minute"], gap, until="until")
         .groupBy(*_INSTANCE, F.col("session_start").alias("started_at"))
         .agg(
-            clock.add_micros(F.max("minute"), clock.micros(_MINUTE)).alias("ended_at"),
+            clock.add_micros(F.max("until"), clock.micros(_MINUTE)).alias("ended_at"),
             F.array_join(F.sort_array(F.collect_set("symptom")), ",").alias("symptoms"),
             F.max(F.struct("severity", F.col("signal").alias("worst_signal"), "observed", "normal")).alias("worst"),
         )
         .select(*_INSTANCE, "started_at", "ended_at", "symptoms", "worst.*")
     )
+
+
+def _departures(signals: DataFrame, threshold: float) -> DataFrame:
+    """The unusual minutes, with their `normal`, `severity` and `symptom`.
+
+    What is normal depends on which earlier minutes were, so each signal of each instance is walked in order. It has
+    one row per minute whatever the traffic, and the walk remembers an hour of them.
+    """
+    schema = signals.withColumns({"normal": F.lit(0.0), "severity": F.lit(0.0), "symptom": F.lit("")}).schema
+    series = (*_INSTANCE, "signal")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        found = chain.from_iterable(_judge(minutes, threshold) for _, minutes in groupby(rows, itemgetter(*series)))
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+
+    return signals.repartition(*series).sortWithinPartitions(*series, "minute").mapInArrow(walk, schema)
+
+
+def _judge(minutes: Iterator[dict], threshold: float) -> Iterator[dict]:
+    """The unusual ones among the minutes of one signal. They never become part of what is normal for it."""
+    opening = list(islice(minutes, _OPENING_MINUTES))
+    ordinary = deque((minute["observed"] for minute in opening), _REMEMBERED_MINUTES)
+    unusual: list[float] = []
+    for minute in chain(opening, minutes):
+        normal, deviation = _deviation(minute["signal"], minute["observed"], ordinary)
+        if deviation >= threshold or (-deviation >= threshold and minute["signal"] == "throughput"):
+            symptom = minute["signal"] + ("_high" if deviation > 0 else "_low")
+            yield minute | {"normal": normal, "severity": abs(deviation), "symptom": symptom}
+            unusual.append(minute["observed"])
+            if len(unusual) == _LASTING_MINUTES:
+                ordinary.extend(unusual)
+                unusual.clear()
+        else:
+            ordinary.append(minute["observed"])
+            unusual.clear()
+
+
+def _deviation(signal: str, observed: float, ordinary: deque[float]) -> tuple[float, float]:
+    """The median of the ordinary values, and by how many spreads `observed` lies above it."""
+    low, normal, high = statistics.quantiles(ordinary) if len(ordinary) > 1 else 3 * [ordinary[0]]
+    least = max(abs(normal) * _LEAST_RELATIVE_SPREAD, 0 if signal == "latency" else _LEAST_ERROR_SPREAD)
+    spread = max((high - low) / _QUARTILE_SPAN, least)
+    if signal == "throughput" and observed == 0 and low > 0:
+        # However erratic the load, a minute without any is as unlikely as it would be for a count by pure chance.
+        spread = min(spread, math.sqrt(normal / _MINUTE.seconds))
+    return normal, (observed - normal) / spread if spread else 0.0
+
+
+def _silences(samples: DataFrame, gap: timedelta) -> DataFrame:
+    """The stretches of more than `gap` without a reading from an instance, up to the last minute of any instance."""
+    minute, step = clock.period_start(F.col("scraped_at"), _MINUTE).alias("heard"), clock.micros(_MINUTE)
+    heard = materialize(samples.where("reading IS NOT NULL").select(*_INSTANCE, minute).distinct(), "heard-minutes")
+    until = F.coalesce(clock.add_micros(F.col("next"), -step), heard.select(F.max("heard")).scalar())
+    return (
+        OrderedGroups(heard, _INSTANCE, ["heard"])
+        .scan(heard, next=following(F.col("heard")))
+        .withColumn("until", until)
+        .select(
+            *_INSTANCE,
+            clock.add_micros(F.col("heard"), step).alias("minute"),
+            "until",
+            F.lit("scrapes").alias("signal"),
+            F.lit("silent").alias("symptom"),
+            (clock.micros_between(F.col("heard"), F.col("until")) / step).alias("severity"),
+        )
+        .where(F.col("severity") > gap / _MINUTE)
+    )

@@ -47,8 +47,8 @@ def change_volume_forecast(
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents in which an instance's throughput, latency or errors left their normal range.
+    """Incidents in which an instance's throughput, latency or errors left their normal range, or it fell silent.
 
-    Normal is learnt per instance and hour of day, so no thresholds have to be maintained.
+    Normal is learnt per instance from its latest ordinary minutes, so a long incident cannot hide itself.
     """
     return incidents.find_incidents(read_table(spark, data_dir, "metric_samples"))
