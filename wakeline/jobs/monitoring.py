@@ -1,4 +1,8 @@
-"""Tables that feed the dashboard and the long-term metric store, partitioned by day."""
+"""Tables that feed the dashboard and the long-term metric store, partitioned by day.
+
+Raw samples expire, so a run sees just a window of them. Runs over consecutive or overlapping windows, cut
+anywhere, store what one run over all samples would.
+"""
 
 from datetime import date, datetime
 
@@ -7,42 +11,71 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.log_metrics import LATENCY_WINDOW, RATE_WINDOW
-from wakeline.operators.scrapes import STALENESS, Scrapes
-from wakeline.plans.evaluation import cached
+from wakeline.operators.scrapes import ROLLUP_PERIOD, SERIES, STALENESS, Scrapes, merge_summaries
 from wakeline.schemas import METRIC_SAMPLES, require_columns
 from wakeline.settings import require_settings
-from wakeline.sinks.versioned import VersionedTable, partition_value, store
+from wakeline.sinks.versioned import VersionedTable, partition_value
+
+# A panel's value depends on the samples of this long before its tick.
+LOOK_BACK = max(RATE_WINDOW, LATENCY_WINDOW, STALENESS)
 
 
 def refresh_dashboard(samples: DataFrame, output_dir: str, since: datetime | None = None) -> DataFrame:
-    """Recompute the panels, or just their ticks from `since` on, and read all stored ticks back."""
+    """Recompute the ticks whose whole look-back is known, or just those from `since` on, and read all ticks back.
+
+    The last minutes of samples are kept with the panels, so that the next window can go on from them.
+    """
     require_settings(output_dir=output_dir)
     require_columns(samples, METRIC_SAMPLES, "metric samples")
-    if since is None:
-        return _replace_period(Scrapes(samples).panels(), "tick", output_dir)
-    look_back = max(RATE_WINDOW, LATENCY_WINDOW, STALENESS)
-    panels = Scrapes(samples.where(F.col("scraped_at") > clock.literal(since - look_back))).panels()
-    return _replace_period(panels.where(F.col("tick") >= clock.literal(since)), "tick", output_dir)
+    table, tail = _daily_table(samples, output_dir), VersionedTable(samples.sparkSession, f"{output_dir}/last_samples")
+    samples, scraped_at = samples.select(*METRIC_SAMPLES.names), F.col("scraped_at")
+    first, last = _extent(samples)
+    if first is None:
+        return table.read().drop("day") if table.exists() else Scrapes(samples).panels()
+
+    reached = _extent(tail.read())[1] if tail.exists() else first
+    start, end = max(min(reached, first + LOOK_BACK), since or datetime.min), last
+    if tail.exists():
+        samples = samples.union(tail.read().where(scraped_at < clock.literal(first)))
+    if last >= reached:
+        end += LOOK_BACK
+    panels = Scrapes(samples.where(scraped_at > clock.literal(start - LOOK_BACK))).panels()
+    _replace_between(table, panels, "tick", start, end)
+    if last >= reached:
+        tail.replace(samples.where(scraped_at > clock.literal(last - LOOK_BACK)))
+    return table.read().drop("day")
 
 
 def roll_up_metrics(samples: DataFrame, output_dir: str) -> DataFrame:
-    """Downsample the retained `samples`. Stored periods that they no longer cover are kept."""
+    """Downsample the retained `samples`. A stored period is replaced only if they cover it, and else extended."""
     require_settings(output_dir=output_dir)
     require_columns(samples, METRIC_SAMPLES, "metric samples")
-    return _replace_period(Scrapes(samples).rollup(), "period_start", output_dir)
+    table = _daily_table(samples, output_dir)
+    if not table.exists():
+        _replace_between(table, Scrapes(samples).rollup(), "period_start", datetime.min, datetime.max)
+    elif (extent := _extent(samples))[0]:
+        first, last = map(clock.literal, extent)
+        begun = table.read().drop("day").where(F.col("period_start") < first)
+        further = table.read().drop("day").where(F.col("last_at") > last)
+        merged = merge_summaries(Scrapes(samples).rollup(after=begun).unionByName(begun))
+        summaries = merged.join(further, [*SERIES, "period_start"], "left_anti").unionByName(further)
+        _replace_between(table, summaries, "period_start", extent[0] - ROLLUP_PERIOD, extent[1])
+    return table.read().drop("day", "last_at")
 
 
-def _replace_period(rows: DataFrame, moment: str, output_dir: str) -> DataFrame:
-    """Replace what is stored between the first and last `moment` of `rows`; other days are not rewritten."""
-    table = VersionedTable(rows.sparkSession, output_dir, "day")
-    rows = rows.withColumn("day", F.col(moment).cast("date"))
-    if not table.exists():
-        return store(rows, output_dir, "day").drop("day")
-    with cached(rows):
-        first, last = rows.agg(F.min(moment), F.max(moment)).first()
-        if first is not None:
-            stored_days = {part: date.fromisoformat(partition_value(part)) for part in table.parts}
-            days = [part for part, day in stored_days.items() if first.date() <= day <= last.date()]
-            margins = table.read(days).where(~F.col(moment).between(clock.literal(first), clock.literal(last)))
-            table.replace(rows.unionByName(margins).hint("rebalance", "day"), parts=days)
-    return table.read().drop("day")
+def _daily_table(samples: DataFrame, output_dir: str) -> VersionedTable:
+    return VersionedTable(samples.sparkSession, output_dir, "day")
+
+
+def _extent(samples: DataFrame) -> tuple[datetime | None, datetime | None]:
+    return samples.agg(F.min("scraped_at"), F.max("scraped_at")).first()
+
+
+def _replace_between(table: VersionedTable, rows: DataFrame, moment: str, start: datetime, end: datetime) -> None:
+    """Let `rows` take the place of what is stored from `start` to `end`. Other days are not rewritten."""
+    covered = F.col(moment).between(clock.literal(start), clock.literal(end))
+    rows = rows.where(covered).withColumn("day", F.col(moment).cast("date"))
+    days = [part for part in table.parts if start.date() <= date.fromisoformat(partition_value(part)) <= end.date()]
+    if days:
+        rows = rows.unionByName(table.read(days).where(~covered))
+    table.replace(rows.hint("rebalance", "day"), parts=days)

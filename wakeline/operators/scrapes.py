@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.histogram import BUCKET_COLUMNS, BUCKETS, bucket_quantile
 from wakeline.operators.log_metrics import LATENCY_WINDOW, RATE_WINDOW
+from wakeline.plans.joins import lookup
 from wakeline.plans.ordered import Measure, OrderedGroups, following, previous
 from wakeline.plans.ticks import sum_at_ticks
 
@@ -48,9 +49,8 @@ class Scrapes:
 
         A counter that fell has restarted from zero, so its step is the new reading.
         """
-        reading, earlier = F.col("reading"), F.col("before")
-        paired = self._scan(selected, before=previous(reading), before_us=previous(F.col("at_us")))
-        return paired.withColumn("step", F.when(reading < earlier, reading).otherwise(reading - earlier))
+        paired = self._scan(selected, before=previous(F.col("reading")), before_us=previous(F.col("at_us")))
+        return paired.withColumn("step", _step(F.col("before")))
 
     def _sum_steps(
         self, selected: Column, window: timedelta, sums: Mapping[str, Column], keys: tuple[str, ...] = ()
@@ -103,12 +103,23 @@ class Scrapes:
         sums = {"instances": F.lit(1), "total": F.col("reading")}
         return sum_at_ticks(readings, F.col("at_us"), holds_until, sums, by)
 
-    def rollup(self, period: timedelta = ROLLUP_PERIOD) -> DataFrame:
-        """One summary per series and period. A counter's `increase` includes the step into the period."""
+    def rollup(self, period: timedelta = ROLLUP_PERIOD, after: DataFrame | None = None) -> DataFrame:
+        """One summary per series and period. A counter's `increase` includes the step into the period.
+
+        `after` holds earlier summaries. Samples that they cover are left out, and steps go on from their readings.
+        """
         is_counter = F.col("metric").rlike(r"_(total|bucket|sum|count)\z")
+        steps = self.steps(F.lit(True))
+        if after is not None:
+            reached = after.groupBy(*SERIES).agg(F.max(F.struct("last_at", "last_reading")).alias("reached"))
+            by_series = reached.select(F.struct(*SERIES).alias("series"), "reached")
+            steps = (
+                lookup(steps.withColumn("series", F.struct(*SERIES)), by_series, "series")
+                .where("reached IS NULL OR scraped_at > reached.last_at")
+                .withColumn("step", _step(F.coalesce("before", "reached.last_reading")))
+            )
         return (
-            self.steps(F.lit(True))
-            .groupBy(*SERIES, clock.period_start(F.col("scraped_at"), period).alias("period_start"))
+            steps.groupBy(*SERIES, clock.period_start(F.col("scraped_at"), period).alias("period_start"))
             .agg(
                 F.count("*").alias("samples"),
                 F.min("reading").alias("min_reading"),
@@ -116,6 +127,7 @@ class Scrapes:
                 F.avg("reading").alias("mean_reading"),
                 F.max_by("reading", "scraped_at").alias("last_reading"),
                 F.when(is_counter, F.coalesce(F.sum("step"), F.lit(0.0))).alias("increase"),
+                F.max("scraped_at").alias("last_at"),
             )
         )
 
@@ -136,3 +148,21 @@ class Scrapes:
             panel(p99, {LATENCY_BUCKET_METRIC: "latency_p99"}, F.col("p99_seconds")),
         ]
         return reduce(DataFrame.union, panels).toDF("panel", "job", "instance", "tick", "panel_value")
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Join the rows of `Scrapes.rollup` that summarise different samples of one series and period."""
+    return summaries.groupBy(*SERIES, "period_start").agg(
+        F.sum("samples").alias("samples"),
+        F.min("min_reading").alias("min_reading"),
+        F.max("max_reading").alias("max_reading"),
+        (F.sum(F.col("mean_reading") * F.col("samples")) / F.sum("samples")).alias("mean_reading"),
+        F.max_by("last_reading", "last_at").alias("last_reading"),
+        F.sum("increase").alias("increase"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
+def _step(earlier: Column) -> Column:
+    reading = F.col("reading")
+    return F.when(reading < earlier, reading).otherwise(reading - earlier)
