@@ -15,10 +15,13 @@ from wakeline.functions.strict_json import (
     whole_number,
 )
 from wakeline.operators.messages import DEAD, RECORD_COLUMNS, VALID, payload, routed_to, with_content
+from wakeline.plans.evaluation import materialize
+from wakeline.plans.joins import lookup
 from wakeline.schemas import DEAD_LETTERS, MESSAGE_POSITION
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _NUMERIC_FIELDS = ("level", "score")
+_PLAIN_TEXT = "plain text like: "
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -70,7 +73,9 @@ def cluster_by_cause(messages: DataFrame) -> DataFrame:
     """Group dead messages whose payloads depart from a well-formed envelope in the same way.
 
     Payloads are compared by a signature of their faults, not by their text, which is nearly the same in
-    all of them. One row per reason and `cause`, with its size, its period and its first message.
+    all of them. Plain text is grouped by its wording, without the words that vary from message to message.
+
+    One row per reason and `cause`, with its size, its period and its first message.
     `shapes` counts the payloads that still differ once their values are masked.
     """
     text = payload()
@@ -79,13 +84,19 @@ def cluster_by_cause(messages: DataFrame) -> DataFrame:
         lambda parts: F.when(parts["envelope"].isNull(), _syntax_fault(text)).otherwise(_member_faults(parts)),
     )
     diagnosed = dead_letters(messages).distinct().withColumns({"cause": cause, "shape": F.xxhash64(_mask_values(text))})
+    shapes = diagnosed.groupBy("shape", "reason", "cause").agg(
+        F.count("*").alias("messages"),
+        F.min(F.struct("published_at", *MESSAGE_POSITION, "msg_value")).alias("example"),
+        F.max("published_at").alias("last_seen"),
+    )
     return (
-        diagnosed.groupBy("reason", "cause")
+        _with_rare_words_masked(materialize(shapes, "dead-letter-shapes"))
+        .groupBy("reason", "cause")
         .agg(
-            F.count("*").alias("messages"),
-            F.count_distinct("shape").alias("shapes"),
-            F.min(F.struct("published_at", *MESSAGE_POSITION, "msg_value")).alias("example"),
-            F.max("published_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("shapes"),
+            F.min("example").alias("example"),
+            F.max("last_seen").alias("last_seen"),
         )
         .select(
             F.substring(F.sha2(F.concat_ws("\n", "reason", "cause"), 256), 1, 16).alias("cluster_id"),
@@ -102,6 +113,31 @@ def cluster_by_cause(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_rare_words_masked(shapes: DataFrame) -> DataFrame:
+    """Reduce each plain-text `cause` to its template, so that texts which differ in a name or two become equal.
+
+    The upper quartile of how many shapes have each of a text's words tells how common its template is. A word
+    that no more than the square root of that many have is taken for a variable. No two texts are ever compared.
+    """
+    wording = F.substring("cause", len(_PLAIN_TEXT) + 1, F.length("cause"))
+    pieces = F.regexp_extract_all(wording, F.lit(r"[\p{L}\p{M}_]+|[^\p{L}\p{M}_]+"), 0)
+    plain = shapes.where(F.col("cause").startswith(_PLAIN_TEXT))
+    placed = plain.select("shape", F.posexplode(pieces).alias("place", "piece"))
+    spread = placed.where(F.col("piece").rlike(r"\p{L}")).groupBy("piece").agg(F.count_distinct("shape").alias("seen"))
+    texts = lookup(placed, spread, "piece").groupBy("shape").agg(
+        F.sort_array(F.collect_list(F.struct("place", "piece", "seen"))).alias("pieces"),
+        F.percentile_approx("seen", 0.75).alias("common"),
+    )
+
+    def masked(each: Column) -> Column:
+        return F.when((each.seen < F.col("common")) & (each.seen <= F.sqrt("common")), "#").otherwise(each.piece)
+
+    template = F.regexp_replace(F.array_join(F.transform("pieces", masked), ""), r"#(?:[^\p{L}#]*+#)++", "#")
+    templates = texts.select("shape", F.concat(F.lit(_PLAIN_TEXT), template).alias("template"))
+    cause = F.when(F.col("cause").startswith(_PLAIN_TEXT), F.col("template")).otherwise(F.col("cause"))
+    return shapes.join(templates, "shape", "left").withColumn("cause", cause)
+
+
 def _mask_values(text: Column) -> Column:
     """The text with its string values emptied and every word that holds a digit replaced by '#'."""
     emptied = F.regexp_replace(F.make_valid_utf8(text), r'(:\s*")(?:[^"\\]++|\\.)*+', "$1")
@@ -120,7 +156,7 @@ def _syntax_fault(text: Column) -> Column:
         .when(json_type(first_value) != "object", F.concat(F.lit("payload is a JSON "), json_type(first_value)))
         .when(first_value.isNotNull() & outside_strings.rlike(r"\}\s*\{"), "several envelopes in one payload")
         .when(first_value.isNotNull(), "text after the envelope")
-        .when(~opens_object(text), F.concat(F.lit("plain text like: "), _mask_values(text)))
+        .when(~opens_object(text), F.concat(F.lit(_PLAIN_TEXT), _mask_values(text)))
         .when(F.json_object_keys(text).isNotNull(), "repeated key")
         .when(left_open, "payload is cut off")
         .otherwise("broken JSON syntax")
