@@ -1,15 +1,20 @@
 """One-off runs over a retained topic."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
-from wakeline.operators import dead_letters, merge
+from wakeline.operators import capture_audit, dead_letters, merge, offsets
 from wakeline.operators.messages import DEAD, RECORD_COLUMNS, validate
-from wakeline.plans.evaluation import cached
+from wakeline.operators.positions import Position
+from wakeline.plans.evaluation import cached, frees_scratch, materialize
+from wakeline.plans.grouping import count_numbers
 from wakeline.schemas import DEAD_LETTERS, MESSAGE_POSITION, PLAYER_COLUMNS, PUBLISH_ORDER
 from wakeline.sinks.folded import RowLog
-from wakeline.sinks.versioned import store_all
+from wakeline.sinks.topics import Topic
+from wakeline.sinks.versioned import VersionedTable, store, store_all
 
 # What writers without a notion of null store for a time that is not set.
 ZERO_TIME = "0001-01-01T00:00:00.000000Z"
@@ -36,6 +41,38 @@ def redrive_dead_letters(messages: DataFrame, output_dir: str) -> tuple[DataFram
     return tables["recovered"], tables["quarantine"]
 
 
+def republish(changes: DataFrame, messages: DataFrame, saved: Position | None, topic: Topic, rejects_dir: str) -> None:
+    """Publish the events up to `saved` that `messages` lack. Those that apply would reject are stored instead."""
+    with cached(capture_audit.messages_to_republish(changes, messages, saved)) as missing:
+        store(missing.where("reason IS NOT NULL"), rejects_dir)
+        topic.publish(missing.where("reason IS NULL"))
+
+
+@frees_scratch
+def trim_topic(messages: DataFrame, commits: DataFrame, cut_off: datetime, output_dir: str) -> DataFrame:
+    """Store as `topic` what is left without the messages from before `cut_off` that every group has read.
+
+    A partition is only ever cut at its front. Stores and returns a `report` per partition, emptied ones too.
+    """
+    starts = materialize(offsets.retention_starts(messages, commits, cut_off), "retention-starts")
+    is_kept, placed = F.expr("(msg_offset >= start_offset) IS TRUE"), messages.join(starts, "partition_id")
+    removed = (
+        offsets.message_sizes(placed.where(~is_kept))
+        .groupBy("partition_id")
+        .agg(F.count("*").alias("removed_messages"), F.sum("bytes").alias("removed_bytes"))
+    )
+    kept = store(placed.where(is_kept).select(*messages.columns), f"{output_dir}/topic")
+    if (earlier := VersionedTable(messages.sparkSession, f"{output_dir}/report")).exists():
+        starts = starts.join(earlier.read().select("partition_id"), "partition_id", "full")
+    counts = ["removed_messages", "removed_bytes", "kept_messages"]
+    report = (
+        starts.join(removed, "partition_id", "left")
+        .join(count_numbers(kept, ["partition_id"], "msg_offset", "kept_messages"), "partition_id", "left")
+        .fillna(0, counts)
+    )
+    return store(report.select("partition_id", *counts, "start_offset", "held_by"), f"{output_dir}/report")
+
+
 def apply_in_legacy_mode(messages: DataFrame, output_dir: str) -> DataFrame:
     """Build the table that a simple consumer would, to compare with during a migration.
 

@@ -1,15 +1,15 @@
 """Checks on what capture promises: retries by the policy, positions after publishing, nothing lost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.envelopes import to_envelopes, to_messages
 from wakeline.operators.messages import DEAD, validate, with_route
 from wakeline.operators.positions import Position
+from wakeline.plans.evaluation import materialize
 from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
-from wakeline.plans.ordered import OrderedGroups, previous
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import MESSAGE_POSITION, SOURCE_ORDER
 
@@ -21,7 +21,8 @@ def retried_calls(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> D
     """Each call that failed at least once: how it ended, and how often it waited less than `policy` asks."""
     troubled = attempts.where("error_code IS NOT NULL OR attempt_no > 1").select("call_id").distinct()
     rows = lookup(attempts, troubled, "call_id", "left_semi")
-    calls = OrderedGroups(attempts, ["call_id"], ["attempt_no"])
+    # Without its repeated rows a call has a handful of attempts, so a plain window will do.
+    before = F.lag(F.struct("attempt_no", "attempted_at")).over(Window.partitionBy("call_id").orderBy("attempt_no"))
 
     earlier_no = F.col("before.attempt_no").cast("bigint")
     backoff = policy.first_wait_seconds * F.pow(F.lit(policy.growth), earlier_no - 1)
@@ -36,7 +37,8 @@ def retried_calls(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -> D
         .otherwise("stopped")
     )
     return (
-        calls.scan_distinct(rows, before=previous(F.struct("attempt_no", "attempted_at")))
+        rows.distinct()
+        .withColumn("before", before)
         .groupBy("call_id")
         .agg(
             last["call_type"].alias("call_type"),
@@ -90,30 +92,42 @@ def misdelivered_events(changes: DataFrame, messages: DataFrame, saved: Position
     )
 
 
-def messages_to_republish(changes: DataFrame, misdelivered: DataFrame) -> DataFrame:
-    """A fresh message for each of the `misdelivered_events` of which the topic has no usable copy."""
-    missing = changes.join(misdelivered.where("usable = 0"), "raw_id", "left_semi")
-    return to_messages(to_envelopes(missing))
+def messages_to_republish(changes: DataFrame, messages: DataFrame, saved: Position | None) -> DataFrame:
+    """A fresh message for each event up to `saved` whose id no usable envelope on the topic has, under any key.
+
+    Where apply would reject that message too, `reason` says why.
+    """
+    counted_as_published = ~saved.precedes_row() if saved else F.lit(False)
+    events = to_envelopes(changes).where(F.col("decodable") & counted_as_published)
+    arrived = validate(messages).where(F.col("route") != DEAD).select("event_id").distinct()
+    missing = lookup(events, arrived, "event_id", "left_anti")
+    return with_route(to_messages(missing)).drop("route")
 
 
 def altered_messages(changes: DataFrame, messages: DataFrame) -> DataFrame:
-    """Usable messages that give another record than their change event does, with the `differing_columns`.
+    """Messages that give another record than their change event does, with the `differing_columns`.
 
     Serialising and parsing must change nothing. But an event that is sent again carries the document as it
-    is by then, which makes the target skip ahead. Of events that share an id, the newest counts.
-    """
-
-    def records(rows: DataFrame, name: str) -> DataFrame:
-        return validate(rows).where(F.col("route") != DEAD).withColumn(name, F.struct(*_CARRIED_COLUMNS))
+    is by then, which makes the target skip ahead. If just one of the two is a dead letter, they differ in `route`.
 
-    captured = records(to_messages(to_envelopes(changes).where("decodable")), "expected")
-    expected = aggregate_by_text(captured, ["msg_key"], F.max("expected").alias("expected"))
-    differing = (
-        F.when(~F.col("published")[name].eqNullSafe(F.col("expected")[name]), name) for name in _CARRIED_COLUMNS
-    )
+    A message belongs to the event that its envelope names, or failing that to the one in its key. Of events
+    that share an id, the newest usable one counts.
+    """
+    is_usable = F.col("route") != DEAD
+    record = F.struct(*(F.when(is_usable, F.col(name)).alias(name) for name in _CARRIED_COLUMNS), "route")
+    key = F.col("msg_key").cast("string")
+    captured = validate(to_messages(to_envelopes(changes).where("decodable"))).withColumn("key", key)
+    expected = materialize(aggregate_by_text(captured, ["key"], F.max(record).alias("by_key")), "expected-records")
+
+    named = F.when(~F.col("reason").eqNullSafe("bad_envelope"), F.nullif(F.col("event_id"), F.lit("")))
+    published = validate(messages).select(*MESSAGE_POSITION, record.alias("sent"), named.alias("id"), key.alias("key"))
+    matched = lookup(lookup(published, expected.toDF("id", "by_id"), "id"), expected, "key")
+    sent, due = F.col("sent"), F.coalesce("by_id", "by_key")
+    differing = (F.when(~sent[name].eqNullSafe(due[name]), name) for name in (*_CARRIED_COLUMNS, "route"))
+    listed = F.when(F.lit(DEAD).isin(sent["route"], due["route"]), "route").otherwise(F.concat_ws(",", *differing))
+    event_id = F.when(F.col("by_id").isNotNull(), F.col("id")).otherwise(F.col("key"))
     return (
-        lookup(records(messages, "published"), expected, "msg_key", "inner")
-        .where("published != expected")
-        .select(*MESSAGE_POSITION, "expected.event_id", F.concat_ws(",", *differing).alias("differing_columns"))
+        matched.where(sent != due)
+        .select(*MESSAGE_POSITION, event_id.alias("event_id"), listed.alias("differing_columns"))
         .distinct()
     )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs import exports
+from wakeline.jobs import exports, topic_upkeep
 from wakeline.operators import arrivals, capture_audit, envelopes, offsets, reconciliation
 from wakeline.operators.positions import current_position
-from wakeline.plans.evaluation import use_all_cores
+from wakeline.plans.evaluation import frees_scratch, use_all_cores
 from wakeline.sinks.topics import FolderTopic
 from wakeline.sinks.versioned import store
 from wakeline.sources.tables import read_checked, read_table, read_tables
@@ -41,13 +41,13 @@ def capture_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_lost_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish again the changes of which the topic has no usable copy, and show the new messages.
 
-    Capture will never return to them, because its position has moved on.
+    Capture will never return to them. Those that apply would only reject again are stored as `unrepairable` instead.
     """
     folder = work_dir or new_folder(spark, "republish")
-    misdelivered = store(capture_loss_audit(spark, data_dir), f"{folder}/audit")
+    changes, messages = map(use_all_cores, read_tables(spark, data_dir, "change_events", "topic_messages"))
+    saved = current_position(read_table(spark, data_dir, "resume_tokens"))
     topic = FolderTopic(spark, "republished", f"{folder}/topic")
-    missing = capture_audit.messages_to_republish(read_table(spark, data_dir, "change_events"), misdelivered)
-    topic.publish(missing.join(topic.read(), "msg_key", "left_anti"))
+    topic_upkeep.republish(changes, messages.unionByName(topic.read()), saved, topic, f"{folder}/unrepairable")
     return envelopes.describe_messages(topic.read()).drop("msg_value")
 
 
@@ -151,6 +151,7 @@ def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return found.select("id", "finding", "differing_columns")
 
 
+@frees_scratch
 def checksum_drilldown(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Narrow down the key ranges in which source and target differ, and store both sides' checksums.
 
