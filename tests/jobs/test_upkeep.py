@@ -3,11 +3,13 @@
 import gzip
 import json
 
+import pytest
+
 from tests.support.compare import assert_rows
-from tests.support.rows import at, compact_json, document, envelope, frame, message, sample
-from wakeline.jobs import monitoring, topic_upkeep
+from tests.support.rows import at, compact_json, document, envelope, frame, message, player, record, sample
+from wakeline.jobs import erasure, monitoring, topic_upkeep
 from wakeline.jobs.backfill import backfill
-from wakeline.schemas import METRIC_SAMPLES, TOPIC_MESSAGES
+from wakeline.schemas import METRIC_SAMPLES, PLAYERS, STAGED_RECORDS, TOPIC_MESSAGES
 from wakeline.sinks.versioned import VersionedTable
 
 DAY = 86_400
@@ -79,3 +81,47 @@ def test_a_rollup_keeps_the_periods_whose_samples_have_expired(spark, tmp_path):
         samples = [sample(day * DAY, "process_tasks", float(days[0])) for day in days]
         rollup = monitoring.roll_up_metrics(frame(spark, METRIC_SAMPLES, samples), tmp_path)
     assert_rows(rollup.select("period_start", "last_reading"), [(at(0), 0.0), (at(DAY), 1.0), (at(2 * DAY), 1.0)])
+
+
+@pytest.mark.parametrize("job", [monitoring.roll_up_metrics, monitoring.refresh_dashboard])
+def test_runs_over_windows_cut_in_mid_period_equal_one_run_over_all_samples(spark, tmp_path, job):
+    def samples(start: int, end: int):
+        rows = []
+        for second in range(start, end, 10):
+            rows += [sample(second, "capture_events_total", second % 770 * 1.0), sample(second, "process_tasks", second)]
+            rows += [sample(second, "apply_upsert_latency_seconds_bucket", second**2, le="+Inf")]
+            rows += [sample(second, "apply_write_errors_total", second)] * (second % 900 == 50)
+        return frame(spark, METRIC_SAMPLES, rows)
+
+    overlapping, adjoining, within_one_period, old = (250, 1010), (1010, 1340), (1330, 1400), (100, 700)
+    for window in ((0, 430), overlapping, adjoining, within_one_period, old, (1400, 2000)):
+        stored = job(samples(*window), f"{tmp_path}/sliding")
+    assert_rows(stored, job(samples(0, 2000), f"{tmp_path}/whole").collect())
+
+
+def test_trimming_stops_at_the_first_unread_or_young_message_and_can_be_repeated(spark, tmp_path):
+    rows = [message(offset, "ab", partition_id=partition) for partition in range(4) for offset in (1, 2, 3)]
+    rows[4]["published_at"] = at(100)
+    commits = [("apply", partition, at(0), 3) for partition in range(4)]
+    commits += [("archive", 0, at(0), 3), ("archive", 0, at(1), 1), ("archive", 1, at(0), 3), ("archive", 2, at(0), 3)]
+    log = frame(spark, "consumer_group string, partition_id long, committed_at timestamp_ntz, msg_offset long", commits)
+    report = topic_upkeep.trim_topic(frame(spark, TOPIC_MESSAGES, rows + rows[:1]), log, at(100), tmp_path)
+    expected = [(0, 1, 2, 2, 2, "consumer"), (1, 1, 2, 2, 2, "age"), (2, 3, 6, 0, None, None), (3, 0, 0, 3, 1, "consumer")]
+    assert_rows(report, expected)
+    again = topic_upkeep.trim_topic(VersionedTable(spark, tmp_path / "topic").read(), log, at(100), tmp_path)
+    assert_rows(again, [(row[0], 0, 0, *row[3:]) for row in expected])
+
+
+def test_erasure_spares_deletes_and_returned_players_and_finds_ids_in_broken_payloads(spark, tmp_path):
+    gone = {"cdc_operation": "delete"}
+    records = [record(1, "zoë"), record(2, "zoë", **gone), record(3, "back"), record(4, "back", **gone)]
+    payloads = [b'\xff"x"zo\xc3\xab"', '"zoë" "old"', envelope(1, "old", operation_type="drop")]
+    payloads += ['"zoë', '"zoë2"', None, envelope(1, "back")]
+    tables = frame(spark, STAGED_RECORDS, records * 2), frame(spark, TOPIC_MESSAGES, map(message, range(9), payloads))
+    players = frame(spark, PLAYERS, [player("old", **gone)])
+    assert_rows(erasure.erase_deleted(*tables, players, tmp_path), [("zoë", 1, 0, 2, 1), ("old", 0, 0, 2, 0)])
+
+    log, topic = (VersionedTable(spark, tmp_path / name).read() for name in ("records", "topic"))
+    assert_rows(log, tables[0].where("delivery_id > 1").collect())
+    assert_rows(topic, tables[1].where("msg_offset > 2").collect())
+    assert_rows(erasure.erase_deleted(log, topic, players, tmp_path), [("zoë", 0, 0, 0, 1), ("old", 0, 0, 0, 0)])

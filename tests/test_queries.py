@@ -18,7 +18,7 @@ QUERIES, STATEMENTS = catalog(), duckdb_sql.statements()
 ROWS_WITHOUT_INPUT = {"sampled_drift_estimate": 1, "change_volume_forecast": 24}
 
 # These report what a run changed, or refuse to overwrite their output.
-NOT_THE_SAME_TWICE = {"guarded_merge", "tombstone_purge", "synthetic_source_players"}
+NOT_THE_SAME_TWICE = {"guarded_merge", "trim_consumed_topic", "apply_stop_during_outage", "synthetic_source_players"}
 
 
 def _check(spark, name: str, tables: str, data_dir: str, work_dir: str) -> None:

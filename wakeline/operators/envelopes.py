@@ -20,7 +20,7 @@ def _first_string(text: Column, usual_form: str, *names: str) -> Column:
     return F.when(matches(text, usual_form), only_string(text)).when(is_object(text), F.coalesce(*strings))
 
 
-def _document_id(key_column: str) -> Column:
+def document_id(key_column: str) -> Column:
     return _first_string(F.col(key_column), DOCUMENT_KEY, "_id")
 
 
@@ -67,7 +67,7 @@ def describe_events(changes: DataFrame) -> DataFrame:
             "ns_collection",
             "cluster_t",
             "cluster_i",
-            _document_id("document_key").alias("document_id"),
+            document_id("document_key").alias("document_id"),
             F.array_size(F.json_object_keys("full_document")).alias("document_fields"),
         )
     )
@@ -80,7 +80,7 @@ def to_messages(envelopes: DataFrame, key_by_player: bool = False) -> DataFrame:
     keeps each player in one instead. Documents are spliced in as text, because parsing and printing them
     would turn 5.0 into 5.
     """
-    key = F.coalesce(_document_id("document_key"), "event_id") if key_by_player else F.col("event_id")
+    key = F.coalesce(document_id("document_key"), "event_id") if key_by_player else F.col("event_id")
     namespace = F.struct(F.col("ns_database").alias("database"), F.col("ns_collection").alias("collection"))
     header = F.struct(F.col("event_id").alias("id"), "operation_type", namespace.alias("namespace"))
     value = F.concat(
@@ -111,7 +111,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
         F.col("envelope.namespace.collection").alias("ns_collection"),
         F.col("envelope.cluster_time.T").alias("cluster_t"),
         F.col("envelope.cluster_time.I").alias("cluster_i"),
-        _document_id("envelope.document_key").alias("document_id"),
+        document_id("envelope.document_key").alias("document_id"),
         F.array_size(F.map_keys("envelope.full_document")).alias("document_fields"),
     )
 

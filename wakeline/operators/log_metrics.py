@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.histogram import BUCKET_COLUMNS, BUCKETS, bucket_quantile, cumulative_flags
 from wakeline.operators import logs
+from wakeline.plans.evaluation import materialize
 from wakeline.plans.grouping import count_numbers, number_sets, set_size
+from wakeline.plans.ordered import OrderedGroups, max_before, running_sum
 from wakeline.plans.quantiles import exact_quantiles
 from wakeline.plans.ticks import TICK, trailing_sums
 
@@ -121,14 +123,45 @@ def daily_latency_percentiles(batches: DataFrame, records: DataFrame) -> DataFra
 def hourly_replication_lag(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Per hour of source time, exact percentiles of the time until an event's first successful write."""
     quantiles = {"p50_seconds": 0.5, "p99_seconds": 0.99, "max_seconds": 1.0}
-    changed_at = F.min("cdc_timestamp")
-    events = (
-        logs.with_write_result(logs.having_source_time(records), batches)
-        .groupBy("event_id")
-        .agg(
-            clock.period_start(changed_at, timedelta(hours=1)).alias("hour_start"),
-            clock.micros_between(changed_at, F.min("written_at")).alias("lag_us"),
-        )
+    events = _event_times(records, batches).select(
+        clock.period_start(F.col("changed_at"), timedelta(hours=1)).alias("hour_start"),
+        clock.micros_between(F.col("changed_at"), F.col("written_at")).alias("lag_us"),
     )
     sums = {"events": F.lit(1), "unwritten": F.col("lag_us").isNull().cast("int")}
     return _in_seconds(exact_quantiles(events, ["hour_start"], "lag_us", quantiles, sums), quantiles)
+
+
+def replication_watermarks(records: DataFrame, batches: DataFrame, step: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """At the end of each `step` in which an event happened or was written, how far the target had caught up.
+
+    An event leaves one mark at its source time and one at its write, however far apart they are. The counts are
+    running sums of the marks, and the `watermark` is the least source time among the writes still to come.
+    """
+    is_write, is_lost = F.col("is_write"), F.col("written_at").isNull()
+    changed, written = (clock.period_number(F.col(name), step) for name in ("changed_at", "written_at"))
+    marks = (
+        _event_times(records, batches)
+        .withColumn("is_write", F.explode(F.lit([False, True])))
+        .where(~(is_write & is_lost))
+        .groupBy(F.when(is_write, written).otherwise(changed).alias("period"))
+        .agg(
+            F.sum(F.when(written > changed, F.when(is_write, -1).otherwise(1)).otherwise(0)).alias("pending"),
+            F.count_if(is_write).alias("written"),
+            F.count_if(is_lost).alias("lost"),
+            F.max(F.when(is_write, -clock.to_micros(F.col("changed_at")))).alias("earliness"),
+        )
+    )
+    marks = materialize(marks.withColumn("descent", -F.col("period")), "replication-marks")
+    ahead = OrderedGroups(marks, [], ["descent"]).scan(marks, earliest=max_before(F.col("earliness")))
+    counts = {f"{name}_events": running_sum(F.col(name)) for name in ("pending", "written", "lost")}
+    totals = OrderedGroups(marks, [], ["period"]).scan(ahead.select(*marks.columns, "earliest"), **counts)
+    tick = clock.from_micros((F.col("period") + 1) * clock.micros(step))
+    watermark = F.least(tick, clock.from_micros(-F.col("earliest")))
+    return totals.select(tick.alias("tick"), watermark.alias("watermark"), *counts)
+
+
+def _event_times(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per event with a source time: `changed_at`, and `written_at`, the end of its first successful write."""
+    attempts = logs.with_write_result(logs.having_source_time(records), batches)
+    times = F.min("cdc_timestamp").alias("changed_at"), F.min("written_at").alias("written_at")
+    return attempts.groupBy("event_id").agg(*times)

@@ -1,19 +1,19 @@
 """From the topic to the players table."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.functions.operations import is_live
-from wakeline.jobs import topic_upkeep
+from wakeline.jobs import erasure, outage_drill, topic_upkeep
 from wakeline.operators import dead_letters, documents, merge, messages
 from wakeline.plans.evaluation import use_all_cores
 from wakeline.schemas import MESSAGE_ORDER, MESSAGE_POSITION, SOURCE_PLAYERS
 from wakeline.sinks.players import PlayersTable
-from wakeline.sinks.versioned import store
-from wakeline.sources.tables import read_table, stream_table
+from wakeline.sinks.versioned import VersionedTable, store
+from wakeline.sources.tables import read_table, read_tables, stream_table
 from wakeline.streaming.apply import ApplyJob
 from wakeline.streaming.replicate import Replication
 from wakeline.workspace import new_folder
@@ -140,6 +140,28 @@ def topic_rekey_and_compact(spark: SparkSession, data_dir: str, work_dir: str |
     )
 
 
+def trim_consumed_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cut_off: datetime = datetime(2025, 3, 13, 12)
+) -> DataFrame:
+    """Drop the old messages that every consumer group has read from a copy of the topic, and report per partition.
+
+    `held_by` tells whether a slow consumer or mere age keeps the rest. No group loses a waiting message.
+    """
+    folder = work_dir or new_folder(spark, "retention")
+    copy = VersionedTable(spark, f"{folder}/topic")
+    retained = copy.read() if copy.exists() else read_table(spark, data_dir, "topic_messages")
+    return topic_upkeep.trim_topic(retained, read_table(spark, data_dir, "offset_commits"), cut_off, folder)
+
+
+def erase_deleted_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Copy the record log and the topic without the earlier data of deleted players, and count what went.
+
+    Malformed payloads that name such a player go too. The deletes stay, so that lagging consumers still see them.
+    """
+    records, players = read_tables(spark, data_dir, "staged_records", "players")
+    return erasure.erase_deleted(records, _topic(spark, data_dir), players, work_dir or new_folder(spark, "erasure"))
+
+
 def live_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current players, straight from the topic and the target, without tombstones or junk rows.
 
@@ -174,6 +196,17 @@ def apply_resume_after_commits(spark: SparkSession, data_dir: str, work_dir: str
     return target.read()
 
 
+def apply_stop_during_outage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A drill: stop the apply job while its writes fail, then while they hang, and let a successor finish.
+
+    Shows after each run how it ended, the commits, the waiting messages, and how many players have changed.
+    """
+    folder = work_dir or new_folder(spark, "drill")
+    retained, commit_log = read_tables(spark, data_dir, "topic_messages", "offset_commits")
+    stream = stream_table(spark, data_dir, "topic_messages")
+    return outage_drill.rehearse(stream, retained, commit_log, _copy_of_target(spark, data_dir, folder), folder)
+
+
 def apply_topic_legacy_mode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the topic in order of publication, with control events as rows and zero times.
 

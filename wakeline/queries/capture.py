@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import documents, envelopes
+from wakeline.operators import documents, envelopes, patches
 from wakeline.operators.positions import current_position
 from wakeline.plans.evaluation import use_all_cores
 from wakeline.sinks.topics import FolderTopic
+from wakeline.sinks.versioned import store
 from wakeline.sources.synthetic import write_player_documents
 from wakeline.sources.tables import read_table, stream_table
 from wakeline.streaming.capture import CaptureJob
@@ -55,6 +56,15 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.profile_fields(use_all_cores(read_table(spark, data_dir, "change_events")))
 
 
+def document_patches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the fields that each change added, altered or removed, unknown and nested ones too.
+
+    The stream carries whole documents. Patches are far smaller, and show who touched which field when.
+    """
+    changes = use_all_cores(read_table(spark, data_dir, "change_events"))
+    return store(patches.field_patches(changes), work_dir or new_folder(spark, "patches"))
+
+
 def capture_changes_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the capture job over the whole change stream, and show the messages it published.
 

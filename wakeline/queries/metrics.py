@@ -58,6 +58,14 @@ def replication_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return log_metrics.hourly_replication_lag(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
 
 
+def replication_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, the source time up to which the target was complete, with the pending and lost changes.
+
+    A reader who needs all changes up to some time can wait until the watermark has passed it.
+    """
+    return log_metrics.replication_watermarks(*read_tables(spark, data_dir, "staged_records", "batch_writes"))
+
+
 def approx_distinct_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct players per day, per trailing week and so far, from stored daily sketches.
 
