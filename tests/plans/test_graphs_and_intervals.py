@@ -17,13 +17,13 @@ def _components(edges) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_components_are_found_across_many_batches(spark, session_setting):
-    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+def test_components_are_found_across_many_tasks(spark):
     random = Random(0)
     chain = random.sample(range(-200, 200), 400)
     star = [(2**63 - 1, leaf) for leaf in range(1000, 1150)]
     edges = [*zip(chain, chain[1:]), *star, *((node, node + 1) for node in range(2000, 2100, 2))]
-    assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), _components(edges).items())
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_task=50)
+    assert_rows(found, _components(edges).items())
 
 
 def test_overlaps_match_a_comparison_of_all_pairs(spark, as_if_large):

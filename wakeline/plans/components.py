@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,47 +11,41 @@ from pyspark.sql import functions as F
 from wakeline.plans.evaluation import materialize
 from wakeline.plans.joins import lookup
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each `node` of the long-valued edges (`a`, `b`) with the least node of its `component`.
 
-    Every Arrow batch of edges is solved on its own. A node that gets different roots in different
-    batches ties those roots together, which gives a much smaller graph to solve in the same way. Edges
-    are sorted first, so a chain of neighbouring ids shrinks by the batch size in each pass.
+    Each task solves about `edges_per_task` edges on their own. A node that gets different roots in different
+    tasks ties those roots together, which gives a much smaller graph to solve in the same way. Edges are
+    dealt out in order, so a chain of neighbouring ids shrinks by that factor in each pass.
     """
-    pieces = materialize(_solve_each_batch(edges), "component-pieces")
+    edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "edges")
+    tasks = math.ceil(edges.count() / edges_per_task)
+    dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    pieces = materialize(dealt.mapInArrow(_solve, "node bigint, root bigint"), "component-pieces")
+    if tasks <= 1:
+        return pieces.toDF("node", "component")
     labels = pieces.groupBy("node").agg(F.min("root").alias("component"))
-    ties = (
-        lookup(pieces, labels, "node", "inner")
-        .where("root != component")
-        .select(F.col("component").alias("a"), F.col("root").alias("b"))
-    )
-    if ties.isEmpty():
-        return labels
-    merged = connected_components(ties).toDF("component", "merged_into")
+    ties = lookup(pieces, labels, "node", "inner").where("root != component").select("component", "root").distinct()
+    merged = connected_components(ties.toDF("a", "b"), edges_per_task).toDF("component", "merged_into")
     relabelled = lookup(labels, merged, "component").select(
         "node", F.coalesce("merged_into", "component").alias("component")
     )
     return materialize(relabelled, "components")
 
 
-def _solve_each_batch(edges: DataFrame) -> DataFrame:
-    """(`node`, `root`) for every node of every batch; the root is the least node it reaches there."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
-            left, right = np.split(ends, 2)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
-    return (
-        edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .orderBy("a", "b")
-        .mapInArrow(solve, "node bigint, root bigint")
-    )
+def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(`node`, `root`) for every node of a task's edges; the root is the least node it reaches by them."""
+    if not (held := list(batches)):
+        return
+    edges = pa.concat_batches(held)
+    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "root": nodes[root]})
