@@ -44,7 +44,7 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
     assert_rows(minhash.near_duplicate_classes(documents(spark, rows)), expected)
 
 
-def test_links_are_found_in_crowded_buckets_whose_smallest_set_is_unrelated(spark, as_if_large):
+def test_links_are_found_in_crowded_buckets_whose_centre_is_unrelated(spark, as_if_large):
     passage, base = prose("passage", 150), prose("base", 120)
     rows = [(n, f"{passage} {prose(n // 2, 55)} {prose(-n, 28)}") for n in range(10, 90)] + [(0, passage)]
     rows += [(n, edited(base, n, n % 5)) for n in range(100, 220)]

@@ -5,7 +5,7 @@ for each coordinate, gives the whole signature (C-MinHash; Li and Li, 2022). Doc
 bucket. No bucket is expanded into all its pairs, and none is capped:
 
 1. Equal sets become one node.
-2. Each node is compared with the smallest set of each of its buckets, which joins most groups.
+2. Each node is compared with the most central member of each of its buckets, which joins most groups.
 3. Where a bucket still holds several classes, its members are paired by their rarest shingles. That filter is
    exact, so it finds the remaining links, and documents that share only a common passage fall out of it.
 """
@@ -94,9 +94,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = stored(_sketch(texts, similarity).withColumn("row", F.monotonically_increasing_id()), "sketches")
         nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
         rows = lookup(sketches, nodes, "digest").withColumn("node", F.coalesce("node", "row"))
-        representatives = sketches.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-        labels = _link(representatives.withColumnRenamed("row", "node"), texts, similarity)
-        placed = stored(_labelled(rows, labels).select("doc_id", "row_key", "n_shingles", "component"), "placed")
+        rows = stored(rows.drop("digest", "buckets"), "nodes")
+        members = _in_shared_buckets(sketches).join(rows.where("row = node"), "row").drop("row")
+        placed = _labelled(rows, _link(members, texts, similarity)).drop("row", "node")
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
         return lookup(placed, placed.groupBy("component").agg(first), "component").drop("component")
 
@@ -121,24 +121,31 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, row_key long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of every `node` that has a link."""
-    banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(lookup(banded, shared, "bucket", "inner"), "bucket-members")
-    sets = stored(_shingle_sets(nodes.join(members.select("node"), "node", "left_semi"), texts, similarity), "sets")
+def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Each `row` with every `bucket` that holds others too, and the `count` of rows there."""
+    banded = sketches.select("row", F.explode("buckets").alias("bucket"))
+    return lookup(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
 
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("pivot"))
-    others = stored(lookup(members, pivots, "bucket", "inner").where("node != pivot.node"), "pivoted")
-    smaller = F.col("pivot.n_shingles")
-    stars = others.where(similarity.reached_by(smaller, smaller, F.col("n_shingles")))
-    labels = stored(connected_components(_verified(stars.select("pivot.node", "node"), sets, similarity)), "labels")
+
+def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of every `node` among the `members` of buckets that has a link."""
+    # The set that meets the most others over all its buckets lies nearest to the middle of its group.
+    members = stored(members.withColumn("meets", F.sum("count").over(Window.partitionBy("node"))), "bucket-members")
+    sets = stored(_shingle_sets(members.select("doc_id", "row_key", "node").distinct(), texts, similarity), "sets")
+
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("meets", "node", "n_shingles")).alias("pivot"))
+    others = lookup(members, pivots, "bucket", "inner").where("node != pivot.node")
+    others = stored(others.select("bucket", "node", "n_shingles", "pivot"), "pivoted")
+    sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
+    stars = others.where(similarity.reached_by(F.least(*sizes), *sizes))
+    labels = connected_components(_verified(stars.select("pivot.node", "node"), sets, similarity))
 
     placed = _labelled(others.drop("pivot"), labels)
     divided = placed.groupBy("bucket").agg(_several_components()).where("several").select("bucket")
     undecided = lookup(placed, divided, "bucket", "inner").select("node", "component").distinct()
-    late_links = _verified(_rare_shingle_pairs(sets.join(undecided, "node"), similarity), sets, similarity)
-    return labels if late_links.isEmpty() else connected_components(late_links.union(labels))
+    undecided = stored(sets.join(undecided, "node"), "undecided-sets")
+    late_links = _verified(_rare_shingle_pairs(undecided, similarity), undecided.drop("component"), similarity)
+    return connected_components(late_links.union(labels))
 
 
 def _shingle_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,7 +155,7 @@ def _shingle_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
             shingles = cut_values(np.concatenate(sets).view(np.int64), bounds_of([len(each) for each in sets]))
             yield pa.record_batch({"node": batch["node"], "shingles": shingles})
 
-    wanted = with_findings(texts, nodes.select("doc_id", "row_key", "node"), "inner").select("node", "text")
+    wanted = with_findings(texts, nodes, "inner").select("node", "text")
     return wanted.dropDuplicates(["node"]).mapInArrow(expand, "node long, shingles array<long>")
 
 
@@ -156,7 +163,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The pairs of nodes, as `a` and `b`, whose full sets are similar enough."""
     joined = pairs.toDF("a", "b").distinct().join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     similar = similarity.reached_by(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"))
-    return stored(joined.where(similar).select("a", "b"), "links")
+    return joined.where(similar).select("a", "b")
 
 
 def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
