@@ -12,7 +12,8 @@ from wakeline.llm import bpe, queries
 from wakeline.llm.vocabulary import Vocabulary
 
 TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000'sdé1.😀語\u180e\U00011f04", "  ", "'ll", "the", "====", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=150).map("".join), max_size=4)
+PARTS = st.sampled_from(TRICKY) | st.characters(codec="utf-8")
+TEXTS = st.lists(st.lists(PARTS, max_size=150).map("".join), max_size=4)
 
 
 @settings(deadline=None, max_examples=400)

@@ -46,6 +46,7 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 
 def test_the_query_rounds_down_and_skips_vectors_that_are_not_finite(spark, tmp_path):
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (2, [math.nan, 1.0]), (50, [math.inf, 1.0]), (4, [None, 1.0]), (5, None)]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5])]
+    rows += [(2, [math.nan, 1.0]), (50, [math.inf, 1.0]), (4, [None, 1.0]), (5, None)]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 256 * 128 - 128)])

@@ -63,7 +63,9 @@ def test_a_truncated_file_is_named(spark, tmp_path):
 
 
 def test_files_have_a_gzip_member_per_record(spark, tmp_path):
-    records = warc.response_records(pages(spark, [(n, f"http://a.test/{n} x\r\nEvil: 1", "<p>é</p>") for n in range(3)]))
+    # The made-up URLs try to smuggle in a header field.
+    rows = [(n, f"http://a.test/{n} x\r\nEvil: 1", "<p>é</p>") for n in range(3)]
+    records = warc.response_records(pages(spark, rows))
     warc.write_warc(records.coalesce(1), str(tmp_path / "out"))
     (file,) = (tmp_path / "out").glob("*.warc.gz")
     content = file.read_bytes()
