@@ -34,6 +34,7 @@ from wakeline.llm.arrays import (
 from wakeline.llm.frames import long_id, row_key, stored, stored_result, text_bytes
 
 LARGEST_GROUP = 1024
+RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # `start`, `length` and `lead`, the anchor's offset, count symbols. A fragment that is followed by copies of itself,
 # as in a long run of one character, stands for them all and reaches `echo` symbols further.

@@ -10,10 +10,11 @@ from wakeline.plans.evaluation import freeing_scratch, scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Make a table of texts ready for work in Python. It is shuffled only if it has fewer splits than cores.
+    """Make a table of texts ready for heavy work. It is shuffled only if it is too small to give each core a split.
 
     Unless the session says otherwise, Arrow batches are kept to 4 MB. Spark's 64 MB cost memory and gain nothing.
     """
@@ -21,7 +22,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     cores = spark.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def long_id(name: str = "doc_id") -> Column:

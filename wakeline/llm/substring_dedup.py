@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import cut_values, ranges, run_bounds, run_starts
 from wakeline.llm.fm_index import FmIndex
-from wakeline.llm.fragments import LARGEST_GROUP, Matching, Words, find_spans, merged_spans, outside, single_spaced
+from wakeline.llm.fragments import (
+    LARGEST_GROUP,
+    RUNS,
+    Matching,
+    Words,
+    find_spans,
+    merged_spans,
+    outside,
+    single_spaced,
+)
 from wakeline.llm.frames import long_id, row_key, text_bytes, with_findings
 
 MIN_WORDS = 13
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_CUT = pa.struct([("n_words", pa.int64()), ("removed", _SPANS), ("kept", pa.binary())])
+_CUT = pa.struct([("n_words", pa.int64()), ("removed", RUNS), ("kept", pa.binary())])
 
 
 def remove_seen_passages(docs: DataFrame, min_words: int = MIN_WORDS, largest_group: int = LARGEST_GROUP) -> DataFrame:

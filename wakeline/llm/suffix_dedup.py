@@ -5,7 +5,6 @@ are sorted, and so are the reversed texts before them. A window that begins `a`
 exactly if another place agrees with it on `a` bytes in the one order and on the rest in the other.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flat_bytes, run_bounds
-from wakeline.llm.fragments import LARGEST_GROUP, Bytes, Matching, find_spans, merged_spans, outside
+from wakeline.llm.fragments import LARGEST_GROUP, RUNS, Bytes, Matching, find_spans, merged_spans, outside
 from wakeline.llm.frames import long_id, row_key, text_bytes, with_findings
 from wakeline.llm.suffix_sort import sort_suffixes
 
@@ -22,7 +21,6 @@ MIN_BYTES = 400
 
 # Polynomial hashes modulo 2^64 collide for every base on certain strings of this length.
 _TOO_LONG = 1024
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, largest_group: int = LARGEST_GROUP) -> DataFrame:
@@ -34,11 +32,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, largest_group: i
 
     A null text is empty. Ids may be null or repeated; repeated rows are copies of each other.
     """
-    if not 0 < min_bytes < _TOO_LONG:
-        raise ValueError(f"min_bytes must be from 1 to {_TOO_LONG - 1}")
-    matching = Matching(Bytes, min_bytes, max(1, min_bytes // 3), keep_first=False, largest_group=largest_group)
-    spans = find_spans(docs, matching, partial(repeated_intervals, window=min_bytes))
-    joined = with_findings(docs.select(long_id(), row_key(), F.struct("*").alias("document")), spans)
+    joined = _with_spans(docs, min_bytes, largest_group)
     text = text_bytes("document.text")
     cut = F.arrow_udf(_cut_out, "struct<removed: array<struct<start: long, end: long>>, kept: binary>")
     measured = joined.select("*", F.length(text).cast("long").alias("n_bytes"), cut(text, "spans").alias("cut"))
@@ -50,19 +44,21 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A character that loses some of its bytes goes altogether. Untouched rows, null texts among them, stay as they are.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        kept = (outside(text.as_py() or b"", runs) for text, runs in zip(texts, merged_spans(removed)))
-        return pa.array(["".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
-
-    touched = F.size("removed") > 0
-    rest = whole_characters(F.when(touched, text_bytes("document.text")), "removed")
-    rewritten = remove_repeats(docs, min_bytes).select("document", F.when(touched, rest).alias("rest"))
+    touched = F.col("spans").isNotNull()
+    rest = F.arrow_udf(_whole_characters, "string")(F.when(touched, text_bytes("document.text")), "spans")
+    rewritten = _with_spans(docs, min_bytes, LARGEST_GROUP).select("document", F.when(touched, rest).alias("rest"))
     document = F.col("document").withField("text", F.coalesce("rest", "document.text"))
     return rewritten.select(F.inline(F.when(~F.col("rest").eqNullSafe(""), F.array(document))))
 
 
+def _with_spans(docs: DataFrame, min_bytes: int, largest_group: int) -> DataFrame:
+    if not 0 < min_bytes < _TOO_LONG:
+        raise ValueError(f"min_bytes must be from 1 to {_TOO_LONG - 1}")
+    matching = Matching(Bytes, min_bytes, max(1, min_bytes // 3), keep_first=False, largest_group=largest_group)
+    spans = find_spans(docs, matching, partial(repeated_intervals, window=min_bytes))
+    return with_findings(docs.select(long_id(), row_key(), F.struct("*").alias("document")), spans)
+
+
 def repeated_intervals(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fragments of `shard` that hold a repeated window, and the interval that those windows cover in each.
 
@@ -93,5 +89,10 @@ def _classes(order: np.ndarray, common: np.ndarray, depths: np.ndarray) -> np.nd
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = list(merged_spans(spans))
-    kept: Iterator[bytes] = (b"".join(outside(text.as_py(), runs)) for text, runs in zip(texts, removed))
-    return pa.StructArray.from_arrays([pa.array(removed, _SPANS), pa.array(kept, pa.binary())], ["removed", "kept"])
+    kept = (b"".join(outside(text.as_py(), runs)) for text, runs in zip(texts, removed))
+    return pa.StructArray.from_arrays([pa.array(removed, RUNS), pa.array(kept, pa.binary())], ["removed", "kept"])
+
+
+def _whole_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    kept = (outside(text.as_py() or b"", runs) for text, runs in zip(texts, merged_spans(spans)))
+    return pa.array(["".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
