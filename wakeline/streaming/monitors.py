@@ -5,7 +5,7 @@ Each job keeps its output and its checkpoint under `state_dir`, and returns the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
@@ -13,6 +13,7 @@ from wakeline.functions.operations import is_delete
 from wakeline.operators.envelopes import with_event_header
 from wakeline.operators.log_metrics import RATE_WINDOW
 from wakeline.plans.grouping import number_sets, set_size
+from wakeline.plans.ordered import OrderedGroups, following
 from wakeline.plans.spans import time_spans
 from wakeline.plans.ticks import TICK
 from wakeline.sinks.folded import LatestRows
@@ -28,14 +29,29 @@ ALERT_PERIOD, ALERT_MIN_FAILED, ALERT_ONE_IN = timedelta(minutes=5), 2, 20
 def track_capture_rate(
     changes: DataFrame, state_dir: str, pace: Pace | None = None, window: timedelta = RATE_WINDOW
 ) -> DataFrame:
-    """At every tick, the source's events and deletes in the trailing `window`, and its events per second."""
+    """At every tick, the source's events and deletes in the trailing `window`, and its events per second.
+
+    The state has one row per window's length of ticks. An event counts in at most two of them.
+    """
+    ticks, first_tick = window // TICK, F.col("first_tick")
     period = clock.floor_div(F.col("cluster_t") * clock.MICROS_PER_SECOND, clock.micros(TICK))
+
+    def counts_at(step: int) -> Column:
+        counts = F.col("period").between(first_tick + (step - ticks), first_tick + (step - 1))
+        deletes = F.count_if(counts & is_delete("operation_type"))
+        return F.struct(F.lit(step).alias("step"), F.count_if(counts).alias("events"), deletes.alias("deletes"))
+
+    block = clock.floor_div(F.col("period") + 1, ticks) * ticks
+    tick = clock.from_micros((first_tick + F.col("step")) * clock.micros(TICK))
     rates = (
         with_event_header(changes)
-        .withColumn("tick", F.explode(F.sequence(period + 1, period + window // TICK)))
-        .groupBy("tick")
-        .agg(F.count("*").alias("events"), F.count_if(is_delete("operation_type")).alias("deletes"))
-        .withColumn("tick", clock.from_micros(F.col("tick") * clock.micros(TICK)))
+        .withColumn("period", period)
+        .withColumn("first_tick", F.explode(F.array(block, block + ticks)))
+        .groupBy(first_tick)
+        .agg(F.array(*map(counts_at, range(ticks))).alias("counts"))
+        .select(first_tick, F.inline("counts"))
+        .where("events > 0")
+        .select(tick.alias("tick"), "events", "deletes")
         .withColumn("rate", F.col("events") / window.total_seconds())
     )
     table = LatestRows(changes.sparkSession, f"{state_dir}/rates", ["tick"])
@@ -55,10 +71,11 @@ def track_partition_stalls(
 
     def stalls(periods: DataFrame) -> DataFrame:
         now = periods.select(F.max("silent_from")).scalar()
-        resumed = F.lead("first_at").over(Window.partitionBy("partition_id").orderBy("period"))
         length_us = clock.micros_between(F.col("silent_from"), F.coalesce("silent_until", now))
-        pauses = periods.select("partition_id", "silent_from", resumed.alias("silent_until"))
-        return pauses.where(length_us > clock.micros(silence))
+        pauses = OrderedGroups(periods, ["partition_id"], ["period"]).scan(
+            periods, silent_until=following(F.col("first_at"))
+        )
+        return pauses.where(length_us > clock.micros(silence)).select("partition_id", "silent_from", "silent_until")
 
     summary = LatestRows(records.sparkSession, f"{state_dir}/periods", ["partition_id", "period"])
     report = VersionedTable(records.sparkSession, f"{state_dir}/stalls")
