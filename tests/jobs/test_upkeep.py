@@ -88,7 +88,7 @@ def test_runs_over_windows_cut_in_mid_period_equal_one_run_over_all_samples(spar
     def samples(start: int, end: int):
         rows = []
         for second in range(start, end, 10):
-            rows += [sample(second, "capture_events_total", second % 770 * 1.0), sample(second, "process_tasks", second)]
+            rows += [sample(second, "capture_events_total", second % 770), sample(second, "process_tasks", second)]
             rows += [sample(second, "apply_upsert_latency_seconds_bucket", second**2, le="+Inf")]
             rows += [sample(second, "apply_write_errors_total", second)] * (second % 900 == 50)
         return frame(spark, METRIC_SAMPLES, rows)
@@ -106,7 +106,8 @@ def test_trimming_stops_at_the_first_unread_or_young_message_and_can_be_repeated
     commits += [("archive", 0, at(0), 3), ("archive", 0, at(1), 1), ("archive", 1, at(0), 3), ("archive", 2, at(0), 3)]
     log = frame(spark, "consumer_group string, partition_id long, committed_at timestamp_ntz, msg_offset long", commits)
     report = topic_upkeep.trim_topic(frame(spark, TOPIC_MESSAGES, rows + rows[:1]), log, at(100), tmp_path)
-    expected = [(0, 1, 2, 2, 2, "consumer"), (1, 1, 2, 2, 2, "age"), (2, 3, 6, 0, None, None), (3, 0, 0, 3, 1, "consumer")]
+    expected = [(0, 1, 2, 2, 2, "consumer"), (1, 1, 2, 2, 2, "age")]
+    expected += [(2, 3, 6, 0, None, None), (3, 0, 0, 3, 1, "consumer")]
     assert_rows(report, expected)
     again = topic_upkeep.trim_topic(VersionedTable(spark, tmp_path / "topic").read(), log, at(100), tmp_path)
     assert_rows(again, [(row[0], 0, 0, *row[3:]) for row in expected])

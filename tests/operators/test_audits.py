@@ -30,7 +30,7 @@ def test_altered_messages_are_found_under_any_key_and_across_routes(spark):
 
 
 def test_only_events_that_will_be_accepted_and_have_no_usable_copy_are_republished(spark, tmp_path):
-    changes = frame(spark, CHANGE_EVENTS, [change(1), change(2), change(3, full_document=MISTYPED), change(4), change(5)])
+    changes = frame(spark, CHANGE_EVENTS, [*map(change, (1, 2, 4, 5)), change(3, full_document=MISTYPED)])
     retained = frame(spark, TOPIC_MESSAGES, [message(1, envelope(1), msg_key=None), message(2, "{", msg_key=b"e0002")])
     topic, saved = FolderTopic(spark, "again", tmp_path / "topic"), Position(START_SECONDS + 4, 1, "e0004")
     topic_upkeep.republish(changes, retained, saved, topic, tmp_path / "rejects")
@@ -56,21 +56,22 @@ def test_lag_follows_the_latest_commit_and_counts_only_messages_beyond_it(spark)
 
 def test_the_watermark_waits_for_a_write_that_ends_exactly_on_a_tick(spark):
     records = frame(spark, STAGED_RECORDS, [record(10), record(20), record(60), record(130)])
-    batches = frame(spark, BATCH_WRITES, [(10, 0, at(119), 10**6, None), (60, 0, at(61), None, None), (130, 0, at(5), 0, None)])
+    batches = [(10, 0, at(119), 10**6, None), (60, 0, at(61), None, None), (130, 0, at(5), 0, None)]
     assert_rows(
-        log_metrics.replication_watermarks(records, batches),
+        log_metrics.replication_watermarks(records, frame(spark, BATCH_WRITES, batches)),
         [(at(60), at(10), 1, 1, 1), (at(120), at(10), 1, 2, 1), (at(180), at(180), 0, 3, 1)],
     )
 
 
 def test_versions_within_one_second_are_ordered_by_ordinal_and_an_unchanged_record_opens_none(spark):
     same = {"cdc_timestamp": at(0), "username": "ann"}
-    records = [record(1, ordinal=2, **same), record(2, ordinal=1, **same), record(3, username="ann", score=1), record(4)]
-    versions = history.versions(frame(spark, STAGED_RECORDS, records)).select("version_no", "score", "valid_from", "valid_to")
-    assert_rows(versions, [(1, 2, at(0), at(0)), (2, 1, at(0), at(4)), (3, 4, at(4), None)])
+    records = [record(1, ordinal=2, **same), record(2, ordinal=1, **same), record(3, username="ann", score=1)]
+    versions = history.versions(frame(spark, STAGED_RECORDS, [*records, record(4)]))
+    expected = [(1, 2, at(0), at(0)), (2, 1, at(0), at(4)), (3, 4, at(4), None)]
+    assert_rows(versions.select("version_no", "score", "valid_from", "valid_to"), expected)
 
 
 def test_a_rate_window_includes_its_end_but_not_its_start(spark):
-    readings = [sample(second, "capture_events_total", reading) for second, reading in ((0, 7.0), (55, 18.0), (115, 3.0))]
+    readings = [sample(second, "capture_events_total", total) for second, total in ((0, 7), (55, 18), (115, 3))]
     rates = Scrapes(frame(spark, METRIC_SAMPLES, readings)).counter_rates()
     assert_rows(rates.select("tick", "samples", "increase", "rate"), [(at(55), 2, 11.0, 0.2)])

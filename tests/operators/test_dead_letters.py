@@ -1,6 +1,6 @@
 """Repair and triage of dead letters. The corrupted payloads are made up for the tests."""
 
-from itertools import product
+from itertools import product, starmap
 
 from tests.support.compare import assert_rows
 from tests.support.rows import at, compact_json, document, envelope, frame, message
@@ -53,6 +53,6 @@ def test_plain_texts_that_differ_in_names_form_one_cluster_per_wording(spark):
     names = ["".join(letters) for letters in product("bdfgklmnpr", "aeiou", "stvz")]
     texts = [f"upstream refused request for user {name}" for name in (*names[1:], "Ann-Marie Strauß")]
     texts += [f"quota of user {name} is used up" for name in names[:30]] + ["gateway timed out"]
-    clusters = dead_letters.cluster_by_cause(frame(spark, TOPIC_MESSAGES, [message(*each) for each in enumerate(texts)]))
+    clusters = dead_letters.cluster_by_cause(frame(spark, TOPIC_MESSAGES, starmap(message, enumerate(texts))))
     wordings = {"upstream refused request for user #": 200, "quota of user # is used up": 30, "gateway timed out": 1}
     assert_rows(clusters.select("cause", "messages"), [(f"plain text like: {text}", n) for text, n in wordings.items()])

@@ -104,7 +104,7 @@ def test_an_event_counts_once_per_burst_as_bursts_grow_and_a_late_record_joins_t
 
 
 def test_a_small_batch_of_level_totals_reads_no_stored_players(spark, arrive, tmp_path):
-    players = frame(spark, PLAYERS, [player("a", score=2**63 - 1), player("b", score=2**63 - 1), player("c", level=None)])
+    players = frame(spark, PLAYERS, [*(player(name, score=2**63 - 1) for name in "ab"), player("c", level=None)])
     player_views.track_level_totals(arrive(record(5, "d")), players, f"{tmp_path}/state")
     for file in tmp_path.glob("state/*players/**/*.parquet"):
         file.write_bytes(b"deliberately unreadable")

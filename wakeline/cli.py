@@ -24,6 +24,7 @@ from wakeline.operators.batching import BATCH_SIZE, FLUSH_INTERVAL
 from wakeline.operators.offsets import APPLY_GROUP
 from wakeline.operators.positions import Position, current_position
 from wakeline.operators.routing import WORKER_COUNT
+from wakeline.plans.evaluation import frees_scratch
 from wakeline.retry import Interrupted, RetryPolicy
 from wakeline.session import build_session
 from wakeline.settings import Settings, SettingsError
@@ -327,7 +328,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = Settings(vars(flags), flags.config)
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
         logging.getLogger("wakeline").setLevel(settings.get("log_level", "INFO").upper())
-        run(build_session(f"wakeline-{flags.command}"), settings)
+        frees_scratch(run)(build_session(f"wakeline-{flags.command}"), settings)
     except (SettingsError, schemas.SchemaMismatch, FileNotFoundError) as error:
         parser.error(str(error))
     except Interrupted as error:

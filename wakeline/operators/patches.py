@@ -58,7 +58,8 @@ def _read_number(spelling: str) -> _Number:
 def _compare(before: pa.Array, after: pa.Array) -> pa.Array:
     sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
     parse = json.JSONDecoder(parse_int=_read_number, parse_float=_read_number).decode
-    patches = [list(_differences(parse(old), parse(new), "")) for old, new in zip(before.to_pylist(), after.to_pylist())]
+    pairs = zip(before.to_pylist(), after.to_pylist())
+    patches = [list(_differences(parse(old), parse(new), "")) for old, new in pairs]
     return pa.array(patches, pa.list_(pa.struct(dict.fromkeys(_PATCH_FIELDS, pa.string()))))
 
 

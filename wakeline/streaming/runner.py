@@ -131,14 +131,17 @@ class _Run:
         self, spark: SparkSession, checkpoint: str, pace: Pace | None, caught_up: Callable[[], object] | None = None
     ):
         self._spark, self._checkpoint, self._pace, self._caught_up = spark, checkpoint, pace or Pace(), caught_up
-        self._busy = threading.Lock()
+        self._in_batch = threading.Lock()
         self._cut_short: Outcome | None = None
         self._has_failed = False
 
     def handle_batches(self, stream: DataFrame, handle: BatchHandler, mode: str) -> Outcome:
         def handle_tagged(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._attend(partial(handle, batch, f"{batch_id:012d}-{query_id}"))
+            with self._in_batch:
+                if self._pace.stop.is_set():
+                    raise self._ending(Outcome.STOPPED)
+                self._attend(partial(handle, batch, f"{batch_id:012d}-{query_id}"))
 
         return self.write(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged))
 
@@ -169,7 +172,7 @@ class _Run:
         try:
             while not query.awaitTermination(_STOP_POLL_SECONDS):
                 if self._pace.stop.is_set():
-                    with self._busy:
+                    with self._in_batch:
                         if not self._has_failed:
                             return self._cut_short or Outcome.STOPPED
             return Outcome.DRAINED
@@ -184,19 +187,16 @@ class _Run:
             with fence.enclosing(), freeing_scratch(self._spark):
                 work()
 
-        with self._busy:
-            if stop.is_set():
-                raise self._ending(Outcome.STOPPED)
-            running = in_background(self._spark, fenced_work)
-            while not (running.done() or stop.is_set()):
-                wait([running], _STOP_POLL_SECONDS)
-            if wait([running], self._pace.deadline.total_seconds()).not_done:
-                fence.close()
-                raise self._ending(Outcome.DEADLINE_EXCEEDED)
-            if isinstance(running.exception(), Interrupted):
-                raise self._ending(Outcome.INTERRUPTED)
-            self._has_failed = running.exception() is not None
-            running.result()
+        running = in_background(self._spark, fenced_work)
+        while not (running.done() or stop.is_set()):
+            wait([running], _STOP_POLL_SECONDS)
+        if wait([running], self._pace.deadline.total_seconds()).not_done:
+            fence.close()
+            raise self._ending(Outcome.DEADLINE_EXCEEDED)
+        if isinstance(running.exception(), Interrupted):
+            raise self._ending(Outcome.INTERRUPTED)
+        self._has_failed = running.exception() is not None
+        running.result()
 
     def _ending(self, outcome: Outcome) -> Exception:
         self._cut_short = outcome
