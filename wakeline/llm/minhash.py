@@ -92,10 +92,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def build() -> DataFrame:
         sketches = stored(_sketch(texts, similarity).withColumn("row", F.monotonically_increasing_id()), "sketches")
-        nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
+        linkable = sketches.where("n_shingles > 0")
+        nodes = linkable.groupBy("digest").agg(F.min("row").alias("node"))
         rows = lookup(sketches, nodes, "digest").withColumn("node", F.coalesce("node", "row"))
         rows = stored(rows.drop("digest", "buckets"), "nodes")
-        members = _in_shared_buckets(sketches).join(rows.where("row = node"), "row").drop("row")
+        members = _in_shared_buckets(linkable).join(rows.where("row = node"), "row").drop("row")
         placed = _labelled(rows, _link(members, texts, similarity)).drop("row", "node")
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
         return lookup(placed, placed.groupBy("component").agg(first), "component").drop("component")
