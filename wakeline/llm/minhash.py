@@ -81,9 +81,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of `docs`, unchanged, for each class: one with the least id, even if rows are repeated."""
-    firsts = _classify(docs, similarity).where("row_key = first.row_key").select("doc_id", "row_key")
-    rows = docs.select(long_id(), row_key(), F.struct("*").alias("document")).dropDuplicates(["doc_id", "row_key"])
-    return with_findings(rows, firsts, "left_semi").select("document.*")
+    firsts = _classify(docs, similarity).where("row_key = first.row_key").groupBy("doc_id", "row_key").count()
+    kept = with_findings(docs.select(long_id(), row_key(), F.struct("*").alias("document")), firsts, "inner")
+    repeated = kept.where("count > 1").dropDuplicates(["doc_id", "row_key"])
+    return kept.where("count = 1").unionByName(repeated).select("document.*")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
