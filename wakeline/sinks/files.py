@@ -64,6 +64,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def qualified(self, name: str) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 
