@@ -47,6 +47,14 @@ def test_records_come_back_byte_for_byte_and_payloads_are_stored_once(spark, for
     assert archive.headers().where("NOT declared_digest_holds").count() == 2
 
 
+def test_an_export_does_not_shuffle_the_stored_payloads(spark, as_if_large, foreign, tmp_path, capsys):
+    ContentArchive(spark, str(tmp_path / "it's 100% odd"), buckets=3).add(foreign)
+    exported = ContentArchive(spark, str(tmp_path / "it's 100% odd")).deduplicated_records(F.length("header"))
+    assert_rows(exported.select(warc.field("WARC-Type")), [("warcinfo",), ("response",), ("revisit",), ("resource",)])
+    exported.explain()
+    assert "Bucketed: true" in capsys.readouterr().out
+
+
 def test_a_damaged_payload_is_noticed(spark, foreign, tmp_path):
     sound = ContentArchive(spark, str(tmp_path / "sound"))
     sound.add(foreign)

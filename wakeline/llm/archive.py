@@ -1,9 +1,14 @@
 """A content-addressed store for WARC records.
 
 It is two Parquet tables: `payloads` has each distinct payload once under its SHA-256, and `headers` has every
-record's exact header bytes with that address. Joining them gives back the records byte for byte.
+record's exact header bytes with that address. Joining them gives back the records byte for byte. Payloads are
+bucketed by address, so adding records and exporting the distinct ones never shuffles those that are stored.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +17,31 @@ from wakeline.llm.frames import freeing_shuffles, text_bytes
 from wakeline.plans.joins import lookup
 from wakeline.sinks.files import Folder
 
-_SCHEMAS = {
-    "payloads": "address binary, payload binary",
-    "headers": "address binary, header binary, http_header binary, declared_digest_holds boolean",
-}
+_HEADERS = "address binary, header binary, http_header binary, declared_digest_holds boolean"
+_LAYOUT = "layout.json"
 
 
 class ContentArchive:
-    """The archive in `folder`, for one writer at a time. Records are rows as described in `warc`."""
+    """The archive in `folder`, for one writer at a time. Records are rows as described in `warc`.
+
+    A new archive spreads its payloads over `buckets`, by default as many as the session has shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self._spark, self._folder = spark, Folder(spark, folder)
+        if not self._folder.exists(_LAYOUT):
+            for table in ("payloads", "headers"):
+                Folder(spark, self._folder / table).create()
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self._folder.create_json(_LAYOUT, {"buckets": buckets})
 
     def payloads(self) -> DataFrame:
-        return self._table("payloads")
+        with self._payload_table() as table:
+            return self._spark.table(table)
 
     def headers(self) -> DataFrame:
         """`declared_digest_holds` tells whether a response's payload had the SHA-1 that its header claims."""
-        return self._table("headers")
+        return self._spark.read.schema(_HEADERS).parquet(self._folder / "headers")
 
     def add(self, records: DataFrame) -> None:
         """Store every record, repeated ones too, and the payloads that are new. Null parts are empty.
@@ -38,15 +50,20 @@ class ContentArchive:
         """
         addressed = records.select(*map(text_bytes, warc.RECORD_COLUMNS)).withColumn("address", _address())
         distinct = addressed.select("address", "payload").dropDuplicates(["address"])
-        self._append("payloads", distinct.join(self.payloads().select("address"), "address", "left_anti"))
         declared = F.upper(warc.field("WARC-Payload-Digest"))
         checkable = (warc.field("WARC-Type") == "response") & declared.rlike("^SHA1:[A-Z2-7]{32}$")
         holds = F.when(checkable, declared.endswith(warc.base32_sha1(F.col("payload")))).alias("declared_digest_holds")
-        self._append("headers", addressed.select("address", "header", "http_header", holds))
+        headers = addressed.select("address", "header", "http_header", holds)
+        with freeing_shuffles(self._spark), self._payload_table() as table:
+            distinct.join(self._spark.table(table), "address", "left_anti").write.insertInto(table)
+            headers.write.parquet(self._folder / "headers", mode="append", compression="zstd")
 
     def records(self) -> DataFrame:
-        """All records as they were added. A payload that is missing or no longer has its digest fails the job."""
-        return self._with_payloads(self.headers())
+        """All records as they were added. A payload that is missing or no longer has its digest fails the job.
+
+        Any number of records may share a payload, so this join ignores the buckets in order to be splittable.
+        """
+        return _verified(lookup(self.headers(), self.payloads(), "address"))
 
     def deduplicated_records(self, rank: Column) -> DataFrame:
         """All records, with each response turned into a revisit if one of a lower `rank` has the same payload.
@@ -61,21 +78,27 @@ class ContentArchive:
         revisits = judged.where(repeats).select(
             warc.revisit_header(F.col("earliest.record_id")).alias("header"), "http_header", F.lit(b"").alias("payload")
         )
-        return self._with_payloads(judged.where(~repeats)).unionByName(revisits)
-
-    def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        complaint = F.concat(F.lit("missing or damaged payload "), F.hex("address"))
-        verified = F.when(_address() == F.col("address"), F.col("payload")).otherwise(F.raise_error(complaint))
-        joined = headers.join(self.payloads(), "address", "left")
-        return joined.select("header", "http_header", verified.alias("payload"))
+        return _verified(judged.where(~repeats).join(self.payloads(), "address", "left")).unionByName(revisits)
+
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. Dropping the external entry again leaves the files."""
+        name, buckets = f"archive_payloads_{uuid.uuid4().hex}", int(self._folder.read_json(_LAYOUT)["buckets"])
+        self._spark.sql(
+            f"CREATE TABLE {name} (address binary, payload binary) USING parquet OPTIONS (compression 'zstd') "
+            f"CLUSTERED BY (address) INTO {buckets} BUCKETS LOCATION {{path}}",
+            path=self._folder.qualified("payloads"),
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
 
-    def _table(self, name: str) -> DataFrame:
-        paths = [self._folder / name] if self._folder.exists(name) else []
-        return self._spark.read.schema(_SCHEMAS[name]).parquet(*paths)
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        with freeing_shuffles(self._spark):
-            rows.write.parquet(self._folder / name, mode="append", compression="zstd")
+def _verified(joined: DataFrame) -> DataFrame:
+    complaint = F.concat(F.lit("missing or damaged payload "), F.hex("address"))
+    payload = F.when(_address() == F.col("address"), F.col("payload")).otherwise(F.raise_error(complaint))
+    return joined.select("header", "http_header", payload.alias("payload"))
 
 
 def _address() -> Column:
