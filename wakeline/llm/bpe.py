@@ -186,12 +186,12 @@ def _compressed(texts: DataFrame) -> DataFrame:
 
 
 def _expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Undo `_compressed`, a few megabytes at a time."""
+    """Undo `_compressed`, a slice at a time."""
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         packed = values_of(batch["text"])
         offsets = bounds_of([zstandard.frame_content_size(text) for text in packed])
-        for start, end in pairwise(run_bounds(offsets[:-1] // (4 * SLICE_BYTES))):
+        for start, end in pairwise(run_bounds(offsets[:-1] // SLICE_BYTES)):
             texts = pa.array([expand(text) for text in packed[start:end]], pa.binary())
             yield batch.slice(start, end - start).drop_columns("text").append_column("text", texts)
 
