@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.operators import merge, messages
+from wakeline.operators import merge, messages, offsets
+from wakeline.operators.batching import _leftovers
 from wakeline.operators.history import versions
 from wakeline.plans.evaluation import run_together, use_all_cores
 from wakeline.plans.joins import lookup
@@ -61,6 +62,28 @@ def test_a_job_that_stores_its_result_leaves_no_scratch(spark, sample_dir, as_if
     assert set(os.listdir(workspace)) == before
 
 
+def test_the_lag_report_reduces_messages_before_it_meets_the_groups(spark):
+    moment = "TIMESTAMP_NTZ '2025-03-03'"
+    topic = spark.range(500_000).selectExpr(
+        "0L AS partition_id", "id AS msg_offset", "binary('x') AS msg_value", f"{moment} AS published_at"
+    )
+    commits = spark.range(200).selectExpr(
+        "string(id) AS consumer_group", "0L AS partition_id", "id AS msg_offset", f"{moment} AS committed_at"
+    )
+    lag = offsets.backlog(topic, commits)
+    assert all(row.lag_messages == 499_999 - row.committed_offset for row in lag.collect())
+    assert 0 < spark.read.parquet(*lag.inputFiles()).count() < 2000
+
+
+def test_the_flush_walk_is_split_within_a_worker(spark, session_setting):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    slots = spark.range(300).where("id % 3 > 0")
+    busy = slots.selectExpr("0L AS worker_id", "id AS slot", "1500L AS records", "1500L AS after_tick")
+    walked = _leftovers(busy, size=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in walked}) > 1
+    assert {(row.slot % 3, row.inherited, row.flushed) for row in walked} == {(1, 0, 1000), (2, 500, 1500)}
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, plan_of):
     assert "msg_value" not in plan_of(audits.offset_gaps(spark, sample_dir))
     assert re.search(r"PushedFilters: \[[^]]*IsNull\(error_code\)", plan_of(metrics.latency_p99_5m(spark, sample_dir)))

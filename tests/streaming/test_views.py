@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -125,3 +126,12 @@ def test_a_batch_opens_only_the_days_that_can_hold_its_bursts(arrive, tmp_path):
     unrelated.write_bytes(content)
     found = bursts.track_bursts(arrive(), f"{tmp_path}/state", gap=gap)
     assert_rows(found.select("id", "events"), [("p", 26), ("long ago", 1)])
+
+
+def test_bursts_that_share_events_and_cross_midnight_merge_like_in_one_pass(arrive, tmp_path):
+    random = Random(0)
+    for _ in range(3):
+        seconds = (random.randrange(-12_000, 0) for _ in range(60))
+        stream = arrive(*(record(each, random.choice("ab"), event_id=f"e{random.randrange(9)}") for each in seconds))
+        in_steps = bursts.track_bursts(stream, f"{tmp_path}/in steps")
+    assert_rows(in_steps, bursts.track_bursts(stream, f"{tmp_path}/at once").collect())

@@ -18,7 +18,7 @@ from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.plans.evaluation import cached
 from wakeline.plans.intervals import with_session_start
-from wakeline.plans.ordered import OrderedGroups, max_before
+from wakeline.plans.ordered import OrderedGroups, max_before, previous
 from wakeline.plans.spans import DAY, Span, overlaps_any, time_spans
 from wakeline.sinks.folded import LatestRows, RowLog
 from wakeline.streaming.runner import Pace, run_batches
@@ -82,35 +82,32 @@ def _extend(bursts: LatestRows, log: RowLog, batch: DataFrame, gap: timedelta, t
         pieces = _as_pieces(batch, counted=False), _as_pieces(redelivered, counted=True), reopened
         with (
             cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)) as together,
-            cached(_combine(together, gap)) as combined,
+            cached(_in_sessions(together, gap)) as sessions,
         ):
-            updated, joined = combined.drop("old_bursts"), combined.where("old_bursts > 1")
-            if not joined.isEmpty():
-                updated = _without_double_counts(updated, joined, reopened, log)
+            updated = _without_double_counts(_summarise(sessions), sessions.where("events IS NOT NULL"), log)
             bursts.upsert(_filed(updated), tag, removing=reopened)
 
 
-def _without_double_counts(updated: DataFrame, joined: DataFrame, reopened: DataFrame, log: RowLog) -> DataFrame:
-    """Bursts that a late record has `joined` may share events, which the sum of their counts has more than once.
+def _without_double_counts(updated: DataFrame, old_bursts: DataFrame, log: RowLog) -> DataFrame:
+    """Old bursts that a late record has joined may share events, which the sum of their counts has more than once.
 
     A shared event lies in the ranges of event ids of two of them. Those rarely overlap, and then the log is not read.
     """
-    whole = joined.select("id", F.col("first_at").alias("joined_at"), F.col("last_at").alias("joined_until"))
-    with cached(reopened.join(whole, "id").where("first_at BETWEEN joined_at AND joined_until")) as parts:
-        by_range = OrderedGroups(parts, ["id", "joined_at"], ["least_event", "first_at"])
-        overlaps = by_range.scan(parts, reach=max_before(F.col("greatest_event"))).where("reach >= least_event")
-        least, greatest = overlaps.agg(F.min("least_event"), F.max(F.least("reach", "greatest_event"))).first()
-        if least is None:
-            return updated
-        suspects = _logged_during(log, parts).where(F.col("event_id").between(least, greatest))
-        surplus = (
-            suspects.select("id", "event_id", F.col("first_at").alias("changed_at"))
-            .join(parts, "id")
-            .where("changed_at BETWEEN first_at AND last_at")
-            .groupBy("id", "joined_at")
-            .agg((F.count_distinct("event_id", "first_at") - F.count_distinct("event_id")).alias("surplus"))
-            .withColumnRenamed("joined_at", "first_at")
-        )
+    by_range = OrderedGroups(old_bursts, ["id", "session_start"], ["least_event", "first_at"])
+    overlaps = by_range.scan(old_bursts, reach=max_before(F.col("greatest_event"))).where("reach >= least_event")
+    least, greatest = overlaps.agg(F.min("least_event"), F.max(F.least("reach", "greatest_event"))).first()
+    if least is None:
+        return updated
+    suspects = old_bursts.join(overlaps, ["id", "session_start"], "left_semi")
+    changes = _logged_during(log, suspects).where(F.col("event_id").between(least, greatest))
+    marks = suspects.select(*_BURST_KEY, F.struct("first_at", "last_at", "session_start").alias("opens"))
+    surplus = (
+        OrderedGroups(changes, ["id"], ["first_at", "event_id"])
+        .scan(changes.unionByName(marks, allowMissingColumns=True), burst=previous(F.col("opens")))
+        .where("event_id IS NOT NULL AND first_at <= burst.last_at")
+        .groupBy("id", F.col("burst.session_start").alias("first_at"))
+        .agg((F.count_distinct("event_id", "burst.first_at") - F.count_distinct("event_id")).alias("surplus"))
+    )
     corrected = F.col("events") - F.coalesce("surplus", F.lit(0))
     return updated.join(surplus, _BURST_KEY, "left").withColumn("events", corrected).drop("surplus")
 
@@ -121,7 +118,7 @@ def _logged_during(log: RowLog, bursts: DataFrame) -> DataFrame:
 
 
 def _find_bursts(changes: DataFrame, gap: timedelta) -> DataFrame:
-    return _combine(_as_pieces(changes, counted=False), gap).drop("old_bursts")
+    return _summarise(_in_sessions(_as_pieces(changes, counted=False), gap))
 
 
 def _as_pieces(changes: DataFrame, counted: bool) -> DataFrame:
@@ -130,16 +127,18 @@ def _as_pieces(changes: DataFrame, counted: bool) -> DataFrame:
     return changes.withColumns({**extent, "events": F.lit(None).cast("bigint"), "counted": F.lit(counted)})
 
 
-def _combine(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge changes and stored bursts. `events` is right unless several `old_bursts` in one share events."""
+def _in_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    return with_session_start(pieces, ["id"], ["first_at", "event_id"], gap, until="last_at")
+
+
+def _summarise(sessions: DataFrame) -> DataFrame:
+    """One burst per session of changes and old bursts. `events` is right unless old bursts in one share events."""
     return (
-        with_session_start(pieces, ["id"], ["first_at", "event_id"], gap, until="last_at")
-        .groupBy("id", "session_start", "event_id")
+        sessions.groupBy("id", "session_start", "event_id")
         .agg(
             *(F.max(name).alias(name) for name in ("last_at", "has_delete", "greatest_event", "counted")),
             F.min("least_event").alias("least_event"),
             F.sum("events").alias("old_events"),
-            F.count("events").alias("old_bursts"),
         )
         .groupBy("id", F.col("session_start").alias("first_at"))
         .agg(
@@ -147,7 +146,6 @@ def _combine(pieces: DataFrame, gap: timedelta) -> DataFrame:
             (F.coalesce(F.sum("old_events"), F.lit(0)) + F.count_if(~F.col("counted"))).alias("events"),
             *(F.max(name).alias(name) for name in ("has_delete", "greatest_event")),
             F.min("least_event").alias("least_event"),
-            F.sum("old_bursts").alias("old_bursts"),
         )
         .where("events > 0")
     )
