@@ -46,8 +46,11 @@ def row_key() -> Column:
 
 
 def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to what was found about them. Both sides have `doc_id` and `row_key`."""
-    found = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})
+    """Join documents to what was found about them. Both sides have `doc_id` and `row_key`.
+
+    Findings are far smaller than their texts. Hashing each partition of them spares the texts a sort.
+    """
+    found = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"}).hint("shuffle_hash")
     same_row = (F.col("row_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
     return keyed.join(found, same_row, how).drop("found_id", "found_key")
 
