@@ -40,11 +40,15 @@ _SCAN_BYTES = 2**16
 _NO_TOKEN = -1
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `ids` of its whole text, `n_chunks` and `n_shared_chunks`.
 
     The ids do not depend on `chunk_bytes`, the usual length of a chunk. Only `doc_id` and `text` are read. A null
     text is empty and has no ids. Null or repeated ids are carried along.
+
+    `decode` adds the `text` that `decode_documents` would, without a second Python worker for each task.
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(vocabulary)
@@ -57,17 +61,19 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
             known = dict(zip(values_of(shared.field("digest")), values_of(shared.field("ids"))))
             is_shared = np.array([digest in known for digest in chunks.digests], bool)
             known.update(chunks.encode(~is_shared, shipped.value))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "ids": chunks.join(known, shipped.value),
-                    "n_chunks": np.diff(chunks.of_texts),
-                    "n_shared_chunks": np.diff(bounds_of(is_shared)[chunks.of_texts]),
-                }
-            )
+            columns = {
+                "doc_id": batch["doc_id"],
+                "ids": chunks.join(known, shipped.value),
+                "n_chunks": np.diff(chunks.of_texts),
+                "n_shared_chunks": np.diff(bounds_of(is_shared)[chunks.of_texts]),
+            }
+            if decode:
+                columns["text"] = shipped.value.decode(columns["ids"])
+            yield pa.record_batch(columns)
 
     joined = _compressed(texts).join(reused, "row_key", "left")
-    return joined.mapInArrow(assemble, "doc_id long, ids array<int>, n_chunks long, n_shared_chunks long")
+    schema = "doc_id long, ids array<int>, n_chunks long, n_shared_chunks long"
+    return joined.mapInArrow(assemble, f"{schema}, text string" if decode else schema)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -100,9 +100,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    vocabulary = Vocabulary.load()
-    decoded = bpe.decode_documents(bpe.encode_documents(read(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_documents(read(spark, data_dir, "documents"), Vocabulary.load(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
