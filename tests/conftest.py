@@ -51,6 +51,14 @@ def as_if_large(session_setting) -> None:
         session_setting(name, value)
 
 
+@pytest.fixture
+def own_workspace(tmp_path_factory, monkeypatch) -> Path:
+    """An empty workspace that no other session writes to."""
+    folder = tmp_path_factory.mktemp("workspace")
+    monkeypatch.setattr("wakeline.workspace.shared_root", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,8 +1,6 @@
 """What Spark makes of the operators: the properties that only matter at scale."""
 
-import os
 import re
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +13,6 @@ from wakeline.plans.joins import lookup
 from wakeline.queries import audits, batching, history, metrics, models
 from wakeline.schemas import MESSAGE_ORDER
 from wakeline.sources.tables import read_tables
-from wakeline.workspace import shared_root
 
 
 @pytest.fixture
@@ -55,11 +52,9 @@ def test_a_sliced_scan_derives_its_input_once(spark, sample_dir, as_if_large, pl
 
 
 @pytest.mark.parametrize("query", [models.write_latency_model, batching.key_affine_routing, audits.checksum_drilldown])
-def test_a_job_that_stores_its_result_leaves_no_scratch(spark, sample_dir, as_if_large, tmp_path, query):
-    workspace = urlparse(shared_root(spark)).path
-    before = set(os.listdir(workspace))
+def test_a_job_that_stores_its_result_leaves_no_scratch(spark, sample_dir, as_if_large, own_workspace, tmp_path, query):
     assert query(spark, sample_dir, str(tmp_path)).collect()
-    assert set(os.listdir(workspace)) == before
+    assert list(own_workspace.iterdir()) == []
 
 
 def test_the_lag_report_reduces_messages_before_it_meets_the_groups(spark):
