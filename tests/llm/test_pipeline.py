@@ -1,13 +1,9 @@
-import os
-from urllib.parse import urlparse
-
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
 from wakeline.llm.packing import ID_TYPE
-from wakeline.workspace import shared_root
 
 PASSAGE = prose("passage", 90)
 PLANTED = [
@@ -36,12 +32,10 @@ def test_each_stage_takes_effect_on_odd_documents(spark, tmp_path):
     assert left == [[1, 3, 4, 5, 6], [1, 4, 5, 6], [1, 5, 6], [1, 5, 6], [1, 5, 6]]
 
 
-def test_a_run_packs_the_cleaned_texts_and_leaves_only_its_result(spark, tmp_path, tokenizer):
+def test_a_run_packs_the_cleaned_texts_and_leaves_only_its_result(spark, tmp_path, own_workspace, tokenizer):
     table(spark, PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
-    workspace = urlparse(shared_root(spark)).path
-    before = set(os.listdir(workspace))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
-    assert len(set(os.listdir(workspace)) - before) == 1
+    assert len(list(own_workspace.iterdir())) == 1
     for doc_id, text in ((1, prose(1, 200)), (5, f"{prose(5, 200)}."), (6, f"{prose(6, 200)}!")):
         ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), ID_TYPE)
         assert ids.tolist() == [*tokenizer.encode(text).ids, 1]
