@@ -81,6 +81,21 @@ def test_rewritten_documents_keep_their_columns_and_whole_characters(spark):
     assert_rows(rewritten, expected.collect())
 
 
+def test_a_word_limit_cuts_the_long_runs_of_odd_rows_and_of_the_sample(spark, sample_rows):
+    rows, expected = sample_rows + odd_rows(), []
+    for (doc_id, text), (_, _, runs, _) in zip(rows, brute_force(rows, 59)):
+        rest = bytearray((text or "").encode())
+        for start, end in runs:
+            if end - start >= 400 or len(rest[start:end].split()) >= 30:
+                rest[start:end] = b"\xff" * (end - start)
+        if left := rest.decode(errors="ignore"):
+            expected.append((doc_id, left))
+        elif not text:
+            expected.append((doc_id, text))
+    rewritten = suffix_dedup.without_repeats(documents(spark, rows), min_words=30)
+    assert_rows(rewritten.select("doc_id", "text"), expected)
+
+
 def test_the_query_digests_the_sample(spark, sample_dir, sample_rows):
     cut = brute_force(sample_rows, 400)
     expected = [(doc_id, size, size - len(kept), len(runs), sha256(kept)) for doc_id, size, runs, kept in cut]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import flat_bytes, run_bounds
+from wakeline.llm.arrays import flat_bytes, run_bounds, values_of
 from wakeline.llm.fragments import LARGEST_GROUP, RUNS, Bytes, Matching, find_spans, merged_spans, outside
 from wakeline.llm.frames import long_id, row_key, text_bytes, with_findings
 from wakeline.llm.suffix_sort import sort_suffixes
@@ -39,14 +39,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, largest_group: i
     return measured.select("doc_id", "document", "n_bytes", "cut.*")
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """`docs` with the repeats cut out of `text`, and without the documents of which nothing is left.
 
+    With `min_words`, a repeated passage of so many words goes too, however short they are. The search is then for
+    strings of the least length that holds them, and a run covered by those is cut if it reaches either limit.
+
     A character that loses some of its bytes goes altogether. Untouched rows, null texts among them, stay as they are.
     """
-    touched = F.col("spans").isNotNull()
-    rest = F.arrow_udf(_whole_characters, "string")(F.when(touched, text_bytes("document.text")), "spans")
-    rewritten = _with_spans(docs, min_bytes, LARGEST_GROUP).select("document", F.when(touched, rest).alias("rest"))
+    min_words = min_words or min_bytes
+    window = min(min_bytes, 2 * min_words - 1)
+
+    def rest_of(text: bytes, runs: list[tuple[int, int]]) -> str | None:
+        long_runs = [
+            (start, end) for start, end in runs if end - start >= min_bytes or len(text[start:end].split()) >= min_words
+        ]
+        return "".join(part.decode(errors="ignore") for part in outside(text, long_runs)) if long_runs else None
+
+    @F.arrow_udf("string")
+    def rests(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(rest_of, values_of(texts), merged_spans(spans)), pa.string())
+
+    rest = rests(F.when(F.col("spans").isNotNull(), text_bytes("document.text")), "spans")
+    rewritten = _with_spans(docs, window, LARGEST_GROUP).select("document", rest.alias("rest"))
     document = F.col("document").withField("text", F.coalesce("rest", "document.text"))
     return rewritten.select(F.inline(F.when(~F.col("rest").eqNullSafe(""), F.array(document))))
 
@@ -91,8 +106,3 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = list(merged_spans(spans))
     kept = (b"".join(outside(text.as_py(), runs)) for text, runs in zip(texts, removed))
     return pa.StructArray.from_arrays([pa.array(removed, RUNS), pa.array(kept, pa.binary())], ["removed", "kept"])
-
-
-def _whole_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = (outside(text.as_py() or b"", runs) for text, runs in zip(texts, merged_spans(spans)))
-    return pa.array(["".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
