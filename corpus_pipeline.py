@@ -11,6 +11,9 @@ from wakeline.llm import language, minhash, packing, quality, suffix_dedup
 from wakeline.llm.frames import spread, stored, stored_result
 from wakeline.llm.vocabulary import Vocabulary
 
+# Fifty words of prose take only about 300 bytes, so a limit in bytes alone would let many copied passages through.
+PASSAGE_WORDS = 51
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are likely in none of them."""
@@ -29,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that occur twice, drop texts of which nothing is left, and recount `n_chars`."""
-    cut = suffix_dedup.without_repeats(spread(docs))
+    """Cut out repeated passages of 400 bytes or over 50 words, drop texts left empty, and recount `n_chars`."""
+    cut = suffix_dedup.without_repeats(spread(docs), min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
