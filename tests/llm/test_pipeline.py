@@ -1,3 +1,5 @@
+from string import ascii_letters
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def test_a_run_packs_the_cleaned_texts_and_leaves_only_its_result(spark, tmp_pat
         assert ids.tolist() == [*tokenizer.encode(text).ids, 1]
 
 
+def test_passages_of_over_fifty_words_go_however_short_their_words_are(spark, tmp_path):
+    over_fifty, fifty = " ".join(ascii_letters[:51]), " ".join(f"w{number}" for number in range(50))
+    rows = [(1, f"({over_fifty})"), (2, f"[{over_fifty}]"), (3, f"({fifty})"), (4, f"[{fifty}]")]
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, rows), str(tmp_path))
+    assert sorted(cut.select("doc_id", "text").collect()) == [(1, "()"), (2, "[]"), *rows[2:]]
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
