@@ -40,6 +40,13 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(docs, model):
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
 
 
+def test_a_saved_model_predicts_the_same_even_if_it_learnt_nothing(spark, docs, model, tmp_path):
+    for name, learnt in (("full", model), ("empty", language.train(docs.limit(0)))):
+        learnt.save(spark, str(tmp_path / name))
+        loaded = language.LanguageModel.load(spark, str(tmp_path / name))
+        assert language.identify(docs, loaded).collect() == language.identify(docs, learnt).collect()
+
+
 def test_odd_texts_get_a_learnt_language_or_none(spark, model):
     rows = [*odd_rows(), (1, "123 ... 456"), (2, "語")]
     found = language.identify(documents(spark, rows), model).collect()

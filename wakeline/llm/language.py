@@ -25,6 +25,15 @@ _FEATURES = 2**_FEATURE_BITS
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_CHARACTERS = 2**18
 _CALIBRATE_ON_ONE_IN = 5
+_SAVED_MODEL = pa.schema(
+    {
+        "languages": pa.list_(pa.string()),
+        "idf": pa.list_(pa.float32()),
+        "features": pa.list_(pa.int64()),
+        "weights": pa.list_(pa.float32()),
+        "temperature": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -50,6 +59,18 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as one row of Parquet, so that later corpora are judged alike."""
+        row = {**vars(self), "weights": self.weights.ravel()}
+        spark.createDataFrame(pa.Table.from_pylist([row], _SAVED_MODEL)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        row = spark.read.parquet(folder).first()
+        idf, features = np.array(row.idf, np.float32), np.array(row.features, np.int64)
+        weights = np.array(row.weights, np.float32).reshape(len(features), len(row.languages))
+        return cls(tuple(row.languages), idf, features, weights, row.temperature)
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         row_of = np.full(_FEATURES, len(self.features), np.int32)
         row_of[self.features] = np.arange(len(self.features))
