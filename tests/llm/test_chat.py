@@ -51,6 +51,17 @@ def test_a_common_opening_is_split_into_bounded_trees(spark, vocabulary):
     assert {row.conv_id: list(map(tuple, row.turns)) for row in read_back} == conversations
 
 
+def test_conversations_are_gathered_once_and_merged_only_with_those_that_open_alike(spark, vocabulary, session_setting):
+    session_setting("spark.sql.shuffle.partitions", 1)
+    openings = {1: "a", 2: "b", 3: "a", 4: "c", 5: "b", 6: "d"}
+    conversations = {n: [("user", opening), ("assistant", "same")] for n, opening in openings.items()}
+    trees = chat.build_trees(table(spark, rows_of(conversations)), vocabulary)
+    members = sorted([each.conv_id for each in tree.conversations] for tree in trees.collect())
+    assert members == [[1, 3], [2, 5], [4], [6]]
+    final_plan = trees._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("partial_collect_list") == 1
+
+
 def test_odd_conversations_are_read_back_whole(spark, vocabulary):
     hostile = "\\".join(CONTROLS) + "".join(CONTROLS) + "\\"
     conversations = {

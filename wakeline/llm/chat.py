@@ -2,24 +2,27 @@
 
 Sorting conversations by their turns puts them in the depth-first order of their prefix tree. Each then adds only
 the turns in which it differs from the one before. Position ids count along a path, and every turn lists the
-token intervals of its ancestors, so a model sees each conversation as if it stood alone.
+token intervals of its ancestors, so a model sees each conversation as if it stood alone. A conversation that opens
+like no other is a tree by itself, and is spared the sort.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import flat_bytes
 from wakeline.llm.frames import long_id, valid_text
 from wakeline.llm.vocabulary import Vocabulary
+from wakeline.plans.evaluation import with_column_once
+from wakeline.plans.joins import lookup
 
 Turn = tuple[str, str]
 
@@ -76,7 +79,8 @@ class Template:
         return re.sub(r"(?s)\\(.)", r"\1", text)
 
     def parse(self, formatted: str) -> list[Turn]:
-        turns = re.findall("(.*?)".join(map(re.escape, self.markers)), formatted, re.DOTALL)
+        *ended, _ = formatted.split(self.turn_end)
+        turns = (turn.removeprefix(self.turn_start).split(self.text_start) for turn in ended)
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
@@ -99,7 +103,7 @@ def build_trees(
     single conversation is never cut, and like a document it has to fit into one row.
 
     Null roles and texts are empty. Rows are ordered by turn with nulls last, then by role and text. Repeated
-    rows are repeated turns, and rows without an id form one conversation. Other columns are ignored.
+    rows are repeated turns. Rows without an id form one conversation, in a tree of its own. Other columns are ignored.
     """
     shipped = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -116,15 +120,17 @@ def build_trees(
         if tree.conversations:
             yield tree.as_row()
 
-    turn = F.struct(F.col("turn").isNull(), "turn", valid_text("role"), valid_text())
-    turns = F.transform(F.sort_array(F.collect_list(turn)), lambda each: F.array(each.role, each.text))
-    conversations = rows.groupBy(long_id("conv_id")).agg(turns.alias("turns"))
+    def as_trees(ordered: DataFrame) -> DataFrame:
+        return ordered.mapInArrow(lambda batches: _batched(trees_of(batches), _TREES), from_arrow_schema(_TREES))
+
+    conversations = _conversations(rows)
     depth_first = (
-        conversations.withColumn("path", F.transform("turns", lambda each: F.xxhash64(each)))
+        conversations.where("shares_opening")
+        .withColumn("path", F.transform("turns", lambda each: F.xxhash64(each)))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
     )
-    trees = depth_first.mapInArrow(lambda batches: _batched(trees_of(batches), _TREES), from_arrow_schema(_TREES))
+    trees = as_trees(depth_first).union(as_trees(conversations.where("NOT shares_opening")))
     return trees.select(F.monotonically_increasing_id().alias("tree_id"), "*")
 
 
@@ -160,6 +166,23 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary, template: Templ
     )
 
 
+def _conversations(rows: DataFrame) -> DataFrame:
+    """Each `conv_id` with its `turns` in order, and whether it `shares_opening` with another."""
+
+    def role_and_text(turn: Column) -> Column:
+        return F.array(turn.role, turn.text)
+
+    ranked = F.struct(F.col("turn").isNull(), "turn", valid_text("role"), valid_text())
+    turns = rows.select(long_id("conv_id"), ranked.alias("turn"))
+    opening = F.xxhash64(role_and_text(F.min("turn"))).alias("opening")
+    openings = turns.dropna(subset="conv_id").groupBy("conv_id").agg(opening)
+    sharing = lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
+    in_order = F.transform(F.sort_array(F.collect_list("turn")), role_and_text).alias("turns")
+    joined = turns.groupBy("conv_id").agg(in_order).join(sharing.hint("shuffle_hash"), "conv_id", "left")
+    # Filters on this column cannot reach the scan, so both kinds of conversation are read from the same shuffle.
+    return with_column_once(joined, "shares_opening", F.col("count").isNotNull()).drop("opening", "count")
+
+
 @dataclass
 class _Node:
     start: int
@@ -205,7 +228,7 @@ class _Tree:
 
     def as_row(self) -> dict:
         per_token = map(np.concatenate, zip(*self._per_token))
-        return dict(zip(_TREES.names, (*per_token, [asdict(node) for node in self._nodes], self.conversations)))
+        return dict(zip(_TREES.names, (*per_token, list(map(vars, self._nodes)), self.conversations)))
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, template: Template) -> Iterator[tuple]:
