@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import flat_bytes
-from wakeline.llm.frames import long_id, valid_text
+from wakeline.llm.frames import long_id, stored, stored_result, valid_text
 from wakeline.llm.vocabulary import Vocabulary
 from wakeline.plans.evaluation import with_column_once
 from wakeline.plans.joins import lookup
@@ -168,21 +168,26 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary, template: Templ
 
 def _conversations(rows: DataFrame) -> DataFrame:
     """Each `conv_id` with its `turns` in order, and whether it `shares_opening` with another."""
-
-    def role_and_text(turn: Column) -> Column:
-        return F.array(turn.role, turn.text)
-
     ranked = F.struct(F.col("turn").isNull(), "turn", valid_text("role"), valid_text())
     turns = rows.select(long_id("conv_id"), ranked.alias("turn"))
-    opening = F.xxhash64(role_and_text(F.min("turn"))).alias("opening")
-    openings = turns.dropna(subset="conv_id").groupBy("conv_id").agg(opening)
-    sharing = lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
-    in_order = F.transform(F.sort_array(F.collect_list("turn")), role_and_text).alias("turns")
+    sharing = stored_result(rows.sparkSession, "shared-openings", lambda: _shared_openings(turns))
+    in_order = F.transform(F.sort_array(F.collect_list("turn")), _role_and_text).alias("turns")
     joined = turns.groupBy("conv_id").agg(in_order).join(sharing.hint("shuffle_hash"), "conv_id", "left")
     # Filters on this column cannot reach the scan, so both kinds of conversation are read from the same shuffle.
     return with_column_once(joined, "shares_opening", F.col("count").isNotNull()).drop("opening", "count")
 
 
+def _shared_openings(turns: DataFrame) -> DataFrame:
+    """Each `conv_id` whose first turn is that of others too, with its hash as `opening` and their `count`."""
+    opening = F.xxhash64(_role_and_text(F.min("turn"))).alias("opening")
+    openings = stored(turns.dropna(subset="conv_id").groupBy("conv_id").agg(opening), "openings")
+    return lookup(openings, openings.groupBy("opening").count().where("count > 1"), "opening", "inner")
+
+
+def _role_and_text(turn: Column) -> Column:
+    return F.array(turn.role, turn.text)
+
+
 @dataclass
 class _Node:
     start: int
