@@ -11,6 +11,7 @@ from tests.support.compare import assert_rows
 from wakeline.llm import queries, substring_dedup
 from wakeline.llm.arrays import bounds_of
 from wakeline.llm.fm_index import FmIndex, WaveletTree
+from wakeline.llm.fragments import LARGEST_GROUP
 
 
 def aged_texts(alphabet: str):
@@ -79,6 +80,15 @@ def test_crowded_anchors_are_split_without_loss(spark, as_if_large, largest_grou
     assert_like_brute_force(spark, rows, 13, largest_group=largest_group)
 
 
+def test_a_crowded_passage_is_cut_from_every_copy_of_a_paragraph_under_one_id(spark, as_if_large):
+    # The texts are made up for the test. Each paragraph has neighbouring words that no earlier document has.
+    passage = prose("common", 14)
+    twice, shared = (f"{prose(('before', n), 20)} {passage} {prose(('after', n), 20)}" for n in range(2))
+    rows = [(0, f"{passage} x {passage}"), *((n, passage) for n in range(1, LARGEST_GROUP + 2))]
+    rows += [(5000, f"{twice} {twice}"), (5001, f"x {shared}"), (5001, f"y {shared}"), (5002, twice)]
+    assert_like_brute_force(spark, rows, 13)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_matches_sql(spark, queries.seen_passages, sample_dir, "documents")
 

@@ -6,7 +6,8 @@ with one anchor each. Anchors are counted as bare hashes first, and only fragmen
 out and sent to the shard of that anchor. Hashes only route; an index over the shard decides what matches.
 
 An anchor too common for one shard is split. Its identical fragments settle each other by aggregation, and one of
-each is cut again around longer anchors, until the groups are small or the anchor is the whole window.
+each is cut again around longer anchors, until the groups are small or the anchor is the whole window. Where only
+earlier documents count, the copies with the least id cannot settle each other, so all of those are cut again.
 """
 
 import math
@@ -233,8 +234,10 @@ def _route(texts: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
         settled.append(matched.select(*place))
         if matching.choices == 1:
             break
-        matching = matching.narrowed()
-        fragments = stored(_cut_again(distinct.select("first.*"), matching), "fragments")
+        matching, earliest = matching.narrowed(), distinct.select("first.*")
+        if matching.keep_first:
+            earliest = crowded.join(distinct.select("digest", "first.doc_id"), ["digest", "doc_id"], "left_semi")
+        fragments = stored(_cut_again(earliest, matching), "fragments")
     return reduce(DataFrame.unionByName, routed), reduce(DataFrame.unionByName, settled)
 
 
