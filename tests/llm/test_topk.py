@@ -16,7 +16,8 @@ def vectors(spark, rows):
 def brute_force(asked, rows, k):
     for query_id, query in asked:
         scores = [(-sum(a * b for a, b in zip(query, row)), vec_id) for vec_id, row in rows if vec_id != query_id]
-        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
+        for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
+            yield query_id, rank, vec_id, -score if -(2**63) <= -score < 2**63 else None
 
 
 @pytest.mark.parametrize("size", [1, 100, 2**28], ids=["ties", "usual", "beyond doubles"])
@@ -24,11 +25,25 @@ def test_tiles_give_the_result_of_brute_force(spark, size):
     source = random.Random(size)
     rows = [(n, [source.randint(-size, size) for _ in range(source.choice([0, 3, *[14] * 8]))]) for n in range(2500)]
     asked, rows = rows[::40], rows + rows[:50] + [(n, rows[40][1]) for n in range(3000, 4000)]
-    unusable = [(None, [size] * 14), (5000, None), (5001, [size, None]), (5002, [2**40] * 14)]
+    asked, rows = asked + [(5002, [2**40] * 14)], rows + [(5002, [2**40] * 14)]
+    unusable = [(None, [size] * 14), (5000, None), (5001, [size, None])]
     found = topk.top_k(vectors(spark, asked * 2 + unusable), vectors(spark, rows + unusable), 4, queries_per_block=20)
     assert_rows(found, brute_force(asked, rows, 4))
 
 
+@pytest.mark.parametrize("k", [2, 20])
+def test_scores_are_exact_to_the_ends_of_a_long_and_ranks_beyond(spark, k):
+    parts = [1, -1, 0, 2**53, 2**53 + 1, 2**63 - 1, -(2**63), -(2**63) + 1]
+    rows = list(enumerate([first, second] for first in parts for second in (0, 1)))
+    rows += [(100, [2**62, 2**62]), (101, [2**62 + 1, -(2**62)])]
+    assert_rows(topk.top_k(vectors(spark, rows), vectors(spark, rows), k), brute_force(rows, rows, k))
+
+
+def test_doubles_on_one_side_do_not_round_the_longs_on_the_other(spark):
+    asked = spark.createDataFrame([(0, [1.0])], "vec_id long, vector array<double>")
+    assert_rows(topk.top_k(asked, vectors(spark, [(1, [2**53]), (2, [2**53 + 1])]), 1), [(0, 1, 2, 2**53 + 1)])
+
+
 def test_bounds_rule_out_most_pairs():
     matrix = np.random.default_rng(0).integers(-50, 50, (20_000, 64))
     search = topk.Search(np.arange(100), matrix[:100], k=5)
@@ -50,3 +65,12 @@ def test_the_query_rounds_down_and_skips_vectors_that_are_not_finite(spark, tmp_
     rows += [(2, [math.nan, 1.0]), (50, [math.inf, 1.0]), (4, [None, 1.0]), (5, None)]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 256 * 128 - 128)])
+
+
+def test_the_query_keeps_finite_embeddings_of_any_size(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, -0.5]), (2, [1e7, 0.0]), (3, [0.25, 2.0**127]), (4, [0.0, 2.0**60])]
+    rows += [(50, [1e7, 1.0]), (100, [0.5, -(2.0**127)])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    quantized = [(vec_id, [math.floor(256 * part) for part in parts]) for vec_id, parts in rows]
+    asked = [row for row in quantized if row[0] % 50 == 0]
+    assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), brute_force(asked, quantized, 5))

@@ -125,7 +125,7 @@ def describe_conversations(rows: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by quantized inner product."""
     scaled = F.transform("embedding", lambda part: part.cast("double") * QUANTIZATION_STEPS)
-    # NaN compares as greater than any number, so it becomes null like the infinities.
-    quantized = F.transform(scaled, lambda part: F.when(F.abs(part) < 2.0**63, F.floor(part)))
+    # From 2^52 on, a double is whole already, and may not fit the long that `floor` gives.
+    quantized = F.transform(scaled, lambda part: F.when(F.abs(part) < 2.0**52, F.floor(part)).otherwise(part))
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", quantized.alias("vector"))
     return topk.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)

@@ -4,11 +4,15 @@ Queries are split into blocks and the corpus into shards. A task holds one block
 strips stored dimension by dimension. Scores are accumulated a few dimensions at a time. The dimensions still to
 come can add at most the product of the two remaining norms, and pairs that cannot beat their query's k-th score
 even so are dropped. Nothing is broadcast, so both sides may be large.
+
+Where a norm exceeds 2^31, sums might not fit 64 bits. There doubles only rule pairs out, and Python's unbounded
+integers score the rest.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,9 @@ _FIRST_STRIP, _WIDEST_STRIP = 32, 1024
 _QUERIES_AT_ONCE = 128
 # Multiplying whole matrices is cheaper than gathering pairs until no more than this share of them survives.
 _COMPACT_BELOW = 0.05
+_WIDE_ABOVE = 2.0**31
 _VACANT = -(2**63) + 1
+_FOUND = "query_id long, vec_id long, score long, overflow binary"
 
 
 def top_k(
@@ -39,9 +45,12 @@ def top_k(
     Both inputs have a `vec_id` and a `vector` of integers; nothing else is read. Ties go to the smaller id, and a
     row with the query's own id is no candidate. Repeated corpus rows each count. Repeated queries count once, and
     different queries with one id share a ranking. A shorter vector is padded with zeros. Rows with a null id,
-    vector or component take no part, nor do vectors longer than 2^31, whose scores might not fit 64 bits.
+    vector or component take no part, nor do those with a component that is not finite.
+
+    Integers too large for a long may be given as doubles. A pair whose inner product does not fit a long is
+    ranked by its exact value like any other, and has a null `score`.
     """
-    queries, corpus = _usable(queries).distinct(), _usable(corpus)
+    queries, corpus = _usable(queries, "query").distinct(), _usable(corpus, "vector")
     blocks = max(1, math.ceil(queries.count() / queries_per_block))
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(cores / blocks), math.ceil(corpus.count() / rows_per_shard))
@@ -49,26 +58,31 @@ def top_k(
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return side.select(
             "*",
-            F.pmod(F.hash("vec_id", "vector"), F.lit(own_count)).alias(own),
+            F.pmod(F.hash(*side.columns), F.lit(own_count)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
             F.lit(side is queries).alias("is_query"),
         )
 
     tiles = (
         dealt(queries, "block", blocks, "shard", shards)
-        .unionByName(dealt(corpus, "shard", shards, "block", blocks))
+        .unionByName(dealt(corpus, "shard", shards, "block", blocks), allowMissingColumns=True)
         .repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
         .sortWithinPartitions(F.desc("is_query"), "vec_id")
     )
-    found = tiles.mapInArrow(lambda batches: _search_tile(batches, k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = tiles.mapInArrow(lambda batches: _search_tile(batches, k), _FOUND)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & (mass <= 2.0**62))
+def _usable(rows: DataFrame, name: str) -> DataFrame:
+    """Each side's vectors get a `name` of their own, because neither longs nor doubles can hold all of the other."""
+    if rows.schema["vector"].dataType.simpleString() in ("array<float>", "array<double>"):
+        whole = F.transform(F.col("vector").cast("array<double>"), lambda part: part - part % 1)
+    else:
+        whole = F.col("vector").cast("array<long>")
+    # NaN compares as greater than any number, so it fails like the infinities.
+    finite = F.forall("vector", lambda part: F.abs(part.cast("double")) < math.inf)
+    return rows.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("long"), whole.alias(name))
 
 
 def _search_tile(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -79,16 +93,16 @@ def _search_tile(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         if n_queries:
             waiting.append(batch.slice(0, n_queries))
         if waiting and n_queries < len(batch):
-            search = search or Search(*_as_matrix(pa.concat_batches(waiting)), k)
-            search.scan(*_as_matrix(batch.slice(n_queries)))
+            search = search or Search(*_as_matrix(pa.concat_batches(waiting), "query"), k)
+            search.scan(*_as_matrix(batch.slice(n_queries), "vector"))
     if search:
         yield search.results()
 
 
-def _as_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows["vector"].flatten().to_numpy()
+def _as_matrix(rows: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    lengths, parts = pc.list_value_length(rows[name]).to_numpy(), rows[name].flatten().to_numpy()
+    matrix = np.zeros((len(rows), lengths.max()), parts.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = parts
     return rows["vec_id"].to_numpy(), matrix
 
 
@@ -96,11 +110,12 @@ class Columns:
     """Vectors stored as one matrix per block of dimensions, with the norm that remains after each block."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids = ids
+        self.ids, self.vectors = ids, vectors
         edges = np.linspace(0, vectors.shape[1], _DIMENSION_BLOCKS + 1).astype(int)
         self.blocks = [np.ascontiguousarray(vectors.T[start:end], np.float64) for start, end in pairwise(edges)]
         masses = [*(np.square(block).sum(axis=0) for block in self.blocks), np.zeros(len(ids))]
         self.norms, *self.remaining = np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1])
+        self.wide = self.norms.max() > _WIDE_ABOVE
 
 
 class Search:
@@ -113,7 +128,7 @@ class Search:
         self._groups = [(group, Columns(ids[group], vectors[group][:, self._dimensions])) for group in groups]
         self._query_ids = ids
         self._scores, self._ids = np.full((len(ids), k), _VACANT), np.zeros((len(ids), k), np.int64)
-        self._strip = _FIRST_STRIP
+        self._strip, self._vacant = _FIRST_STRIP, _VACANT
         self.pairs_completed = 0
 
     def scan(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -123,12 +138,23 @@ class Search:
         while start < len(ids):
             strip = Columns(ids[start : start + self._strip], vectors[start : start + self._strip])
             for group, queries in self._groups:
-                query, row, scores = _survivors(queries, strip, self._scores[group, -1])
+                if queries.wide or strip.wide:
+                    self._widen()
+                    query, row, scores = _wide_survivors(queries, strip, self._scores[group, -1])
+                else:
+                    to_beat = self._scores[group, -1].clip(_VACANT, -_VACANT).astype(np.int64)
+                    query, row, scores = _survivors(queries, strip, to_beat)
                 other = queries.ids[query] != strip.ids[row]
                 self._admit(query[other] + group.start, strip.ids[row[other]], scores[other])
                 self.pairs_completed += len(query)
             start, self._strip = start + self._strip, min(2 * self._strip, _WIDEST_STRIP)
 
+    def _widen(self) -> None:
+        """Hold the scores as unbounded integers from now on. No integer can then mark a vacant place."""
+        if self._scores.dtype != object:
+            self._vacant = -math.inf
+            self._scores = np.where(self._scores == _VACANT, self._vacant, self._scores.astype(object))
+
     def _admit(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         changed, k = np.unique(query), self._scores.shape[1]
         query = np.concatenate([np.repeat(changed, k), query])
@@ -138,12 +164,27 @@ class Search:
         self._ids[changed], self._scores[changed] = ids[best], scores[best]
 
     def results(self) -> pa.RecordBatch:
-        filled = np.nonzero(self._scores != _VACANT)
+        filled = np.nonzero(self._scores != self._vacant)
+        scores = self._scores[filled]
+        beyond = (scores < -(2**63)) | (scores > 2**63 - 1)
+        overflow = np.array([_sortable(0)], object).repeat(len(scores))
+        overflow[beyond] = np.array([_sortable(score) for score in scores[beyond]], object)
         return pa.record_batch(
-            {"query_id": self._query_ids[filled[0]], "vec_id": self._ids[filled], "score": self._scores[filled]}
+            {
+                "query_id": self._query_ids[filled[0]],
+                "vec_id": self._ids[filled],
+                "score": pa.array(np.where(beyond, 0, scores).astype(np.int64), mask=beyond),
+                "overflow": pa.array(overflow, pa.binary()),
+            }
         )
 
 
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as the integers do: the sign and size first, then the digits."""
+    size = (number.bit_length() + 7) // 8
+    return (2**15 + (size if number > 0 else -size)).to_bytes(2) + (number % 256**size).to_bytes(size)
+
+
 def _survivors(queries: Columns, strip: Columns, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, the row and the exact score of every pair that no bound rules out."""
     largest = queries.norms.max() * strip.norms.max()
@@ -164,3 +205,17 @@ def _survivors(queries: Columns, strip: Columns, to_beat: np.ndarray) -> tuple[n
         alive = scores + query_rest[query] * row_rest[row] >= needed[query]
         query, row, scores = query[alive], row[alive], scores[alive]
     return query, row, scores.astype(np.int64)
+
+
+def _wide_survivors(queries: Columns, strip: Columns, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `_survivors`, for vectors of any norm."""
+    of_queries, of_rows = np.concatenate(queries.blocks).T, np.concatenate(strip.blocks)
+    bounds = of_queries @ of_rows + 1e-9 * (np.abs(of_queries) @ np.abs(of_rows))
+    # A bound that overflows even a double rules nothing out.
+    query, row = np.nonzero(np.where(np.isfinite(bounds), bounds, np.inf) > to_beat[:, None])
+    left, right = (
+        {at: list(map(int, side.vectors[at].tolist())) for at in np.unique(places).tolist()}
+        for side, places in ((queries, query), (strip, row))
+    )
+    scores = [sum(map(mul, left[one], right[other])) for one, other in zip(query.tolist(), row.tolist())]
+    return query, row, np.array(scores, object)
