@@ -5,14 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_rows
+from tests.support.rows import add_rows, at, record
 from wakeline.operators import merge, messages, offsets
 from wakeline.operators.batching import _leftovers
 from wakeline.operators.history import versions
 from wakeline.plans.evaluation import run_together, use_all_cores
 from wakeline.plans.joins import lookup
+from wakeline.plans.ordered import OrderedGroups
 from wakeline.queries import audits, batching, history, metrics, models
 from wakeline.schemas import MESSAGE_ORDER
-from wakeline.sources.tables import read_tables
+from wakeline.sinks.folded import LatestRows
+from wakeline.sources.tables import read_tables, stream_table
+from wakeline.streaming.bursts import track_bursts
 
 
 @pytest.fixture
@@ -51,6 +56,30 @@ def test_a_sliced_scan_derives_its_input_once(spark, sample_dir, as_if_large, pl
     assert len(re.findall("FileScan.*staged_records", final_plan)) == 1
 
 
+def test_a_row_finds_its_slice_in_logarithmically_many_comparisons(spark, as_if_large, plan_of):
+    rows = spark.range(5000).selectExpr("id % 2 AS key", "id AS serial")
+    groups = OrderedGroups(rows, ["key"], ["serial"])
+    sliced = groups._with_slice(rows)
+    assert len(groups.cuts) > 50
+    assert plan_of(sliced).count("CASE WHEN") == len(groups.cuts).bit_length()
+    assert sliced.count() == 5000
+
+
+def test_the_bursts_of_a_batch_share_one_shuffle_by_slice(spark, as_if_large, plan_of, tmp_path, monkeypatch):
+    plans, upsert = [], LatestRows.upsert
+
+    def explaining_upsert(table, rows, *arguments, **options):
+        rows.collect()
+        plans.append(plan_of(rows).partition("Initial Plan")[0])
+        upsert(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(LatestRows, "upsert", explaining_upsert)
+    add_rows(tmp_path, "staged_records", map(record, range(300)))
+    found = track_bursts(stream_table(spark, tmp_path, "staged_records"), f"{tmp_path}/state")
+    assert_rows(found, [("p", at(0), at(299), 300, False)])
+    assert len(re.findall(r"- Exchange hashpartitioning\(_slice_hash", plans[0])) == 1
+
+
 @pytest.mark.parametrize("query", [models.write_latency_model, batching.key_affine_routing, audits.checksum_drilldown])
 def test_a_job_that_stores_its_result_leaves_no_scratch(spark, sample_dir, as_if_large, own_workspace, tmp_path, query):
     assert query(spark, sample_dir, str(tmp_path)).collect()

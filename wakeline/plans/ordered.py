@@ -131,9 +131,13 @@ def _shuffled_once(sliced: DataFrame) -> DataFrame:
 
     Spark reuses a shuffle only if it is the same for both, and it would push each one's filters and choice of
     columns below it. Neither gets past a row that is packed into an array.
+
+    The array is never empty, but must be unpacked as if it could be. Otherwise Spark filters on its size, with a copy
+    of the search for the slice that doubles at every step, and so costs each row as much as there are cuts.
     """
     row = F.array(F.struct(*(name for name in sliced.columns if name != _SLICE_HASH)))
-    return sliced.select(_SLICE_HASH, row.alias("_row")).repartition(_SLICE_HASH).select(F.inline("_row"), _SLICE_HASH)
+    shuffled = sliced.select(_SLICE_HASH, row.alias("_row")).repartition(_SLICE_HASH)
+    return shuffled.select(F.inline_outer("_row"), _SLICE_HASH)
 
 
 class OrderedGroups:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
-from wakeline.plans.evaluation import cached
+from wakeline.plans.evaluation import cached, materialize
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.intervals import with_session_start
 from wakeline.plans.ordered import OrderedGroups, max_before, previous
 from wakeline.plans.spans import DAY, Span, overlaps_any, time_spans
@@ -41,13 +42,14 @@ def track_bursts(
     bursts = LatestRows(records.sparkSession, f"{state_dir}/bursts", [*_BURST_KEY, "filed_at"], timed_by="filed_at")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            if not bursts.exists():
-                bursts.upsert(_filed(_find_bursts(batch, gap)), tag)
-            elif not bursts.has_applied(tag):
-                _extend(bursts, log, batch, gap, tag)
-            # The log goes last: whatever is in it has been counted.
-            log.add(batch, tag)
+        # Stored and not cached: each step of an ordered scan would shuffle cached rows anew.
+        batch = materialize(batch, "changes")
+        if not bursts.exists():
+            bursts.upsert(_filed(_find_bursts(batch, gap)), tag)
+        elif not bursts.has_applied(tag):
+            _extend(bursts, log, batch, gap, tag)
+        # The log goes last: whatever is in it has been counted.
+        log.add(batch, tag)
 
     run_batches(changes, handle, f"{state_dir}/checkpoint", pace)
     found = bursts.read() if bursts.exists() else _find_bursts(log.read(), gap)
@@ -80,10 +82,8 @@ def _extend(bursts: LatestRows, log: RowLog, batch: DataFrame, gap: timedelta, t
         is_recent = F.col("event_id") >= batch.agg(F.min("event_id")).first()[0]
         redelivered = _logged_during(log, reopened).where(is_recent).join(batch, ["id", "event_id"], "left_semi")
         pieces = _as_pieces(batch, counted=False), _as_pieces(redelivered, counted=True), reopened
-        with (
-            cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)) as together,
-            cached(_in_sessions(together, gap)) as sessions,
-        ):
+        together = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces), "pieces")
+        with cached(_in_sessions(together, gap)) as sessions:
             updated = _without_double_counts(_summarise(sessions), sessions.where("events IS NOT NULL"), log)
             bursts.upsert(_filed(updated), tag, removing=reopened)
 
@@ -133,19 +133,17 @@ def _in_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
 
 def _summarise(sessions: DataFrame) -> DataFrame:
     """One burst per session of changes and old bursts. `events` is right unless old bursts in one share events."""
-    return (
-        sessions.groupBy("id", "session_start", "event_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("last_at", "has_delete", "greatest_event", "counted")),
-            F.min("least_event").alias("least_event"),
-            F.sum("events").alias("old_events"),
-        )
-        .groupBy("id", F.col("session_start").alias("first_at"))
-        .agg(
-            F.max("last_at").alias("last_at"),
-            (F.coalesce(F.sum("old_events"), F.lit(0)) + F.count_if(~F.col("counted"))).alias("events"),
-            *(F.max(name).alias(name) for name in ("has_delete", "greatest_event")),
-            F.min("least_event").alias("least_event"),
-        )
-        .where("events > 0")
+    # The range of a change is its own event. As part of the key, it spares a sort for the extremes of texts.
+    event = "id", F.col("session_start").alias("first_at"), "event_id", "least_event", "greatest_event"
+    events = sessions.groupBy(*event).agg(
+        *(F.max(name).alias(name) for name in ("last_at", "has_delete", "counted")),
+        F.sum("events").alias("old_events"),
     )
+    return aggregate_by_text(
+        events,
+        _BURST_KEY,
+        F.max("last_at").alias("last_at"),
+        (F.coalesce(F.sum("old_events"), F.lit(0)) + F.count_if(~F.col("counted"))).alias("events"),
+        *(F.max(name).alias(name) for name in ("has_delete", "greatest_event")),
+        F.min("least_event").alias("least_event"),
+    ).where("events > 0")
