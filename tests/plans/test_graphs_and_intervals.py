@@ -39,3 +39,11 @@ def test_overlaps_match_a_comparison_of_all_pairs(spark, as_if_large):
     links = overlap_links(intervals, "key", "item").collect()
     assert len(links) < len(rows)
     assert _components(links) == _components(pairs)
+
+
+def test_intervals_that_overlap_nothing_are_neither_stored_nor_joined(spark, as_if_large):
+    touching = [("a", item, 10 * item, 10 * item + 10) for item in range(300)]
+    intervals = frame(spark, "key string, item bigint, start bigint, end bigint", [*touching, ("a", -1, 15, 40)])
+    pairs = overlapping_pairs(intervals, "key", "item")
+    assert_rows(pairs.select("earlier.item", "later.item"), [(1, -1), (-1, 2), (-1, 3)])
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 4

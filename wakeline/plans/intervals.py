@@ -36,7 +36,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str) -> DataFrame:
 
     With a key's intervals ranked by their start, those that begin while one is running form a range of
     ranks. Only that range is generated, so the work is proportional to the overlaps that exist. It is dealt
-    out in blocks, because one long interval can overlap all the others.
+    out in blocks, because one long interval can overlap all the others. Intervals that overlap nothing, as most
+    do, go no further than the sweep.
     """
     details = [name for name in intervals.columns if name != key]
     ends = F.array(
@@ -46,9 +47,15 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str) -> DataFrame:
     sweep = intervals.select("*", F.inline(ends))
     ranked = (
         OrderedGroups(sweep, [key], ["moment", "opens", item])
-        .scan(sweep, started=running_sum(F.col("opens")))
+        .scan(sweep, started=running_sum(F.col("opens")), running=running_sum(F.col("opens") * 2 - 1))
         .groupBy(key, *details)
-        .agg(F.min("started").alias("rank"), F.max("started").alias("reach"))
+        .agg(
+            F.min("started").alias("rank"),
+            F.max("started").alias("reach"),
+            F.max(F.col("running") * F.col("opens")).alias("running_at_start"),
+        )
+        .where("reach > rank OR running_at_start > 1")
+        .drop("running_at_start")
     )
     ranked = materialize(ranked, "ranked-intervals")
     block_end = F.least(F.col("block") + (_PARTNERS_PER_BLOCK - 1), "reach")
