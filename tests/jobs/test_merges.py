@@ -81,6 +81,25 @@ def test_an_old_event_that_comes_again_after_a_bulk_job_changes_nothing(spark, t
     assert_rows(target.read().select("id", "score", "created_at"), [("a", 9, at(1)), ("b", 8, at(2))])
 
 
+def test_hard_deletes_fold_a_busy_player_without_sorting_them_for_a_join(spark, target, as_if_large, capsys):
+    rows = [*map(record, range(200)), record(200, "gone", cdc_operation="delete")]
+    states = merge.states_to_merge(target.states(), frame(spark, STAGED_RECORDS, rows))
+    merge.combine_with_hard_deletes(states).explain()
+    plan = capsys.readouterr().out
+    assert "partial_max" in plan and "SortMergeJoin" not in plan
+
+
+def test_hard_deletes_create_a_returning_player_anew_and_leave_no_scratch(spark, tmp_path, own_workspace):
+    target = PlayersTable(spark, tmp_path / "players")
+    target.create(frame(spark, PLAYERS, map(player, ["back", "gone", "kept", "idle"])))
+    updates = [*(record(number, "back") for number in (1, 3, 5, 6)), record(7, "gone"), record(9, "kept")]
+    deletes = [record(number, name, cdc_operation="delete") for number, name in ((2, "back"), (4, "back"), (8, "gone"))]
+    merges.merge_records(target, frame(spark, STAGED_RECORDS, (updates + deletes) * 2), merge.combine_with_hard_deletes)
+    expected = [("back", 6, at(5)), ("kept", 9, at(-100)), ("idle", 10, at(-100))]
+    assert_rows(target.read().select("id", "score", "created_at"), expected)
+    assert list(own_workspace.iterdir()) == []
+
+
 def test_a_second_purge_still_lists_what_the_first_removed(spark, tmp_path):
     target = PlayersTable(spark, tmp_path / "players")
     target.create(frame(spark, PLAYERS, [player("old", cdc_operation="delete", cdc_timestamp=at(-WEEK)), player("p")]))

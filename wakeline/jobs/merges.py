@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
 from wakeline.operators import merge, reconciliation
-from wakeline.plans.evaluation import cached
+from wakeline.plans.evaluation import cached, freeing_scratch
 from wakeline.schemas import PLAYERS, SOURCE_PLAYERS, require_columns
 from wakeline.sinks.folded import RowLog
 from wakeline.sinks.players import PlayersTable
@@ -29,7 +29,8 @@ def merge_records(
     require_columns(records, PLAYERS, "records")
     if not records.isEmpty():
         before = target.snapshot()
-        target.rewrite(before, rule(merge.states_to_merge(before.states, records)))
+        with freeing_scratch(records.sparkSession):
+            target.rewrite(before, rule(merge.states_to_merge(before.states, records)))
 
 
 def replay_guarded(target: PlayersTable, records: DataFrame, report_dir: str) -> DataFrame:

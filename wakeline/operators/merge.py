@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions import clock
 from wakeline.functions.operations import is_delete
+from wakeline.plans.evaluation import materialize
 from wakeline.plans.grouping import aggregate_by_text
 from wakeline.plans.joins import lookup
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS, STAGED_RECORDS, TOPIC_MESSAGES
@@ -115,11 +116,20 @@ def combine_guarded(states: DataFrame) -> DataFrame:
 
 
 def combine_with_hard_deletes(states: DataFrame) -> DataFrame:
-    """Fold without tombstones. A delete erases the past, so a player who returns is created anew."""
-    place, deletes = F.struct("latest.position"), states.where(is_delete("latest.cdc_operation"))
-    last_deletes = aggregate_by_text(deletes, ["id"], F.max(place).alias("erased_up_to"))
-    survives = F.coalesce(place > F.col("erased_up_to"), F.lit(True))
-    return combine_states(lookup(states, last_deletes, "id").where(survives))
+    """Fold without tombstones. A delete erases the past, so a player who returns is created anew.
+
+    The usual fold settles everything but the creation time of those who returned. For that, the states are
+    streamed past a hash table of these players, which spares a join's sorting of all records by id.
+    """
+    place, erased_up_to = F.struct("latest.position"), F.col("erased_up_to")
+    last_delete = F.max(F.when(is_delete("latest.cdc_operation"), place)).alias("erased_up_to")
+    folded = materialize(combine_states(states, last_delete), "folded-players")
+    returned = folded.where(place > erased_up_to)
+    creations = states.select("id", "earliest", place.alias("place"))
+    judged = lookup(creations, returned.select("id", erased_up_to).hint("shuffle_hash"), "id", "inner")
+    since_return = judged.where(F.col("place") > erased_up_to).select("id", "earliest")
+    created_anew = combine_states(returned.select("id", "latest").unionByName(since_return, allowMissingColumns=True))
+    return folded.where(erased_up_to.isNull()).drop("erased_up_to").unionByName(created_anew)
 
 
 def overwrite_values(states: DataFrame, players: DataFrame) -> DataFrame:
