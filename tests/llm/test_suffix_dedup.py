@@ -33,6 +33,25 @@ def assert_like_brute_force(spark, rows, window, **options):
     assert sorted(plain, key=repr) == sorted(brute_force(rows, window), key=repr)
 
 
+def brute_force_passages(rows, window):
+    texts = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for _, text in rows]
+    words = [tuple(word[0] for word in text) for text in texts]
+    times = Counter(text[at : at + window] for text in words for at in range(len(text) - window + 1))
+    for (doc_id, _), places, text in zip(rows, texts, words):
+        covered = bytearray(len(text))
+        for at in range(len(text) - window + 1):
+            if times[text[at : at + window]] > 1:
+                covered[at : at + window] = b"x" * window
+        runs = [run.span() for run in re.finditer(b"x+", covered)]
+        yield doc_id, [(places[start].start(), places[end - 1].end()) for start, end in runs]
+
+
+def assert_passages_like_brute_force(spark, rows, window, **options):
+    found = suffix_dedup.remove_repeats(documents(spark, rows), passage_words=window, **options).collect()
+    plain = [(row.doc_id, list(map(tuple, row.passages))) for row in found]
+    assert sorted(plain, key=repr) == sorted(brute_force_passages(rows, window), key=repr)
+
+
 def all_suffixes(text: bytes, buckets: list[int], bases=None):
     starts = np.arange(len(text))
     return sort_suffixes(np.frombuffer(text, np.uint8), starts, starts * 0 + len(text), np.array(buckets), bases)
@@ -96,9 +115,37 @@ def test_a_word_limit_cuts_the_long_runs_of_odd_rows_and_of_the_sample(spark, sa
     assert_rows(rewritten.select("doc_id", "text"), expected)
 
 
+def test_passages_of_odd_rows_are_found_however_they_are_spaced(spark):
+    passage = prose("shared", 51)
+    rows = [(1, f" x {passage}"), (2, passage.replace(" ", "\r\n\t") + " \x0b"), (3, passage.replace(" ", "\u00a0"))]
+    assert_passages_like_brute_force(spark, rows + odd_rows(), 51)
+
+
+@pytest.mark.parametrize("largest_group", [2, 1000])
+def test_passages_under_crowded_anchors_are_found_without_loss(spark, as_if_large, largest_group):
+    source = random.Random(0)
+    # The two long words differ only in the middle, which anchors do not look at.
+    words = ["a ", "beginning-1-the-same-end ", "beginning-2-the-same-end "]
+    parts = ["".join(source.choices(words, k=source.randint(1, 12))) for _ in range(12)] + ["a " * 20, "é\n"]
+    rows = [(n, "".join(source.choices(parts, k=source.randint(0, 8)))) for n in range(150)]
+    assert_passages_like_brute_force(spark, rows, 15, largest_group=largest_group)
+
+
+def test_the_query_reports_a_passage_of_51_words_that_is_too_short_to_cut(spark, tmp_path):
+    just_enough = " ".join(f"a{n}" for n in range(51))
+    one_short = " ".join(f"b{n}" for n in range(50))
+    rows = [(1, f"w {just_enough} x"), (2, f"y {just_enough} z"), (3, f"w {one_short} x"), (4, f"y {one_short} z")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes")
+    assert_rows(found, [(1, 0, len(just_enough)), (2, 0, len(just_enough)), (3, 0, 0), (4, 0, 0)])
+
+
 def test_the_query_digests_the_sample(spark, sample_dir, sample_rows):
-    cut = brute_force(sample_rows, 400)
-    expected = [(doc_id, size, size - len(kept), len(runs), sha256(kept)) for doc_id, size, runs, kept in cut]
+    cut = zip(brute_force(sample_rows, 400), brute_force_passages(sample_rows, 51))
+    expected = [
+        (doc_id, size, size - len(kept), len(runs), sha256(kept), sum(end - start for start, end in passages))
+        for (doc_id, size, runs, kept), (_, passages) in cut
+    ]
     assert_rows(queries.repeated_bytes(spark, sample_dir), expected)
 
 

@@ -14,6 +14,7 @@ from wakeline.llm.frames import spread, stored, stored_result
 from wakeline.llm.vocabulary import Vocabulary
 from wakeline.plans.evaluation import scratch_folder
 
+PASSAGE_WORDS = 51
 QUANTIZATION_STEPS = 256
 
 
@@ -74,14 +75,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
-    cut = suffix_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select(
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    Fifty words often take fewer bytes than that, so `n_passage_bytes` tells how much of the document lies in
+    repeated passages of over 50 words, whether they were cut or not.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return suffix_dedup.remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

@@ -3,17 +3,20 @@
 `fragments` brings together the places that share an anchor. In each shard, the suffixes that start at the anchors
 are sorted, and so are the reversed texts before them. A window that begins `a` bytes before an anchor is repeated
 exactly if another place agrees with it on `a` bytes in the one order and on the rest in the other.
+Repeated passages of words are found in the same way, with a number for each word in place of the bytes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import flat_bytes, run_bounds, values_of
-from wakeline.llm.fragments import LARGEST_GROUP, RUNS, Bytes, Matching, find_spans, merged_spans, outside
+from wakeline.llm.fragments import LARGEST_GROUP, RUNS, Bytes, Matching, Words, find_spans, merged_spans, outside
 from wakeline.llm.frames import long_id, row_key, text_bytes, with_findings
 from wakeline.llm.suffix_sort import sort_suffixes
 
@@ -21,22 +24,35 @@ MIN_BYTES = 400
 
 # Polynomial hashes modulo 2^64 collide for every base on certain strings of this length.
 _TOO_LONG = 1024
+# A word's number takes four bytes.
+_TOO_MANY_WORDS = _TOO_LONG // 4
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, largest_group: int = LARGEST_GROUP) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, largest_group: int = LARGEST_GROUP, passage_words: int | None = None
+) -> DataFrame:
     """Cut out each byte that is covered by a string of `min_bytes` which also starts anywhere else.
 
     Every occurrence goes, whether the other is in another document or the same, and even if they overlap. Gives
     one row per row of `docs`: `doc_id`, the whole input row as the struct `document`, `n_bytes`, the maximal
     `removed` runs (`start`, `end`) of its UTF-8 text, and the `kept` bytes, which may end within a character.
 
+    A copied passage escapes this if its words are short or spaced differently. With `passage_words`, the column
+    `passages` follows: the maximal runs of words that are covered by a repeated sequence of so many, as bytes
+    (`start`, `end`) of the same text. They take a second search, and do not change what is cut.
+
     A null text is empty. Ids may be null or repeated; repeated rows are copies of each other.
     """
-    joined = _with_spans(docs, min_bytes, largest_group)
+    if passage_words is not None and not 0 < passage_words < _TOO_MANY_WORDS:
+        raise ValueError(f"passage_words must be from 1 to {_TOO_MANY_WORDS - 1}")
+    joined, passages = _with_spans(docs, min_bytes, largest_group), {}
     text = text_bytes("document.text")
+    if passage_words:
+        joined = with_findings(joined, _word_spans(docs, passage_words, largest_group))
+        passages["passages"] = F.arrow_udf(_in_bytes, "array<struct<start: long, end: long>>")(text, "word_spans")
     cut = F.arrow_udf(_cut_out, "struct<removed: array<struct<start: long, end: long>>, kept: binary>")
-    measured = joined.select("*", F.length(text).cast("long").alias("n_bytes"), cut(text, "spans").alias("cut"))
-    return measured.select("doc_id", "document", "n_bytes", "cut.*")
+    measured = joined.withColumns({"n_bytes": F.length(text).cast("long"), "cut": cut(text, "spans"), **passages})
+    return measured.select("doc_id", "document", "n_bytes", "cut.*", *passages)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
@@ -74,17 +90,25 @@ def _with_spans(docs: DataFrame, min_bytes: int, largest_group: int) -> DataFram
     return with_findings(docs.select(long_id(), row_key(), F.struct("*").alias("document")), spans)
 
 
-def repeated_intervals(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_spans(docs: DataFrame, min_words: int, largest_group: int) -> DataFrame:
+    matching = Matching(Words, min_words, max(1, min_words // 3), keep_first=False, largest_group=largest_group)
+    spans = find_spans(docs, matching, partial(repeated_intervals, window=min_words, symbols_of=_numbered_words))
+    return spans.withColumnRenamed("spans", "word_spans")
+
+
+def repeated_intervals(
+    shard: pa.RecordBatch, window: int, symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = flat_bytes
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fragments of `shard` that hold a repeated window, and the interval that those windows cover in each.
 
     All windows of a fragment overlap its anchor, so they cover one interval.
     """
-    data, bounds = flat_bytes(shard["body"])
+    data, bounds = symbols_of(shard["body"])
     lead, buckets = shard["lead"].to_numpy(), run_bounds(shard["anchor"].to_numpy())
     anchors, n = bounds[:-1] + lead, len(shard)
     before = np.arange(lead.max() + 1)[:, None]
-    ahead = _classes(*sort_suffixes(data, anchors, bounds[1:], buckets), window - before)
-    behind = _classes(*sort_suffixes(data[::-1], len(data) - anchors, len(data) - bounds[:-1], buckets), before)
+    ahead = _classes(*_suffix_array(data, anchors, bounds[1:], buckets), window - before)
+    behind = _classes(*_suffix_array(data[::-1], len(data) - anchors, len(data) - bounds[:-1], buckets), before)
 
     row_bits = n.bit_length()
     pairs = np.sort((ahead * n + behind) << row_bits | np.arange(n), axis=1)
@@ -97,8 +121,23 @@ def repeated_intervals(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray,
     return rows, (lead - most)[rows], (lead - least + window)[rows]
 
 
+def _numbered_words(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of single-spaced texts laid end to end, equal ones as equal numbers, and the bounds of the texts."""
+    words = pc.split_pattern(bodies, b" ")
+    return words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy().astype(np.int64)
+
+
+def _suffix_array(
+    symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`sort_suffixes` for symbols of any width. Common prefixes count whole symbols."""
+    width = symbols.itemsize
+    order, common = sort_suffixes(np.ascontiguousarray(symbols).view(np.uint8), starts * width, ends * width, buckets)
+    return order, common // width
+
+
 def _classes(order: np.ndarray, common: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """Per depth, a number for each suffix that it shares with just those that agree with it on so many bytes."""
+    """Per depth, a number for each suffix that it shares with just those that agree with it on so many symbols."""
     return np.cumsum(common < depths, axis=1).take(np.argsort(order), axis=1)
 
 
@@ -106,3 +145,17 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = list(merged_spans(spans))
     kept = (b"".join(outside(text.as_py(), runs)) for text, runs in zip(texts, removed))
     return pa.StructArray.from_arrays([pa.array(removed, RUNS), pa.array(kept, pa.binary())], ["removed", "kept"])
+
+
+def _in_bytes(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
+    """The maximal runs of words in `word_spans`, each from the start of its first word to the end of its last."""
+
+    def locate(text: pa.Scalar, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        if not runs:
+            return runs
+        padded = np.frombuffer(b" %b " % text.as_py(), np.uint8)
+        is_space = (padded == ord(" ")) | ((padded >= ord("\t")) & (padded <= ord("\r")))
+        starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+        return [(starts[first], ends[last - 1]) for first, last in runs]
+
+    return pa.array(map(locate, texts, merged_spans(word_spans)), RUNS)
