@@ -8,11 +8,11 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.crashes import run_through_crashes
-from tests.support.rows import add_rows, at, frame, player, record
+from tests.support.rows import add_rows, at, frame, player, record, write_tables
 from wakeline.queries import duckdb_sql
-from wakeline.schemas import PLAYERS
+from wakeline.schemas import PLAYERS, STAGED_RECORDS
 from wakeline.sinks.versioned import VersionedTable
-from wakeline.sources.tables import read_table, stream_table
+from wakeline.sources.tables import read_table, stream_parquet, stream_table
 from wakeline.streaming import bursts, distinct, monitors, player_views, publish_delay
 
 VIEWS = {
@@ -114,6 +114,45 @@ def test_a_small_batch_of_level_totals_reads_no_stored_players(spark, arrive, tm
     assert_rows(totals, [(1, 3, 2**64 + 3), (2, 1, 6)])
 
 
+def test_level_totals_keep_their_state_without_a_python_call_per_player(spark, arrive, tmp_path):
+    player_views.track_level_totals(arrive(record(1)), frame(spark, PLAYERS, []), f"{tmp_path}/state")
+    operators = spark.read.format("state-metadata").load(f"{tmp_path}/state/checkpoint")
+    assert_rows(operators.select("operatorName"), [("stateStoreSave",)])
+
+
+def test_level_totals_count_null_and_repeated_rows_once(spark, arrive, tmp_path):
+    stored = [player("a"), player("a"), player(None, level=None, score=None), player("b", cdc_operation=None)]
+
+    def totals_after(*records: dict):
+        return player_views.track_level_totals(arrive(*records), frame(spark, PLAYERS, stored), f"{tmp_path}/state")
+
+    assert_rows(totals_after(), [(1, 1, 10), (None, 1, 0)])
+    unplaced = record(2, "b", score=None, cdc_timestamp=None, ordinal=None, event_id=None, delivery_id=None)
+    for _ in range(2):
+        moved = totals_after(record(5, None, level=2), record(5, None, level=2), unplaced)
+        assert_rows(moved, [(1, 2, 10), (2, 1, 5)])
+    late, deleted = record(4, None, level=3), record(6, "a", cdc_operation="delete")
+    assert_rows(totals_after(late, deleted, record(7, "b", cdc_operation=None)), [(2, 1, 5)])
+
+
+def test_level_totals_hold_when_a_players_records_lie_in_many_tasks_and_micro_batches(spark, tmp_path, session_setting):
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    random, numbers = Random(0), list(range(12_000))
+    random.shuffle(numbers)
+
+    def some_record(number: int) -> dict:
+        player_id = "hot" if number % 5 == 0 else f"p{random.randrange(3000)}"
+        operation = random.choice(["insert", "update", "delete"])
+        return record(number, player_id, level=random.randrange(9), cdc_operation=operation)
+
+    add_rows(tmp_path, "players", [player(f"p{number}") for number in range(2000, 4000)])
+    for file in range(12):
+        add_rows(tmp_path, "staged_records", map(some_record, numbers[file::12]))
+    records = stream_parquet(spark, f"{tmp_path}/staged_records.parquet", STAGED_RECORDS, files_per_batch=3)
+    totals = player_views.track_level_totals(records, read_table(spark, tmp_path, "players"), f"{tmp_path}/state")
+    assert_matches_sql(totals, duckdb_sql.statements()["stream_level_totals"], write_tables(tmp_path))
+
+
 def test_a_batch_opens_only_the_days_that_can_hold_its_bursts(arrive, tmp_path):
     day, gap = 86_400, timedelta(hours=7)
     long_burst = [record(second) for second in range(0, 6 * day, day // 4)]

Keep the state of stream_level_totals in a JVM aggregate

Symptom: stream_level_totals spent nine tenths of its CPU in Python, building pandas frames for every single player.
Evidence: On 1.0 million records and 92,000 players it took 3,606 CPU s per GB (JVM 284, Python 3,292, GC 15); the applyInPandasWithState stage took 160 of 171 task seconds.
Fix: Reduce each micro-batch to one row per player, and let Spark's top-k aggregate keep the two newest versions, which tell what to add and what to take back. The state's format changes, so an existing job needs a new work folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 391 s, shuffle 0.31 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 35 MB; at 6 GB of input CPU 6557 -> 827 s, shuffle 1.83 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 72 -> 42 MB; with hot keys, at 1 GB of input CPU 1717 -> 462 s, shuffle 0.31 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -5,22 +5,26 @@ Each job keeps its tables and its checkpoint under `state_dir`, and returns the
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.internal import InternalFunction
 
 from wakeline.functions.operations import is_live
 from wakeline.functions.sort_keys import sort_key
 from wakeline.operators import merge
 from wakeline.plans.evaluation import cached
+from wakeline.plans.grouping import aggregate_by_text
 from wakeline.schemas import EVENT_ORDER, PLAYER_COLUMNS
 from wakeline.sinks.folded import LatestRows
 from wakeline.sinks.versioned import VersionedTable
 from wakeline.sources.tables import empty_table, stream_parquet
 from wakeline.streaming.runner import Pace, compute_for_state, run_aggregate, run_batches
 
+# Python gets a shuffle partition in about this many pieces: few calls, and little in memory at a time.
+_PIECES_PER_PARTITION = 64
+
 
 def track_current_state(records: DataFrame, state_dir: str, pace: Pace | None = None) -> DataFrame:
     """Write the current row of every player that a micro-batch touched."""
@@ -42,12 +46,14 @@ def track_level_totals(
     start, totals = VersionedTable(spark, start_dir), VersionedTable(spark, f"{state_dir}/level_totals")
     start.create(_versions(players, F.lit("")))
     versions = _versions(records, sort_key(records, EVENT_ORDER))
-    changes = (
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    arrivals = (
         versions.union(stream_parquet(spark, start.folder / start.parts[0], versions.schema))
         .mapInArrow(_newest_per_batch, versions.schema)
-        .groupBy("id")
-        .applyInPandasWithState(_replace_version, "version string, sign int", "version string", "append", "NoTimeout")
+        .groupBy(F.pmod(F.hash("id"), F.lit(pieces)))
+        .applyInArrow(_newest_per_micro_batch, "id string, version string, batch_id bigint")
     )
+    changes = _replace_version(arrivals)
 
     def handle(batch: DataFrame, tag: str) -> None:
         if totals.has_applied(tag):
@@ -55,7 +61,7 @@ def track_level_totals(
         else:
             totals.replace(_add_up(totals.read().unionByName(batch) if totals.exists() else batch), tag)
 
-    run_batches(_contributions(changes), handle, f"{state_dir}/checkpoint", pace)
+    run_batches(_contributions(changes), handle, f"{state_dir}/checkpoint", pace, mode="update")
     return totals.read() if totals.exists() else _add_up(empty_table(spark, _contributions(changes).schema))
 
 
@@ -65,19 +71,36 @@ def _versions(rows: DataFrame, position: Column) -> DataFrame:
     return rows.select("id", F.concat_ws(" ", position, F.when(is_live(), counted)).alias("version"))
 
 
+def _newest(versions: pa.Table) -> pa.Table:
+    newest = versions.group_by("id", use_threads=False).aggregate([("version", "max")])
+    return newest.rename_columns({"version_max": "version"})
+
+
 def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keyed state has no combine step before its shuffle, so a hot player is thinned out where it is read."""
+    """A grouped function has no combine step before its shuffle, so a hot player is thinned out where it is read."""
     for batch in batches:
-        newest = pa.table(batch).group_by("id", use_threads=False).aggregate([("version", "max")])
-        yield from newest.rename_columns({"version_max": "version"}).to_batches()
+        yield from _newest(pa.table(batch)).to_batches()
+
 
+def _newest_per_micro_batch(versions: pa.Table) -> pa.Table:
+    """One row per player, with the micro-batch's number. Spark's own aggregates would span the whole stream."""
+    newest, batch_id = _newest(versions), int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+    return newest.append_column("batch_id", pa.repeat(batch_id, len(newest)))
 
-def _replace_version(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else ""
-    newest = max(version for frame in frames for version in frame["version"].array)
-    if newest > before:
-        state.update((newest,))
-        yield pd.DataFrame({"version": [before, newest], "sign": [-1, 1]})
+
+def _replace_version(arrivals: DataFrame) -> DataFrame:
+    """The versions that a micro-batch makes current, with `sign` 1, and those that they replace, with -1.
+
+    The state keeps each player's two newest versions. Only one arrives per micro-batch, so if that one comes
+    first, the second is what counted until now. PySpark 4.1 has no public name for its top-k aggregate.
+    """
+    newest_two = InternalFunction.collect_top_k(F.struct("version", "batch_id"), 2, reverse=False)
+    return (
+        aggregate_by_text(arrivals, ["id"], newest_two.alias("newest"), F.max("batch_id").alias("this_batch"))
+        .where("newest[0].batch_id = this_batch")
+        .select(F.posexplode("newest.version").alias("place", "version"))
+        .select("version", F.when(F.col("place") == 0, 1).otherwise(-1).alias("sign"))
+    )
 
 
 def _contributions(signed_versions: DataFrame) -> DataFrame:

@@ -69,13 +69,14 @@ def run_batches(
     checkpoint: str,
     pace: Pace | None = None,
     caught_up: Callable[[], object] | None = None,
+    mode: str = "append",
 ) -> Outcome:
     """Hand each micro-batch to `handle`. Progress is recorded only after it has returned.
 
     Files are read in no promised order, so one batch says nothing about the rows before its own. `caught_up` is
-    called whenever all input that was there at some moment has been handled.
+    called whenever all input that was there at some moment has been handled. `mode` is Spark's output mode.
     """
-    return _Run(stream.sparkSession, checkpoint, pace, caught_up).handle_batches(stream, handle, "append")
+    return _Run(stream.sparkSession, checkpoint, pace, caught_up).handle_batches(stream, handle, mode)
 
 
 def run_aggregate(
