@@ -6,18 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.rows import add_rows, at, record
+from tests.support.rows import add_rows, at, change, record
 from wakeline.operators import merge, messages, offsets
 from wakeline.operators.batching import _leftovers
 from wakeline.operators.history import versions
-from wakeline.plans.evaluation import run_together, use_all_cores
+from wakeline.plans.evaluation import cached, run_together, use_all_cores
 from wakeline.plans.joins import lookup
 from wakeline.plans.ordered import OrderedGroups
 from wakeline.queries import audits, batching, history, metrics, models
 from wakeline.schemas import MESSAGE_ORDER
 from wakeline.sinks.folded import LatestRows
+from wakeline.sinks.players import PlayersTable
 from wakeline.sources.tables import read_tables, stream_table
 from wakeline.streaming.bursts import track_bursts
+from wakeline.streaming.replicate import Replication
 
 
 @pytest.fixture
@@ -128,6 +130,49 @@ def test_only_sources_with_few_splits_are_spread(spark, plan_of):
     assert "Exchange" not in plan_of(use_all_cores(spark.range(100, numPartitions=16 * cores)))
 
 
+@pytest.fixture
+def six_cores(spark, monkeypatch, session_setting) -> None:
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    session_setting("spark.sql.files.minPartitionNum", 6)
+
+
+@pytest.mark.parametrize(
+    ("file_rows", "is_spread"), [([50] * 6, False), ([5000, *[1] * 5], True), ([5000], True), ([50] * 2, True)]
+)
+def test_a_few_files_are_spread_only_if_they_would_leave_cores_idle(
+    spark, six_cores, session_setting, plan_of, tmp_path, file_rows, is_spread
+):
+    session_setting("spark.sql.files.maxPartitionBytes", "64k")
+    for rows in file_rows:
+        add_rows(tmp_path, "staged_records", map(record, range(rows)))
+    (scan,) = read_tables(spark, tmp_path, "staged_records")
+    assert ("Exchange" in plan_of(use_all_cores(scan, read_once=True))) == is_spread
+
+
+def test_a_few_splits_of_unknown_size_are_spread(spark, six_cores, plan_of):
+    assert "Exchange" in plan_of(use_all_cores(spark.range(100, numPartitions=6), read_once=True))
+
+
+def test_replication_parses_even_files_where_it_reads_them(spark, six_cores, plan_of, tmp_path, monkeypatch):
+    plans = []
+
+    def explaining_cached(batch):
+        plans.append(plan_of(batch))
+        return cached(batch)
+
+    for job in ("capture", "apply"):
+        monkeypatch.setattr(f"wakeline.streaming.{job}.cached", explaining_cached)
+    # The cut-off document is made up for the test.
+    odd = [change(7, full_document='{"_id":"cut'), change(8, document_key=None, full_document=None)]
+    for number in range(6):
+        add_rows(tmp_path, "change_events", [change(number), *odd, change(9, raw_id=None, cluster_time=None)])
+    target = PlayersTable(spark, tmp_path / "players")
+    totals = Replication(spark, target, tmp_path / "state").run(stream_table(spark, tmp_path, "change_events"))
+    assert_rows(target.read().select("id", "score"), [("p", 5), ("e0008", 0)])
+    assert [totals[name] for name in ("events_read", "events_quarantined", "dead_letters")] == [24, 6, 6]
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
 def test_actions_run_together_all_finish_even_if_one_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

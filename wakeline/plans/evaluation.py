@@ -33,14 +33,30 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, read_once: bool = False) -> DataFrame:
     """Spread a source that would leave most cores idle, ahead of CPU-heavy parsing.
 
-    A large source has enough splits already and is not shuffled.
+    A large source has enough splits already and is not shuffled. Nor is one whose files are even enough to keep
+    most cores busy, provided that it is `read_once`: otherwise its readers gain by sharing the shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
-    return scan.repartition(max(cores, splits)) if splits < max(cores / 2, _FEW_SPLITS) else scan
+    if splits >= cores / 2 and (splits >= _FEW_SPLITS or (read_once and _largest_share(scan) < 2 / cores)):
+        return scan
+    return scan.repartition(max(cores, splits))
+
+
+def _largest_share(scan: DataFrame) -> float:
+    """The greatest share of a source's bytes that can fall to one task; 1 unless the source is made of files.
+
+    Any split of a file may get all its rows. The splits are asked directly, as a micro-batch has no `inputFiles`.
+    """
+    splits = list(scan.rdd._jrdd.partitions())
+    if not splits or any(split.getClass().getSimpleName() != "FilePartition" for split in splits):
+        return 1
+    tasks = [list(split.files()) for split in splits]
+    largest = max(sum(file.fileSize() for file in files) for files in tasks)
+    return largest / sum(file.length() for files in tasks for file in files)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

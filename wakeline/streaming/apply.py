@@ -104,7 +104,7 @@ class ApplyJob:
         start = decided_once(self._spark, self._loader.checkpoint, self._decide_start)
 
         def handle(batch: DataFrame, tag: str) -> None:
-            batch = use_all_cores(batch)
+            batch = use_all_cores(batch, read_once=True)
             if start["after_commits"]:
                 batch = after_commits(batch, self._starting_offsets.read())
             with cached(_routed(batch)) as routed:

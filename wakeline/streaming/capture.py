@@ -69,7 +69,7 @@ class CaptureJob:
         resume_after = Position(*start["after"]) if start["after"] else None
 
         def handle(batch: DataFrame, tag: str) -> None:
-            events = to_envelopes(use_all_cores(batch))
+            events = to_envelopes(use_all_cores(batch, read_once=True))
             with cached(events.where(resume_after.precedes_row()) if resume_after else events) as due:
                 self._capture(due, tag, pace.stop)
             if self._in_order:
