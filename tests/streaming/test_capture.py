@@ -58,6 +58,47 @@ def test_crashes_and_restarts_neither_lose_nor_double_a_message(run_capture, top
     assert (totals["events_captured"], totals["events_quarantined"], totals["token_saves"]) == (3, 1, 2)
 
 
+@pytest.fixture
+def capture_to_folder(spark, tmp_path):
+    """Runs a newly started job on a plain folder topic, and returns what it has stored and counted."""
+
+    def run() -> tuple:
+        topic = FolderTopic(spark, "changes", tmp_path / "topic")
+        job = CaptureJob(spark, topic, tmp_path / "state", retry=NO_RETRIES)
+        job.run(stream_table(spark, tmp_path, "change_events"))
+        totals = job.counters.totals()
+        counted = [totals[name] for name in ("events_read", "events_captured", "events_quarantined", "token_saves")]
+        return topic.read().count(), job.quarantine.read().count(), counted, job.position
+
+    return run
+
+
+def test_a_batch_is_counted_in_the_pass_that_publishes_it(spark, capture_to_folder, tmp_path, monkeypatch):
+    def refuse(*_) -> None:
+        raise AssertionError("counted in a pass of its own")
+
+    # The cut-off document is made up for the test.
+    odd = [change(999, full_document="{"), change(1, raw_id=None, cluster_time=None, full_document=None), change(1)]
+    add_rows(tmp_path, "change_events", [*map(change, range(500, 0, -1)), *odd])
+    monkeypatch.setattr(type(spark.range(0)), "agg", refuse)
+    assert capture_to_folder() == (502, 1, [503, 502, 1, 1], Position(START_SECONDS + 500, 1, "e0500"))
+
+
+def test_a_batch_that_was_published_before_a_crash_is_still_counted(capture_to_folder, tmp_path, monkeypatch):
+    # The cut-off document is made up for the test.
+    add_rows(tmp_path, "change_events", [change(1), change(2, full_document="{")])
+    outcome = run_through_crashes(monkeypatch, capture_to_folder)
+    assert outcome == (1, 1, [2, 1, 1, 1], Position(START_SECONDS + 1, 1, "e0001"))
+
+
+def test_a_batch_without_a_decodable_event_leaves_no_message_and_no_position(capture_to_folder, tmp_path):
+    add_rows(tmp_path, "change_events", [])
+    assert capture_to_folder() == (0, 0, [0, 0, 0, 0], None)
+    # The cut-off document is made up for the test.
+    add_rows(tmp_path, "change_events", [change(1, full_document="{")] * 2)
+    assert capture_to_folder() == (0, 2, [2, 0, 2, 0], None)
+
+
 def test_the_position_is_saved_only_once_the_publish_has_succeeded(spark, run_capture, topic, tmp_path):
     topic.outages, waits = 7, []
     with pytest.raises(StreamingQueryException, match="no leader"):

@@ -38,8 +38,11 @@ class FolderTopic:
         self._folder = Folder(spark, topic_dir)
         self._batches = Journal(spark, self._folder / "_batches")
 
+    def has_published(self, tag: str) -> bool:
+        return self._folder.exists(self._batch_name(tag))
+
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        name, draft = f"batch=b{tag or uuid.uuid4().hex}", f"_draft-{uuid.uuid4().hex}"
+        name, draft = self._batch_name(tag or uuid.uuid4().hex), f"_draft-{uuid.uuid4().hex}"
         if self._folder.exists(name):
             return
         reserved = self._batches.update(lambda last: {"end_offset": last.get("end_offset", 0) + _OFFSETS_PER_BATCH})
@@ -62,6 +65,10 @@ class FolderTopic:
         path = self._folder.path
         return stream_parquet(self._spark, path, TOPIC_MESSAGES, self._files_per_batch, recursiveFileLookup="true")
 
+    @staticmethod
+    def _batch_name(tag: str) -> str:
+        return f"batch=b{tag}"
+
 
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka package. Publishing is at least once, which the upsert absorbs."""

@@ -3,19 +3,19 @@
 import threading
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import clock
 from wakeline.operators.envelopes import to_envelopes, to_messages
 from wakeline.operators.positions import Position
-from wakeline.plans.evaluation import cached, run_together, use_all_cores
+from wakeline.plans.evaluation import cached, use_all_cores
 from wakeline.retry import RetryPolicy
 from wakeline.schemas import CHANGE_EVENTS, require_columns
 from wakeline.settings import require_settings
 from wakeline.sinks.files import Journal
 from wakeline.sinks.folded import RowLog
-from wakeline.sinks.topics import Topic
+from wakeline.sinks.topics import FolderTopic, Topic
 from wakeline.streaming.counters import Counters
 from wakeline.streaming.runner import Outcome, Pace, decided_once, run_batches
 
@@ -83,19 +83,15 @@ class CaptureJob:
         return {"after": self.position}
 
     def _capture(self, events: DataFrame, tag: str, stop: threading.Event) -> None:
-        decodable = F.col("decodable")
-        read, captured, newest = events.agg(
-            F.count("*"), F.count_if(decodable), F.max(F.when(decodable, Position.of_row()))
-        ).first()
+        published = self._published.current()
+        is_due = published.get("tag") != tag
+        observed = self._publish(events, tag, stop) if is_due else None
+        read, captured, newest = observed or events.agg(*_tally()).first()
         if not read:
             return
-        published = self._published.current()
-        is_due = captured and published.get("tag") != tag
-        writes = [partial(self._publish, events.where(decodable), tag, stop)] if is_due else []
         if captured < read:
-            writes.append(partial(self._retry.run, partial(self.quarantine.add, events.where(~decodable), tag), stop))
-        run_together(self._spark, *writes)
-        if is_due:
+            self._retry.run(partial(self.quarantine.add, events.where("NOT decodable"), tag), stop)
+        if is_due and captured:
             self._published.add({"tag": tag, "furthest": max(list(newest), published.get("furthest", []))})
         self.counters.add(
             tag,
@@ -105,9 +101,19 @@ class CaptureJob:
             token_saves=min(captured, 1),
         )
 
-    def _publish(self, events: DataFrame, tag: str, stop: threading.Event) -> None:
+    def _publish(self, events: DataFrame, tag: str, stop: threading.Event) -> tuple | None:
+        """Publish the decodable events. Returns the `_tally` of all, if it could be taken in the same pass."""
+
+        def attempt() -> tuple | None:
+            # Only a file write is sure to complete an observation, and a replayed batch is not written again.
+            is_observable = isinstance(self._topic, FolderTopic) and not self._topic.has_published(tag)
+            tally = Observation()
+            counted = events.observe(tally, *_tally()) if is_observable else events
+            self._topic.publish(to_messages(counted.where("decodable"), self._key_by_player), tag)
+            return tuple(tally.get.values()) if is_observable else None
+
         try:
-            self._retry.run(partial(self._topic.publish, to_messages(events, self._key_by_player), tag), stop)
+            return self._retry.run(attempt, stop)
         except Exception:
             self.counters.add(publish_errors=1)
             raise
@@ -120,3 +126,9 @@ class CaptureJob:
     def _save(self, position: Position, tag: str | None) -> None:
         furthest = max(position, self.position or position)
         self._saves.add({"position": furthest._asdict(), "saved_at": clock.utc_now().isoformat(), "tag": tag})
+
+
+def _tally() -> list[Column]:
+    decodable = F.col("decodable")
+    newest = F.max(F.when(decodable, Position.of_row()))
+    return [F.count("*").alias("read"), F.count_if(decodable).alias("captured"), newest.alias("newest")]
